@@ -1,0 +1,74 @@
+"""Land the raw log in a table stored by event date, with unusable rows set aside."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockwatch.functions.money import sum_or_zero
+from dockwatch.functions.predicates import all_present
+from dockwatch.sources.catalog import Sources
+from dockwatch.sources.schemas import DATE, EVENT_TIME, TEXT, TRAN_LOG, extend
+from dockwatch.storage.folders import Folder, state_folder
+from dockwatch.storage.tables import StoredTable
+
+LANDED = "landed"
+
+
+class LandingZone:
+    """The landed log and its quarantine. `folder` can serve as the log's source folder."""
+
+    def __init__(self, folder: Folder) -> None:
+        dated = extend(TRAN_LOG, event_date=DATE)
+        self.log = StoredTable(folder / "tran_log.parquet", dated, partition_by=["event_date"])
+        self.quarantine = StoredTable(folder / "quarantine", extend(dated, outcome=TEXT))
+
+    def load(self, raw_log: DataFrame) -> None:
+        """Store each entry once, unchanged. Entries that an earlier load stored are skipped."""
+        rows = raw_log.withColumns(
+            {"event_date": F.col(EVENT_TIME).cast("date"), "outcome": _outcome()}
+        )
+        usable = F.col("outcome") == LANDED
+        landed = _unseen(rows.where(usable), self._landed_on_days_of(rows))
+        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+        self.log.append(landed.hint("rebalance", "event_date"))
+        self.quarantine.append(_unseen(rows.where(~usable), self.quarantine.read()))
+
+    def summary(self) -> DataFrame:
+        """The stored rows and units per event date and outcome."""
+        return (
+            self.log.read()
+            .withColumn("outcome", F.lit(LANDED))
+            .unionByName(self.quarantine.read())
+            .groupBy("event_date", "outcome")
+            .agg(F.count("*").alias("row_count"), sum_or_zero("tran_qty").alias("total_units"))
+        )
+
+    def _landed_on_days_of(self, rows: DataFrame) -> DataFrame:
+        """Copies share their event date, so only these partitions can hold one of `rows`."""
+        if not self.log.batches():
+            return self.log.read()
+        days = rows.agg(F.collect_set("event_date")).first()[0]
+        return self.log.read().where(F.col("event_date").isin(days))
+
+
+def tran_log_landing(
+    spark: SparkSession, source_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Land the raw log without its redelivered copies, and summarise what is now stored."""
+    zone = LandingZone(state_folder(spark, state_dir))
+    zone.load(Sources(spark, source_dir)["tran_log"])
+    return zone.summary()
+
+
+def _outcome() -> Column:
+    return (
+        F.when(F.isnull(EVENT_TIME), "no_time")
+        .when(~all_present("wh_id", "control_number", "item_number", "tran_type"), "no_key")
+        .when(F.isnull("tran_qty"), "no_quantity")
+        .otherwise(LANDED)
+    )
+
+
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return rows.distinct().join(stored.select("tran_log_id"), "tran_log_id", "left_anti")

@@ -1,0 +1,77 @@
+"""Folders on the cluster's shared file system, and checkpoints that survive lost executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
+    def children(self) -> list[str]:
+        """The names directly inside, sorted; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def rename(self, target: Folder) -> None:
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise FileExistsError(f"cannot publish {target.path}; is another run writing here?")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`.
+
+    Only a single-machine session may go without one; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="dockwatch-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def state_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder at `path`, or a new one on shared storage for a run that starts afresh."""
+    return Folder(spark, path or f"{shared_folder(spark)}/dockwatch-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them on shared storage, cutting their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint `rows` and evaluate aggregates over them in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return checkpoint(rows.observe(observation, *named)), observation.get
