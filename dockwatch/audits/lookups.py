@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
 from dockwatch.operators.joins import lookup
 from dockwatch.plans import qualifying
-from dockwatch.plans.alerts import ALERT_KEY, current_alerts
+from dockwatch.plans.alerts import ALERT_KEY, AlertRule, alert_window
 from dockwatch.plans.costs import ORDER_TIME, PART, latest_costs, latest_price
 from dockwatch.plans.events import damage_findings, priced_incidents
 from dockwatch.plans.products import master_records, repeated_products
@@ -55,13 +55,13 @@ def lookup_key_conflicts(
     sources = Sources(spark, source_dir)
     sites = qualifying.watched_sites(sources["warehouses"], settings)
     reasons = qualifying.damage_reasons(sources["reasons"], settings)
-    headers = sources["po_headers"].where(qualifying.is_ready_header(settings))
+    headers = qualifying.ready_orders(sources["po_headers"], None, settings)
     costs = latest_costs(sources["po_lines"])
     products = repeated_products(sources, settings)
     conflicts = [
         _conflicts("warehouses", sites, "wh_id", "site_rows"),
         _conflicts("reasons", reasons, "routing_code", "reason_rows"),
-        _conflicts("po_headers", headers.groupBy("document_number").count(), "document_number"),
+        _conflicts("po_headers", headers, "po_number", "header_rows"),
         _conflicts("latest_unit_costs", costs.groupBy(PART).count(), PART),
         _conflicts("product_dim", products, "item_number", "product_rows", F.col("wh_id")),
     ]
@@ -75,8 +75,7 @@ def alert_inflation_audit(
 
     A `false_alert` would not have passed the threshold without that inflation.
     """
-    sources = Sources(spark, source_dir)
-    window = sources.events_between(settings.window_start)
+    window = alert_window(Sources(spark, source_dir), settings)
     plain = priced_incidents(window, settings, ALERT_KEY).select(
         *INCIDENT_KEY,
         F.col("start_tran_date").alias("plain_booking_day"),
@@ -84,7 +83,8 @@ def alert_inflation_audit(
         F.col("damage_cost").alias("plain_cost"),
     )
     inflated = (
-        current_alerts(sources, settings)
+        AlertRule.of(window, settings)
+        .alerts(window["tran_log"])
         .join(plain, [*INCIDENT_KEY])
         .where(F.col("start_tran_date").eqNullSafe(F.col("plain_booking_day")))
         .where(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
 from dockwatch.functions.times import instant
 from dockwatch.operators.joins import as_of_join
-from dockwatch.plans.costs import price_points
+from dockwatch.plans.costs import ORDER_TIME, PART
 from dockwatch.plans.events import priced_incidents
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
@@ -95,7 +95,11 @@ def damage_cost_at_event_time(
     incidents = priced_incidents(sources, settings).select(
         *INCIDENT_KEY, "total_units", F.col("damage_cost").alias("latest_cost")
     )
-    prices = price_points(sources["po_lines"]).toDF("item_number", "price_ts", "price")
+    prices = (
+        sources["po_lines"]
+        .select(PART, ORDER_TIME, "unit_cost")
+        .toDF("item_number", "price_ts", "price")
+    )
     alerts_now, alerted_then = [
         F.coalesce(F.col(cost) > settings.threshold, F.lit(False))
         for cost in ("latest_cost", "event_time_cost")

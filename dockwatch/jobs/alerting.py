@@ -61,7 +61,7 @@ def damage_alert_job(
     """
     sources = Sources(spark, source_dir)
     state = AlertState.open(sources, state_dir)
-    run_alert_job(sources, state, settings)
+    run_alert_job(sources, state, settings).raise_if_failed()
     return state.ledger.read()
 
 

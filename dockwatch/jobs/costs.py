@@ -12,7 +12,7 @@ from dockwatch.functions.times import instant
 from dockwatch.plans.costs import ORDER_TIME, PART, latest_costs
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import DECIMAL, TEXT, TIME, columns
+from dockwatch.sources.schemas import DECIMAL, SOURCE_SCHEMAS, TEXT, TIME, columns
 from dockwatch.storage.folders import Folder, state_folder
 from dockwatch.storage.tables import KeyedTable
 
@@ -32,6 +32,10 @@ class CostTable:
     def read(self) -> DataFrame:
         return self._costs.read()
 
+    def as_po_lines(self) -> DataFrame:
+        """The stored costs as a short price history that prices damage just as the whole one does."""
+        return self.read().withColumnRenamed("max_date", ORDER_TIME).to(SOURCE_SCHEMAS["po_lines"])
+
     def create(self, history: DataFrame) -> None:
         """Load the table from purchase lines, unless it exists."""
         if not self._costs.batches():

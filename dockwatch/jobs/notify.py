@@ -86,4 +86,5 @@ def notify_cycle(
     state = AlertState.open(Sources(spark, source_dir), state_dir)
     with state.history.recording("notify_cycle", settings.clock) as run:
         notify_pending(state, settings, run)
+    run.raise_if_failed()
     return delivery_status(state)

@@ -42,34 +42,30 @@ def score_quantities(findings: DataFrame, packs: DataFrame, ordered: DataFrame)
     """Add `expected_qty`, `miskey_score` (0 to 1), `likely_slip` and `suggested_qty`.
 
     `packs` has `eaches_per_case` per item and `ordered` has `ordered_units` per order and item.
-    Medians and quartiles keep the errors themselves from shifting what counts as normal. A reversal
-    is scored by its size and a zero scores 0. A slip is named only if the score is above one half.
+    A reversal is scored by its size and a zero scores 0. A slip is named only if the score is
+    above one half.
     """
     booked = F.abs(F.col("tran_qty").cast("long"))
     findings, overall = checkpoint_and_measure(
-        findings, quartiles=F.percentile_approx(F.log(booked), [0.25, 0.5, 0.75])
+        findings, quartiles=F.percentile_approx(F.log(booked), [0.25, 0.5, 0.75], 1000)
     )
     low, typical, high = overall["quartiles"] or (0.0, 0.0, 0.0)
     spread = max((high - low) / QUARTILE_SPAN, MIN_SPREAD)
-    seen, median = F.count(F.log(booked)), F.percentile_approx(F.log(booked), 0.5, 200)
-    centre = (F.coalesce(seen * median, F.lit(0.0)) + PRIOR_FINDINGS * typical) / (seen + PRIOR_FINDINGS)
-    items = (
-        findings.groupBy("item_number")
-        .agg(F.exp(centre).alias("expected_qty"))
-        .join(packs.select("item_number", "eaches_per_case"), "item_number", "left")
+    items = _usual_quantities(findings, booked, typical, spread).join(
+        packs.select("item_number", "eaches_per_case"), "item_number", "left"
     )
     rows = lookup(lookup(findings, items, ["item_number"]), ordered, ["po_number", "item_number"])
 
-    slips = F.col("slips")
-    slip_weight = F.aggregate(slips["weight"], F.lit(0.0), lambda total, weight: total + weight)
-    score = F.when(booked > 0, slip_weight / (slip_weight + _chance_of(booked, spread))).otherwise(0.0)
-    best = F.when(F.col("miskey_score") > 0.5, F.array_max(slips))
+    slips = _slips(booked, spread)
+    wrong = sum(F.col(slip)["weight"] for slip in slips)
+    score = F.when(booked > 0, wrong / (wrong + _chance_of(booked, spread))).otherwise(0.0)
+    best = F.when(F.col("miskey_score") > 0.5, F.greatest(*slips))
     return (
-        rows.withColumn("slips", F.when(booked > 0, _slips(booked, spread)))
+        rows.withColumns(slips)
         .withColumn("miskey_score", score)
         .withColumn("likely_slip", best["slip"])
         .withColumn("suggested_qty", best["meant"] * F.signum("tran_qty").cast("long"))
-        .drop("slips")
+        .drop(*slips)
     )
 
 
@@ -98,6 +94,19 @@ def miskeyed_quantity_scores(
     return decimals_as_doubles(scored.withColumn("false_alert", F.coalesce(false_alert, F.lit(False))))
 
 
+def _usual_quantities(
+    findings: DataFrame, booked: Column, typical: float, spread: float
+) -> DataFrame:
+    """Each item's geometric mean quantity. Extremes are clipped so that slips cannot shift it."""
+    deviation = F.least(F.greatest(F.log(booked) - typical, F.lit(-3 * spread)), F.lit(3 * spread))
+    shift = F.sum(deviation) / (F.count("*") + PRIOR_FINDINGS)
+    return (
+        findings.where(booked > 0)
+        .groupBy("item_number")
+        .agg(F.exp(typical + shift).alias("expected_qty"))
+    )
+
+
 def _chance_of(quantity: Column, spread: float) -> Column:
     """The probability of a true `quantity`; 0 if it is null or not positive."""
     z = (F.log(quantity) - F.log("expected_qty")) / spread
@@ -106,23 +115,21 @@ def _chance_of(quantity: Column, spread: float) -> Column:
     return F.coalesce(density * odds, F.lit(0.0))
 
 
-def _slips(booked: Column, spread: float) -> Column:
+def _slips(booked: Column, spread: float) -> dict[str, Column]:
     """Each way of arriving at `booked` by mistake: its weight, its name and the quantity meant."""
     case = F.col("eaches_per_case")
     shortened = F.floor(booked / 10)
-    unpacked = F.when((case > 1) & (booked % case == 0), F.floor(booked / case))
-    explanations = [
-        ("extra_digit", shortened, _chance_of(shortened, spread) / 10),
-        ("units_booked_as_cases", unpacked, _chance_of(unpacked, spread)),
-        ("stray_entry", F.round("expected_qty"), 1 / (booked * math.log(LARGEST_QUANTITY))),
-    ]
-    return F.array(
-        *[
-            F.struct(
-                (SLIP_RATE * chance).alias("weight"),
-                F.lit(slip).alias("slip"),
-                meant.cast("long").alias("meant"),
-            )
-            for slip, meant, chance in explanations
-        ]
-    )
+    unpacked = F.when((case > 1) & (F.try_mod(booked, case) == 0), F.floor(booked / case))
+    explanations = {
+        "extra_digit": (shortened, _chance_of(shortened, spread) / 10),
+        "units_booked_as_cases": (unpacked, _chance_of(unpacked, spread)),
+        "stray_entry": (F.round("expected_qty"), F.exp(-F.log(booked)) / math.log(LARGEST_QUANTITY)),
+    }
+    return {
+        slip: F.struct(
+            (SLIP_RATE * chance).alias("weight"),
+            F.lit(slip).alias("slip"),
+            meant.cast("long").alias("meant"),
+        )
+        for slip, (meant, chance) in explanations.items()
+    }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from dockwatch.plans.events import delivery_lines
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import LINE_KEY
-from dockwatch.storage.folders import checkpoint, checkpoint_and_measure
+from dockwatch.storage.folders import checkpoint, checkpoint_and_measure, state_folder
 
 FEATURES = ("wh_id", "vendor_key", "category", "packaging")
 
@@ -54,7 +54,8 @@ def score_risk(known: DataFrame, incoming: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / seen["lines"], standardization=False, tol=1e-3
     )
-    scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(incoming))
+    model = _without_summary(regression.fit(hasher.transform(cells)), known.sparkSession)
+    scored = model.transform(hasher.transform(incoming))
     return scored.select(*incoming.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
@@ -78,3 +79,14 @@ def receipt_damage_risk(
     )
     scored = score_risk(lines.where(~F.col("is_incoming")), lines.where("is_incoming"))
     return scored.select(*LINE_KEY, "damaged", "risk")
+
+
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """Save and reload the model, which drops its training summary.
+
+    The summary refers to the session, and Spark 4.1 cannot send a session to tasks once it has
+    collected observed metrics.
+    """
+    path = (state_folder(spark, None) / "risk_model").path
+    model.save(path)
+    return LogisticRegressionModel.load(path)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.functions.predicates import all_present
@@ -18,15 +18,18 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits a skewed join only if both sides are shuffled for that join alone
     and nothing after it reuses its partitioning. A table that was just aggregated by the join
-    key, as lookups usually are, breaks that rule and leaves the hot key in one task. Comparing
-    the keys as bytes gives the join a partitioning of its own.
+    key, as lookups usually are, breaks that rule and leaves the hot key in one task. Joining on a
+    hash of the keys as well gives the join a partitioning of its own, and a key that is cheap to
+    sort. Two lookups in a row on the same keys would share it again; combine such tables first.
 
     There is no broadcast hint: Spark broadcasts `table` if it finds it small enough. Null keys
     never match. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
-    matches = [_as_bytes(key) == _as_bytes(their_key) for key, their_key in theirs.items()]
-    return facts.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    matches = [f"{_hash_of(keys)} = {_hash_of(theirs.values())}"]
+    matches += [f"`{key}` = `{their_key}`" for key, their_key in theirs.items()]
+    joined = facts.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*theirs.values())
 
 
 def as_of_join(
@@ -36,7 +39,7 @@ def as_of_join(
 
     Both sides are merged into one timeline on which history rows are carried forward, so the
     work is a sort, not facts times history. The columns are null if no such row exists.
-    `history` must have at most one row per key and time.
+    Of history rows at the same time, the one with the greatest values applies.
     """
     values = [name for name in history.columns if name not in (*keys, history_time)]
     entries = history.where(all_present(*keys, history_time)).select(
@@ -72,5 +75,6 @@ def band_join(
     return lookup(probes, targets, [*keys, "_bucket"], "inner").where(in_reach).drop("_bucket")
 
 
-def _as_bytes(name: str) -> Column:
-    return F.expr(f"CAST(CAST(`{name}` AS STRING) AS BINARY)")
+def _hash_of(keys: Iterable[str]) -> str:
+    """SQL for a hash that is the same for equal keys even if one side stores them more widely."""
+    return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"

@@ -3,8 +3,8 @@
 By this rule a log row counts once for every combination of lookup rows that it matches. A site
 listed twice doubles its units, and two costs tied at an item's latest order are both charged.
 Joining the rows out would multiply the data as well as the sums, so each lookup is reduced to a
-count per key and the sums are multiplied by the counts. `plans.events` has the facts without
-that multiplication, and `audits.lookups` shows where the two differ.
+count per key and the sums are multiplied by the counts. `Settings.dedupe_lookups` turns the
+multiplication off, and `audits.lookups` shows what difference it makes.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from dockwatch.functions.labels import damage_label
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.operators.joins import lookup
 from dockwatch.plans import qualifying
-from dockwatch.plans.costs import PART, latest_costs
-from dockwatch.plans.events import priced_incidents
+from dockwatch.plans.costs import PART, item_prices, latest_costs
+from dockwatch.plans.narrowing import narrowed_to_damage
 from dockwatch.plans.products import repeated_products
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import EVENT_TIME, FISCAL_COLUMNS, INCIDENT_KEY
+from dockwatch.sources.schemas import EVENT_TIME, FISCAL_COLUMNS, INCIDENT_KEY, LINE_KEY
 from dockwatch.storage.folders import checkpoint
 
 # One incident can be booked on two days and then gives two alerts.
@@ -50,30 +50,42 @@ class AlertRule:
     sites: DataFrame
     reasons: DataFrame
     orders: DataFrame
-    products: DataFrame
+    products: DataFrame | None
     costs: DataFrame
     calendar: DataFrame
 
     @classmethod
-    def of(cls, sources: Sources, settings: Settings, costs: DataFrame | None = None) -> AlertRule:
-        """Build the lookups. Pass stored latest `costs` to avoid reading the price history."""
-        costs = latest_costs(sources["po_lines"]) if costs is None else costs
-        return cls(
-            settings=settings,
-            sites=qualifying.watched_sites(sources["warehouses"], settings),
-            reasons=qualifying.damage_reasons(sources["reasons"], settings, "description"),
-            orders=qualifying.ready_orders(sources["po_headers"], settings).drop("vendor_key"),
-            products=repeated_products(sources, settings),
-            costs=costs.groupBy(F.col(PART).alias("item_number")).agg(
-                F.count("*").alias("cost_rows"), F.sum("unit_cost").alias("summed_cost")
-            ),
-            calendar=sources["fiscal_calendar"],
-        )
+    def of(cls, sources: Sources, settings: Settings) -> AlertRule:
+        vendors = sources["vendors"] if "vendors" in sources else None
+        sites = qualifying.watched_sites(sources["warehouses"], settings)
+        reasons = qualifying.damage_reasons(sources["reasons"], settings, "description")
+        orders = qualifying.ready_orders(sources["po_headers"], vendors, settings)
+        if settings.dedupe_lookups:
+            once = F.lit(1)
+            sites = sites.withColumn("site_rows", once)
+            reasons = reasons.groupBy("routing_code").agg(
+                F.min("description").alias("description"), once.alias("reason_rows")
+            )
+            orders = orders.withColumn("header_rows", once)
+            products = None
+            costs = item_prices(sources["po_lines"]).withColumn("cost_rows", once)
+        else:
+            products = repeated_products(sources, settings)
+            costs = (
+                latest_costs(sources["po_lines"])
+                .groupBy(F.col(PART).alias("item_number"))
+                .agg(F.sum("unit_cost").alias("unit_cost"), F.count("*").alias("cost_rows"))
+            )
+        return cls(settings, sites, reasons, orders, products, costs, sources["fiscal_calendar"])
 
     def checkpointed(self) -> AlertRule:
         """Compute the large lookups once, before applying the rule many times."""
-        large = {name: checkpoint(getattr(self, name)) for name in ("orders", "products", "costs")}
-        return replace(self, **large)
+        return replace(
+            self,
+            orders=checkpoint(self.orders),
+            products=None if self.products is None else checkpoint(self.products),
+            costs=checkpoint(self.costs),
+        )
 
     def lines(self, log: DataFrame) -> DataFrame:
         """Labelled and priced damage per incident, booking day and reason."""
@@ -109,23 +121,28 @@ class AlertRule:
             .agg(F.sum(F.col("tran_qty") * F.col("site_rows") * F.col("reason_rows")).alias("qty"))
         )
         totals = lookup(totals, self.orders, ["po_number"], "inner")
-        totals = lookup(totals, self.products, ["wh_id", "item_number"])
+        units = F.col("qty") * F.col("header_rows")
+        if self.products is not None:
+            totals = lookup(totals, self.products, ["wh_id", "item_number"])
+            units *= F.coalesce("product_rows", F.lit(1))
         totals = lookup(totals, self.costs, ["item_number"])
-        units = F.col("qty") * F.col("header_rows") * F.coalesce("product_rows", F.lit(1))
         priced = totals.select(
             *keys,
             (units * F.coalesce("cost_rows", F.lit(1))).alias("total_units"),
-            (units * F.col("summed_cost")).alias("damage_cost"),
+            (units * F.col("unit_cost")).alias("damage_cost"),
         )
         return qualifying.with_fiscal_period(priced, self.calendar)
 
 
-def current_alerts(
-    sources: Sources, settings: Settings, costs: DataFrame | None = None
-) -> DataFrame:
+def alert_window(sources: Sources, settings: Settings) -> Sources:
+    """The log of the lookback window, with as little of the lookups as it needs."""
+    return narrowed_to_damage(sources.events_between(settings.window_start), settings)
+
+
+def current_alerts(sources: Sources, settings: Settings) -> DataFrame:
     """The alerts of the lookback window, unordered and with exact costs."""
-    window = sources.events_between(settings.window_start)
-    return AlertRule.of(sources, settings, costs).alerts(window["tran_log"])
+    window = alert_window(sources, settings)
+    return AlertRule.of(window, settings).alerts(window["tran_log"])
 
 
 def damage_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -137,18 +154,12 @@ def damage_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFA
 def damage_alerts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Incidents within the lookback that cost more than the threshold, newest first."""
     alerts = current_alerts(Sources(spark, source_dir), settings)
-    return decimals_as_doubles(alerts).orderBy(F.desc(EVENT_TIME), *ALERT_KEY)
+    return decimals_as_doubles(alerts).orderBy(F.desc(EVENT_TIME), *LINE_KEY, "start_tran_date")
 
 
 def damage_alerts_deduped(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The alerts when every lookup matches once and the highest of tied costs applies."""
-    window = Sources(spark, source_dir).events_between(settings.window_start)
-    costly = (
-        priced_incidents(window, settings, ALERT_KEY)
-        .where(F.col("damage_cost") > settings.threshold)
-        .withColumnRenamed("damage_cost", "total_damage_cost")
-    )
-    dated = qualifying.with_fiscal_period(costly, window["fiscal_calendar"])
-    return decimals_as_doubles(dated.select(*ALERT_COLUMNS))
+    deduped = replace(settings, dedupe_lookups=True)
+    return decimals_as_doubles(current_alerts(Sources(spark, source_dir), deduped))

@@ -45,22 +45,21 @@ def with_damage_cost(rows: DataFrame, po_lines: DataFrame, units: str) -> DataFr
     return priced.withColumn("damage_cost", F.col(units) * F.col("unit_cost"))
 
 
-def price_points(po_lines: DataFrame) -> DataFrame:
-    """An item's highest cost at each instant at which it was ordered, null if none is known."""
-    return (
-        po_lines.where(all_present(PART, ORDER_TIME))
-        .groupBy(PART, ORDER_TIME)
-        .agg(F.max("unit_cost").alias("unit_cost"))
-    )
-
-
 def latest_unit_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item's latest purchase cost across all vendors, keeping different costs that tie."""
     return decimals_as_doubles(latest_costs(Sources(spark, source_dir)["po_lines"]))
 
 
 def unit_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The periods during which each item's purchase cost stayed the same, without gaps."""
-    costed = Sources(spark, source_dir)["po_lines"].where(F.col("unit_cost").isNotNull())
-    periods = validity_intervals(price_points(costed), [PART], ORDER_TIME, "unit_cost")
+    """The periods during which each item's purchase cost stayed the same, without gaps.
+
+    Of several costs at one order time, the highest counts.
+    """
+    prices = (
+        Sources(spark, source_dir)["po_lines"]
+        .where(all_present(PART, ORDER_TIME, "unit_cost"))
+        .groupBy(PART, ORDER_TIME)
+        .agg(F.max("unit_cost").alias("unit_cost"))
+    )
+    periods = validity_intervals(prices, [PART], ORDER_TIME, "unit_cost")
     return decimals_as_doubles(periods.withColumnRenamed("previous_value", "previous_cost"))

@@ -10,6 +10,7 @@ from dockwatch.operators.joins import lookup
 from dockwatch.plans.qualifying import at_watched_sites
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
+from dockwatch.sources.schemas import PACKAGING_ATTRIBUTE
 
 PACK_QUANTITIES = {
     "eaches_per_case": "quantity_per_cs",
@@ -100,7 +101,8 @@ def product_dim(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
     the joins, so their result is distinct without a shuffle of the wide rows.
     """
     sources = Sources(spark, source_dir)
-    items = lookup(_master_variants(sources), _supplied_packs(sources, settings), ["item_number"])
+    packs = _supplied_packs(sources, settings)
+    items = _master_variants(sources).join(packs, "item_number", "left")
     products = lookup(_site_measurements(sources, settings), items, ["item_number"], "inner")
     return decimals_as_doubles(products.select(*PRODUCT_COLUMNS))
 
@@ -112,6 +114,7 @@ def _supplied_packs(sources: Sources, settings: Settings) -> DataFrame:
         .where(F.col("vendor_product_part_number").isNotNull())
         .select("product_part_number", "location_code", "vendor_number")
         .toDF(*keys)
+        .distinct()
     )
     snapshot = (
         sources["item_location_snapshot"]
@@ -124,7 +127,15 @@ def _supplied_packs(sources: Sources, settings: Settings) -> DataFrame:
 
 
 def _master_variants(sources: Sources) -> DataFrame:
-    return master_records(sources["product_master"]).distinct()
+    """The distinct master records. A separate attributes table supplies the packaging instead."""
+    records = master_records(sources["product_master"])
+    if "product_attributes" not in sources:
+        return records.distinct()
+    packaging = sources["product_attributes"].select(
+        F.col("partnumber").cast("string").alias("item_number"),
+        F.col(f"`{PACKAGING_ATTRIBUTE}`").alias("packaging"),
+    )
+    return lookup(records.drop("packaging").distinct(), packaging.distinct(), ["item_number"], "inner")
 
 
 def _site_measurements(sources: Sources, settings: Settings) -> DataFrame:

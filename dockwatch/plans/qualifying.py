@@ -48,19 +48,17 @@ def damage_reasons(reasons: DataFrame, settings: Settings, *details: str) -> Dat
     )
 
 
-def ready_orders(po_headers: DataFrame, settings: Settings) -> DataFrame:
-    """`po_number`, `header_rows` and `vendor_key` of the watched orders ready to reconcile.
+def ready_orders(po_headers: DataFrame, vendors: DataFrame | None, settings: Settings) -> DataFrame:
+    """`po_number` and `header_rows` of the orders that are ready to reconcile.
 
-    Only ready headers are counted. The vendor is the smallest on any of the order's headers.
+    With a table of `vendors`, a header counts once per row of its vendor, and once if it has none.
     """
-    return (
-        po_headers.where(is_watched_order("document_number", settings))
-        .groupBy(F.col("document_number").alias("po_number"))
-        .agg(
-            F.count_if(is_ready_header(settings)).alias("header_rows"),
-            F.min("vendor_key").alias("vendor_key"),
-        )
-        .where(F.col("header_rows") > 0)
+    ready, weight = po_headers.where(is_ready_header(settings)), F.lit(1)
+    if vendors is not None:
+        ready = lookup(ready, vendors.groupBy("vendor_key").count(), ["vendor_key"])
+        weight = F.coalesce("count", weight)
+    return ready.groupBy(F.col("document_number").alias("po_number")).agg(
+        F.sum(weight).alias("header_rows")
     )
 
 
@@ -79,8 +77,17 @@ def with_damage_reason(rows: DataFrame, reasons: DataFrame, settings: Settings)
 
 
 def on_ready_orders(rows: DataFrame, po_headers: DataFrame, settings: Settings) -> DataFrame:
-    """The rows whose `po_number` is ready to reconcile, each once, with its `vendor_key`."""
-    orders = ready_orders(po_headers, settings).drop("header_rows")
+    """The rows of watched orders that are ready to reconcile, each once, with a `vendor_key`.
+
+    The vendor is the smallest on any of the order's headers, ready or not.
+    """
+    orders = (
+        po_headers.where(is_watched_order("document_number", settings))
+        .groupBy(F.col("document_number").alias("po_number"))
+        .agg(F.min("vendor_key").alias("vendor_key"), F.max(is_ready_header(settings)).alias("ready"))
+        .where("ready")
+        .drop("ready")
+    )
     return lookup(rows, orders, ["po_number"], "inner")
 
 

@@ -132,7 +132,7 @@ def pack_size_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(old_sizes != new_sizes, "changed")
     )
     changes = (
-        lookup(both_days, comparable_days, ["snapshot_dt"], "left_semi")
+        both_days.join(F.broadcast(comparable_days), "snapshot_dt")  # One row per calendar day.
         .groupBy(day, *SNAPSHOT_ENTRY)
         .agg(*presence, *[size.alias(name) for name, size in sizes.items()])
         .select(day, *SNAPSHOT_ENTRY, change_type.alias("change_type"), *sizes)

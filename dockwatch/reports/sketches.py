@@ -93,11 +93,12 @@ def approx_frequent_damaged_items(
             F.call_function("approx_top_k_accumulate", "item_number", tracked).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # A constant key, because without one Spark 4.1 fails to combine an empty partition.
+        .groupBy(F.lit(0))
         .agg(
             F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
             F.sum("rows").alias("total_rows"),
         )
-        .where(F.col("total_rows") > 0)
         .select(F.inline(F.call_function("approx_top_k_estimate", sketch, tracked)), "total_rows")
         .toDF("item_number", "approx_rows", "total_rows")
         .where(F.col("approx_rows") >= cut * F.col("total_rows"))

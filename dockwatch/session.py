@@ -15,6 +15,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint a few frames per arrival; let Spark reclaim those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run of the alert job generates more classes than the default 100, and streams reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -31,6 +31,9 @@ class Settings:
     threshold: Decimal = Decimal(1000)
     recent_window: timedelta = timedelta(minutes=5)
 
+    # If set, repeated lookup rows match once and the highest of tied costs applies.
+    dedupe_lookups: bool = False
+
     # The codes by which the warehouse and purchasing systems mark the rows of interest.
     damage_type: str = "183"
     receipt_type: str = "151"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockwatch.functions.times import instant
-from dockwatch.sources.schemas import EVENT_TIME, SOURCE_SCHEMAS
+from dockwatch.sources.schemas import ALL_SCHEMAS, EVENT_TIME
 from dockwatch.storage.folders import Folder
 
 
@@ -28,7 +29,7 @@ class Sources:
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._with_partition_columns(name).select(*SOURCE_SCHEMAS[name].names)
+        return _declared_columns(self._with_partition_columns(name), name)
 
     def __contains__(self, name: str) -> bool:
         return name in self.overrides or Folder(self.spark, self.path(name)).exists()
@@ -36,6 +37,10 @@ class Sources:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stored_bytes(self, name: str) -> float:
+        """The size of the table's files; infinite for a replaced table, whose size is unknown."""
+        return math.inf if name in self.overrides else Folder(self.spark, self.path(name)).size()
+
     def stored_schema(self, name: str) -> StructType:
         """The schema that the table really has, as opposed to the declared one."""
         if name in self.overrides:
@@ -44,7 +49,7 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources, with the named tables taken from the given frames."""
-        unknown = sorted(tables.keys() - SOURCE_SCHEMAS.keys())
+        unknown = sorted(tables.keys() - ALL_SCHEMAS.keys())
         if unknown:
             raise KeyError(f"not source tables: {', '.join(unknown)}")
         return replace(self, overrides={**self.overrides, **tables})
@@ -71,19 +76,23 @@ class Sources:
 
     def stream(self, name: str, files_per_arrival: int | None = None) -> DataFrame:
         """The table as a stream of the files that appear under its path."""
-        schema = SOURCE_SCHEMAS[name]
         if name in self.overrides:
-            return self.overrides[name].select(*schema.names)
-        reader = self.spark.readStream.schema(schema)
+            return self[name]
+        reader = self.spark.readStream.schema(ALL_SCHEMAS[name])
         if files_per_arrival:
             reader = reader.option("maxFilesPerTrigger", files_per_arrival)
         path = self.path(name)
         if Folder(self.spark, path).is_file():
             # A file stream accepts a single file only in the form of a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return reader.parquet(path).select(*schema.names)
+        return _declared_columns(reader.parquet(path), name)
 
     def _with_partition_columns(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
+
+
+def _declared_columns(table: DataFrame, name: str) -> DataFrame:
+    declared = ALL_SCHEMAS[name].names
+    return table if table.columns == declared else table.select(*[f"`{c}`" for c in declared])

@@ -135,6 +135,15 @@ SOURCE_SCHEMAS = {
     "alert_ledger": ALERT_LEDGER,
 }
 
+# Tables that only some warehouses keep. If present, they take part in the alert rule's matching.
+# The dot in the attribute's name is part of a flat name, not a path into a struct.
+PACKAGING_ATTRIBUTE = "attribute.packagingtype"
+OPTIONAL_SCHEMAS = {
+    "vendors": columns(vendor_key=LONG),
+    "product_attributes": columns(partnumber=LONG, **{PACKAGING_ATTRIBUTE: TEXT}),
+}
+ALL_SCHEMAS = SOURCE_SCHEMAS | OPTIONAL_SCHEMAS
+
 EVENT_TIME = "start_tran_date_time"
 FISCAL_COLUMNS = ("financial_calendar_reporting_year", "financial_calendar_reporting_period")
 

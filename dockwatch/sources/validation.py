@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import SOURCE_SCHEMAS, TEXT
+from dockwatch.sources.schemas import ALL_SCHEMAS, SOURCE_SCHEMAS, TEXT
 
 
 class SchemaError(ValueError):
@@ -20,7 +21,7 @@ def schema_problems(name: str, stored: StructType) -> list[str]:
     """What is missing from or wrong with a table's schema. Extra columns do no harm."""
     stored_types = {field.name: field.dataType for field in stored}
     problems = []
-    for field in SOURCE_SCHEMAS[name]:
+    for field in ALL_SCHEMAS[name]:
         found = stored_types.get(field.name)
         if found is None:
             problems.append(f"{name}.{field.name} is missing")
@@ -30,16 +31,16 @@ def schema_problems(name: str, stored: StructType) -> list[str]:
     return problems
 
 
-def check_schemas(sources: Sources) -> None:
-    """Raise one error that names every missing table, missing column and wrong type.
+def check_schemas(sources: Sources, required: Collection[str] = tuple(SOURCE_SCHEMAS)) -> None:
+    """Raise one error that names every missing column, wrong type and missing `required` table.
 
     This matters because reading Parquet with a declared schema fills a missing column with nulls.
     """
     problems = []
-    for name in SOURCE_SCHEMAS:
+    for name in ALL_SCHEMAS:
         if name in sources:
             problems += schema_problems(name, sources.stored_schema(name))
-        else:
+        elif name in required:
             problems.append(f"{name} is missing")
     if problems:
         raise SchemaError("; ".join(problems))

@@ -32,6 +32,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._location).getLength()
+
     def children(self) -> list[str]:
         """The names directly inside, sorted; none if the folder does not exist."""
         if not self.exists():

@@ -59,6 +59,11 @@ class Run:
         self.status = status
         self.error = f"{type(error).__name__}: {error}"
 
+    def raise_if_failed(self) -> None:
+        """Let whoever scheduled the run learn of a failure that the run itself has dealt with."""
+        if self.error:
+            raise RuntimeError(f"run {self.run_number} ended as {self.status}: {self.error}")
+
 
 class RunHistory:
     """The runs that have used one state folder, numbered from 1."""

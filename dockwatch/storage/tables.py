@@ -22,6 +22,9 @@ from dockwatch.storage.folders import Folder, checkpoint
 BATCH = "batch"
 SNAPSHOT = "snapshot"
 
+# A keyed table is folded into one snapshot once reading it means merging this many batches.
+MAX_LIVE_BATCHES = 64
+
 
 class StoredTable:
     """A table with a declared schema that grows by batches."""
@@ -125,6 +128,11 @@ class KeyedTable(StoredTable):
             rows = lookup(rows, newest, [*self.keys, BATCH], "left_semi")
         return rows.select(*self.schema.names)
 
+    def append(self, rows: DataFrame, label: str | None = None) -> int:
+        if len(self.live_batches()) >= MAX_LIVE_BATCHES:
+            self.replace(self.read())
+        return super().append(rows, label)
+
     def with_stored_rows(self, changes: DataFrame) -> DataFrame:
         """`changes` and the current rows of their keys: the input from which to merge an update."""
         if not self.batches():

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from dockwatch.plans.narrowing import narrowed_to_damage
 from dockwatch.plans.qualifying import watched_transactions
 from dockwatch.settings import Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.storage.folders import Folder
 
-# Takes an arrival's rows and its label, which is the same when the arrival is replayed.
-Handler = Callable[[DataFrame, str], object]
+
+@dataclass(frozen=True)
+class Arrival:
+    """One micro-batch. Its `label` is the same when it is replayed; `settings` has its clock."""
+
+    rows: DataFrame
+    label: str
+    settings: Settings
+
+    def as_log_of(self, sources: Sources) -> Sources:
+        """The sources with these rows as their log, and as little of the lookups as they need."""
+        return narrowed_to_damage(sources.replacing(tran_log=self.rows), self.settings)
 
 
 def source_stream(sources: Sources, name: str, settings: Settings) -> DataFrame:
@@ -25,21 +39,27 @@ def damage_stream(sources: Sources, settings: Settings) -> DataFrame:
     return watched_transactions(log, settings, settings.damage_type)
 
 
-def for_each_arrival(stream: DataFrame, handle: Handler, folder: Folder, settings: Settings) -> None:
+def for_each_arrival(
+    stream: DataFrame, handle: Callable[[Arrival], object], folder: Folder, settings: Settings
+) -> None:
     """Feed `stream` to `handle`, resuming from the checkpoint in `folder`.
 
-    Arrivals are labelled with the folder's name and their number.
-    Returns once the stream has drained or, with a poll interval, once the query is stopped.
+    Without a poll interval this returns once the stream has drained, and the clock stands still.
+    With one it runs until the query is stopped, and the clock keeps pace with the wall clock.
+    Labels are the folder's name and the arrival's number.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{folder.path}/checkpoint")
-    if settings.poll_interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{settings.poll_interval.total_seconds()} seconds")
+    began = time.monotonic()
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        handle(rows, f"{folder.name}-{batch_id}")
+        elapsed = timedelta(seconds=time.monotonic() - began if settings.poll_interval else 0)
+        current = replace(settings, clock=settings.clock + elapsed)
+        handle(Arrival(rows, f"{folder.name}-{batch_id}", current))
 
+    writer = stream.writeStream.option("checkpointLocation", f"{folder.path}/checkpoint")
+    if settings.poll_interval:
+        writer = writer.trigger(processingTime=f"{settings.poll_interval.total_seconds()} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     query = writer.foreachBatch(handle_batch).start()
     try:
         query.awaitTermination()

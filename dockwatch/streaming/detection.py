@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-from dataclasses import replace
-from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.times import instant
@@ -24,8 +21,9 @@ from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY, TEXT, TIME, TRAN
 from dockwatch.storage.folders import checkpoint, state_folder
 from dockwatch.storage.state import AlertState
 from dockwatch.storage.tables import StoredTable
-from dockwatch.streaming.arrivals import damage_stream, for_each_arrival, source_stream
+from dockwatch.streaming.arrivals import Arrival, damage_stream, for_each_arrival, source_stream
 
+DETECT = "detect"
 LOG_INCIDENT_KEY = ("wh_id", "control_number", "item_number", EVENT_TIME)
 INCIDENTS = columns(wh_id=TEXT, po_number=TEXT, item_number=TEXT, start_tran_date_time=TIME)
 
@@ -36,24 +34,39 @@ def stream_detect(
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Apply the alert rule as log rows arrive, and return the ledger rows that this stream added.
+    """Apply the alert rule as log rows arrive, and return the ledger rows that this has added.
 
     The window's rows are kept, because one incident can be spread over several arrivals. Each
     arrival judges the incidents that it adds to, on all their rows so far.
     """
     sources = Sources(spark, source_dir)
     state = AlertState.open(sources, state_dir)
-    folder = state.folder / "detect"
-    window_rows = StoredTable(folder / "window_rows", TRAN_LOG)
+    detect = partial(_record_arrival, sources, state)
+    for_each_arrival(_window_stream(sources, settings), detect, state.folder / DETECT, settings)
+    return state.ledger.written_as(DETECT)
 
-    def detect(arrival: DataFrame, label: str) -> None:
-        window_rows.append(arrival, label)
-        log = window_rows.read_touched_by(label, LOG_INCIDENT_KEY)
-        alerts = current_alerts(sources.replacing(tran_log=log), settings)
-        state.ledger.insert_new(alerts, settings.clock, settings.window_start, label)
 
-    for_each_arrival(_window_stream(sources, settings), detect, folder, settings)
-    return state.ledger.written_as(folder.name)
+def stream_alert_job(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The whole alert job, run on every arrival instead of on a schedule. Returns the ledger.
+
+    It detects as `stream_detect` does, and can take over that stream's state.
+    """
+    sources = Sources(spark, source_dir)
+    state = AlertState.open(sources, state_dir)
+
+    def alert(arrival: Arrival) -> None:
+        with state.history.recording("stream_alert_job", arrival.settings.clock) as run:
+            run.inserted_rows = _record_arrival(sources, state, arrival)
+            notify_pending(state, settings, run)
+        run.raise_if_failed()
+
+    for_each_arrival(_window_stream(sources, settings), alert, state.folder / DETECT, settings)
+    return state.ledger.read()
 
 
 def stream_detect_live_prices(
@@ -61,32 +74,27 @@ def stream_detect_live_prices(
     source_dir: str,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    now: Callable[[], datetime] | None = None,
 ) -> DataFrame:
-    """Detect on a running clock, with both the log and the purchase lines as streams.
+    """Detect with both the log and the purchase lines as streams; return the rows this has added.
 
     Each arrival judges the window's incidents of every item for which it brings damage or a
-    purchase line, so a new price can lift an earlier incident over the threshold. The clock starts
-    at `settings.clock` and keeps pace with the wall clock, unless `now` supplies another. Returns
-    the ledger rows that this stream added.
+    purchase line, so a new price can lift an earlier incident over the threshold. With a poll
+    interval it runs continuously, and the window moves on with the wall clock.
     """
     sources = Sources(spark, source_dir)
     state = AlertState.open(sources, state_dir)
     folder = state.folder / "live_prices"
     window_rows = StoredTable(folder / "window_rows", TRAN_LOG)
     costs = CostTable(folder / "costs")
-    now = now or _running_clock(settings.clock)
 
-    def detect(arrival: DataFrame, label: str) -> None:
-        current = replace(settings, clock=now())
-        arrival = checkpoint(arrival)
+    def detect(arrival: Arrival) -> None:
+        rows = checkpoint(arrival.rows)
         is_log_row = F.col("tran_type").isNotNull()
-        window_rows.append(arrival.where(is_log_row), label)
-        costs.merge(arrival.where(~is_log_row))
-        items = arrival.select(F.coalesce("item_number", PART).alias("item_number")).distinct()
+        window_rows.append(rows.where(is_log_row), arrival.label)
+        costs.merge(rows.where(~is_log_row))
+        items = rows.select(F.coalesce("item_number", PART).alias("item_number")).distinct()
         log = lookup(window_rows.read(), items, ["item_number"], "left_semi")
-        alerts = current_alerts(sources.replacing(tran_log=log), current, costs.read())
-        state.ledger.insert_new(alerts, current.clock, current.window_start, label)
+        _record(sources.replacing(tran_log=log, po_lines=costs.as_po_lines()), state, arrival)
 
     purchases = source_stream(sources, "po_lines", settings).select(PART, ORDER_TIME, "unit_cost")
     both = _window_stream(sources, settings).unionByName(purchases, allowMissingColumns=True)
@@ -107,12 +115,11 @@ def stream_notify(
     """
     state = AlertState(state_folder(spark, state_dir))
 
-    def announce(arrival: DataFrame, label: str) -> None:
-        with state.history.recording("stream_notify", settings.clock) as run:
-            run.inserted_rows = state.ledger.import_rows(arrival, label)
-            notify_pending(state, settings, run, scope=label)
-        if run.error:
-            raise RuntimeError(f"{label} was not delivered: {run.error}")
+    def announce(arrival: Arrival) -> None:
+        with state.history.recording("stream_notify", arrival.settings.clock) as run:
+            run.inserted_rows = state.ledger.import_rows(arrival.rows, arrival.label)
+            notify_pending(state, settings, run, scope=arrival.label)
+        run.raise_if_failed()
 
     ledger_rows = source_stream(Sources(spark, source_dir), "alert_ledger", settings)
     for_each_arrival(ledger_rows, announce, state.folder / "notify", settings)
@@ -135,20 +142,32 @@ def stream_dedup(
     folder = state_folder(spark, state_dir) / "dedup"
     announced = StoredTable(folder / "announced", INCIDENTS)
 
-    def announce(arrival: DataFrame, label: str) -> None:
-        seen = damage_findings(sources.replacing(tran_log=arrival), settings).select(*INCIDENT_KEY)
-        known = announced.read().where(F.col(EVENT_TIME) >= instant(settings.window_start))
-        announced.append(seen.distinct().join(known, [*INCIDENT_KEY], "left_anti"), label)
+    def announce(arrival: Arrival) -> None:
+        findings = damage_findings(arrival.as_log_of(sources), settings)
+        seen = findings.where(_in_window(arrival.settings)).select(*INCIDENT_KEY).distinct()
+        known = announced.read().where(_in_window(arrival.settings))
+        announced.append(seen.join(known, [*INCIDENT_KEY], "left_anti"), arrival.label)
 
     for_each_arrival(_window_stream(sources, settings), announce, folder, settings)
     return announced.read()
 
 
-def _window_stream(sources: Sources, settings: Settings) -> DataFrame:
-    return damage_stream(sources, settings).where(F.col(EVENT_TIME) >= instant(settings.window_start))
+def _record_arrival(sources: Sources, state: AlertState, arrival: Arrival) -> int:
+    window_rows = StoredTable(state.folder / DETECT / "window_rows", TRAN_LOG)
+    window_rows.append(arrival.rows, arrival.label)
+    log = window_rows.read_touched_by(arrival.label, LOG_INCIDENT_KEY)
+    return _record(sources.replacing(tran_log=log), state, arrival)
+
 
+def _record(sources: Sources, state: AlertState, arrival: Arrival) -> int:
+    settings = arrival.settings
+    alerts = current_alerts(sources, settings)
+    return state.ledger.insert_new(alerts, settings.clock, settings.window_start, arrival.label)
 
-def _running_clock(start: datetime) -> Callable[[], datetime]:
-    """A clock that starts at `start` and moves on with every full minute of real time."""
-    began = time.monotonic()
-    return lambda: start + timedelta(minutes=(time.monotonic() - began) // 60)
+
+def _in_window(settings: Settings) -> Column:
+    return F.col(EVENT_TIME) >= instant(settings.window_start)
+
+
+def _window_stream(sources: Sources, settings: Settings) -> DataFrame:
+    return damage_stream(sources, settings).where(_in_window(settings))

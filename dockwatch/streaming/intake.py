@@ -13,7 +13,7 @@ from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, TEXT, TRAN_LOG, extend
 from dockwatch.storage.folders import state_folder
 from dockwatch.storage.tables import StoredTable
-from dockwatch.streaming.arrivals import for_each_arrival, source_stream
+from dockwatch.streaming.arrivals import Arrival, for_each_arrival, source_stream
 
 ON_TIME = "on_time"
 TIMED_LOG = extend(TRAN_LOG, arrival=TEXT)
@@ -34,10 +34,10 @@ def stream_late_data(
     accepted = StoredTable(folder / "accepted", TIMED_LOG)
     set_aside = StoredTable(folder / "set_aside", TIMED_LOG)
 
-    def route(arrival: DataFrame, label: str) -> None:
+    def route(arrival: Arrival) -> None:
         on_time = F.col("arrival") == ON_TIME
-        accepted.append(arrival.where(on_time), label)
-        set_aside.append(arrival.where(~on_time), label)
+        accepted.append(arrival.rows.where(on_time), arrival.label)
+        set_aside.append(arrival.rows.where(~on_time), arrival.label)
 
     timeliness = (
         F.when(F.isnull(EVENT_TIME), "undated")
@@ -73,7 +73,7 @@ def stream_latest_costs(
     purchases = source_stream(Sources(spark, source_dir), "po_lines", settings)
     for_each_arrival(
         purchases.select(PART, ORDER_TIME, "unit_cost"),
-        lambda arrival, _: costs.merge(arrival),
+        lambda arrival: costs.merge(arrival.rows),
         folder,
         settings,
     )

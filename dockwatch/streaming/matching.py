@@ -15,7 +15,7 @@ from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, INT, LINE_KEY, LONG, TEXT, TIME, columns
 from dockwatch.storage.folders import state_folder
 from dockwatch.storage.tables import StoredTable
-from dockwatch.streaming.arrivals import for_each_arrival, source_stream
+from dockwatch.streaming.arrivals import Arrival, for_each_arrival, source_stream
 
 ENTRIES = columns(
     tran_log_id=LONG,
@@ -66,14 +66,14 @@ def stream_receipt_damage_match(
         )
         return band_join(damage, receipts, LINE_KEY, "damage_ts", "receipt_ts", reach)
 
-    def match(arrival: DataFrame, label: str) -> None:
-        old = entries.read_without(label)
+    def match(arrival: Arrival) -> None:
+        old = entries.read_without(arrival.label)
         if entries.batches():
-            old = _within_reach(old, arrival, reach)
-        unseen = arrival.distinct().join(old.select("tran_log_id"), "tran_log_id", "left_anti")
-        entries.append(unseen, label)
-        new = entries.read_labelled(label)
-        pairs.append(pair_up(new, new.union(old)).union(pair_up(old, new)), label)
+            old = _within_reach(old, arrival.rows, reach)
+        unseen = arrival.rows.distinct().join(old.select("tran_log_id"), "tran_log_id", "left_anti")
+        entries.append(unseen, arrival.label)
+        new = entries.read_labelled(arrival.label)
+        pairs.append(pair_up(new, new.union(old)).union(pair_up(old, new)), arrival.label)
 
     both_sides = (
         source_stream(Sources(spark, source_dir), "tran_log", settings)

@@ -17,7 +17,7 @@ from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import DECIMAL_SUM, EVENT_TIME, LONG, TEXT, TIME, columns
 from dockwatch.storage.folders import state_folder
 from dockwatch.storage.tables import KeyedTable, StoredTable
-from dockwatch.streaming.arrivals import damage_stream, for_each_arrival
+from dockwatch.streaming.arrivals import Arrival, damage_stream, for_each_arrival
 
 ORDER_KEY = ("wh_id", "po_number")
 MEASURES = {"damage_rows": LONG, "damaged_units": LONG, "damage_cost": DECIMAL_SUM}
@@ -51,9 +51,9 @@ def stream_sliding_site_damage(
     windows = KeyedTable(folder / "windows", WINDOWS, ["wh_id", "window_start"])
     sums = [F.sum(name).alias(name) for name in MEASURES]
 
-    def add(arrival: DataFrame, label: str) -> None:
+    def add(arrival: Arrival) -> None:
         added = (
-            _measured_findings(sources.replacing(tran_log=arrival), settings)
+            _measured_findings(arrival.as_log_of(sources), settings)
             .groupBy("wh_id", floor_time(F.col(EVENT_TIME), HOUR).alias("hour"))
             .agg(*sums)
             .select("wh_id", F.window("hour", f"{window_hours} hours", "1 hour"), *MEASURES)
@@ -61,7 +61,7 @@ def stream_sliding_site_damage(
             .toDF(*WINDOWS.names)
         )
         both = windows.with_stored_rows(added)
-        windows.append(both.groupBy("wh_id", "window_start", "window_end").agg(*sums), label)
+        windows.append(both.groupBy("wh_id", "window_start", "window_end").agg(*sums), arrival.label)
 
     for_each_arrival(damage_stream(sources, settings), add, folder, settings)
     return decimals_as_doubles(windows.read())
@@ -83,11 +83,11 @@ def stream_damage_sessions(
     folder = state_folder(spark, state_dir) / "sessions"
     sessions = KeyedTable(folder / "sessions", SESSIONS, ORDER_KEY)
 
-    def add(arrival: DataFrame, label: str) -> None:
-        findings = _measured_findings(sources.replacing(tran_log=arrival), settings)
+    def add(arrival: Arrival) -> None:
+        findings = _measured_findings(arrival.as_log_of(sources), settings)
         spans = findings.select(*ORDER_KEY, EVENT_TIME, EVENT_TIME, *MEASURES).toDF(*SESSIONS.names)
         both = sessions.with_stored_rows(spans)
-        sessions.append(merge_sessions(both, ORDER_KEY, "session_start", "session_end", gap), label)
+        sessions.append(merge_sessions(both, ORDER_KEY, "session_start", "session_end", gap), arrival.label)
 
     for_each_arrival(damage_stream(sources, settings), add, folder, settings)
     return decimals_as_doubles(sessions.read())
@@ -109,15 +109,15 @@ def stream_first_crossing(
     steps = StoredTable(folder / "steps", COST_STEPS)
     crossings = KeyedTable(folder / "crossings", CROSSINGS, ORDER_KEY)
 
-    def add(arrival: DataFrame, label: str) -> None:
+    def add(arrival: Arrival) -> None:
         steps.append(
-            priced_findings(sources.replacing(tran_log=arrival), settings)
+            priced_findings(arrival.as_log_of(sources), settings)
             .where(F.col("damage_cost").isNotNull())
             .groupBy(*ORDER_KEY, "loaded_ts")
             .agg(F.count("*").alias("rows"), F.sum("damage_cost").alias("cost")),
-            label,
+            arrival.label,
         )
-        crossings.append(_first_crossings(steps.read_touched_by(label, ORDER_KEY), settings), label)
+        crossings.append(_first_crossings(steps.read_touched_by(arrival.label, ORDER_KEY), settings), arrival.label)
 
     for_each_arrival(damage_stream(sources, settings), add, folder, settings)
     return decimals_as_doubles(crossings.read().where(F.col("crossed_ts").isNotNull()))
