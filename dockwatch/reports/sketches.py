@@ -94,7 +94,7 @@ def approx_frequent_damaged_items(
             F.count("*").alias("rows"),
         )
         # A constant key, because without one Spark 4.1 fails to combine an empty partition.
-        .groupBy(F.lit(0))
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
             F.sum("rows").alias("total_rows"),
