@@ -1,16 +1,18 @@
-"""How late the log delivers damage, and so how much of it the alert windows can miss."""
+"""How the way in which the log is delivered, late or more than once, affects the alerts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.functions.money import sum_or_zero
+from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
 from dockwatch.functions.times import SECOND, whole_steps
 from dockwatch.operators.ordered import running_sum
+from dockwatch.plans.costs import with_damage_cost
+from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import EVENT_TIME
+from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY
 
 
 def late_arrival_report(
@@ -50,6 +52,43 @@ def late_arrival_report(
     )
 
 
+def redelivery_inflation_audit(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Incidents that lie on the wrong side of the threshold because a log row came more than once.
+
+    The alert rule counts every copy. `effect` is 'false_alert' if the copies lift an incident over
+    the threshold, and 'hidden_alert' if copies of a reversal push it below.
+    """
+    sources = Sources(spark, source_dir)
+    incidents = (
+        damage_findings(sources, settings)
+        .groupBy("tran_log_id", *INCIDENT_KEY, "tran_qty")
+        .count()
+        .groupBy(*INCIDENT_KEY)
+        .agg(
+            F.sum(F.col("count") - 1).alias("extra_copies"),
+            F.sum(F.col("count") * F.col("tran_qty")).alias("delivered_units"),
+            F.sum("tran_qty").alias("booked_units"),
+        )
+        .where(F.col("extra_copies") > 0)
+    )
+    delivered_cost, booked_cost = F.col("damage_cost"), F.col("booked_units") * F.col("unit_cost")
+    alerts = delivered_cost > settings.threshold
+    misjudged = (
+        with_damage_cost(incidents, sources["po_lines"], "delivered_units")
+        .where(alerts != (booked_cost > settings.threshold))
+        .select(
+            *INCIDENT_KEY,
+            "extra_copies",
+            delivered_cost.alias("delivered_cost"),
+            booked_cost.alias("booked_cost"),
+            F.when(alerts, "false_alert").otherwise("hidden_alert").alias("effect"),
+        )
+    )
+    return decimals_as_doubles(misjudged)
+
+
 def _rows_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("rows")))
 

@@ -82,10 +82,11 @@ def scheduled_alert_replay(
         .agg(F.sum("tran_qty").alias("new_units"))
         .withColumn("total_units", F.sum("new_units").over(so_far))
     )
-    outcome = F.struct("recorded_ts", "total_units", F.col("damage_cost").alias("total_damage_cost"))
+    cost = F.col("damage_cost")
+    outcome = F.struct("recorded_ts", "total_units", cost.alias("total_damage_cost"))
     recorded = (
         with_damage_cost(seen_by_run, sources["po_lines"], "total_units")
-        .where(F.col("damage_cost") > settings.threshold)
+        .where(cost > settings.threshold)
         .groupBy(*INCIDENT_KEY)
         .agg(F.min(outcome).alias("first"))
     )

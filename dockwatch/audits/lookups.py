@@ -142,7 +142,9 @@ def unpriced_damage(
     return decimals_as_doubles(unpriced)
 
 
-def _with_verdict(rows: DataFrame, name: str, table: DataFrame, key: str, test: Column) -> DataFrame:
+def _with_verdict(
+    rows: DataFrame, name: str, table: DataFrame, key: str, test: Column
+) -> DataFrame:
     """Add whether any of the key's rows in `table` passes `test`; null if it has no row there."""
     return lookup(rows, table.groupBy(key).agg((F.count_if(test) > 0).alias(name)), [key])
 

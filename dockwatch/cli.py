@@ -27,7 +27,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             for name, function in members:
-                if not name.startswith("_") and _parameters(function)[:2] == ["spark", "source_dir"]:
+                reads_sources = _parameters(function)[:2] == ["spark", "source_dir"]
+                if reads_sources and not name.startswith("_"):
                     found[name] = function
     return found
 
@@ -40,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = choices.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)
         command.add_argument("--source", required=True, help="folder of the source tables")
-        command.add_argument("--output", help="new folder for the result; without it, show a sample")
+        command.add_argument("--output", help="new folder for the result; else show its first rows")
         if "state_dir" in _parameters(function):
             command.add_argument("--state", required=True, help="folder kept from run to run")
         if "settings" in _parameters(function):

@@ -108,7 +108,10 @@ def recent_alert_job(
             run.digested_rows = found["count"]
             state.outbox.post(_recent_messages(recent, settings, run))
     return recent.withColumns(
-        {"recent_rows": F.lit(run.digested_rows).cast("long"), "staged_cost": F.lit(run.staged_cost)}
+        {
+            "recent_rows": F.lit(run.digested_rows).cast("long"),
+            "staged_cost": F.lit(run.staged_cost),
+        }
     )
 
 

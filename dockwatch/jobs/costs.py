@@ -33,7 +33,7 @@ class CostTable:
         return self._costs.read()
 
     def as_po_lines(self) -> DataFrame:
-        """The stored costs as a short price history that prices damage just as the whole one does."""
+        """The stored costs as a short price history that prices damage as the whole one does."""
         return self.read().withColumnRenamed("max_date", ORDER_TIME).to(SOURCE_SCHEMAS["po_lines"])
 
     def create(self, history: DataFrame) -> None:

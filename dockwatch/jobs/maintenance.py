@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+import zlib
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.functions.times import EPOCH
 from dockwatch.operators.ordered import number_rows
 from dockwatch.plans.alerts import AlertRule
 from dockwatch.settings import DEFAULTS, Settings
@@ -20,26 +23,35 @@ from dockwatch.storage.tables import StoredTable
 ROWS_PER_SPAN = 2_000_000_000
 
 
-def history_spans(
-    log: DataFrame, settings: Settings, rows_per_span: int
-) -> list[tuple[datetime, datetime]]:
-    """Cut the damage history into runs of whole days with about `rows_per_span` rows each."""
+@dataclass
+class Span:
+    """A run of whole days, and the number of damage rows in it."""
+
+    first_day: date
+    last_day: date
+    rows: int
+
+    def label(self, settings: Settings) -> str:
+        """Names the finished work. More rows or another rule make it different work."""
+        rule = zlib.crc32(repr(replace(settings, clock=EPOCH)).encode())
+        return f"backfill-{self.first_day}-{self.last_day}-{self.rows}-{rule:08x}"
+
+
+def history_spans(log: DataFrame, settings: Settings, rows_per_span: int) -> list[Span]:
+    """Cut the damage history into spans of at most `rows_per_span` rows, or of one fuller day."""
     days = (
         log.where((F.col("tran_type") == settings.damage_type) & F.col(EVENT_TIME).isNotNull())
         .groupBy(F.col(EVENT_TIME).cast("date"))
         .count()
         .collect()  # One row per calendar day.
     )
-    spans, room = [], 0
+    spans = []
     for day, rows in sorted(days):
-        start = datetime.combine(day, time.min)
-        end = start + timedelta(days=1)
-        if rows <= room:
-            spans[-1] = (spans[-1][0], end)
+        if spans and spans[-1].rows + rows <= rows_per_span:
+            spans[-1].last_day = day
+            spans[-1].rows += rows
         else:
-            spans.append((start, end))
-            room = rows_per_span
-        room -= rows
+            spans.append(Span(day, day, rows))
     return spans
 
 
@@ -53,18 +65,17 @@ def backfill(
     not recorded twice.
     """
     ledger.create()
-    spans = {
-        f"backfill-{start:%Y%m%d}-{end:%Y%m%d}": (start, end)
-        for start, end in history_spans(sources["tran_log"], settings, rows_per_span)
-    }
-    open_spans = {label: span for label, span in spans.items() if not ledger.has_write(label)}
+    spans = history_spans(sources["tran_log"], settings, rows_per_span)
+    open_spans = [span for span in spans if not ledger.has_write(span.label(settings))]
     rule = AlertRule.of(sources, settings)
     if len(open_spans) > 1:
         rule = rule.checkpointed()
     inserted = 0
-    for label, (start, end) in open_spans.items():
+    for span in open_spans:
+        start = datetime.combine(span.first_day, time.min)
+        end = datetime.combine(span.last_day, time.max)
         alerts = rule.alerts(sources.events_between(start, end)["tran_log"])
-        inserted += ledger.insert_new(alerts, settings.clock, since=start, label=label)
+        inserted += ledger.insert_new(alerts, settings.clock, start, span.label(settings))
     return inserted
 
 

@@ -46,7 +46,7 @@ def reason_profiles(sources: Sources, settings: Settings, min_rows: int) -> Data
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add each row's k-means `cluster_id`, and the `distance` of its `profile` to the cluster mean."""
+    """Add each row's k-means `cluster_id` and the `distance` from its `profile` to that mean."""
     points, seen = checkpoint_and_measure(
         profiles.withColumn("features", array_to_vector(F.col("profile"))), count=F.count("*")
     )

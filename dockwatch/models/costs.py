@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.models.features import item_attributes, unit_measurements
+from dockwatch.operators.joins import lookup
+from dockwatch.plans.alerts import alert_window
 from dockwatch.plans.costs import item_prices
+from dockwatch.plans.events import damage_findings
+from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
+from dockwatch.sources.schemas import INCIDENT_KEY
 from dockwatch.storage.folders import checkpoint_and_measure
 
 MEASURES = ("log_weight", "log_volume")
@@ -55,7 +60,8 @@ def estimate_costs(items: DataFrame, folds: int = 4) -> DataFrame:
         if priced - priced_in_fold < MIN_TRAINING_ITEMS:
             estimated = held_out.withColumn("prediction", mean_of_others)
         else:
-            training = _with_and_without_list_cost(prepared.where((fold != number) & label.isNotNull()))
+            others = prepared.where((fold != number) & label.isNotNull())
+            training = _with_and_without_list_cost(others)
             regression = LinearRegression(
                 regParam=PRIOR_ITEMS / (priced - priced_in_fold), standardization=False
             )
@@ -88,6 +94,29 @@ def missing_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def estimated_damage_alerts(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Current incidents that have no positive price, but would alert at their estimated cost."""
+    window = alert_window(Sources(spark, source_dir), settings)
+    incidents = (
+        damage_findings(window, settings)
+        .groupBy(*INCIDENT_KEY)
+        .agg(F.sum("tran_qty").alias("total_units"))
+    )
+    estimates = (
+        missing_cost_estimate(spark, source_dir)
+        .where(F.isnull("known_cost"))
+        .select(F.col("product_part_number").alias("item_number"), "estimated_cost")
+    )
+    value = F.round(F.col("total_units") * F.col("estimated_cost"), 2)
+    return (
+        lookup(incidents, estimates, ["item_number"], "inner")
+        .withColumn("estimated_damage_cost", value)
+        .where(F.col("estimated_damage_cost") > settings.threshold)
+    )
+
+
 def _with_and_without_list_cost(items: DataFrame) -> DataFrame:
     """Repeat listed items with the list cost hidden, so that all teach how to do without one."""
     listed = items.where(F.col("log_list_cost").isNotNull())

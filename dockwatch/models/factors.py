@@ -7,54 +7,50 @@ factor. Raw rates would blame a careful site for its bad vendors, and the revers
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.operators.joins import lookup
 from dockwatch.plans.events import delivery_lines
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import checkpoint_and_measure
+from dockwatch.storage.folders import checkpoint, checkpoint_and_measure
 
+# Up to this many site factors are sent to the tasks as constants; more are joined as a table.
+MAX_CONSTANT_SITES = 2000
 
-def fit_factors(lines: DataFrame, iterations: int) -> DataFrame:
+COUNTS = ("line_count", "damaged_lines")
+
+
+def fit_factors(
+    lines: DataFrame, iterations: int, max_constant_sites: int = MAX_CONSTANT_SITES
+) -> DataFrame:
     """Fit site and vendor factors in turn, starting from 1, by iterative proportional fitting.
 
-    Vendors grow with the data but sites do not: they are the rows of the fixed site list. So each
-    vendor becomes one row that holds its counts by site, and the site factors are the model's
-    only parameters, as coefficients are in a regression. A vendor's factor follows from its own
-    row, and an iteration is one scan that shuffles nothing but a sum per site.
+    The lines are counted once per site and vendor, and all iterations work on those cells.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    vendors, overall = checkpoint_and_measure(
-        lines.groupBy("vendor_key", "wh_id")
-        .agg(F.count("*").alias("line_count"), F.count_if("damaged").alias("damaged_lines"))
-        .groupBy("vendor_key")
-        .agg(
-            F.collect_list(F.struct("wh_id", "line_count", "damaged_lines")).alias("sites"),
-            *_summed_counts(),
+    cells, overall = checkpoint_and_measure(
+        lines.groupBy("wh_id", "vendor_key").agg(
+            F.count("*").alias("line_count"), F.count_if("damaged").alias("damaged_lines")
         ),
         rate=F.try_divide(F.sum("damaged_lines"), F.sum("line_count")),
+        sites=F.approx_count_distinct("wh_id"),
     )
     rate = F.lit(overall["rate"])
-    exposure = F.sum(F.col("line_count") * F.col("vendor_factor"))
-    site_columns = [*_summed_counts(), _factor(F.sum("damaged_lines"), rate * exposure)]
-    vendor_factor = F.lit(1.0)
-    for _ in range(iterations):
-        sites = (
-            vendors.select(vendor_factor.alias("vendor_factor"), "sites")
-            .select("vendor_factor", F.inline("sites"))
-            .groupBy("wh_id")
-            .agg(*site_columns)
-        )
-        site_factors = dict(sites.select("wh_id", "factor").collect())  # One row per site.
-        vendor_factor = _factor(F.col("damaged_lines"), rate * _vendor_exposure(site_factors))
-
-    counts = ["line_count", "damaged_lines"]
-    return sites.select(
-        F.lit("site").alias("kind"), F.col("wh_id").alias("entity_id"), *counts, "factor"
-    ).union(vendors.select(F.lit("vendor"), F.col("vendor_key").cast("string"), *counts, vendor_factor))
+    if overall["sites"] <= max_constant_sites:
+        weigh = partial(_weigh_in_place, checkpoint(_nest_by_vendor(cells)), rate)
+    else:
+        weigh = partial(_weigh_by_joins, cells, rate)
+
+    sites = _fit("wh_id", cells.withColumn("factor", F.lit(1.0)), rate)
+    for _ in range(iterations - 1):
+        sites = _fit("wh_id", weigh(sites), rate)
+    vendors = _fit("vendor_key", _with_factor(cells, sites, "wh_id"), rate)
+    return _entities("site", "wh_id", sites).union(_entities("vendor", "vendor_key", vendors))
 
 
 def site_vendor_damage_factors(
@@ -65,18 +61,47 @@ def site_vendor_damage_factors(
     return fit_factors(lines.where(F.col("vendor_key").isNotNull()), iterations)
 
 
-def _summed_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("line_count", "damaged_lines")]
-
-
 def _factor(damaged: Column, expected: Column) -> Column:
     """Observed over expected damage. Adding 1 to both draws small samples towards no effect."""
     return ((1 + damaged) / (1 + expected)).alias("factor")
 
 
-def _vendor_exposure(site_factors: dict[str, float]) -> Column:
-    """A vendor's lines, each weighted by its site's factor."""
-    factors = F.from_json(F.lit(json.dumps(site_factors)), "map<string, double>")
-    return F.aggregate(
-        "sites", F.lit(0.0), lambda total, site: total + site["line_count"] * factors[site["wh_id"]]
+def _fit(key: str, weighted_cells: DataFrame, rate: Column) -> DataFrame:
+    """The factor of each `key`, given cells that carry the other side's factor."""
+    expected = rate * F.sum(F.col("line_count") * F.col("factor"))
+    return weighted_cells.groupBy(key).agg(
+        *[F.sum(name).alias(name) for name in COUNTS], _factor(F.sum("damaged_lines"), expected)
+    )
+
+
+def _with_factor(cells: DataFrame, fitted: DataFrame, key: str) -> DataFrame:
+    return lookup(cells, fitted.select(key, "factor"), [key])
+
+
+def _weigh_by_joins(cells: DataFrame, rate: Column, sites: DataFrame) -> DataFrame:
+    """The cells with the vendor factors that follow from `sites`."""
+    vendors = _fit("vendor_key", _with_factor(cells, checkpoint(sites), "wh_id"), rate)
+    return _with_factor(cells, vendors, "vendor_key")
+
+
+def _nest_by_vendor(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("vendor_key").agg(
+        F.collect_list(F.struct("wh_id", *COUNTS)).alias("cells"),
+        F.sum("damaged_lines").alias("damaged"),
     )
+
+
+def _weigh_in_place(vendors: DataFrame, rate: Column, sites: DataFrame) -> DataFrame:
+    """The same without shuffling any cell: each vendor's factor follows from its own row."""
+    by_site = dict(sites.select("wh_id", "factor").collect())
+    factors = F.from_json(F.lit(json.dumps(by_site)), "map<string, double>")
+    weighted_lines = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell["line_count"] * factors[cell["wh_id"]]
+    )
+    weighted = vendors.select(_factor(F.col("damaged"), rate * weighted_lines), "cells")
+    return weighted.select("factor", F.inline("cells"))
+
+
+def _entities(kind: str, key: str, fitted: DataFrame) -> DataFrame:
+    entity_id = F.col(key).cast("string").alias("entity_id")
+    return fitted.select(F.lit(kind).alias("kind"), entity_id, *COUNTS, "factor")

@@ -37,7 +37,10 @@ def unit_measurements(item_uom: DataFrame) -> DataFrame:
     return (
         item_uom.where(F.col("uom") == "EA")
         .groupBy("item_number")
-        .agg(_mean_log(F.col("uom_weight")).alias("log_weight"), _mean_log(volume).alias("log_volume"))
+        .agg(
+            _mean_log(F.col("uom_weight")).alias("log_weight"),
+            _mean_log(volume).alias("log_volume"),
+        )
     )
 
 

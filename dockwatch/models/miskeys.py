@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.operators.joins import lookup
+from dockwatch.plans.costs import order_lines
 from dockwatch.plans.events import priced_findings
 from dockwatch.plans.products import smallest_packs
 from dockwatch.settings import DEFAULTS, Settings
@@ -82,16 +83,12 @@ def miskeyed_quantity_scores(
         .select("tran_log_id", *INCIDENT_KEY, "tran_qty", "unit_cost", "damage_cost")
         .distinct()
     )
-    ordered = (
-        sources["po_lines"]
-        .groupBy("document_number", "product_part_number")
-        .agg(F.sum("ordered_qty"))
-        .toDF("po_number", "item_number", "ordered_units")
-    )
+    ordered = order_lines(sources["po_lines"]).drop("lowest_cost")
     scored = score_quantities(findings, smallest_packs(sources, settings), ordered)
     meant_cost = F.col("suggested_qty") * F.col("unit_cost")
     false_alert = (F.col("damage_cost") > settings.threshold) & (meant_cost <= settings.threshold)
-    return decimals_as_doubles(scored.withColumn("false_alert", F.coalesce(false_alert, F.lit(False))))
+    marked = scored.withColumn("false_alert", F.coalesce(false_alert, F.lit(False)))
+    return decimals_as_doubles(marked)
 
 
 def _usual_quantities(
@@ -120,10 +117,11 @@ def _slips(booked: Column, spread: float) -> dict[str, Column]:
     case = F.col("eaches_per_case")
     shortened = F.floor(booked / 10)
     unpacked = F.when((case > 1) & (F.try_mod(booked, case) == 0), F.floor(booked / case))
+    log_uniform = F.try_divide(F.lit(1 / math.log(LARGEST_QUANTITY)), booked)
     explanations = {
         "extra_digit": (shortened, _chance_of(shortened, spread) / 10),
         "units_booked_as_cases": (unpacked, _chance_of(unpacked, spread)),
-        "stray_entry": (F.round("expected_qty"), F.exp(-F.log(booked)) / math.log(LARGEST_QUANTITY)),
+        "stray_entry": (F.round("expected_qty"), log_uniform),
     }
     return {
         slip: F.struct(

@@ -81,7 +81,9 @@ def receipt_damage_risk(
     return scored.select(*LINE_KEY, "damaged", "risk")
 
 
-def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+def _without_summary(
+    model: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
     """Save and reload the model, which drops its training summary.
 
     The summary refers to the session, and Spark 4.1 cannot send a session to tasks once it has

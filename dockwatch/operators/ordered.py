@@ -121,7 +121,7 @@ def _accumulate(
     totals: bool = False,
 ) -> DataFrame:
     sliced = slice_in_order(rows, by, order)
-    slices = Window.partitionBy(*by)
+    slices, earlier = Window.partitionBy(*by), _earlier_slices(by)
     spanning = (
         sliced.groupBy(*by, SLICE)
         .agg(*[aggregate(value).alias(name) for name, value in values.items()])
@@ -129,7 +129,7 @@ def _accumulate(
             *by,
             SLICE,
             F.count("*").over(slices).alias("_slices"),
-            *[aggregate(name).over(_earlier_slices(by)).alias(f"_before_{name}") for name in values],
+            *[aggregate(name).over(earlier).alias(f"_before_{name}") for name in values],
             *[aggregate(name).over(slices).alias(f"_whole_{name}") for name in values],
         )
         .where(F.col("_slices") > 1)

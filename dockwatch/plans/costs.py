@@ -45,6 +45,14 @@ def with_damage_cost(rows: DataFrame, po_lines: DataFrame, units: str) -> DataFr
     return priced.withColumn("damage_cost", F.col(units) * F.col("unit_cost"))
 
 
+def order_lines(po_lines: DataFrame) -> DataFrame:
+    """`ordered_units` and `lowest_cost` per `po_number` and `item_number`."""
+    keys = [F.col("document_number").alias("po_number"), F.col(PART).alias("item_number")]
+    return po_lines.groupBy(*keys).agg(
+        F.sum("ordered_qty").alias("ordered_units"), F.min("unit_cost").alias("lowest_cost")
+    )
+
+
 def latest_unit_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item's latest purchase cost across all vendors, keeping different costs that tie."""
     return decimals_as_doubles(latest_costs(Sources(spark, source_dir)["po_lines"]))

@@ -18,6 +18,7 @@ from dockwatch.sources.schemas import ALERT_LEDGER, BOOLEAN, DOUBLE, EVENT_TIME,
 
 DIGEST_CELLS = tuple(name for name in ALERT_LEDGER.names if name != "email_notified")
 
+# A digest's fixed wording. The blanks are threshold, row count, total cost, header and rows.
 DOCUMENT = (
     "<html><body>"
     "<h3>Inbound Damages Over $%s Detected</h3>"

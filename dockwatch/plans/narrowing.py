@@ -40,7 +40,7 @@ def narrowed_to_damage(
 ) -> Sources:
     """The same sources without the lookup rows of items and orders that have no damage in the log.
 
-    This never changes how damage is judged or priced. The rows are dropped as they are scanned, by
+    This never changes how damage is matched or priced. The rows are dropped as they are scanned, by
     a broadcast of the damaged keys. If there are more than `max_keys` of a kind, those lookups stay
     whole and are joined by a shuffle as usual.
     """

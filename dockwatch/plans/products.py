@@ -135,7 +135,8 @@ def _master_variants(sources: Sources) -> DataFrame:
         F.col("partnumber").cast("string").alias("item_number"),
         F.col(f"`{PACKAGING_ATTRIBUTE}`").alias("packaging"),
     )
-    return lookup(records.drop("packaging").distinct(), packaging.distinct(), ["item_number"], "inner")
+    records = records.drop("packaging").distinct()
+    return lookup(records, packaging.distinct(), ["item_number"], "inner")
 
 
 def _site_measurements(sources: Sources, settings: Settings) -> DataFrame:

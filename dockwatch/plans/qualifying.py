@@ -84,7 +84,10 @@ def on_ready_orders(rows: DataFrame, po_headers: DataFrame, settings: Settings)
     orders = (
         po_headers.where(is_watched_order("document_number", settings))
         .groupBy(F.col("document_number").alias("po_number"))
-        .agg(F.min("vendor_key").alias("vendor_key"), F.max(is_ready_header(settings)).alias("ready"))
+        .agg(
+            F.min("vendor_key").alias("vendor_key"),
+            F.max(is_ready_header(settings)).alias("ready"),
+        )
         .where("ready")
         .drop("ready")
     )

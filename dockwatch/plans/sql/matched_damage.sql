@@ -7,6 +7,7 @@ JOIN reasons reason ON reason.reason_id = log.routing_code AND reason.type = 'RE
 JOIN po_headers header
     ON header.document_number = log.control_number
    AND header.document_ready_to_reconcile_dttm >= TIMESTAMP '2024-01-01'
-LEFT JOIN {product_dim} product ON product.item_number = log.item_number AND product.wh_id = log.wh_id
+LEFT JOIN {product_dim} product
+    ON product.item_number = log.item_number AND product.wh_id = log.wh_id
 LEFT JOIN {exact_latest_costs} price ON price.product_part_number = log.item_number
 LEFT JOIN fiscal_calendar fiscal ON fiscal.common_date_dttm = log.start_tran_date_time::DATE

@@ -53,7 +53,7 @@ def top_damaged_items(
 def item_damage_pareto(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank all items with a positive damage cost and class them as A, B or C by cumulative share."""
+    """Rank all items with a positive damage cost, and class them A, B or C by cumulative share."""
     cost = F.col("damage_cost")
     items = (
         priced_incidents(Sources(spark, source_dir), settings, ["item_number"])

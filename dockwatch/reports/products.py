@@ -22,7 +22,7 @@ PACK_LEVELS = ("cs", "la", "pa")
 def category_packaging_damage(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Damage rates by category and packaging, with the totals of each, to find packaging that fails.
+    """Damage rates by category and packaging, with totals of each, to find packaging that fails.
 
     An item with conflicting master rows takes the smallest of each value, so a line counts once.
     """

@@ -114,7 +114,7 @@ def site_damage_spikes(
     """A control chart of each site's daily share of damaged lines.
 
     A day is a spike if its share lies more than three standard errors above that of the days
-    before it, and those days had enough lines to judge by.
+    before it, and those days had enough lines.
     """
     baseline = (
         Window.partitionBy("wh_id")  # One row per calendar day.

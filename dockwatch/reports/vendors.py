@@ -10,7 +10,8 @@ from dockwatch.functions.predicates import all_present
 from dockwatch.operators.graphs import connected_components
 from dockwatch.operators.joins import lookup
 from dockwatch.operators.ordered import rank_descending
-from dockwatch.plans.events import priced_delivery_lines, priced_findings
+from dockwatch.plans.costs import order_lines
+from dockwatch.plans.events import damage_findings, priced_delivery_lines, priced_findings
 from dockwatch.plans.products import enabled_supply
 from dockwatch.plans.rebates import SUPPLIER, accepted_deals, supplier_number
 from dockwatch.settings import DEFAULTS, Settings
@@ -22,7 +23,7 @@ from dockwatch.storage.folders import checkpoint
 def vendor_damage_scorecard(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank all vendors by the cost of their damaged deliveries, with their share of damaged lines."""
+    """Rank all vendors by the cost of their damaged deliveries, with their damage rate."""
     vendors = checkpoint(
         priced_delivery_lines(Sources(spark, source_dir), settings)
         .where(F.col("vendor_key").isNotNull())
@@ -41,6 +42,34 @@ def vendor_damage_scorecard(
     return decimals_as_doubles(rank_descending(vendors, "damage_cost", "cost_rank"))
 
 
+def vendor_damage_claims(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What to claim back per order and item: the net damaged units at that order's own price.
+
+    A claim has to withstand the vendor's check, so it is cautious where an alert is not:
+    redelivered log rows count once, no more units are claimed than were ordered, and the lowest of
+    the order's prices applies. Without a matching order line the claim is null and needs a person.
+    """
+    sources = Sources(spark, source_dir)
+    line = ["po_number", "item_number"]
+    damage = (
+        damage_findings(sources, settings)
+        .select("tran_log_id", "vendor_key", *line, "tran_qty")
+        .distinct()
+        .groupBy("vendor_key", *line)
+        .agg(F.sum("tran_qty").alias("damaged_units"))
+        .where(F.col("damaged_units") > 0)
+    )
+    claimed = F.when(F.col("ordered_units") > 0, F.least("damaged_units", "ordered_units"))
+    claims = (
+        damage.join(order_lines(sources["po_lines"]), line, "left")
+        .select(*damage.columns, "ordered_units", claimed.alias("claimed_units"), "lowest_cost")
+        .withColumn("claim_amount", F.col("claimed_units") * F.col("lowest_cost"))
+    )
+    return decimals_as_doubles(claims)
+
+
 def rebate_covered_damage(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -79,7 +108,7 @@ def rebate_covered_damage(
 def repeat_damage_streaks(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, min_days: int = 3
 ) -> DataFrame:
-    """Runs of at least `min_days` consecutive days on which a site found a vendor's goods damaged."""
+    """Streaks of at least `min_days` days in a row on which a site found a vendor's damage."""
     # Within a run, the day and its position rise in step, so their difference names the run.
     position = F.row_number().over(Window.partitionBy("vendor_key", "wh_id").orderBy("day"))
     return (
@@ -139,7 +168,7 @@ def po_receipt_reconciliation(
 def shared_supply_groups(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Group today's vendors that are connected through shared items, to see where orders could move.
+    """Group today's vendors that shared items connect, to see where orders could move.
 
     Each vendor of an item is linked to the item's first vendor only. That connects the same
     vendors as linking all pairs would, with one link per supply row.

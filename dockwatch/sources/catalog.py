@@ -55,7 +55,7 @@ class Sources:
         return replace(self, overrides={**self.overrides, **tables})
 
     def events_between(self, start: datetime, end: datetime | None = None) -> Sources:
-        """The same sources, with the log cut to event times from `start` to just before `end`.
+        """The same sources, with the log cut to event times from `start` to `end` inclusive.
 
         A log that is partitioned by `event_date`, as the landing job stores it, is pruned too.
         """
@@ -63,7 +63,7 @@ class Sources:
         in_time = F.col(EVENT_TIME) >= instant(start)
         in_days = F.col("event_date") >= start.date()
         if end is not None:
-            in_time &= F.col(EVENT_TIME) < instant(end)
+            in_time &= F.col(EVENT_TIME) <= instant(end)
             in_days &= F.col("event_date") <= end.date()
         if "event_date" in log.columns:
             log = log.where(in_days)

@@ -50,20 +50,18 @@ def column_completeness(name: str, table: DataFrame) -> DataFrame:
     """Per column, its rows, its nulls and its texts that are empty or padded, in one scan."""
     reports = []
     for field in table.schema:
-        value = F.col(field.name)
-        untidy = F.lit(False)
-        if field.dataType == TEXT:
-            untidy = (value == "") | value.startswith(" ") | value.endswith(" ")
+        value = f"`{field.name}`"
+        untidy = f"{value} = '' OR {value} LIKE ' %' OR {value} LIKE '% '"
         reports.append(
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(field.name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("null_count"),
-                F.count_if(untidy).alias("untidy_count"),
-            )
+            f"""struct(
+                '{name}' AS table_name,
+                '{field.name}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count({value}) AS null_count,
+                count_if({untidy if field.dataType == TEXT else "false"}) AS untidy_count
+            )"""
         )
-    return table.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return table.selectExpr(f"array({', '.join(reports)}) AS reports").select(F.inline("reports"))
 
 
 def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_detect(
     """Apply the alert rule as log rows arrive, and return the ledger rows that this has added.
 
     The window's rows are kept, because one incident can be spread over several arrivals. Each
-    arrival judges the incidents that it adds to, on all their rows so far.
+    arrival tests the incidents that it adds to, on all their rows so far.
     """
     sources = Sources(spark, source_dir)
     state = AlertState.open(sources, state_dir)
@@ -77,7 +77,7 @@ def stream_detect_live_prices(
 ) -> DataFrame:
     """Detect with both the log and the purchase lines as streams; return the rows this has added.
 
-    Each arrival judges the window's incidents of every item for which it brings damage or a
+    Each arrival tests the window's incidents of every item for which it brings damage or a
     purchase line, so a new price can lift an earlier incident over the threshold. With a poll
     interval it runs continuously, and the window moves on with the wall clock.
     """

@@ -27,7 +27,7 @@ def stream_late_data(
 ) -> DataFrame:
     """Accept damage that arrives within the lookback, and keep late and undated rows on the side.
 
-    Lateness is judged by each row's own `loaded_ts`, so the reading order does not matter. Returns
+    Lateness is decided by each row's own `loaded_ts`, so the reading order does not matter. Returns
     the rows and units of both tables per site, event date and kind of arrival.
     """
     folder = state_folder(spark, state_dir) / "late_data"

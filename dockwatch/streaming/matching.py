@@ -91,4 +91,5 @@ def _within_reach(stored: DataFrame, arrival: DataFrame, reach: timedelta) -> Da
     first, last = arrival.agg(F.min(EVENT_TIME), F.max(EVENT_TIME)).first()
     if first is None:
         return stored.limit(0)
-    return stored.where(F.col(EVENT_TIME).between(instant(first - reach), instant(last + reach)))
+    margin = F.lit(reach)
+    return stored.where(F.col(EVENT_TIME).between(instant(first) - margin, instant(last) + margin))

@@ -61,7 +61,8 @@ def stream_sliding_site_damage(
             .toDF(*WINDOWS.names)
         )
         both = windows.with_stored_rows(added)
-        windows.append(both.groupBy("wh_id", "window_start", "window_end").agg(*sums), arrival.label)
+        updated = both.groupBy("wh_id", "window_start", "window_end").agg(*sums)
+        windows.append(updated, arrival.label)
 
     for_each_arrival(damage_stream(sources, settings), add, folder, settings)
     return decimals_as_doubles(windows.read())
@@ -87,7 +88,8 @@ def stream_damage_sessions(
         findings = _measured_findings(arrival.as_log_of(sources), settings)
         spans = findings.select(*ORDER_KEY, EVENT_TIME, EVENT_TIME, *MEASURES).toDF(*SESSIONS.names)
         both = sessions.with_stored_rows(spans)
-        sessions.append(merge_sessions(both, ORDER_KEY, "session_start", "session_end", gap), arrival.label)
+        updated = merge_sessions(both, ORDER_KEY, "session_start", "session_end", gap)
+        sessions.append(updated, arrival.label)
 
     for_each_arrival(damage_stream(sources, settings), add, folder, settings)
     return decimals_as_doubles(sessions.read())
@@ -102,7 +104,7 @@ def stream_first_crossing(
     """The moment at which each order's running damage cost at a site first passed the threshold.
 
     `loaded_ts` orders the rows, not the order of reading. A row that is read late can move or
-    even undo a crossing, so the orders that an arrival touches are judged on all their steps again.
+    even undo a crossing, so the orders that an arrival touches are tested on all their steps again.
     """
     sources = Sources(spark, source_dir)
     folder = state_folder(spark, state_dir) / "first_crossing"
@@ -117,7 +119,8 @@ def stream_first_crossing(
             .agg(F.count("*").alias("rows"), F.sum("damage_cost").alias("cost")),
             arrival.label,
         )
-        crossings.append(_first_crossings(steps.read_touched_by(arrival.label, ORDER_KEY), settings), arrival.label)
+        touched = steps.read_touched_by(arrival.label, ORDER_KEY)
+        crossings.append(_first_crossings(touched, settings), arrival.label)
 
     for_each_arrival(damage_stream(sources, settings), add, folder, settings)
     return decimals_as_doubles(crossings.read().where(F.col("crossed_ts").isNotNull()))

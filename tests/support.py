@@ -30,7 +30,8 @@ def sql_result(source_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in SOURCE_SCHEMAS:
         path = Path(source_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.sql(statement)
 
 

@@ -62,7 +62,10 @@ CASES = {
     ),
     "the order pattern matches anywhere but minds case": (
         {
-            "tran_log": [log_row(control_number="rs1"), log_row(control_number="XRS1", tran_qty=12)],
+            "tran_log": [
+                log_row(control_number="rs1"),
+                log_row(control_number="XRS1", tran_qty=12),
+            ],
             "po_headers": [row("po_headers", document_number=po) for po in ("rs1", "XRS1")],
         },
         [(12, 1200)],
@@ -80,7 +83,8 @@ def test_alerts(spark, tmp_path, tables, expected):
 
 
 def test_alerts_come_newest_first(like_a_cluster, messy_dir):
-    times = [alert.start_tran_date_time for alert in damage_alerts(like_a_cluster, messy_dir).collect()]
+    alerts = damage_alerts(like_a_cluster, messy_dir).collect()
+    times = [alert.start_tran_date_time for alert in alerts]
     assert times == sorted(times, reverse=True)
 
 
@@ -92,7 +96,8 @@ def test_clock_lookback_and_threshold_are_parameters(spark, tmp_path):
         lookback=timedelta(days=7),
         threshold=Decimal("299.99"),
     )
-    assert amounts(damage_alerts(spark, one_incident(tmp_path, tran_log=log), settings)) == [(3, 300)]
+    folder = one_incident(tmp_path, tran_log=log)
+    assert amounts(damage_alerts(spark, folder, settings)) == [(3, 300)]
 
 
 def test_deduped_alerts_ignore_repeated_lookup_rows(spark, tmp_path):
@@ -118,7 +123,8 @@ def test_an_attributes_table_supplies_packaging_by_number_as_text(spark, tmp_pat
         item_uom=[row("item_uom", item_number=item) for item in ("12", "012", "A")],
         product_master=[row("product_master", product_part_number=n) for n in ("12", "012", "A")],
     )
-    attributes = [{"partnumber": 12, "attribute.packagingtype": kind} for kind in ("Bag", "Tub", "Tub")]
+    kinds = ("Bag", "Tub", "Tub")
+    attributes = [{"partnumber": 12, "attribute.packagingtype": kind} for kind in kinds]
     deliver(folder, "product_attributes", attributes)
     products = product_dim(spark, folder).select("item_number", "packaging")
     assert rows_of(products) == [("12", "Bag"), ("12", "Tub")]
@@ -152,7 +158,8 @@ def test_a_deal_is_in_force_on_its_first_day_but_not_on_its_end_date(spark, tmp_
         row("deals", supplier_site_number="starts", dh_deal_start_date=TODAY),
         row("deals", supplier_site_number="ends", dh_deal_end_date=TODAY),
     ]
-    assert rows_of(active_rebate_vendors(spark, one_incident(tmp_path, deals=deals))) == [("starts",)]
+    folder = one_incident(tmp_path, deals=deals)
+    assert rows_of(active_rebate_vendors(spark, folder)) == [("starts",)]
 
 
 def test_narrowing_shrinks_the_lookups_and_changes_no_line(spark, sample_dir):

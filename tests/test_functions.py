@@ -19,7 +19,10 @@ def evaluate(spark, *expressions):
 def test_times_in_a_daylight_saving_gap_stay_where_they_are(spark):
     time = times.instant(datetime(2024, 3, 10, 2, 30, 0, 999_999))
     assert evaluate(
-        spark, times.time_text(time), times.floor_time(time, times.HOUR), times.ceil_time(time, times.HOUR)
+        spark,
+        times.time_text(time),
+        times.floor_time(time, times.HOUR),
+        times.ceil_time(time, times.HOUR),
     ) == ("2024-03-10 02:30:00", datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3))
 
 
@@ -36,7 +39,8 @@ def test_steps_go_down_before_1970_and_a_full_hour_is_its_own_ceiling(spark):
 @pytest.mark.parametrize("amount", [1200.0, 1200.5, 1000.125, 1000.375, 2.675, 12000000.55, 1e15])
 def test_amounts_print_as_python_prints_them(spark, amount):
     cents = money.nearest_cent(F.lit(amount))
-    assert evaluate(spark, money.plain_amount(F.lit(amount)), cents, money.currency_text(cents)) == (
+    printed = [money.plain_amount(F.lit(amount)), cents, money.currency_text(cents)]
+    assert evaluate(spark, *printed) == (
         f"{amount:.2f}".removesuffix("0"),
         Decimal(f"{amount:.2f}"),
         f"${amount:,.2f}",

@@ -51,7 +51,8 @@ def test_a_repeated_run_finds_nothing_to_do(spark, messy_dir):
         totals = f"SELECT count(*), sum(total_damage_cost) FROM ({sql_definition(name)})"
         return sql_result(messy_dir, totals).fetchall()[0]
 
-    staged, new, backlog = map(count_and_cost, ("damage_alerts", "ledger_insert_new", "pending_alerts"))
+    staged, new = count_and_cost("damage_alerts"), count_and_cost("ledger_insert_new")
+    backlog = count_and_cost("pending_alerts")
     first, second = rows_of(drills.run_metrics(spark, messy_dir))
     pending = (new[0] + backlog[0], pytest.approx(new[1] + backlog[1], rel=1e-12))
     assert first[:-1] == (1, "succeeded", staged[0], new[0], *pending)
@@ -69,7 +70,7 @@ def test_the_first_write_wins_and_is_announced_once(spark, tmp_path, state):
     assert state.outbox.read().count() == 1
 
 
-def test_one_incident_booked_on_two_days_is_inserted_twice_and_then_never(spark, tmp_path, state_dir):
+def test_an_incident_booked_on_two_days_gives_two_rows_once(spark, tmp_path, state_dir):
     log = [log_row(), log_row(tran_log_id=2, start_tran_date=TODAY - timedelta(days=1))]
     folder = one_incident(tmp_path, tran_log=log)
     assert ledger_insert_new(spark, folder, state_dir).count() == 2
@@ -87,7 +88,8 @@ def test_a_failed_delivery_keeps_the_alerts_for_the_next_run(spark, tmp_path, st
     assert rows_of(state.unsent.read()) == [(1, "W1", "RS1", "A", 11, 1100.0)]
     assert rows_of(state.ledger.read().select("email_notified")) == [(False,)]
 
-    assert rows_of(notify_cycle(spark, sources.folder, state_dir)) == [("W1", 1, 1, 1100.0, 1, 0, 0)]
+    status = notify_cycle(spark, sources.folder, state_dir)
+    assert rows_of(status) == [("W1", 1, 1, 1100.0, 1, 0, 0)]
     assert rows_of(state.history.read().select("run_number", "status", "error")) == [
         (1, "delivery_failed", "OSError: no route to the mailer"),
         (2, "succeeded", None),
@@ -133,7 +135,7 @@ def test_the_five_minute_job_writes_nothing_without_a_recent_incident(spark, tmp
     deliver(folder, "tran_log", [log_row(CLOCK - timedelta(minutes=5), tran_log_id=2, tran_qty=20)])
     for _ in range(2):
         recent = recent_alert_job(spark, folder, state.folder.path)
-        assert rows_of(recent.select("total_units", "recent_rows", "staged_cost")) == [(20, 1, 3100.0)]
+        assert rows_of(recent["total_units", "recent_rows", "staged_cost"]) == [(20, 1, 3100.0)]
     assert rows_of(state.ledger.read().select("email_notified")) == [(False,), (False,)]
     [message] = state.outbox.read().collect()
     for text in ("Inserted: 1<", "$3,100.00", "<th>EMAIL_NOTIFIED</th>", "<td>False</td>"):
@@ -172,7 +174,8 @@ def test_the_export_files_follow_the_positions(like_a_cluster, messy_dir, state_
 def test_merging_a_batch_again_changes_no_cost_and_no_change_type(spark, tmp_path, state_dir):
     def line(item, month, cost):
         ordered = datetime(2024, month, 1)
-        return row("po_lines", product_part_number=item, document_order_dttm=ordered, unit_cost=cost)
+        priced = {"document_order_dttm": ordered, "unit_cost": cost}
+        return row("po_lines", product_part_number=item, **priced)
 
     old, new = Decimal(1), Decimal(2)
     lines = [line("kept", 2, old), line("inserted", 3, new), line("inserted", 3, None)]

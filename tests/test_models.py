@@ -10,15 +10,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dockwatch import DEFAULTS, Sources
 from dockwatch.definitions import sql_definition
 from dockwatch.models.clusters import vendor_damage_clusters
-from dockwatch.models.costs import missing_cost_estimate
-from dockwatch.models.factors import site_vendor_damage_factors
+from dockwatch.models.costs import estimated_damage_alerts, missing_cost_estimate
+from dockwatch.models.factors import fit_factors, site_vendor_damage_factors
 from dockwatch.models.forecast import site_damage_forecast
 from dockwatch.models.miskeys import miskeyed_quantity_scores
 from dockwatch.models.risk import receipt_damage_risk
+from dockwatch.plans.events import delivery_lines
 from tests.samples import CLOCK, deliver, log_row, messy_tables, one_incident, row, write_sources
-from tests.support import rows_of, sql_result
+from tests.support import assert_same_rows, rows_of, sql_result
 
 MARCH = datetime(2024, 3, 1)
 LINE = ["wh_id", "po_number", "item_number"]
@@ -26,6 +28,7 @@ MODELS = [
     site_vendor_damage_factors,
     receipt_damage_risk,
     missing_cost_estimate,
+    estimated_damage_alerts,
     vendor_damage_clusters,
     site_damage_forecast,
     miskeyed_quantity_scores,
@@ -64,6 +67,13 @@ def test_factors_equal_fitting_line_by_line(spark, request, tables):
     assert fitted == [(*key, *expected[key]) for key in sorted(expected)]
 
 
+def test_factors_are_the_same_when_there_are_too_many_sites_for_constants(spark, messy_dir):
+    lines = delivery_lines(Sources(spark, messy_dir), DEFAULTS).dropna()
+    joined, in_place = (rows_of(fit_factors(lines, 3, limit)) for limit in (0, 100))
+    assert joined
+    assert_same_rows(joined, in_place)
+
+
 def test_risk_beats_vendor_rates_on_later_lines(spark, sample_dir):
     lines = defined(sample_dir, "receipt_lines").assign(truth=lambda lines: lines.damage_rows > 0)
     earlier, later = lines[lines.first_received_ts < MARCH], lines[lines.first_received_ts >= MARCH]
@@ -115,7 +125,8 @@ def test_an_items_own_cost_never_moves_its_estimate(spark, tmp_path):
         tmp_path,
         po_lines=[row("po_lines", product_part_number=n, unit_cost=c) for n, c in costs.items()],
         product_master=[
-            row("product_master", product_part_number=n, product_unit_cost=c) for n, c in costs.items()
+            row("product_master", product_part_number=number, product_unit_cost=cost)
+            for number, cost in costs.items()
         ],
     )
     before = dict(missing_cost_estimate(spark, folder).drop("known_cost").collect())
@@ -132,8 +143,22 @@ def test_the_only_priced_item_has_no_estimate_but_gives_the_others_one(spark, tm
     assert rows_of(estimates) == [("A", 100.0, None), ("B", None, pytest.approx(100.0))]
 
 
+def test_only_unpriced_incidents_alert_at_their_estimate(spark, tmp_path):
+    def booking(item, units, hours_ago=1):
+        return log_row(CLOCK - timedelta(hours=hours_ago), item_number=item, tran_qty=units)
+
+    folder = one_incident(
+        tmp_path,
+        tran_log=[booking("A", 11), booking("B", 12), booking("C", 10), booking("B", 13, 25)],
+        product_master=[row("product_master", product_part_number=item) for item in "ABC"],
+    )
+    alerts = estimated_damage_alerts(spark, folder)
+    assert rows_of(alerts.select("item_number", "estimated_damage_cost")) == [("B", 1200.0)]
+
+
 def test_cost_estimates_stay_finite_on_messy_attributes(spark, messy_dir):
-    assert np.isfinite(np.log(missing_cost_estimate(spark, messy_dir).toPandas().estimated_cost)).all()
+    estimates = missing_cost_estimate(spark, messy_dir).toPandas().estimated_cost
+    assert np.isfinite(np.log(estimates)).all()
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
@@ -144,9 +169,10 @@ def test_clusters_are_tight_and_distances_exact(spark, request, tables):
     counts = counts[counts.sum(axis=1) >= 20]
     result = vendor_damage_clusters(spark, source_dir).toPandas().sort_values("vendor_key")
     assert list(zip(result.vendor_key, result.damage_rows)) == list(counts.sum(axis=1).items())
-    profiles, clusters = counts.div(counts.sum(axis=1), axis=0).to_numpy(), result.cluster_id.to_numpy()
+    profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
+    clusters = result.cluster_id.to_numpy()
     assert set(clusters) == set(range(min(4, len(profiles))))
-    means = np.array([profiles[clusters == number].mean(axis=0) for number in sorted(set(clusters))])
+    means = np.array([profiles[clusters == number].mean(axis=0) for number in np.unique(clusters)])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     assert (distances.argmin(axis=1) == clusters).all()
     np.testing.assert_allclose(result.distance, distances.min(axis=1), atol=1e-9)
@@ -191,9 +217,10 @@ def test_planted_typing_errors_score_highest_and_are_named(spark, tmp_path):
     chance = random.Random(1)
     ordinary = [0, -5, *[chance.randint(3, 8) for _ in range(200)]]
     planted = {55: ("extra_digit", 5), 120: ("units_booked_as_cases", 5), 99999: ("stray_entry", 5)}
+    log = [log_row(tran_log_id=n, tran_qty=units) for n, units in enumerate([*ordinary, *planted])]
     folder = one_incident(
         tmp_path,
-        tran_log=[log_row(tran_log_id=n, tran_qty=q) for n, q in enumerate([*ordinary, *planted])] * 2,
+        tran_log=log * 2,
         item_location_snapshot=[row("item_location_snapshot", quantity_per_cs=Decimal(24))],
     )
     scores = miskeyed_quantity_scores(spark, folder).collect()
@@ -206,7 +233,8 @@ def test_planted_typing_errors_score_highest_and_are_named(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_every_finding_gets_a_score_and_few_are_suspected(spark, request, tables):
     source_dir = request.getfixturevalue(tables)
+    findings = defined(source_dir, "damage_events")
     scores = miskeyed_quantity_scores(spark, source_dir).toPandas()
-    assert sorted(scores.tran_log_id) == sorted(set(defined(source_dir, "damage_events").tran_log_id))
+    assert sorted(scores.tran_log_id) == sorted(set(findings.tran_log_id))
     assert scores.miskey_score.between(0, 1).all()
     assert (scores.miskey_score > 0.5).mean() < 0.01

@@ -14,7 +14,8 @@ from tests.support import configured, plan_of
 
 
 def log_scans(frame):
-    return re.findall(r"Location: [^\n]*tran_log.parquet.*?ReadSchema: [^\n]*", plan_of(frame), re.S)
+    scan = r"Location: [^\n]*tran_log.parquet.*?ReadSchema: [^\n]*"
+    return re.findall(scan, plan_of(frame), re.DOTALL)
 
 
 def test_alerts_scan_the_log_once_with_their_filters_pushed_down(spark, sample_dir):
@@ -31,7 +32,8 @@ def test_receipts_and_damage_come_from_one_scan(spark, sample_dir):
 
 @pytest.mark.parametrize("query", [latest_unit_costs, top_damaged_items])
 def test_rank_filters_apply_before_the_shuffle(spark, sample_dir, query):
-    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(query(spark, sample_dir)))
+    plan = plan_of(query(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan)
 
 
 @pytest.mark.parametrize("query", [damage_lines, damage_events, receipt_lines])

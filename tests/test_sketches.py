@@ -16,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 @pytest.fixture(params=["large", "messy", "empty"])
 def source_dir(request, data_root, messy_dir, empty_dir):
-    return {"large": str(data_root / "sf0.1"), "messy": messy_dir, "empty": empty_dir}[request.param]
+    folders = {"large": str(data_root / "sf0.1"), "messy": messy_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def test_reach(spark, source_dir):
@@ -60,7 +61,8 @@ def test_frequent_items(spark, source_dir, share):
     counts = Counter(item for (item,) in sql_result(source_dir, exact).fetchall())
     total = counts.total()
     reported = sketches.approx_frequent_damaged_items(spark, source_dir, share=share).collect()
-    assert {item for item, n in counts.items() if n >= share * total} <= {row[0] for row in reported}
+    frequent = {item for item, count in counts.items() if count >= share * total}
+    assert frequent <= {row.item_number for row in reported}
     for item, estimate, total_rows in reported:
         assert total_rows == total
         assert counts[item] >= share / 2 * total

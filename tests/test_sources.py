@@ -55,7 +55,7 @@ def test_schema_errors_name_every_table_and_column(spark, empty_dir, tmp_path):
     ]
 
 
-def test_landing_overlapping_deliveries_with_a_stop_stores_each_entry_once(spark, tmp_path, state_dir):
+def test_landing_stores_each_entry_once_despite_overlaps_and_stops(spark, tmp_path, state_dir):
     log = messy_tables(seed=9)["tran_log"]
     folder = write_sources(tmp_path / "sources", {"tran_log": log[::2]})
     with stopping_after(1), pytest.raises(Stopped):

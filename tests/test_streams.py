@@ -87,7 +87,7 @@ def test_shuffled_arrivals_with_stops_and_replays(like_a_cluster, tmp_path, stat
 
 
 @pytest.mark.parametrize("stream", DETECTORS, ids=name_of)
-def test_an_incident_is_judged_on_its_rows_so_far_and_never_changed(spark, tmp_path, state_dir, stream):
+def test_an_incident_alerts_on_its_rows_so_far_and_stays_so(spark, tmp_path, state_dir, stream):
     folder = one_incident(tmp_path, tran_log=[log_row(tran_qty=6)])
     assert amounts(stream(spark, folder, state_dir)) == []
     for number in (2, 3):
@@ -102,7 +102,8 @@ def test_a_new_price_lifts_only_incidents_that_are_still_in_the_window(spark, tm
     log = [log_row(tran_qty=6), log_row(DEFAULTS.window_start, tran_log_id=2, tran_qty=7)]
     folder = one_incident(tmp_path, tran_log=log)
     assert amounts(detection.stream_detect_live_prices(spark, folder, state_dir)) == []
-    deliver(folder, "po_lines", [row("po_lines", document_order_dttm=CLOCK, unit_cost=Decimal(200))])
+    new_price = row("po_lines", document_order_dttm=CLOCK, unit_cost=Decimal(200))
+    deliver(folder, "po_lines", [new_price])
     later = replace(DEFAULTS, clock=CLOCK + MINUTE)
     recorded = detection.stream_detect_live_prices(spark, folder, state_dir, later)
     assert rows_of(recorded["total_damage_cost", "inserted_ts"]) == [(1200.0, CLOCK + MINUTE)]
