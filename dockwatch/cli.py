@@ -9,7 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,7 @@ from dockwatch.session import build_session
 from dockwatch.settings import DEFAULTS, Routing, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.validation import check_schemas
+from dockwatch.storage.folders import Folder
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -50,16 +51,24 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     arguments = {}
     if "state" in options:
         arguments["state_dir"] = options.state
     if "clock" in options:
-        arguments["settings"] = settings_from(options)
+        try:
+            arguments["settings"] = settings_from(options)
+        except ValueError as error:
+            parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockwatch").setLevel(logging.INFO)
     spark = build_session()
+    if not Folder(spark, options.source).exists():
+        parser.error(f"the source folder {options.source} does not exist")
+    if options.output and Folder(spark, options.output).exists():
+        parser.error(f"the output folder {options.output} exists already")
     check_schemas(Sources(spark, options.source), required=())
     result = options.function(spark, options.source, **arguments)
     if options.output:
@@ -82,12 +91,19 @@ def settings_from(options: argparse.Namespace) -> Settings:
     )
 
 
+def amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation as error:
+        raise ValueError(text) from error
+
+
 def _add_settings(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("alert rule").add_argument
     add("--clock", type=datetime.fromisoformat, help="the run's time; now by default")
     add("--lookback-hours", type=_duration("hours"), default=DEFAULTS.lookback)
     add("--recent-minutes", type=_duration("minutes"), default=DEFAULTS.recent_window)
-    add("--threshold", type=Decimal, default=DEFAULTS.threshold)
+    add("--threshold", type=amount, default=DEFAULTS.threshold)
     add("--dedupe-lookups", action="store_true", help="let repeated lookup rows match once")
     add = command.add_argument_group("digests").add_argument
     add("--page-rows", type=int, default=DEFAULTS.page_rows)

@@ -118,5 +118,5 @@ def ledger_export_newest_first(
     order = [F.desc(EVENT_TIME), *LINE_KEY, "total_damage_cost", "total_units"]
     numbered = number_rows(rows, [], order, "row_position").select("row_position", *rows.columns)
     export = StoredTable(state.folder / "export", numbered.schema)
-    export.replace(numbered)
+    export.rewrite(lambda _: numbered)
     return export.read()

@@ -62,9 +62,7 @@ def estimate_costs(items: DataFrame, folds: int = 4) -> DataFrame:
         else:
             others = prepared.where((fold != number) & label.isNotNull())
             training = _with_and_without_list_cost(others)
-            regression = LinearRegression(
-                regParam=PRIOR_ITEMS / (priced - priced_in_fold), standardization=False
-            )
+            regression = LinearRegression(regParam=PRIOR_ITEMS / (priced - priced_in_fold))
             estimated = regression.fit(_with_features(training)).transform(_with_features(held_out))
         parts.append(estimated.select(*items.columns, "prediction"))
     log_cost = F.col("prediction")

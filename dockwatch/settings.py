@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -57,6 +58,8 @@ class Settings:
             raise ValueError("clock must have no time zone, like the timestamps in the sources")
         if min(self.lookback, self.recent_window) < timedelta(0):
             raise ValueError("lookback and recent_window must not be negative")
+        if not math.isfinite(self.threshold):
+            raise ValueError("threshold must be a finite number")
         if self.page_rows < 1:
             raise ValueError("page_rows must be at least 1")
 

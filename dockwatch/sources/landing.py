@@ -29,10 +29,9 @@ class LandingZone:
             {"event_date": F.col(EVENT_TIME).cast("date"), "outcome": _outcome()}
         )
         usable = F.col("outcome") == LANDED
-        landed = _unseen(rows.where(usable), self._landed_on_days_of(rows))
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        self.log.append(landed.hint("rebalance", "event_date"))
-        self.quarantine.append(_unseen(rows.where(~usable), self.quarantine.read()))
+        key = ["tran_log_id"]
+        self.log.append_unseen(rows.where(usable).distinct(), key, among=self._on_days_of(rows))
+        self.quarantine.append_unseen(rows.where(~usable).distinct(), key)
 
     def summary(self) -> DataFrame:
         """The stored rows and units per event date and outcome."""
@@ -44,12 +43,12 @@ class LandingZone:
             .agg(F.count("*").alias("row_count"), sum_or_zero("tran_qty").alias("total_units"))
         )
 
-    def _landed_on_days_of(self, rows: DataFrame) -> DataFrame:
+    def _on_days_of(self, rows: DataFrame) -> Column | None:
         """Copies share their event date, so only these partitions can hold one of `rows`."""
         if not self.log.batches():
-            return self.log.read()
+            return None
         days = rows.agg(F.collect_set("event_date")).first()[0]
-        return self.log.read().where(F.col("event_date").isin(days))
+        return F.col("event_date").isin(days)
 
 
 def tran_log_landing(
@@ -68,7 +67,3 @@ def _outcome() -> Column:
         .when(F.isnull("tran_qty"), "no_quantity")
         .otherwise(LANDED)
     )
-
-
-def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.distinct().join(stored.select("tran_log_id"), "tran_log_id", "left_anti")

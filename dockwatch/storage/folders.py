@@ -35,15 +35,16 @@ class Folder:
     def size(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 
-    def children(self) -> list[str]:
-        """The names directly inside, sorted; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+    def glob(self, pattern: str) -> list[str]:
+        matches = self._files.globStatus((self / pattern)._location) or []
+        return [match.getPath().toString() for match in matches]
 
     def rename(self, target: Folder) -> None:
-        if target.exists() or not self._files.rename(self._location, target._location):
-            raise FileExistsError(f"cannot publish {target.path}; is another run writing here?")
+        """Move to `target`, which must not exist."""
+        moved = not target.exists() and self._files.rename(self._location, target._location)
+        # If the target appeared after the check, the folder has been moved into it instead.
+        if not moved or (target / self.name).exists():
+            raise FileExistsError(f"another run has written {target.path} meanwhile; run again")
 
 
 def shared_folder(spark: SparkSession) -> str:

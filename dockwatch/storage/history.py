@@ -77,7 +77,7 @@ class RunHistory:
     @contextmanager
     def recording(self, job: str, clock: datetime) -> Iterator[Run]:
         """Time the block and store its figures. An error is stored too, and raised again."""
-        run = Run(self._runs.next_batch() + 1, job, clock)
+        run = Run(self._runs.next_number(), job, clock)
         logger.info("%s: run %d started with clock %s", job, run.run_number, clock)
         started = time.monotonic()
         try:

@@ -47,7 +47,7 @@ class Ledger:
     """A ledger stored under `folder`. One job may insert while another marks."""
 
     def __init__(self, folder: Folder) -> None:
-        self._entries = StoredTable(folder / "entries", ENTRIES)
+        self._entries = StoredTable(folder / "entries", ENTRIES, id_column=ENTRY_ID)
         self._notified = StoredTable(folder / "notified", columns(entry_id=TEXT))
 
     def exists(self) -> bool:
@@ -60,17 +60,11 @@ class Ledger:
 
     def import_rows(self, rows: DataFrame, label: str) -> int:
         """Add finished ledger rows as they are, once per `label`."""
-        return self._entries.append(_as_entries(rows), label)
+        return self._entries.append(rows.withColumn("source_rows", F.lit(1)), label)
 
     def entries(self) -> DataFrame:
         """All entries with their ids and current flags."""
-        notified = self._notified.read().withColumn("_notified", F.lit(True))
-        return (
-            self._entries.read()
-            .join(notified, ENTRY_ID, "left")
-            .withColumn("email_notified", F.coalesce("_notified", "email_notified"))
-            .select(*ENTRIES.names)
-        )
+        return self._with_current_flags(self._entries.read())
 
     def read(self) -> DataFrame:
         """The ledger as its users see it."""
@@ -106,40 +100,42 @@ class Ledger:
         The first write wins: a known incident is never touched, whatever its amounts now are.
         If no alert is older than `since`, passing it skips the ledger's older row groups.
         """
-        known = self._entries.read()
-        if since is not None:
-            known = known.where(F.col(EVENT_TIME) >= instant(since))
-        unseen = alerts.join(known.select(*INCIDENT_KEY).distinct(), [*INCIDENT_KEY], "left_anti")
-        defaults = {"email_notified": F.lit(False), "inserted_ts": instant(clock)}
-        return self._entries.append(_as_entries(unseen.withColumns(defaults)), label)
+        entries = alerts.withColumns(
+            {"email_notified": F.lit(False), "inserted_ts": instant(clock), "source_rows": F.lit(1)}
+        )
+        recent = None if since is None else F.col(EVENT_TIME) >= instant(since)
+        return self._entries.append_unseen(entries, INCIDENT_KEY, label, among=recent)
 
     def mark_notified(self, entries: DataFrame) -> int:
         """Flag exactly these entries, not rows that arrived since; return how many changed."""
-        ids = entries.select(ENTRY_ID).distinct()
-        return self._notified.append(ids.join(self._notified.read(), ENTRY_ID, "left_anti"))
+        return self._notified.append_unseen(entries.select(ENTRY_ID).distinct(), [ENTRY_ID])
 
     def compact(self) -> int:
         """Rewrite the ledger as one entry per incident, and return the number of entries.
 
         The first write supplies the values, and the incident stays notified if any of its entries
-        was. The flags are folded in, which empties the list of notified ids. No other job may
-        write to the ledger meanwhile.
+        was. The flags are folded in, which empties the list of notified ids, so no job may notify
+        meanwhile.
         """
-        ranking = [part for name in WRITE_ORDER for part in (F.isnull(name), F.col(name))]
-        incidents = (
-            self.entries()
-            .groupBy(*INCIDENT_KEY)
-            .agg(
-                F.min(F.struct(*ranking, ENTRY_ID)).alias("first"),
-                F.max("email_notified").alias("email_notified"),
-                F.sum("source_rows").alias("source_rows"),
-            )
-        )
-        remaining = self._entries.replace(incidents.select("*", "first.*"))
+        remaining = self._entries.rewrite(lambda old: _first_writes(self._with_current_flags(old)))
         if self._notified.batches():
-            self._notified.replace(self._notified.read().limit(0))
+            self._notified.rewrite(lambda folded_in: folded_in.limit(0))
         return remaining
 
+    def _with_current_flags(self, entries: DataFrame) -> DataFrame:
+        notified = self._notified.read().withColumn("_notified", F.lit(True))
+        return (
+            entries.join(notified, ENTRY_ID, "left")
+            .withColumn("email_notified", F.coalesce("_notified", "email_notified"))
+            .select(*ENTRIES.names)
+        )
+
 
-def _as_entries(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"source_rows": F.lit(1), ENTRY_ID: F.expr("uuid()")})
+def _first_writes(entries: DataFrame) -> DataFrame:
+    ranking = [part for name in WRITE_ORDER for part in (F.isnull(name), F.col(name))]
+    incidents = entries.groupBy(*INCIDENT_KEY).agg(
+        F.min(F.struct(*ranking)).alias("first"),
+        F.max("email_notified").alias("email_notified"),
+        F.sum("source_rows").alias("source_rows"),
+    )
+    return incidents.select("*", "first.*")

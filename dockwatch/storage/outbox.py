@@ -31,8 +31,7 @@ class Outbox:
 
     def post(self, messages: DataFrame) -> int:
         """Add the messages that are not there yet, all or none, and return their number."""
-        posted = self._messages.read().select("digest_id")
-        return self._messages.append(messages.join(posted, "digest_id", "left_anti"))
+        return self._messages.append_unseen(messages, ["digest_id"])
 
     def read(self) -> DataFrame:
         """One row per message."""

@@ -33,12 +33,12 @@ class AlertState:
 
     @classmethod
     def open(cls, sources: Sources, state_dir: str | None) -> AlertState:
-        """Open the state, creating the ledger if it is absent.
+        """Open the state. If it has no ledger yet, copy the source table `alert_ledger` into it.
 
-        A new ledger starts as a copy of the source table `alert_ledger`, if there is one. The
-        sources themselves are never written to.
+        Without such a table, the first insert creates the ledger. A run that fails earlier, say on
+        a mistyped source folder, therefore leaves no empty ledger in the way of the real one.
         """
         state = cls(state_folder(sources.spark, state_dir))
-        if not state.ledger.exists():
-            state.ledger.create(sources["alert_ledger"] if "alert_ledger" in sources else None)
+        if "alert_ledger" in sources:
+            state.ledger.create(sources["alert_ledger"])
         return state

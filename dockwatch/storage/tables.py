@@ -1,70 +1,84 @@
 """Parquet tables whose writes become visible wholly or not at all.
 
 Spark's own append mode shows files one by one, and its overwrite mode deletes the old rows
-first. Here each write goes to a hidden folder and is then renamed to `batch=<number>-<label>`.
-That takes an atomic rename, as Structured Streaming's checkpoints do, and one writer per table
-at a time. Nothing is ever deleted.
+first. Here each write goes to a hidden folder, which is then renamed to the table's next
+partition, `batch=<number>/label=<label>`. That takes an atomic rename, as Structured Streaming's
+checkpoints do. Of two overlapping writes only one gets the number; the other fails.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockwatch.operators.joins import lookup
-from dockwatch.sources.schemas import TEXT, extend
+from dockwatch.sources.schemas import LONG, TEXT, extend
 from dockwatch.storage.folders import Folder, checkpoint
 
-BATCH = "batch"
 SNAPSHOT = "snapshot"
 
 # A keyed table is folded into one snapshot once reading it means merging this many batches.
 MAX_LIVE_BATCHES = 64
 
 
+class Batch(NamedTuple):
+    number: int
+    label: str
+
+
 class StoredTable:
-    """A table with a declared schema that grows by batches."""
+    """A table with a declared schema that grows by batches. Nothing is ever deleted.
+
+    If it has an `id_column`, every row gets a new unique id there as it is written. That is after
+    the last shuffle, where a retried task cannot hand out an id that another row has kept.
+    """
 
-    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        id_column: str | None = None,
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.id_column = id_column
 
-    def batches(self) -> list[str]:
+    def batches(self) -> list[Batch]:
         """The published batches, oldest first."""
-        return [name for name in self.folder.children() if name.startswith(f"{BATCH}=")]
+        folders = [path.split("/")[-2:] for path in self.folder.glob("batch=*/label=*")]
+        values = [[name.partition("=")[2] for name in names] for names in folders]
+        return sorted(Batch(int(number), label) for number, label in values)
 
-    def live_batches(self) -> list[str]:
+    def live_batches(self) -> list[Batch]:
         """The batches that no snapshot has superseded."""
         batches = self.batches()
-        snapshots = [at for at, name in enumerate(batches) if _label_of(name) == SNAPSHOT]
-        return batches[snapshots[-1] :] if snapshots else batches
+        first = max((batch.number for batch in batches if batch.label == SNAPSHOT), default=0)
+        return [batch for batch in batches if batch.number >= first]
 
-    def next_batch(self) -> int:
-        """The number that the next write will get."""
-        batches = self.batches()
-        return _number_of(batches[-1]) + 1 if batches else 0
+    def next_number(self) -> int:
+        return max((batch.number for batch in self.batches()), default=0) + 1
 
     def has(self, label: str) -> bool:
-        return any(_label_of(name) == label for name in self.batches())
+        return any(batch.label == label for batch in self.batches())
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not show in the returned frame."""
-        return self._scan(self.live_batches()).select(*self.schema.names)
+        return self._rows(self.live_batches())
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows written under `label` or `<label>-…`, even if a snapshot has superseded them."""
-        batches = [name for name in self.batches() if f"{_label_of(name)}-".startswith(f"{label}-")]
-        return self._scan(batches).select(*self.schema.names)
+        return self._rows([b for b in self.batches() if f"{b.label}-".startswith(f"{label}-")])
 
     def read_without(self, label: str) -> DataFrame:
         """The rows as they were before the batch `label` was added, if it was."""
-        batches = [name for name in self.live_batches() if _label_of(name) != label]
-        return self._scan(batches).select(*self.schema.names)
+        return self._rows([batch for batch in self.live_batches() if batch.label != label])
 
     def read_touched_by(self, label: str, keys: Sequence[str]) -> DataFrame:
         """The rows of the batch `label`, and the other batches' rows that share a key with them."""
@@ -77,33 +91,56 @@ class StoredTable:
 
         A label is written at most once, so a labelled append can be retried blindly.
         """
-        if label is not None and self.has(label):
+        if label and self.has(label):
             return 0
-        return self._publish(rows, label or "rows")
-
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table. The old rows stay readable until the write is complete."""
-        return self._publish(rows, SNAPSHOT)
-
-    def _scan(self, batches: Sequence[str]) -> DataFrame:
-        spark, schema = self.folder.spark, extend(self.schema, **{BATCH: TEXT})
+        return self._publish(rows, self.next_number(), label)
+
+    def append_unseen(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        label: str | None = None,
+        among: Column | None = None,
+    ) -> int:
+        """Append only the rows whose key the table lacks.
+
+        `among` narrows the stored rows that could hold such a key, so that scans skip the rest.
+        """
+        if label and self.has(label):
+            return 0
+        # Taken before the read, so this write fails if another is published unseen in between.
+        number = self.next_number()
+        known = self.read() if among is None else self.read().where(among)
+        unseen = lookup(rows, known.select(*keys).distinct(), keys, "left_anti")
+        return self._publish(unseen, number, label)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace all rows by `change` of them. The old ones stay readable until that is done."""
+        number = self.next_number()
+        return self._publish(change(self.read()), number, SNAPSHOT)
+
+    def _rows(self, batches: Sequence[Batch], *extra: str) -> DataFrame:
+        spark, schema = self.folder.spark, extend(self.schema, batch=LONG, label=TEXT)
+        names = [*self.schema.names, *extra]
         if not batches:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(0).select(*blanks).limit(0)
+            blanks = [f"CAST(NULL AS {schema[n].dataType.simpleString()}) AS {n}" for n in names]
+            return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
+        paths = [f"{self.folder.path}/batch={number}/label={label}" for number, label in batches]
         reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[f"{self.folder.path}/{name}" for name in batches])
+        return reader.parquet(*paths).selectExpr(*names)
 
-    def _publish(self, rows: DataFrame, label: str) -> int:
-        number = self.next_batch()
+    def _publish(self, rows: DataFrame, number: int, label: str | None) -> int:
         hidden = self.folder / f"_writing-{uuid.uuid4().hex}"
+        if self.id_column:
+            rows = rows.withColumn(self.id_column, F.uuid())
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
-        (
-            rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-            .observe(written, F.count("*").alias("rows"))
-            .write.partitionBy(*self.partition_by)
-            .parquet(hidden.path)
-        )
-        hidden.rename(self.folder / f"{BATCH}={number:09d}-{label}")
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.partitionBy(*self.partition_by).parquet(f"{hidden.path}/label={label or 'rows'}")
+        hidden.rename(self.folder / f"batch={number}")
         return written.get["rows"]
 
 
@@ -113,24 +150,24 @@ class KeyedTable(StoredTable):
     An update therefore writes only the changed keys, and reading picks each key's newest batch.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]):
+    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]) -> None:
         super().__init__(folder, schema)
         self.keys = tuple(keys)
 
     def read(self, keys_in: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those of the keys that occur in `keys_in`."""
         batches = self.live_batches()
-        rows = self._scan(batches)
+        rows = self._rows(batches, "batch")
         if keys_in is not None:
             rows = lookup(rows, keys_in.select(*self.keys).distinct(), self.keys, "left_semi")
         if len(batches) > 1:
-            newest = rows.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-            rows = lookup(rows, newest, [*self.keys, BATCH], "left_semi")
-        return rows.select(*self.schema.names)
+            newest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+            rows = lookup(rows, newest, [*self.keys, "batch"], "left_semi")
+        return rows.drop("batch")
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         if len(self.live_batches()) >= MAX_LIVE_BATCHES:
-            self.replace(self.read())
+            self.rewrite(lambda current: current)
         return super().append(rows, label)
 
     def with_stored_rows(self, changes: DataFrame) -> DataFrame:
@@ -139,11 +176,3 @@ class KeyedTable(StoredTable):
             return changes
         changes = checkpoint(changes)
         return changes.unionByName(self.read(keys_in=changes))
-
-
-def _number_of(batch: str) -> int:
-    return int(batch.removeprefix(f"{BATCH}=").partition("-")[0])
-
-
-def _label_of(batch: str) -> str:
-    return batch.partition("-")[2]

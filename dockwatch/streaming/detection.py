@@ -144,9 +144,9 @@ def stream_dedup(
 
     def announce(arrival: Arrival) -> None:
         findings = damage_findings(arrival.as_log_of(sources), settings)
-        seen = findings.where(_in_window(arrival.settings)).select(*INCIDENT_KEY).distinct()
-        known = announced.read().where(_in_window(arrival.settings))
-        announced.append(seen.join(known, [*INCIDENT_KEY], "left_anti"), arrival.label)
+        in_window = _in_window(arrival.settings)
+        seen = findings.where(in_window).select(*INCIDENT_KEY).distinct()
+        announced.append_unseen(seen, INCIDENT_KEY, among=in_window)
 
     for_each_arrival(_window_stream(sources, settings), announce, folder, settings)
     return announced.read()

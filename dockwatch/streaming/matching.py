@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.predicates import all_present
@@ -67,12 +67,10 @@ def stream_receipt_damage_match(
         return band_join(damage, receipts, LINE_KEY, "damage_ts", "receipt_ts", reach)
 
     def match(arrival: Arrival) -> None:
-        old = entries.read_without(arrival.label)
-        if entries.batches():
-            old = _within_reach(old, arrival.rows, reach)
-        unseen = arrival.rows.distinct().join(old.select("tran_log_id"), "tran_log_id", "left_anti")
-        entries.append(unseen, arrival.label)
+        near = _within_reach(arrival.rows, reach) if entries.batches() else F.lit(False)
+        entries.append_unseen(arrival.rows.distinct(), ["tran_log_id"], arrival.label, among=near)
         new = entries.read_labelled(arrival.label)
+        old = entries.read_without(arrival.label).where(near)
         pairs.append(pair_up(new, new.union(old)).union(pair_up(old, new)), arrival.label)
 
     both_sides = (
@@ -86,10 +84,9 @@ def stream_receipt_damage_match(
     return pairs.read()
 
 
-def _within_reach(stored: DataFrame, arrival: DataFrame, reach: timedelta) -> DataFrame:
-    """The stored entries near the arrival's event times; literal bounds let scans skip the rest."""
-    first, last = arrival.agg(F.min(EVENT_TIME), F.max(EVENT_TIME)).first()
+def _within_reach(rows: DataFrame, reach: timedelta) -> Column:
+    """An entry is near the event times of `rows`. Literal bounds let scans skip all others."""
+    first, last = rows.agg(F.min(EVENT_TIME), F.max(EVENT_TIME)).first()
     if first is None:
-        return stored.limit(0)
-    margin = F.lit(reach)
-    return stored.where(F.col(EVENT_TIME).between(instant(first) - margin, instant(last) + margin))
+        return F.lit(False)
+    return F.col(EVENT_TIME).between(instant(first) - F.lit(reach), instant(last) + F.lit(reach))

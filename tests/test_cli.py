@@ -39,6 +39,22 @@ def test_the_clock_defaults_to_now_and_the_rest_to_the_usual_rule():
     assert vars(settings) == vars(DEFAULTS) | {"clock": settings.clock}
 
 
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [
+        (["--threshold", "lots"], "invalid amount"),
+        (["--clock", "2024-03-20T14:00+01:00"], "no time zone"),
+        (["--source", "/no/such/folder"], "does not exist"),
+        (["--output", "."], "exists already"),
+    ],
+)
+def test_mistakes_are_named_before_writing(spark, empty_dir, tmp_path, capsys, mistake, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(["notify_cycle", "--source", empty_dir, "--state", str(tmp_path), *mistake])
+    assert complaint in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_job_that_keeps_state_insists_on_a_folder_for_it():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["damage_alert_job", "--source", "in"])

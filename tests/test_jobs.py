@@ -102,6 +102,7 @@ def test_a_failed_run_is_recorded_and_raised(spark, tmp_path, state):
     [run] = state.history.read().collect()
     assert run.status == "failed"
     assert "tran_log" in run.error
+    assert not state.ledger.exists()
 
 
 def test_marking_twice_changes_nothing_and_spares_later_rows(spark, tmp_path, state_dir):
@@ -165,7 +166,7 @@ def test_compaction_keeps_flags_that_runs_have_set_and_can_be_repeated(spark, tm
 
 def test_the_export_files_follow_the_positions(like_a_cluster, messy_dir, state_dir):
     rows = maintenance.ledger_export_newest_first(like_a_cluster, messy_dir, state_dir).count()
-    files = sorted(Path(state_dir, "export").glob("*/*.parquet"))
+    files = sorted(Path(state_dir, "export").rglob("*.parquet"))
     positions = [n for file in files for n in pq.read_table(file)["row_position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, rows + 1))

@@ -69,7 +69,7 @@ def test_the_landed_log_is_a_source_whose_old_days_are_never_opened(spark, messy
     tran_log_landing(spark, messy_dir, state_dir)
     landed = Sources(spark, state_dir)
     expected = [row for row in rows_of(landed["tran_log"]) if row[-2] >= DEFAULTS.window_start]
-    old_files = list(Path(state_dir).glob("tran_log.parquet/*/event_date=2021-*/*.parquet"))
+    old_files = list(Path(state_dir).rglob("event_date=2021-*/*.parquet"))
     for file in old_files:
         file.write_text("Corrupted on purpose: reading this file would fail.")
     assert old_files and expected

@@ -45,22 +45,37 @@ def test_a_label_is_written_once_and_is_not_confused_with_a_longer_one(table, pa
     assert rows_of(table.read_labelled("feed")) == [("feed-1", 1), ("feed-10", 1)]
 
 
-@pytest.mark.parametrize("write", [StoredTable.append, StoredTable.replace])
-def test_an_unfinished_write_is_invisible_also_to_plain_readers(spark, table, pairs, write):
+def test_an_unfinished_write_is_invisible_also_to_plain_readers(spark, table, pairs):
     table.append(pairs(("old", 1)))
     with stopping_after(0), pytest.raises(Stopped):
-        write(table, pairs(("new", 2)))
+        table.append(pairs(("new", 2)))
+    with stopping_after(0), pytest.raises(Stopped):
+        table.rewrite(lambda _: pairs(("new", 2)))
     assert rows_of(table.read()) == [("old", 1)]
     assert spark.read.parquet(table.folder.path).count() == 1
 
 
-def test_replace_keeps_the_old_rows_readable(table, pairs):
+def test_a_rewrite_keeps_the_old_rows_readable(table, pairs):
     table.append(pairs(("old", 1)))
     old = table.read()
-    table.replace(old.withColumn("value", F.col("value") + 1))
+    table.rewrite(lambda rows: rows.withColumn("value", F.col("value") + 1))
     assert (rows_of(old), rows_of(table.read())) == ([("old", 1)], [("old", 2)])
 
 
+def test_of_two_overlapping_writes_the_slower_fails_instead_of_repeating_a_key(table, pairs):
+    rival, read = StoredTable(table.folder, SCHEMA), table.read
+
+    def read_and_be_overtaken():
+        known = read()
+        rival.append_unseen(pairs(("a", 1)), ["key"], "faster")
+        return known
+
+    with mock.patch.object(table, "read", read_and_be_overtaken), pytest.raises(FileExistsError):
+        table.append_unseen(pairs(("a", 2), ("b", 2)), ["key"], "slower")
+    table.append_unseen(pairs(("a", 2), ("b", 2)), ["key"], "slower")
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_keyed_table_replaces_whole_keys_and_folds_its_batches(spark, state_dir, pairs):
     keyed = KeyedTable(Folder(spark, state_dir), SCHEMA, ["key"])
     with mock.patch.object(tables, "MAX_LIVE_BATCHES", 3):
