@@ -1,4 +1,4 @@
-"""Members that have several groups in common, found without pairing up whole groups."""
+"""Members that have several groups in common, found without pairing up huge groups."""
 
 from __future__ import annotations
 
@@ -8,66 +8,71 @@ from pyspark.sql import functions as F
 from dockwatch.operators.joins import lookup
 from dockwatch.storage.folders import checkpoint
 
+# A group of up to this many members proposes so few pairs that it is never worth setting aside.
+SMALL_GROUP = 64
+
 BLOCK_MEMBERS = 1000
 
 
 def overlapping_pairs(
-    memberships: DataFrame, min_shared: int, block_members: int = BLOCK_MEMBERS
+    memberships: DataFrame,
+    min_shared: int,
+    small_group: int = SMALL_GROUP,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """All pairs of members that share at least `min_shared` groups, with exact counts.
 
     `memberships` holds distinct, non-null (`member`, `group`) rows and is read several times. The
-    result has `member_a` < `member_b`, `shared`, and each one's number of groups, `groups_a` and
-    `groups_b`.
+    result has `member_a` < `member_b`, each one's number of groups, `groups_a` and `groups_b`, and
+    `shared`.
 
     This is a prefix filter (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
-    joins in data cleaning", 2006). Each member sets aside its `min_shared - 1` largest groups. A
-    qualifying pair must still meet in one of the smaller groups that both have kept, so only those
+    joins in data cleaning", 2006). Each member sets aside up to `min_shared - 1` of its largest
+    groups. A qualifying pair must still meet in a smaller group that both have kept, so only those
     propose pairs, and a huge group proposes none unless its members are in yet larger ones. The
-    groups set aside are then checked pair by pair, so nothing is lost.
+    groups set aside are then checked for the pairs that could still qualify, so nothing is lost.
     """
-    frequent = (
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    sized = lookup(memberships, sizes.where(F.col("size") > 1), ["group"], "inner")
+    large = lookup(memberships, sizes.where(F.col("size") > small_group), ["group"], "inner")
+    members = checkpoint(
         memberships.groupBy("member")
         .agg(F.count("*").alias("groups"))
         .where(F.col("groups") >= min_shared)
+        .join(_largest_groups(large, min_shared - 1), "member", "left")
     )
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    ranked = lookup(memberships, sizes, ["group"], "inner").withColumn(
-        "standing", F.struct("size", "group")
-    )
-    members = checkpoint(_set_aside_largest(ranked, min_shared).join(frequent, "member"))
-    kept = lookup(ranked, members.select("member", "largest_kept"), ["member"], "inner").where(
-        F.col("standing") <= F.col("largest_kept")
+    kept = (
+        lookup(sized, members, ["member"], "inner")
+        .where(F.isnull("cut") | (F.struct("size", "group") < F.col("cut")))
+        .select("member", "group", "size", F.zeroifnull(F.array_size("set_aside")).alias("spare"))
     )
 
-    pairs = _count_meetings(kept.select("member", "group", "size"), block_members)
+    pairs = _candidates(kept, min_shared, block_members)
     for side in "ab":
         renamed = members.toDF(*[f"{name}_{side}" for name in members.columns])
         pairs = lookup(pairs, renamed, [f"member_{side}"], "inner")
-    return _add_groups_set_aside(pairs, memberships).where(F.col("shared") >= min_shared)
+    return _add_groups_set_aside(pairs, large).where(F.col("shared") >= min_shared)
 
 
-def _set_aside_largest(ranked: DataFrame, min_shared: int) -> DataFrame:
-    """Per member with enough groups: those it sets aside, and the standing of the next one."""
+def _largest_groups(sized: DataFrame, count: int) -> DataFrame:
+    """Each member's `count` largest groups as `set_aside`, and the smallest of them as `cut`."""
     largest_first = Window.partitionBy("member").orderBy(F.desc("size"), F.desc("group"))
-    place = F.col("place")
     return (
-        ranked.withColumn("place", F.row_number().over(largest_first))
-        .where(place <= min_shared)
+        sized.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= count)
         .groupBy("member")
         .agg(
-            F.collect_list(F.when(place < min_shared, F.col("group"))).alias("set_aside"),
-            F.max(F.when(place == min_shared, F.col("standing"))).alias("largest_kept"),
+            F.collect_list("group").alias("set_aside"),
+            F.min(F.struct("size", "group")).alias("cut"),
         )
-        .where(F.col("largest_kept").isNotNull())
     )
 
 
-def _count_meetings(kept: DataFrame, block_members: int) -> DataFrame:
-    """Count the groups that both members have kept.
+def _candidates(kept: DataFrame, min_shared: int, block_members: int) -> DataFrame:
+    """Count the groups that both members have kept, for the pairs that can reach `min_shared`.
 
     A large group is cut into blocks of members, and each two blocks meet under a join key of
-    their own, so no task compares more than about `block_members` squared of a group's pairs.
+    their own, so no key brings more than about `block_members` squared pairs into one task.
     """
     blocks = F.ceil(F.col("size") / block_members)
     own_block = F.pmod(F.xxhash64("member"), blocks)
@@ -76,6 +81,7 @@ def _count_meetings(kept: DataFrame, block_members: int) -> DataFrame:
         kept.select(
             "group",
             F.col("member").alias(f"member_{side}"),
+            F.col("spare").alias(f"spare_{side}"),
             own_block.alias(f"block_{side}"),
             every_block.alias(f"block_{other_side}"),
         )
@@ -84,18 +90,19 @@ def _count_meetings(kept: DataFrame, block_members: int) -> DataFrame:
     return (
         first.join(second.hint("merge"), ["group", "block_a", "block_b"])
         .where(F.col("member_a") < F.col("member_b"))
-        .groupBy("member_a", "member_b")
+        .groupBy("member_a", "member_b", F.least("spare_a", "spare_b").alias("spare"))
         .agg(F.count("*").alias("meetings"))
+        .where(F.col("meetings") + F.col("spare") >= min_shared)
     )
 
 
-def _add_groups_set_aside(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+def _add_groups_set_aside(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """Complete the counts.
 
-    Up to the lower of the two members' cuts both have kept every group, so each shared group not
+    Below the lower of the two members' cuts both have kept every group, so each shared group not
     yet counted is among those set aside by the member with that lower cut.
     """
-    a_is_lower = F.col("largest_kept_a") <= F.col("largest_kept_b")
+    a_is_lower = F.col("cut_a") <= F.col("cut_b")
     identity = ["member_a", "member_b", "groups_a", "groups_b"]
     probes = pairs.select(
         *identity,
@@ -106,7 +113,7 @@ def _add_groups_set_aside(pairs: DataFrame, memberships: DataFrame) -> DataFrame
         ).alias("group"),
     )
     return (
-        lookup(probes, memberships.withColumn("found", F.lit(True)), ["member", "group"])
+        lookup(probes, large, ["member", "group"])
         .groupBy(*identity)
-        .agg((F.max("meetings") + F.count("found")).alias("shared"))
+        .agg((F.max("meetings") + F.count("size")).alias("shared"))
     )
