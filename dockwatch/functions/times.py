@@ -17,6 +17,10 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 
 
+def month_start(moment: datetime) -> datetime:
+    return datetime(moment.year, moment.month, 1)
+
+
 def instant(value: datetime) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.money import currency_text, sum_or_zero
-from dockwatch.functions.times import instant
 from dockwatch.jobs.notify import DigestSink, notify_pending
-from dockwatch.plans.alerts import current_alerts
+from dockwatch.plans.alerts import current_alerts, is_recent
 from dockwatch.plans.digests import address, digest_pages, with_html_body
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import ALERT_LEDGER, EVENT_TIME
+from dockwatch.sources.schemas import ALERT_LEDGER
 from dockwatch.storage.folders import checkpoint_and_measure
 from dockwatch.storage.history import Run
 from dockwatch.storage.ledger import Ledger
@@ -93,17 +92,17 @@ def recent_alert_job(
     """
     sources = Sources(spark, source_dir)
     state = AlertState.open(sources, state_dir)
-    is_recent = F.col(EVENT_TIME) >= instant(settings.clock - settings.recent_window)
+    just_now = is_recent(settings)
     with state.history.recording("recent_alert_job", settings.clock) as run:
         staged = stage_alerts(sources, settings, run)
-        recent = state.ledger.read().where(is_recent)
+        recent = state.ledger.read().where(just_now)
         # A recent staged alert is either added or known already, so this can be decided up front.
-        if not (staged.where(is_recent).isEmpty() and recent.isEmpty()):
+        if not (staged.where(just_now).isEmpty() and recent.isEmpty()):
             run.inserted_rows = state.ledger.insert_new(
                 staged, settings.clock, settings.window_start, run.run_id
             )
             recent, found = checkpoint_and_measure(
-                state.ledger.read().where(is_recent), count=F.count("*")
+                state.ledger.read().where(just_now), count=F.count("*")
             )
             run.digested_rows = found["count"]
             state.outbox.post(_recent_messages(recent, settings, run))

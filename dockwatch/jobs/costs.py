@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.money import decimals_as_doubles
-from dockwatch.functions.times import instant
+from dockwatch.functions.times import instant, month_start
 from dockwatch.plans.costs import ORDER_TIME, PART, latest_costs
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
@@ -18,6 +18,9 @@ from dockwatch.storage.tables import KeyedTable
 
 COSTS = columns(product_part_number=TEXT, unit_cost=DECIMAL, max_date=TIME, change_type=TEXT)
 
+# A purchase line is merged for certain if a run sees it within this time of its order.
+LATE_LINES = timedelta(days=14)
+
 
 class CostTable:
     """One row per item and cost tied at its latest order time.
@@ -70,12 +73,13 @@ def unit_cost_upsert(
     settings: Settings = DEFAULTS,
     new_from: datetime | None = None,
 ) -> DataFrame:
-    """Merge the lines ordered from `new_from` on (this month's by default) into the cost table.
+    """Merge the recent purchase lines into the stored cost table, and return that table.
 
-    The older lines are read only if the table has to be created. Returns the stored table.
+    Lines ordered before `new_from` are read only if the table has to be created. By default that
+    is the last first of a month that is at least `LATE_LINES` ago, so successive runs overlap.
     """
     po_lines = Sources(spark, source_dir)["po_lines"]
-    is_new = F.col(ORDER_TIME) >= instant(new_from or settings.month_start)
+    is_new = F.col(ORDER_TIME) >= instant(new_from or month_start(settings.clock - LATE_LINES))
     costs = CostTable(state_folder(spark, state_dir) / "costs")
     costs.create(po_lines.where(~is_new))
     costs.merge(po_lines.where(is_new))

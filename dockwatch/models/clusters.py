@@ -52,7 +52,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     )
     if not seen["count"]:
         return points.drop("features").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", seed=SEED, maxIter=50, tol=1e-6)
+    # The default solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, predictionCol="cluster_id", seed=SEED, maxIter=50, tol=1e-6, solver="row"
+    )
     assigned = k_means.fit(points).transform(points)
     # The fitted centres are the means only once no point moves, so the means are taken afresh.
     means = assigned.groupBy("cluster_id").agg(

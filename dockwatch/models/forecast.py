@@ -71,4 +71,4 @@ def site_damage_forecast(
 ) -> DataFrame:
     """Forecast each site's daily findings from `start` (by default the first of this month) on."""
     findings = damage_findings(Sources(spark, source_dir), settings)
-    return forecast_daily_rows(findings, start or settings.month_start.date(), days, weeks)
+    return forecast_daily_rows(findings, start or settings.today.replace(day=1), days, weeks)

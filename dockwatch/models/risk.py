@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.functions.times import instant
+from dockwatch.functions.times import instant, month_start
 from dockwatch.models.features import item_attributes
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.events import delivery_lines
@@ -71,7 +71,7 @@ def receipt_damage_risk(
     """
     sources = Sources(spark, source_dir)
     attributes = item_attributes(sources["product_master"])
-    is_incoming = F.col("first_received_ts") >= instant(score_from or settings.month_start)
+    is_incoming = F.col("first_received_ts") >= instant(score_from or month_start(settings.clock))
     lines = checkpoint(
         lookup(delivery_lines(sources, settings), attributes, ["item_number"]).select(
             "po_number", "item_number", *FEATURES, "damaged", is_incoming.alias("is_incoming")

@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.functions.labels import damage_label
-from dockwatch.functions.money import decimals_as_doubles
+from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
+from dockwatch.functions.times import instant
 from dockwatch.operators.joins import lookup
 from dockwatch.plans import qualifying
 from dockwatch.plans.costs import PART, item_prices, latest_costs
@@ -134,6 +135,11 @@ class AlertRule:
         return qualifying.with_fiscal_period(priced, self.calendar)
 
 
+def is_recent(settings: Settings) -> Column:
+    """The incident happened within the last few minutes, or is dated in the future."""
+    return F.col(EVENT_TIME) >= instant(settings.clock - settings.recent_window)
+
+
 def alert_window(sources: Sources, settings: Settings) -> Sources:
     """The log of the lookback window, with as little of the lookups as it needs."""
     return narrowed_to_damage(sources.events_between(settings.window_start), settings)
@@ -163,3 +169,26 @@ def damage_alerts_deduped(
     """The alerts when every lookup matches once and the highest of tied costs applies."""
     deduped = replace(settings, dedupe_lookups=True)
     return decimals_as_doubles(current_alerts(Sources(spark, source_dir), deduped))
+
+
+def recent_alert_summary(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The two headline figures that the five-minute job would report, without writing anything.
+
+    `recent_rows` counts the recent incidents in the ledger and those that the job would add to it.
+    `staged_cost` is the cost of all current alerts, recent or not.
+    """
+    sources = Sources(spark, source_dir)
+    recorded = sources["alert_ledger"].where(is_recent(settings)).groupBy(*INCIDENT_KEY).count()
+    would_be_added = is_recent(settings) & F.isnull("count")
+    recorded_rows = recorded.agg(sum_or_zero("count")).scalar()
+    return (
+        current_alerts(sources, settings)
+        .join(recorded, [*INCIDENT_KEY], "left")
+        .agg(
+            F.count_if(would_be_added).alias("added_rows"),
+            sum_or_zero("total_damage_cost").cast("double").alias("staged_cost"),
+        )
+        .select((F.col("added_rows") + recorded_rows).alias("recent_rows"), "staged_cost")
+    )

@@ -67,10 +67,6 @@ class Settings:
     def today(self) -> date:
         return self.clock.date()
 
-    @property
-    def month_start(self) -> datetime:
-        return datetime(self.clock.year, self.clock.month, 1)
-
     @property
     def window_start(self) -> datetime:
         """The earliest event time that can still alert. The window has no end."""

@@ -29,6 +29,7 @@ from dockwatch.storage.folders import Folder
 from dockwatch.storage.tables import StoredTable
 
 ENTRY_ID = "entry_id"
+INITIAL = "initial"
 
 # The incident key is not unique, so each entry has an id. Compaction fills in `source_rows`.
 ENTRIES = extend(ALERT_LEDGER, source_rows=LONG, entry_id=TEXT)
@@ -56,7 +57,7 @@ class Ledger:
     def create(self, initial_rows: DataFrame | None = None) -> None:
         """Create the ledger, empty or with `initial_rows`. An existing one is left alone."""
         if not self.exists():
-            self.import_rows(self.read() if initial_rows is None else initial_rows, "initial")
+            self.import_rows(self.read() if initial_rows is None else initial_rows, INITIAL)
 
     def import_rows(self, rows: DataFrame, label: str) -> int:
         """Add finished ledger rows as they are, once per `label`."""

@@ -22,7 +22,7 @@ from dockwatch.storage.folders import Folder, checkpoint
 
 SNAPSHOT = "snapshot"
 
-# A keyed table is folded into one snapshot once reading it means merging this many batches.
+# A state table is folded into one snapshot once reading it means opening this many batches.
 MAX_LIVE_BATCHES = 64
 
 
@@ -80,12 +80,6 @@ class StoredTable:
         """The rows as they were before the batch `label` was added, if it was."""
         return self._rows([batch for batch in self.live_batches() if batch.label != label])
 
-    def read_touched_by(self, label: str, keys: Sequence[str]) -> DataFrame:
-        """The rows of the batch `label`, and the other batches' rows that share a key with them."""
-        own = self.read_labelled(label)
-        touched = own.select(*keys).distinct()
-        return own.union(lookup(self.read_without(label), touched, keys, "left_semi"))
-
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add `rows`, matching columns by name, and return how many were added.
 
@@ -144,7 +138,30 @@ class StoredTable:
         return written.get["rows"]
 
 
-class KeyedTable(StoredTable):
+class StateTable(StoredTable):
+    """A table that a stream reads on every arrival, and that therefore keeps itself to few batches.
+
+    Rows that do not meet `retain` expire whenever the batches are folded.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, retain: Column | None = None) -> None:
+        super().__init__(folder, schema)
+        self.retain = retain
+
+    def append(self, rows: DataFrame, label: str | None = None) -> int:
+        # Never on a replay: the newest batch must stay apart for `read_touched_by`.
+        if len(self.live_batches()) >= MAX_LIVE_BATCHES and not (label and self.has(label)):
+            self.rewrite(lambda old: old if self.retain is None else old.where(self.retain))
+        return super().append(rows, label)
+
+    def read_touched_by(self, label: str, keys: Sequence[str]) -> DataFrame:
+        """The rows of the newest batch, `label`, and the older rows that share a key with them."""
+        own = self.read_labelled(label)
+        touched = own.select(*keys).distinct()
+        return own.union(lookup(self.read_without(label), touched, keys, "left_semi"))
+
+
+class KeyedTable(StateTable):
     """A table in which each append replaces all earlier rows of the keys that it holds.
 
     An update therefore writes only the changed keys, and reading picks each key's newest batch.
@@ -165,11 +182,6 @@ class KeyedTable(StoredTable):
             rows = lookup(rows, newest, [*self.keys, "batch"], "left_semi")
         return rows.drop("batch")
 
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
-        if len(self.live_batches()) >= MAX_LIVE_BATCHES:
-            self.rewrite(lambda current: current)
-        return super().append(rows, label)
-
     def with_stored_rows(self, changes: DataFrame) -> DataFrame:
         """`changes` and the current rows of their keys: the input from which to merge an update."""
         if not self.batches():

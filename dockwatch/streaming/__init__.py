@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Log rows can be weeks late or dated in the future, and none may be lost, so no watermark is safe
-and state can never expire. The jobs therefore keep their state in Parquet tables instead of the
-executors' state stores, and update it in `foreachBatch`. There, unlike in stateful operators,
-adaptive execution is on and splits hot keys. Each arrival writes only what it changed, in a way
-that makes replaying it after a stop harmless.
+Log rows can be weeks late or dated in the future, and none may be lost, so no watermark is safe.
+Spark's stateful operators would then hold their state on the executors for ever, each hot key in
+one task. The jobs keep it in Parquet tables instead and update it in `foreachBatch`, where
+adaptive execution splits hot keys. Each arrival writes only what it changed, in a way that makes
+replaying it after a stop harmless.
 """

@@ -18,9 +18,10 @@ from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY, TEXT, TIME, TRAN_LOG, columns
-from dockwatch.storage.folders import checkpoint, state_folder
+from dockwatch.storage.folders import Folder, checkpoint, state_folder
+from dockwatch.storage.ledger import INITIAL
 from dockwatch.storage.state import AlertState
-from dockwatch.storage.tables import StoredTable
+from dockwatch.storage.tables import StateTable, StoredTable
 from dockwatch.streaming.arrivals import Arrival, damage_stream, for_each_arrival, source_stream
 
 DETECT = "detect"
@@ -84,12 +85,12 @@ def stream_detect_live_prices(
     sources = Sources(spark, source_dir)
     state = AlertState.open(sources, state_dir)
     folder = state.folder / "live_prices"
-    window_rows = StoredTable(folder / "window_rows", TRAN_LOG)
     costs = CostTable(folder / "costs")
 
     def detect(arrival: Arrival) -> None:
         rows = checkpoint(arrival.rows)
         is_log_row = F.col("tran_type").isNotNull()
+        window_rows = _window_rows(folder, arrival.settings)
         window_rows.append(rows.where(is_log_row), arrival.label)
         costs.merge(rows.where(~is_log_row))
         items = rows.select(F.coalesce("item_number", PART).alias("item_number")).distinct()
@@ -110,10 +111,13 @@ def stream_notify(
 ) -> DataFrame:
     """Digest and flag pending ledger rows as they arrive; return every row that a digest lists.
 
-    Each arrival is copied into the state's ledger and announced from there. A failed delivery
-    stops the stream, so that a restart repeats the same arrival and forms the same digests.
+    This is for a ledger that another system writes. Each arrival is copied into the state's ledger
+    and announced from there. A failed delivery stops the stream, so that a restart repeats the
+    same arrival and forms the same digests.
     """
     state = AlertState(state_folder(spark, state_dir))
+    if state.ledger.has_write(INITIAL):
+        raise ValueError(f"{state_dir} has another job's ledger; give this stream its own folder")
 
     def announce(arrival: Arrival) -> None:
         with state.history.recording("stream_notify", arrival.settings.clock) as run:
@@ -153,7 +157,7 @@ def stream_dedup(
 
 
 def _record_arrival(sources: Sources, state: AlertState, arrival: Arrival) -> int:
-    window_rows = StoredTable(state.folder / DETECT / "window_rows", TRAN_LOG)
+    window_rows = _window_rows(state.folder / DETECT, arrival.settings)
     window_rows.append(arrival.rows, arrival.label)
     log = window_rows.read_touched_by(arrival.label, LOG_INCIDENT_KEY)
     return _record(sources.replacing(tran_log=log), state, arrival)
@@ -165,6 +169,10 @@ def _record(sources: Sources, state: AlertState, arrival: Arrival) -> int:
     return state.ledger.insert_new(alerts, settings.clock, settings.window_start, arrival.label)
 
 
+def _window_rows(folder: Folder, settings: Settings) -> StateTable:
+    return StateTable(folder / "window_rows", TRAN_LOG, retain=_in_window(settings))
+
+
 def _in_window(settings: Settings) -> Column:
     return F.col(EVENT_TIME) >= instant(settings.window_start)
 

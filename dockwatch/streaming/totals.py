@@ -16,7 +16,7 @@ from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import DECIMAL_SUM, EVENT_TIME, LONG, TEXT, TIME, columns
 from dockwatch.storage.folders import state_folder
-from dockwatch.storage.tables import KeyedTable, StoredTable
+from dockwatch.storage.tables import KeyedTable, StateTable
 from dockwatch.streaming.arrivals import Arrival, damage_stream, for_each_arrival
 
 ORDER_KEY = ("wh_id", "po_number")
@@ -108,7 +108,7 @@ def stream_first_crossing(
     """
     sources = Sources(spark, source_dir)
     folder = state_folder(spark, state_dir) / "first_crossing"
-    steps = StoredTable(folder / "steps", COST_STEPS)
+    steps = StateTable(folder / "steps", COST_STEPS)
     crossings = KeyedTable(folder / "crossings", CROSSINGS, ORDER_KEY)
 
     def add(arrival: Arrival) -> None:

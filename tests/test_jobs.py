@@ -189,3 +189,12 @@ def test_merging_a_batch_again_changes_no_cost_and_no_change_type(spark, tmp_pat
             ("kept", 1.0, "kept"),
             ("updated", 2.0, "updated"),
         ]
+
+
+def test_lines_from_the_end_of_a_month_are_merged_early_in_the_next(spark, tmp_path, state_dir):
+    folder = one_incident(tmp_path)
+    unit_cost_upsert(spark, folder, state_dir)
+    last_minute = {"document_order_dttm": datetime(2024, 3, 31, 23, 59), "unit_cost": Decimal(7)}
+    deliver(folder, "po_lines", [row("po_lines", **last_minute)])
+    april = replace(DEFAULTS, clock=datetime(2024, 4, 1, 6))
+    assert rows_of(unit_cost_upsert(spark, folder, state_dir, april).select("unit_cost")) == [(7,)]

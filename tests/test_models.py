@@ -12,7 +12,7 @@ import pytest
 
 from dockwatch import DEFAULTS, Sources
 from dockwatch.definitions import sql_definition
-from dockwatch.models.clusters import vendor_damage_clusters
+from dockwatch.models.clusters import cluster_profiles, vendor_damage_clusters
 from dockwatch.models.costs import estimated_damage_alerts, missing_cost_estimate
 from dockwatch.models.factors import fit_factors, site_vendor_damage_factors
 from dockwatch.models.forecast import site_damage_forecast
@@ -20,7 +20,7 @@ from dockwatch.models.miskeys import miskeyed_quantity_scores
 from dockwatch.models.risk import receipt_damage_risk
 from dockwatch.plans.events import delivery_lines
 from tests.samples import CLOCK, deliver, log_row, messy_tables, one_incident, row, write_sources
-from tests.support import assert_same_rows, rows_of, sql_result
+from tests.support import assert_same_rows, frame_of, rows_of, sql_result
 
 MARCH = datetime(2024, 3, 1)
 LINE = ["wh_id", "po_number", "item_number"]
@@ -179,13 +179,14 @@ def test_clusters_are_tight_and_distances_exact(spark, request, tables):
     assert (result.distance**2).sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_equal_profiles_share_a_cluster(spark, tmp_path):
-    folder = one_incident(
-        tmp_path,
-        tran_log=[log_row(tran_log_id=n, control_number=f"RS{n}") for n in range(5)] * 20,
-        po_headers=[row("po_headers", document_number=f"RS{n}", vendor_key=n) for n in range(5)],
-    )
-    assert rows_of(vendor_damage_clusters(spark, folder)) == [(n, 20, 0, 0.0) for n in range(5)]
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_equal_profiles_share_a_cluster_even_if_clusters_stay_empty(spark, kinds):
+    mixes = [[0.2, 0.3, 0.5], [0.6, 0.3, 0.1]]
+    vendors = [(n % kinds, mixes[n % kinds]) for n in range(6)]
+    clustered = cluster_profiles(frame_of(spark, vendors, "kind int, profile array<double>"), 4)
+    found = clustered.toPandas()
+    assert found.cluster_id.nunique() == len(set(zip(found.kind, found.cluster_id))) == kinds
+    assert found.distance.max() < 1e-12
 
 
 def test_the_forecast_beats_each_sites_mean(spark, data_root):

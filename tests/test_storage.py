@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dockwatch.sources.schemas import LONG, TEXT, columns
 from dockwatch.storage import tables
 from dockwatch.storage.folders import Folder, shared_folder, state_folder
-from dockwatch.storage.tables import KeyedTable, StoredTable
+from dockwatch.storage.tables import KeyedTable, StateTable, StoredTable
 from tests.support import Stopped, frame_of, rows_of, stopping_after
 
 SCHEMA = columns(key=TEXT, value=LONG)
@@ -87,6 +87,14 @@ def test_a_keyed_table_replaces_whole_keys_and_folds_its_batches(spark, state_di
     assert len(keyed.live_batches()) == 2
 
 
+def test_a_state_table_lets_rows_expire_and_never_folds_a_replay(spark, state_dir, pairs):
+    state = StateTable(Folder(spark, state_dir), SCHEMA, retain=F.col("value") > 1)
+    with mock.patch.object(tables, "MAX_LIVE_BATCHES", 2):
+        for value in (1, 2, 3, 3):
+            state.append(pairs(("a", value)), f"arrival-{value}")
+    assert rows_of(state.read_touched_by("arrival-3", ["key"])) == [("a", 2), ("a", 3)]
+
+
 def test_fresh_state_goes_to_the_shared_folder(spark):
     first, second = state_folder(spark, None), state_folder(spark, None)
     assert first.path != second.path

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from dockwatch import DEFAULTS
+from dockwatch import DEFAULTS, Sources
 from dockwatch.storage.folders import Folder
 from dockwatch.storage.state import AlertState
 from dockwatch.streaming import detection, intake, matching, totals
@@ -117,6 +117,13 @@ def test_equal_rows_in_different_arrivals_get_digests_of_their_own(spark, tmp_pa
     assert rows_of(sizes) == [(1,), (1,), (20,), (20,)]
 
 
+def test_the_source_ledger_is_not_streamed_into_its_own_copy(spark, tmp_path, state_dir):
+    folder = one_incident(tmp_path, alert_ledger=[row("alert_ledger")])
+    AlertState.open(Sources(spark, folder), state_dir)
+    with pytest.raises(ValueError, match="its own folder"):
+        detection.stream_notify(spark, folder, state_dir)
+
+
 def test_a_reversal_that_is_read_late_undoes_a_crossing(spark, tmp_path, state_dir):
     folder = one_incident(tmp_path)
     assert totals.stream_first_crossing(spark, folder, state_dir).count() == 1
