@@ -1,7 +1,11 @@
 """Find, record, announce and analyse costly damage in warehouse receipts, on Spark."""
 
+import logging
+
 from dockwatch.session import build_session
 from dockwatch.settings import DEFAULTS, Routing, Settings
 from dockwatch.sources.catalog import Sources
 
 __all__ = ["DEFAULTS", "Routing", "Settings", "Sources", "build_session"]
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())
