@@ -137,5 +137,5 @@ def _cell_text(name: str) -> Column:
     if data_type == DOUBLE:
         return plain_amount(value)
     if data_type == BOOLEAN:
-        return F.initcap(value.cast("string"))
+        return F.when(value, "True").when(~value, "False")
     return value.cast("string")
