@@ -14,11 +14,11 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import DataFrame
 
 from dockwatch import audits, jobs, models, plans, reports, sources, streaming
+from dockwatch.folders import Folder
 from dockwatch.session import build_session
 from dockwatch.settings import DEFAULTS, Routing, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.validation import check_schemas
-from dockwatch.storage.folders import Folder
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:

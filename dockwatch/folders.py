@@ -1,11 +1,11 @@
-"""Folders on the cluster's shared file system, and checkpoints that survive lost executors."""
+"""Folders on the cluster's shared file system."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -66,16 +66,3 @@ def shared_folder(spark: SparkSession) -> str:
 def state_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder at `path`, or a new one on shared storage for a run that starts afresh."""
     return Folder(spark, path or f"{shared_folder(spark)}/dockwatch-{uuid.uuid4().hex}")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them on shared storage, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint `rows` and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get

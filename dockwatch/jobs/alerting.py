@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.functions.money import currency_text, sum_or_zero
 from dockwatch.jobs.notify import DigestSink, notify_pending
 from dockwatch.plans.alerts import current_alerts, is_recent
@@ -12,7 +13,6 @@ from dockwatch.plans.digests import address, digest_pages, with_html_body
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import ALERT_LEDGER
-from dockwatch.storage.folders import checkpoint_and_measure
 from dockwatch.storage.history import Run
 from dockwatch.storage.ledger import Ledger
 from dockwatch.storage.state import AlertState

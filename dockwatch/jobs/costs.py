@@ -7,13 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockwatch.folders import Folder, state_folder
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.functions.times import instant, month_start
 from dockwatch.plans.costs import ORDER_TIME, PART, latest_costs
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import DECIMAL, SOURCE_SCHEMAS, TEXT, TIME, columns
-from dockwatch.storage.folders import Folder, state_folder
 from dockwatch.storage.tables import KeyedTable
 
 COSTS = columns(product_part_number=TEXT, unit_cost=DECIMAL, max_date=TIME, change_type=TEXT)

@@ -12,6 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
+from dockwatch.folders import state_folder
 from dockwatch.functions.predicates import is_pending
 from dockwatch.functions.times import instant
 from dockwatch.jobs.alerting import record_alerts, run_alert_job
@@ -19,7 +21,6 @@ from dockwatch.jobs.notify import notify_pending
 from dockwatch.plans.digests import digest_messages
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import checkpoint, state_folder
 from dockwatch.storage.state import AlertState
 
 

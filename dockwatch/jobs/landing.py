@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.folders import Folder, state_folder
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.functions.predicates import all_present
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import DATE, EVENT_TIME, TEXT, TRAN_LOG, extend
-from dockwatch.storage.folders import Folder, state_folder
 from dockwatch.storage.tables import StoredTable
 
 LANDED = "landed"

@@ -9,13 +9,13 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.folders import state_folder
 from dockwatch.functions.times import EPOCH
 from dockwatch.operators.ordered import number_rows
 from dockwatch.plans.alerts import AlertRule
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY, LINE_KEY
-from dockwatch.storage.folders import state_folder
 from dockwatch.storage.ledger import Ledger
 from dockwatch.storage.state import AlertState
 from dockwatch.storage.tables import StoredTable

@@ -8,11 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.plans.digests import digest_messages
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import checkpoint_and_measure
 from dockwatch.storage.history import Run
 from dockwatch.storage.state import AlertState
 

@@ -8,10 +8,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import checkpoint_and_measure
 
 SEED = 1
 

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.models.features import item_attributes, unit_measurements
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.alerts import alert_window
@@ -19,7 +20,6 @@ from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import INCIDENT_KEY
-from dockwatch.storage.folders import checkpoint_and_measure
 
 MEASURES = ("log_weight", "log_volume")
 TEXTS = ("category", "department", "packaging")

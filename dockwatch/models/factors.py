@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint, checkpoint_and_measure
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.events import delivery_lines
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import checkpoint, checkpoint_and_measure
 
 # Up to this many site factors are sent to the tasks as constants; more are joined as a table.
 MAX_CONSTANT_SITES = 2000

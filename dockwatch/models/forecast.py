@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME
-from dockwatch.storage.folders import checkpoint_and_measure
 
 WEEKDAYS = range(7)
 

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.costs import order_lines
@@ -20,7 +21,6 @@ from dockwatch.plans.products import smallest_packs
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import INCIDENT_KEY
-from dockwatch.storage.folders import checkpoint_and_measure
 
 # The assumed share of bookings with each kind of slip. The log has no labels to learn it from.
 SLIP_RATE = 0.001

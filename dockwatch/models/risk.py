@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint, checkpoint_and_measure
+from dockwatch.folders import state_folder
 from dockwatch.functions.times import instant, month_start
 from dockwatch.models.features import item_attributes
 from dockwatch.operators.joins import lookup
@@ -17,7 +19,6 @@ from dockwatch.plans.events import delivery_lines
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import LINE_KEY
-from dockwatch.storage.folders import checkpoint, checkpoint_and_measure, state_folder
 
 FEATURES = ("wh_id", "vendor_key", "category", "packaging")
 

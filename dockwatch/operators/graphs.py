@@ -7,8 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint, checkpoint_and_measure
 from dockwatch.operators.joins import lookup
-from dockwatch.storage.folders import checkpoint, checkpoint_and_measure
 
 
 def chain_tops(parents: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.times import MICROSECOND
-from dockwatch.storage.folders import checkpoint
 
 Order = Sequence[Column | str]
 

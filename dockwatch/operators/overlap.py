@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.operators.joins import lookup
-from dockwatch.storage.folders import checkpoint
 
 # A group of up to this many members proposes so few pairs that it is never worth setting aside.
 SMALL_GROUP = 64

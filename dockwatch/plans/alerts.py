@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.labels import damage_label
 from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
 from dockwatch.functions.times import instant
@@ -26,7 +27,6 @@ from dockwatch.plans.products import repeated_products
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, FISCAL_COLUMNS, INCIDENT_KEY, LINE_KEY
-from dockwatch.storage.folders import checkpoint
 
 # One incident can be booked on two days and then gives two alerts.
 ALERT_KEY = (*INCIDENT_KEY, "start_tran_date")

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.plans.qualifying import watched_transactions
 from dockwatch.settings import Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import checkpoint_and_measure
 
 # Lookups that are smaller than this in total do not repay the extra pass over the log.
 MIN_LOOKUP_BYTES = 64 * 2**20

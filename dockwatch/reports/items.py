@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.operators.ordered import running_sum, trailing_sum
 from dockwatch.operators.overlap import overlapping_pairs
@@ -15,7 +16,6 @@ from dockwatch.plans.events import damage_findings, priced_incidents
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME
-from dockwatch.storage.folders import checkpoint
 
 # Items are in a class while those ranked before them hold less than this percentage of the cost.
 CLASS_A_PERCENT = 80

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
 from dockwatch.functions.predicates import all_present
 from dockwatch.operators.graphs import chain_tops
@@ -13,7 +14,6 @@ from dockwatch.plans.events import priced_delivery_lines, priced_incidents
 from dockwatch.plans.products import master_records
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import checkpoint
 
 SNAPSHOT_ENTRY = ("item", "location", "supplier")
 PACK_LEVELS = ("cs", "la", "pa")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
 from dockwatch.functions.predicates import all_present
 from dockwatch.operators.graphs import connected_components
@@ -17,7 +18,6 @@ from dockwatch.plans.rebates import SUPPLIER, accepted_deals, supplier_number
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME
-from dockwatch.storage.folders import checkpoint
 
 
 def vendor_damage_scorecard(

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockwatch.folders import Folder
 from dockwatch.functions.times import instant
 from dockwatch.sources.schemas import ALL_SCHEMAS, EVENT_TIME
-from dockwatch.storage.folders import Folder
 
 
 @dataclass(frozen=True)

@@ -13,9 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.folders import Folder
 from dockwatch.functions.times import instant
 from dockwatch.sources.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
-from dockwatch.storage.folders import Folder
 from dockwatch.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.folders import Folder
 from dockwatch.functions.predicates import is_pending
 from dockwatch.functions.times import instant
 from dockwatch.sources.schemas import (
@@ -25,7 +26,6 @@ from dockwatch.sources.schemas import (
     columns,
     extend,
 )
-from dockwatch.storage.folders import Folder
 from dockwatch.storage.tables import StoredTable
 
 ENTRY_ID = "entry_id"
@@ -139,4 +139,5 @@ def _first_writes(entries: DataFrame) -> DataFrame:
         F.max("email_notified").alias("email_notified"),
         F.sum("source_rows").alias("source_rows"),
     )
-    return incidents.select("*", "first.*")
+    # In time order, so that the check for known incidents can still skip the old rows.
+    return incidents.select("*", "first.*").sortWithinPartitions(EVENT_TIME)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from dockwatch.folders import Folder
 from dockwatch.sources.schemas import ALERT_LEDGER, INT, LONG, TEXT, columns
-from dockwatch.storage.folders import Folder
 from dockwatch.storage.tables import StoredTable
 
 MESSAGES = columns(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from dockwatch.folders import Folder, state_folder
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import DOUBLE, INT, LONG, TEXT, columns
-from dockwatch.storage.folders import Folder, state_folder
 from dockwatch.storage.history import RunHistory
 from dockwatch.storage.ledger import Ledger
 from dockwatch.storage.outbox import Outbox

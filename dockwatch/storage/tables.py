@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockwatch.checkpoints import checkpoint
+from dockwatch.folders import Folder
 from dockwatch.operators.joins import lookup
 from dockwatch.sources.schemas import LONG, TEXT, extend
-from dockwatch.storage.folders import Folder, checkpoint
 
 SNAPSHOT = "snapshot"
 

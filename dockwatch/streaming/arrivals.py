@@ -9,11 +9,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from dockwatch.folders import Folder
 from dockwatch.plans.narrowing import narrowed_to_damage
 from dockwatch.plans.qualifying import watched_transactions
 from dockwatch.settings import Settings
 from dockwatch.sources.catalog import Sources
-from dockwatch.storage.folders import Folder
 
 
 @dataclass(frozen=True)

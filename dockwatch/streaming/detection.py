@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
+from dockwatch.folders import Folder, state_folder
 from dockwatch.functions.times import instant
 from dockwatch.jobs.costs import CostTable
 from dockwatch.jobs.notify import notify_pending
@@ -18,7 +20,6 @@ from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY, TEXT, TIME, TRAN_LOG, columns
-from dockwatch.storage.folders import Folder, checkpoint, state_folder
 from dockwatch.storage.ledger import INITIAL
 from dockwatch.storage.state import AlertState
 from dockwatch.storage.tables import StateTable, StoredTable

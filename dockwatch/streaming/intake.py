@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.folders import state_folder
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.jobs.costs import CostTable
 from dockwatch.plans.costs import ORDER_TIME, PART
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, TEXT, TRAN_LOG, extend
-from dockwatch.storage.folders import state_folder
 from dockwatch.storage.tables import StoredTable
 from dockwatch.streaming.arrivals import Arrival, for_each_arrival, source_stream
 

@@ -7,13 +7,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.folders import state_folder
 from dockwatch.functions.predicates import all_present
 from dockwatch.functions.times import instant
 from dockwatch.operators.joins import band_join
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, INT, LINE_KEY, LONG, TEXT, TIME, columns
-from dockwatch.storage.folders import state_folder
 from dockwatch.storage.tables import StoredTable
 from dockwatch.streaming.arrivals import Arrival, for_each_arrival, source_stream
 

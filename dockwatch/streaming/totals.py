@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.folders import state_folder
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.functions.times import HOUR, floor_time
 from dockwatch.operators.intervals import merge_sessions
@@ -15,7 +16,6 @@ from dockwatch.plans.events import priced_findings
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import DECIMAL_SUM, EVENT_TIME, LONG, TEXT, TIME, columns
-from dockwatch.storage.folders import state_folder
 from dockwatch.storage.tables import KeyedTable, StateTable
 from dockwatch.streaming.arrivals import Arrival, damage_stream, for_each_arrival
 

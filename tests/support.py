@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from dockwatch.definitions import sql_definition
+from dockwatch.folders import Folder
 from dockwatch.sources.schemas import SOURCE_SCHEMAS
-from dockwatch.storage.folders import Folder
 
 
 class Stopped(Exception):

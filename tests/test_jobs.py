@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from dockwatch import DEFAULTS, Routing, Sources
 from dockwatch.definitions import sql_definition
+from dockwatch.folders import Folder
 from dockwatch.jobs import drills, maintenance
 from dockwatch.jobs.alerting import (
     STAGED_VIEW,
@@ -24,7 +25,6 @@ from dockwatch.jobs.alerting import (
 from dockwatch.jobs.costs import unit_cost_upsert
 from dockwatch.jobs.notify import notify_cycle
 from dockwatch.plans.digests import alert_digest
-from dockwatch.storage.folders import Folder
 from dockwatch.storage.state import AlertState
 from tests.samples import CLOCK, TODAY, deliver, log_row, one_incident, row
 from tests.support import Stopped, assert_matches_sql, rows_of, sql_result, stopping_after
@@ -164,6 +164,13 @@ def test_compaction_keeps_flags_that_runs_have_set_and_can_be_repeated(spark, tm
     assert state.ledger.pending(DEFAULTS.threshold).count() == 0
 
 
+def test_compacted_files_are_in_time_order(spark, messy_dir, state_dir):
+    maintenance.ledger_compaction(spark, messy_dir, state_dir)
+    [file] = Path(state_dir).rglob("label=snapshot/*.parquet")
+    times = pq.read_table(file)["start_tran_date_time"].to_pylist()
+    assert times == sorted(times)
+
+
 def test_the_export_files_follow_the_positions(like_a_cluster, messy_dir, state_dir):
     rows = maintenance.ledger_export_newest_first(like_a_cluster, messy_dir, state_dir).count()
     files = sorted(Path(state_dir, "export").rglob("*.parquet"))

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockwatch import DEFAULTS, Sources
+from dockwatch.jobs.landing import tran_log_landing
 from dockwatch.sources.jdbc import Database, read_query
-from dockwatch.sources.landing import tran_log_landing
 from dockwatch.sources.schemas import SOURCE_SCHEMAS
 from dockwatch.sources.validation import SchemaError, check_schemas, source_validation
 from tests.samples import deliver, messy_tables, write_sources

@@ -6,9 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from dockwatch.folders import Folder, shared_folder, state_folder
 from dockwatch.sources.schemas import LONG, TEXT, columns
 from dockwatch.storage import tables
-from dockwatch.storage.folders import Folder, shared_folder, state_folder
 from dockwatch.storage.tables import KeyedTable, StateTable, StoredTable
 from tests.support import Stopped, frame_of, rows_of, stopping_after
 

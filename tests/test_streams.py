@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dockwatch import DEFAULTS, Sources
-from dockwatch.storage.folders import Folder
+from dockwatch.folders import Folder
 from dockwatch.storage.state import AlertState
 from dockwatch.streaming import detection, intake, matching, totals
 from tests.samples import (
