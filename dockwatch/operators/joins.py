@@ -23,7 +23,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     sort. Two lookups in a row on the same keys would share it again; combine such tables first.
 
     There is no broadcast hint: Spark broadcasts `table` if it finds it small enough. Null keys
-    never match. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    never match. `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Only an inner join can also
+    split `table`, so for the others it should have few rows per key.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = [f"{_hash_of(keys)} = {_hash_of(theirs.values())}"]

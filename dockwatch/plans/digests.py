@@ -20,7 +20,7 @@ DIGEST_CELLS = tuple(name for name in ALERT_LEDGER.names if name != "email_notif
 
 # A digest's fixed wording. The blanks are threshold, row count, total cost, header and rows.
 DOCUMENT = (
-    "<html><body>"
+    '<html><head><meta charset="utf-8"></head><body>'
     "<h3>Inbound Damages Over $%s Detected</h3>"
     "<p>Total Rows Inserted: %s<br>Total Damage Cost: %s</p>"
     '<table border="1"><thead>%s</thead><tbody>%s</tbody></table>'

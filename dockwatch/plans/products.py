@@ -54,7 +54,7 @@ def master_records(product_master: DataFrame) -> DataFrame:
 
 def item_packs(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct pack sizes of each `item_number` that is in the product master."""
-    known_items = master_records(sources["product_master"]).select("item_number")
+    known_items = master_records(sources["product_master"]).select("item_number").distinct()
     return lookup(_supplied_packs(sources, settings), known_items, ["item_number"], "left_semi")
 
 

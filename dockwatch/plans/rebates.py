@@ -56,4 +56,8 @@ def damage_vendor_lookup(
         .select("tran_log_id", F.col("control_number").alias("po_number"))
     )
     vendors = lookup(headers, holders, [SUPPLIER]).drop(SUPPLIER)
-    return lookup(damage, vendors, ["po_number"]).fillna(False, ["header_found", "rebate_active"])
+    # Not a left join, in which Spark could not split an order with a mass of repeated headers.
+    found = lookup(damage, vendors, ["po_number"], "inner")
+    missing = lookup(damage, headers.select("po_number").distinct(), ["po_number"], "left_anti")
+    traced = found.unionByName(missing, allowMissingColumns=True)
+    return traced.fillna(False, ["header_found", "rebate_active"])

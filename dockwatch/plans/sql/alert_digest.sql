@@ -15,7 +15,8 @@ SELECT * EXCLUDE (total), format('${:,}.{:02d}', total // 100, total % 100) AS t
        || '<th>FINANCIAL_CALENDAR_REPORTING_YEAR</th><th>FINANCIAL_CALENDAR_REPORTING_PERIOD</th>'
        || '<th>START_TRAN_DATE</th><th>START_TRAN_DATE_TIME</th><th>TOTAL_UNITS</th>'
        || '<th>TOTAL_DAMAGE_COST</th><th>INSERTED_TS</th></tr>' AS header_html,
-       '<html><body><h3>Inbound Damages Over $1000 Detected</h3>'
+       '<html><head><meta charset="utf-8"></head><body>'
+       || '<h3>Inbound Damages Over $1000 Detected</h3>'
        || '<p>Total Rows Inserted: ' || row_count || '<br>Total Damage Cost: ' || total_cost_text
        || '</p><table border="1"><thead>' || header_html || '</thead><tbody>' || rows_html
        || '</tbody></table></body></html>' AS html_body

@@ -64,6 +64,7 @@ class StoredTable:
         return [batch for batch in batches if batch.number >= first]
 
     def next_number(self) -> int:
+        """Writes take this before they look at the table, and so fail if it changes meanwhile."""
         return max((batch.number for batch in self.batches()), default=0) + 1
 
     def has(self, label: str) -> bool:
@@ -86,9 +87,8 @@ class StoredTable:
 
         A label is written at most once, so a labelled append can be retried blindly.
         """
-        if label and self.has(label):
-            return 0
-        return self._publish(rows, self.next_number(), label)
+        number = self.next_number()
+        return 0 if label and self.has(label) else self._publish(rows, number, label)
 
     def append_unseen(
         self,
@@ -97,13 +97,10 @@ class StoredTable:
         label: str | None = None,
         among: Column | None = None,
     ) -> int:
-        """Append only the rows whose key the table lacks.
+        """Append only the rows whose key the table lacks, which makes a retry add nothing.
 
         `among` narrows the stored rows that could hold such a key, so that scans skip the rest.
         """
-        if label and self.has(label):
-            return 0
-        # Taken before the read, so this write fails if another is published unseen in between.
         number = self.next_number()
         known = self.read() if among is None else self.read().where(among)
         unseen = lookup(rows, known.select(*keys).distinct(), keys, "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -98,6 +99,15 @@ def test_an_incident_alerts_on_its_rows_so_far_and_stays_so(spark, tmp_path, sta
     assert amounts(stream(spark, folder, state_dir, file_by_file)) == [(12, 1200.0)]
 
 
+def test_a_detector_that_starts_over_on_an_old_ledger_misses_nothing(spark, tmp_path, state_dir):
+    folder = one_incident(tmp_path)
+    detection.stream_detect(spark, folder, state_dir)
+    shutil.copytree(f"{state_dir}/ledger", tmp_path / "reset" / "ledger")
+    deliver(folder, "tran_log", [log_row(CLOCK, tran_log_id=2, tran_qty=12)])
+    recorded = detection.stream_detect(spark, folder, str(tmp_path / "reset"))
+    assert amounts(recorded) == [(11, 1100.0), (12, 1200.0)]
+
+
 def test_a_new_price_lifts_only_incidents_that_are_still_in_the_window(spark, tmp_path, state_dir):
     log = [log_row(tran_qty=6), log_row(DEFAULTS.window_start, tran_log_id=2, tran_qty=7)]
     folder = one_incident(tmp_path, tran_log=log)
