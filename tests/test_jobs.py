@@ -26,7 +26,7 @@ from dockwatch.jobs.costs import unit_cost_upsert
 from dockwatch.jobs.notify import notify_cycle
 from dockwatch.plans.digests import alert_digest
 from dockwatch.storage.state import AlertState
-from tests.samples import CLOCK, TODAY, deliver, log_row, one_incident, row
+from tests.samples import BASE_ROWS, CLOCK, TODAY, deliver, log_row, one_incident, row
 from tests.support import Stopped, assert_matches_sql, rows_of, sql_result, stopping_after
 
 
@@ -70,6 +70,14 @@ def test_the_first_write_wins_and_is_announced_once(spark, tmp_path, state):
     assert state.outbox.read().count() == 1
 
 
+def test_the_first_run_creates_the_ledger_if_there_is_none_to_copy(spark, tmp_path, state):
+    for name in BASE_ROWS.keys() - {"alert_ledger"}:
+        deliver(tmp_path, name, [row(name)])
+    ledger = damage_alert_job(spark, str(tmp_path), state.folder.path)
+    assert rows_of(ledger.select("total_units", "email_notified")) == [(11, True)]
+    assert state.ledger.exists()
+
+
 def test_an_incident_booked_on_two_days_gives_two_rows_once(spark, tmp_path, state_dir):
     log = [log_row(), log_row(tran_log_id=2, start_tran_date=TODAY - timedelta(days=1))]
     folder = one_incident(tmp_path, tran_log=log)

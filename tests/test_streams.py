@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -87,6 +89,22 @@ def test_shuffled_arrivals_with_stops_and_replays(like_a_cluster, tmp_path, stat
     assert assert_matches_sql(result, folder, definition) > 0
 
 
+@pytest.mark.parametrize(
+    "stream", [intake.stream_latest_costs, totals.stream_first_crossing], ids=name_of
+)
+def test_folding_the_state_between_arrivals_changes_nothing(spark, tmp_path, state_dir, stream):
+    table, definition, _ = STREAMS[stream]
+    tables = messy_tables(seed=8)
+    rows = tables.pop(table)
+    folder = write_sources(tmp_path / "sources", tables | {table: rows[::4]})
+    for start in (1, 2, 3):
+        deliver(folder, table, rows[start::4])
+    with mock.patch("dockwatch.storage.tables.MAX_LIVE_BATCHES", 2):
+        result = stream(spark, folder, state_dir, replace(DEFAULTS, files_per_arrival=1))
+    assert list(Path(state_dir).rglob("label=snapshot"))
+    assert assert_matches_sql(result, folder, definition) > 0
+
+
 @pytest.mark.parametrize("stream", DETECTORS, ids=name_of)
 def test_an_incident_alerts_on_its_rows_so_far_and_stays_so(spark, tmp_path, state_dir, stream):
     folder = one_incident(tmp_path, tran_log=[log_row(tran_qty=6)])
