@@ -14,12 +14,16 @@ from dockwatch.plans.events import damage_findings, priced_incidents
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY
+from dockwatch.storage.state import ledger_rows
 
 HALF_A_CENT = 0.005
 
 
 def ledger_reconciliation(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    live_state: str | None = None,
 ) -> DataFrame:
     """Compare each incident's first ledger row with the whole log at today's prices.
 
@@ -29,7 +33,7 @@ def ledger_reconciliation(
     sources = Sources(spark, source_dir)
     first_write = F.min(F.struct("inserted_ts", "total_damage_cost", "total_units"))
     recorded = (
-        sources["alert_ledger"]
+        ledger_rows(sources, live_state)
         .groupBy(*INCIDENT_KEY)
         .agg(
             first_write["total_units"].alias("ledger_units"),

@@ -44,7 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder of the source tables")
         command.add_argument("--output", help="new folder for the result; else show its first rows")
         if "state_dir" in _parameters(function):
-            command.add_argument("--state", required=True, help="folder kept from run to run")
+            command.add_argument("--state", dest="state_dir", required=True, help="the job's state")
+        if "live_state" in _parameters(function):
+            command.add_argument("--state", dest="live_state", help="read this state's ledger")
         if "settings" in _parameters(function):
             _add_settings(command)
     return parser
@@ -53,9 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
-    arguments = {}
-    if "state" in options:
-        arguments["state_dir"] = options.state
+    given = vars(options)
+    arguments = {name: given[name] for name in ("state_dir", "live_state") if name in given}
     if "clock" in options:
         try:
             arguments["settings"] = settings_from(options)

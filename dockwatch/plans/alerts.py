@@ -27,6 +27,7 @@ from dockwatch.plans.products import repeated_products
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import EVENT_TIME, FISCAL_COLUMNS, INCIDENT_KEY, LINE_KEY
+from dockwatch.storage.state import ledger_rows
 
 # One incident can be booked on two days and then gives two alerts.
 ALERT_KEY = (*INCIDENT_KEY, "start_tran_date")
@@ -172,7 +173,10 @@ def damage_alerts_deduped(
 
 
 def recent_alert_summary(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    live_state: str | None = None,
 ) -> DataFrame:
     """The two headline figures that the five-minute job would report, without writing anything.
 
@@ -180,7 +184,8 @@ def recent_alert_summary(
     `staged_cost` is the cost of all current alerts, recent or not.
     """
     sources = Sources(spark, source_dir)
-    recorded = sources["alert_ledger"].where(is_recent(settings)).groupBy(*INCIDENT_KEY).count()
+    recent = ledger_rows(sources, live_state).where(is_recent(settings))
+    recorded = recent.groupBy(*INCIDENT_KEY).count()
     would_be_added = is_recent(settings) & F.isnull("count")
     recorded_rows = recorded.agg(sum_or_zero("count")).scalar()
     return (

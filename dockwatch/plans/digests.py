@@ -15,6 +15,7 @@ from dockwatch.operators.ordered import number_rows
 from dockwatch.settings import DEFAULTS, Routing, Settings
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import ALERT_LEDGER, BOOLEAN, DOUBLE, EVENT_TIME, INCIDENT_KEY, TIME
+from dockwatch.storage.state import ledger_rows
 
 DIGEST_CELLS = tuple(name for name in ALERT_LEDGER.names if name != "email_notified")
 
@@ -100,29 +101,44 @@ def digest_messages(alerts: DataFrame, settings: Settings, scope: str = "") -> D
 
 
 def pending_summary(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    live_state: str | None = None,
 ) -> DataFrame:
     """One row with the count and cost of the alerts that await notification, whatever their age."""
-    return _pending(spark, source_dir, settings).agg(
+    return _pending(Sources(spark, source_dir), settings, live_state).agg(
         F.count("*").alias("pending_rows"),
         sum_or_zero("total_damage_cost").alias("pending_cost"),
         _printed_total().alias("pending_cost_text"),
     )
 
 
-def digest_rows(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def digest_rows(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    live_state: str | None = None,
+) -> DataFrame:
     """Each pending alert as an HTML table row that is safe to mail."""
-    return _pending(spark, source_dir, settings).select(*INCIDENT_KEY, row_html().alias("row_html"))
+    pending = _pending(Sources(spark, source_dir), settings, live_state)
+    return pending.select(*INCIDENT_KEY, row_html().alias("row_html"))
 
 
-def alert_digest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_digest(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    live_state: str | None = None,
+) -> DataFrame:
     """The pending alerts as HTML digests: per site, numbered pages with their count and total."""
-    pages = digest_pages(_pending(spark, source_dir, settings), settings.page_rows)
+    pending = _pending(Sources(spark, source_dir), settings, live_state)
+    pages = digest_pages(pending, settings.page_rows)
     return with_html_body(pages, settings).drop("alerts")
 
 
-def _pending(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
-    return Sources(spark, source_dir)["alert_ledger"].where(is_pending(settings.threshold))
+def _pending(sources: Sources, settings: Settings, live_state: str | None) -> DataFrame:
+    return ledger_rows(sources, live_state).where(is_pending(settings.threshold))
 
 
 def _printed_total() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from dockwatch.folders import Folder, state_folder
 from dockwatch.sources.catalog import Sources
 from dockwatch.sources.schemas import DOUBLE, INT, LONG, TEXT, columns
@@ -42,3 +44,13 @@ class AlertState:
         if "alert_ledger" in sources:
             state.ledger.create(sources["alert_ledger"])
         return state
+
+
+def ledger_rows(sources: Sources, live_state: str | None) -> DataFrame:
+    """For reports: the ledger in the state folder `live_state`, or else the source table."""
+    if live_state is None:
+        return sources["alert_ledger"]
+    ledger = AlertState(Folder(sources.spark, live_state)).ledger
+    if not ledger.exists():
+        raise FileNotFoundError(f"{live_state} holds no ledger")
+    return ledger.read()

@@ -27,6 +27,15 @@ def test_a_report_is_shown_if_it_has_no_output_folder(spark, empty_dir, capsys):
     assert "$0.00" in capsys.readouterr().out
 
 
+def test_a_report_can_read_the_live_ledger(spark, tmp_path, state_dir, capsys):
+    options = ["--source", one_incident(tmp_path), "--state", state_dir, "--clock", "2024-03-20"]
+    with pytest.raises(FileNotFoundError):
+        cli.main(["pending_summary", *options])
+    cli.main(["ledger_insert_new", *options])
+    cli.main(["pending_summary", *options])
+    assert "$1,100.00" in capsys.readouterr().out
+
+
 def test_a_wrong_schema_stops_the_command_before_it_starts(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "deals.parquet"))
     with pytest.raises(SchemaError, match="deals.dh_deal_status is missing"):

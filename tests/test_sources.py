@@ -95,6 +95,11 @@ def test_a_query_is_read_whole_in_balanced_slices(like_a_cluster, database, spli
     assert max(sizes) <= 25
 
 
+def test_a_further_filter_applies_to_every_slice(spark, database):
+    fetched = read_query(spark, database, "SELECT * FROM remote", "seen").where("n > 100")
+    assert_same_rows(rows_of(fetched), [row for row in REMOTE_ROWS if (row[0] or 0) > 100])
+
+
 @pytest.mark.parametrize(("condition", "count"), [("n < 0", 0), ("n = 8", 1), ("n IS NULL", 1)])
 def test_a_result_that_cannot_be_split_is_read_in_one_piece(spark, database, condition, count):
     query = f"SELECT * FROM remote WHERE {condition}"
