@@ -47,9 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node is left out.
 
     In each pass every node merges into whichever of itself and its neighbours hashes lowest, and
-    the links are rewritten between the merged nodes. With a new hash per pass the graph shrinks by
-    a constant share in expectation, whatever its shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    the links are rewritten between the merged nodes. With each new hash the graph shrinks by a
+    constant share in expectation, whatever its shape (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). A hash serves two passes, which is all that a star needs.
     """
     merges = []
     for attempt in count():
@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not size["links"]:
             break
         own, other = [
-            F.struct(F.xxhash64(end, F.lit(attempt)).alias("hash"), F.col(end).alias("node"))
+            F.struct(F.xxhash64(end, F.lit(attempt // 2)).alias("hash"), F.col(end).alias("node"))
             for end in ("node", "other")
         ]
         merge = checkpoint(
