@@ -116,7 +116,8 @@ def fit_quality_model(
     spread = np.maximum(spread, MIN_SPREAD)
     features = FourierFeatures.draw(np.array(centre), spread, n_features, bandwidth)
     gram, moments = _normal_equations(examples, features, mean)
-    inverse = np.linalg.inv(gram + ridge * np.eye(n_features))
+    # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked to start Spark.
+    inverse = np.linalg.pinv(gram + ridge * np.eye(n_features), hermitian=True)
     weights = inverse @ moments
     steps = _leave_one_out_steps(examples, features, mean, weights, inverse)
     return QualityModel(features, weights, *isotonic_curve(steps))
