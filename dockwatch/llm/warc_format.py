@@ -45,7 +45,7 @@ def records_in(archive: bytes, max_bytes: int) -> Iterator[tuple[dict[str, str],
     """
     stream = io.BytesIO(archive)
     if archive.startswith(GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
             if line.isspace():
