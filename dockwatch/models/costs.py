@@ -28,8 +28,8 @@ TEXT_BUCKETS = 256
 # The ridge penalty, as the weight of this many items that show no effect.
 PRIOR_ITEMS = 0.1
 
-# With fewer priced items than this, their mean cost is a safer estimate than a regression.
-MIN_TRAINING_ITEMS = 10
+# Estimates are drawn towards the mean cost, which weighs as much as this many training items.
+MEAN_WEIGHT = 2
 
 # The range of a positive DECIMAL(12,2) cost.
 LOWEST_COST, HIGHEST_COST = 0.01, 1e10
@@ -39,7 +39,8 @@ def estimate_costs(items: DataFrame, folds: int = 4) -> DataFrame:
     """Add `estimated_cost`, from a regression of log `known_cost` that has not seen the item.
 
     Items are dealt into folds by a hash of their number, and each fold is estimated by a model
-    of the others. The estimate is null only if no other item has a known cost.
+    of the others. The fewer items that model has seen, the more the estimate leans on the mean of
+    all other items. It is null only if no other item has a known cost.
     """
     label, fold = F.col("label"), F.col("fold")
     prepared, seen = checkpoint_and_measure(
@@ -56,15 +57,14 @@ def estimate_costs(items: DataFrame, folds: int = 4) -> DataFrame:
     )
     parts = []
     for number, priced_in_fold in enumerate(seen["priced"]):
-        held_out = prepared.where(fold == number)
-        if priced - priced_in_fold < MIN_TRAINING_ITEMS:
-            estimated = held_out.withColumn("prediction", mean_of_others)
-        else:
-            others = prepared.where((fold != number) & label.isNotNull())
-            training = _with_and_without_list_cost(others)
-            regression = LinearRegression(regParam=PRIOR_ITEMS / (priced - priced_in_fold))
-            estimated = regression.fit(_with_features(training)).transform(_with_features(held_out))
-        parts.append(estimated.select(*items.columns, "prediction"))
+        held_out, examples = prepared.where(fold == number), priced - priced_in_fold
+        training = prepared.where((fold != number) & label.isNotNull())
+        blend = examples * F.col("prediction") + MEAN_WEIGHT * mean_of_others
+        parts.append(
+            _with_prediction(held_out, training, examples).select(
+                *items.columns, (blend / (examples + MEAN_WEIGHT)).alias("prediction")
+            )
+        )
     log_cost = F.col("prediction")
     cost = (
         F.when(log_cost < math.log(LOWEST_COST), LOWEST_COST)
@@ -77,16 +77,7 @@ def estimate_costs(items: DataFrame, folds: int = 4) -> DataFrame:
 def missing_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every item's latest positive purchase cost, if any, and an estimate made without it."""
     sources = Sources(spark, source_dir)
-    known = (
-        item_prices(sources["po_lines"])
-        .where(F.col("unit_cost") > 0)
-        .select("item_number", F.col("unit_cost").cast("double").alias("known_cost"))
-    )
-    items = (
-        item_attributes(sources["product_master"])
-        .join(unit_measurements(sources["item_uom"]), "item_number", "left")
-        .join(known, "item_number", "left")
-    )
+    items = _with_measures_and_cost(item_attributes(sources["product_master"]), sources)
     return estimate_costs(items).select(
         F.col("item_number").alias("product_part_number"), "known_cost", "estimated_cost"
     )
@@ -95,18 +86,22 @@ def missing_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
 def estimated_damage_alerts(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Current incidents that have no positive price, but would alert at their estimated cost."""
-    window = alert_window(Sources(spark, source_dir), settings)
+    """Current incidents that have no positive price, but would alert at their estimated cost.
+
+    An item that the product master lacks is estimated from its measurements, or from nothing.
+    """
+    sources = Sources(spark, source_dir)
+    window = alert_window(sources, settings)
     incidents = (
         damage_findings(window, settings)
         .groupBy(*INCIDENT_KEY)
         .agg(F.sum("tran_qty").alias("total_units"))
     )
-    estimates = (
-        missing_cost_estimate(spark, source_dir)
-        .where(F.isnull("known_cost"))
-        .select(F.col("product_part_number").alias("item_number"), "estimated_cost")
-    )
+    listed = item_attributes(sources["product_master"]).withColumn("listed", F.lit(True))
+    wanted = listed.join(incidents.select("item_number").distinct(), "item_number", "full")
+    unpriced = F.isnull("known_cost")
+    items = _with_measures_and_cost(wanted, sources).where(F.col("listed") | unpriced)
+    estimates = estimate_costs(items).where(unpriced).select("item_number", "estimated_cost")
     value = F.round(F.col("total_units") * F.col("estimated_cost"), 2)
     return (
         lookup(incidents, estimates, ["item_number"], "inner")
@@ -115,6 +110,24 @@ def estimated_damage_alerts(
     )
 
 
+def _with_measures_and_cost(items: DataFrame, sources: Sources) -> DataFrame:
+    known = (
+        item_prices(sources["po_lines"])
+        .where(F.col("unit_cost") > 0)
+        .select("item_number", F.col("unit_cost").cast("double").alias("known_cost"))
+    )
+    measured = items.join(unit_measurements(sources["item_uom"]), "item_number", "left")
+    return measured.join(known, "item_number", "left")
+
+
+def _with_prediction(items: DataFrame, training: DataFrame, examples: int) -> DataFrame:
+    if not examples:
+        return items.withColumn("prediction", F.lit(0.0))  # It gets no weight.
+    regression = LinearRegression(regParam=PRIOR_ITEMS / examples)
+    model = regression.fit(_with_features(_with_and_without_list_cost(training)))
+    return model.transform(_with_features(items))
+
+
 def _with_and_without_list_cost(items: DataFrame) -> DataFrame:
     """Repeat listed items with the list cost hidden, so that all teach how to do without one."""
     listed = items.where(F.col("log_list_cost").isNotNull())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.checkpoints import checkpoint_and_measure
+from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
@@ -21,34 +21,40 @@ WEEKDAYS = range(7)
 NETWORK_WEIGHT = 5000
 
 
-def forecast_daily_rows(findings: DataFrame, start: date, days: int, weeks: int) -> DataFrame:
+def forecast_daily_rows(
+    findings: DataFrame, start: date, days: int, half_weight_days: float
+) -> DataFrame:
     """Forecast `days` days from `start` for each site with an earlier finding, beside the truth.
 
-    A site's forecast is its mean weekly count over the last `weeks` weeks before `start`, times
-    the weekday's share of a week. That share blends the site's own pattern with the network's.
+    A forecast is the network's weekly count, times the site's share of the network, times the
+    weekday's share of a week. That last share blends the site's own pattern with the network's.
+
+    Every earlier date counts. One that is `half_weight_days` old counts half, and one that is nine
+    times as old a tenth. A day without a finding at any site is taken as a gap in the log.
     """
     offset, rows = F.col("offset"), F.col("count")
-    is_training = offset.between(-7 * weeks, -1)
-    weekday_rows = F.array(
-        *[sum_or_zero(F.when(is_training & (F.pmod(offset, 7) == day), rows)) for day in WEEKDAYS]
-    )
+    weekday, weight = F.pmod(offset, 7), half_weight_days / (half_weight_days - offset)
+
+    def by_weekday(value: Column) -> Column:
+        return F.array(*[sum_or_zero(F.when(weekday == day, value)) for day in WEEKDAYS])
+
     day_offset = F.date_diff(F.col(EVENT_TIME).cast("date"), F.lit(start))
-    daily, network = checkpoint_and_measure(
-        findings.groupBy("wh_id", day_offset.alias("offset")).count(), weekday_rows=weekday_rows
-    )
-    smoothed = [count + 1 for count in network["weekday_rows"]]
-    network_shares = F.lit([count / sum(smoothed) for count in smoothed])
+    daily = checkpoint(findings.groupBy("wh_id", day_offset.alias("offset")).count())
+    earlier = daily.where(offset < 0)
+    network = earlier.groupBy("offset").agg(F.sum(rows).alias("count"))
+    network_rows, network_days = network.agg(by_weekday(weight * rows), by_weekday(weight)).first()
+    means = [count / seen if seen else 0.0 for count, seen in zip(network_rows, network_days)]
 
-    weekday, site_rows = F.pmod(offset, 7), F.col("site_rows")
-    share = (F.get("weekday_rows", weekday) + NETWORK_WEIGHT * F.get(network_shares, weekday)) / (
+    site_rows = F.col("site_rows")
+    weekly_rows = sum(means) * site_rows / sum(network_rows)
+    network_share = F.get(F.lit(means), weekday) / sum(means)
+    share = (F.get("weekday_rows", weekday) + NETWORK_WEIGHT * network_share) / (
         site_rows + NETWORK_WEIGHT
     )
     return (
-        daily.where(offset < 0)
-        .groupBy("wh_id")
+        earlier.groupBy("wh_id")
         .agg(
-            weekday_rows.alias("weekday_rows"),
-            sum_or_zero(F.when(is_training, rows)).alias("site_rows"),
+            by_weekday(weight * rows).alias("weekday_rows"), F.sum(weight * rows).alias("site_rows")
         )
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily, ["wh_id", "offset"], "left")
@@ -56,7 +62,7 @@ def forecast_daily_rows(findings: DataFrame, start: date, days: int, weeks: int)
             "wh_id",
             F.date_add(F.lit(start), offset).alias("forecast_date"),
             F.coalesce(rows, F.lit(0)).alias("actual_rows"),
-            (site_rows / weeks * share).alias("forecast_rows"),
+            (weekly_rows * share).alias("forecast_rows"),
         )
     )
 
@@ -67,8 +73,9 @@ def site_damage_forecast(
     settings: Settings = DEFAULTS,
     start: date | None = None,
     days: int = 14,
-    weeks: int = 8,
+    half_weight_days: float = 56.0,
 ) -> DataFrame:
     """Forecast each site's daily findings from `start` (by default the first of this month) on."""
     findings = damage_findings(Sources(spark, source_dir), settings)
-    return forecast_daily_rows(findings, start or settings.today.replace(day=1), days, weeks)
+    start = start or settings.today.replace(day=1)
+    return forecast_daily_rows(findings, start, days, half_weight_days)

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.checkpoints import checkpoint_and_measure
+from dockwatch.checkpoints import checkpoint, checkpoint_and_measure
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.costs import order_lines
@@ -75,7 +75,8 @@ def miskeyed_quantity_scores(
 ) -> DataFrame:
     """Score every damage finding, once per log id, by the chance that its quantity is mistyped.
 
-    `false_alert` marks a likely slip whose cost passes the threshold only as it was booked.
+    `false_alert` marks the likely slips of an incident that passes the threshold as it was booked,
+    but not once they are corrected.
     """
     sources = Sources(spark, source_dir)
     findings = (
@@ -84,11 +85,14 @@ def miskeyed_quantity_scores(
         .distinct()
     )
     ordered = order_lines(sources["po_lines"]).drop("lowest_cost")
-    scored = score_quantities(findings, smallest_packs(sources, settings), ordered)
-    meant_cost = F.col("suggested_qty") * F.col("unit_cost")
-    false_alert = (F.col("damage_cost") > settings.threshold) & (meant_cost <= settings.threshold)
-    marked = scored.withColumn("false_alert", F.coalesce(false_alert, F.lit(False)))
-    return decimals_as_doubles(marked)
+    scored = checkpoint(score_quantities(findings, smallest_packs(sources, settings), ordered))
+    meant_cost = F.coalesce("suggested_qty", "tran_qty") * F.col("unit_cost")
+    threshold = settings.threshold
+    only_as_booked = (F.sum("damage_cost") > threshold) & (F.sum(meant_cost) <= threshold)
+    incidents = scored.groupBy(*INCIDENT_KEY).agg(only_as_booked.alias("false_alert"))
+    marked = lookup(scored, incidents.where("false_alert"), INCIDENT_KEY)
+    false_alert = F.col("false_alert").isNotNull() & F.col("likely_slip").isNotNull()
+    return decimals_as_doubles(marked.withColumn("false_alert", false_alert))
 
 
 def _usual_quantities(

@@ -25,12 +25,11 @@ FEATURES = ("wh_id", "vendor_key", "category", "packaging")
 # The ridge penalty, as the precision of a normal prior on each effect on the log odds.
 PRIOR_PRECISION = 5.0
 
-# Hashing bounds the model's size however many vendors there are.
-BUCKETS_PER_VENDOR = 16
-MIN_BUCKETS, MAX_BUCKETS = 2**14, 2**22
+# The features are hashed to this many coefficients. Allow about ten for each vendor.
+BUCKETS = 2**16
 
 
-def score_risk(known: DataFrame, incoming: DataFrame) -> DataFrame:
+def score_risk(known: DataFrame, incoming: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Add `risk` to `incoming`, from a logistic regression of `damaged` on the `known` lines.
 
     Lines with equal features and label train as one weighted row. If `known` lacks either label
@@ -41,7 +40,6 @@ def score_risk(known: DataFrame, incoming: DataFrame) -> DataFrame:
         known.groupBy(*FEATURES, F.col("damaged").cast("int").alias("label")).count(),
         lines=F.coalesce(F.sum(lines), F.lit(0)),
         damaged=F.coalesce(F.sum(lines * F.col("label")), F.lit(0)),
-        vendors=F.approx_count_distinct("vendor_key"),
     )
     if seen["damaged"] in (0, seen["lines"]):
         return incoming.withColumn("risk", F.lit((seen["damaged"] + 1) / (seen["lines"] + 2)))
@@ -50,7 +48,7 @@ def score_risk(known: DataFrame, incoming: DataFrame) -> DataFrame:
         inputCols=list(FEATURES),
         categoricalCols=["vendor_key"],
         outputCol="features",
-        numFeatures=min(max(BUCKETS_PER_VENDOR * seen["vendors"], MIN_BUCKETS), MAX_BUCKETS),
+        numFeatures=buckets,
     )
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / seen["lines"], standardization=False, tol=1e-3
@@ -65,6 +63,7 @@ def receipt_damage_risk(
     source_dir: str,
     settings: Settings = DEFAULTS,
     score_from: datetime | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Score the lines received from `score_from` on (this month's by default), beside the truth.
 
@@ -78,7 +77,7 @@ def receipt_damage_risk(
             "po_number", "item_number", *FEATURES, "damaged", is_incoming.alias("is_incoming")
         )
     )
-    scored = score_risk(lines.where(~F.col("is_incoming")), lines.where("is_incoming"))
+    scored = score_risk(lines.where(~F.col("is_incoming")), lines.where("is_incoming"), buckets)
     return scored.select(*LINE_KEY, "damaged", "risk")
 
 

@@ -46,10 +46,16 @@ def with_damage_cost(rows: DataFrame, po_lines: DataFrame, units: str) -> DataFr
 
 
 def order_lines(po_lines: DataFrame) -> DataFrame:
-    """`ordered_units` and `lowest_cost` per `po_number` and `item_number`."""
+    """`ordered_units` and the `lowest_cost` above zero per `po_number` and `item_number`.
+
+    Exact copies of a line count once.
+    """
     keys = [F.col("document_number").alias("po_number"), F.col(PART).alias("item_number")]
-    return po_lines.groupBy(*keys).agg(
-        F.sum("ordered_qty").alias("ordered_units"), F.min("unit_cost").alias("lowest_cost")
+    price = F.when(F.col("unit_cost") > 0, F.col("unit_cost"))
+    return (
+        po_lines.distinct()
+        .groupBy(*keys)
+        .agg(F.sum("ordered_qty").alias("ordered_units"), F.min(price).alias("lowest_cost"))
     )
 
 

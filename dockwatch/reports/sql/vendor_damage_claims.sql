@@ -4,9 +4,11 @@ WITH damage AS (
     GROUP BY ALL
 ),
 matched AS (
-    SELECT damage.*, sum(ordered_qty)::BIGINT AS ordered_units, min(unit_cost) AS price
+    SELECT damage.*, sum(ordered_qty)::BIGINT AS ordered_units,
+           min(unit_cost) FILTER (unit_cost > 0) AS price
     FROM damage
-    LEFT JOIN po_lines ON document_number = po_number AND product_part_number = item_number
+    LEFT JOIN (SELECT DISTINCT * FROM po_lines)
+        ON document_number = po_number AND product_part_number = item_number
     WHERE damaged_units > 0
     GROUP BY ALL
 )

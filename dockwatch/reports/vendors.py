@@ -48,8 +48,8 @@ def vendor_damage_claims(
     """What to claim back per order and item: the net damaged units at that order's own price.
 
     A claim has to withstand the vendor's check, so it is cautious where an alert is not:
-    redelivered log rows count once, no more units are claimed than were ordered, and the lowest of
-    the order's prices applies. Without a matching order line the claim is null and needs a person.
+    copies of log rows and of order lines count once, no more units are claimed than were ordered,
+    and the order's lowest positive price applies. Without one the claim is null and needs a person.
     """
     sources = Sources(spark, source_dir)
     line = ["po_number", "item_number"]

@@ -19,7 +19,16 @@ from dockwatch.models.forecast import site_damage_forecast
 from dockwatch.models.miskeys import miskeyed_quantity_scores
 from dockwatch.models.risk import receipt_damage_risk
 from dockwatch.plans.events import delivery_lines
-from tests.samples import CLOCK, deliver, log_row, messy_tables, one_incident, row, write_sources
+from tests.samples import (
+    AN_HOUR_AGO,
+    CLOCK,
+    deliver,
+    log_row,
+    messy_tables,
+    one_incident,
+    row,
+    write_sources,
+)
 from tests.support import assert_same_rows, frame_of, rows_of, sql_result
 
 MARCH = datetime(2024, 3, 1)
@@ -156,6 +165,13 @@ def test_only_unpriced_incidents_alert_at_their_estimate(spark, tmp_path):
     assert rows_of(alerts.select("item_number", "estimated_damage_cost")) == [("B", 1200.0)]
 
 
+def test_an_item_without_a_master_row_is_estimated_too(spark, tmp_path):
+    log = [log_row(item_number=item, tran_qty=5000) for item in ("unlisted", "unlisted, priced")]
+    lines = [row("po_lines"), row("po_lines", product_part_number="unlisted, priced")]
+    alerts = estimated_damage_alerts(spark, one_incident(tmp_path, tran_log=log, po_lines=lines))
+    assert rows_of(alerts["item_number", "estimated_damage_cost"]) == [("unlisted", 500_000.0)]
+
+
 def test_cost_estimates_stay_finite_on_messy_attributes(spark, messy_dir):
     estimates = missing_cost_estimate(spark, messy_dir).toPandas().estimated_cost
     assert np.isfinite(np.log(estimates)).all()
@@ -210,7 +226,17 @@ def test_the_forecast_ignores_what_happened_later(spark, tmp_path):
     after = site_damage_forecast(spark, folder).toPandas().sort_values("forecast_date")
     assert list(after.actual_rows) == [500] + [0] * 13
     assert list(after.forecast_rows) == list(before.forecast_rows)
-    assert after.forecast_rows.sum() == pytest.approx(14)
+    assert list(after.forecast_rows) == pytest.approx(([0] * 6 + [56]) * 2)
+
+
+def test_the_forecast_learns_from_dates_of_any_age(spark, tmp_path):
+    ages = {"W1": 56, "W2": 504}
+    log = [log_row(MARCH - timedelta(days=age), wh_id=site) for site, age in ages.items()]
+    sites = [row("warehouses", wh_id=site) for site in ages]
+    folder = one_incident(tmp_path, tran_log=log * 60, warehouses=sites)
+    # The two days weigh a half and a tenth, so the sites share the daily 60 five to one.
+    forecast = rows_of(site_damage_forecast(spark, folder, days=1)["wh_id", "forecast_rows"])
+    assert forecast == [("W1", pytest.approx(50)), ("W2", pytest.approx(10))]
 
 
 def test_planted_typing_errors_score_highest_and_are_named(spark, tmp_path):
@@ -218,7 +244,11 @@ def test_planted_typing_errors_score_highest_and_are_named(spark, tmp_path):
     chance = random.Random(1)
     ordinary = [0, -5, *[chance.randint(3, 8) for _ in range(200)]]
     planted = {55: ("extra_digit", 5), 120: ("units_booked_as_cases", 5), 99999: ("stray_entry", 5)}
-    log = [log_row(tran_log_id=n, tran_qty=units) for n, units in enumerate([*ordinary, *planted])]
+    # The 55 units are an incident of their own; the other slips are part of a truly costly one.
+    log = [
+        log_row(CLOCK if units == 55 else AN_HOUR_AGO, tran_log_id=number, tran_qty=units)
+        for number, units in enumerate([*ordinary, *planted])
+    ]
     folder = one_incident(
         tmp_path,
         tran_log=log * 2,
@@ -228,7 +258,7 @@ def test_planted_typing_errors_score_highest_and_are_named(spark, tmp_path):
     flagged = [score for score in scores if score.miskey_score > 0.5]
     assert len(scores) == len(ordinary) + len(planted)
     assert {s.tran_qty: (s.likely_slip, s.suggested_qty) for s in flagged} == planted
-    assert [score for score in scores if score.false_alert] == flagged
+    assert [score.tran_qty for score in scores if score.false_alert] == [55]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
