@@ -12,6 +12,8 @@ from dockwatch.functions.predicates import all_present
 from dockwatch.functions.times import time_bucket
 from dockwatch.operators.ordered import running_max
 
+BLOCK_ROWS = 1000
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`facts.join(table, keys, how)`, written so that Spark can split a hot key over many tasks.
@@ -33,6 +35,39 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*theirs.values())
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spreads a key with many rows on both sides over many tasks.
+
+    Adaptive execution goes by the size of the input, and misses a key whose output is far larger.
+    Here such a key's rows are dealt into blocks, and every two blocks meet under a key of their
+    own. Both sides are read twice. Their other columns must have different names, and should tell
+    the rows apart, because equal rows share a block.
+    """
+    sides = {"_left": left, "_right": right}
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()]
+    counts = {side: F.count_if(F.col("_side") == side) for side in sides}
+    busy = (
+        DataFrame.union(*tagged)
+        .groupBy(*keys)
+        .agg(*[F.ceil(count / BLOCK_ROWS).alias(side) for side, count in counts.items()])
+        .where(F.col("_left") * F.col("_right") > 1)
+    )
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        own_blocks, other_blocks = (F.coalesce(side, F.lit(1)) for side in (own, other))
+        return (
+            lookup(rows, busy, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_blocks))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+            # With a stated number of partitions, Spark does not merge the small blocks again.
+            .repartition(partitions, *keys, *sides)
+        )
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
 def as_of_join(
     facts: DataFrame, history: DataFrame, keys: Sequence[str], fact_time: str, history_time: str
 ) -> DataFrame:
@@ -73,7 +108,7 @@ def band_join(
     probes = later.withColumn("_bucket", F.explode(F.array(bucket - 1, bucket)))
     targets = earlier.withColumn("_bucket", time_bucket(F.col(earlier_time), reach))
     in_reach = F.col(earlier_time).between(F.col(later_time) - F.lit(reach), F.col(later_time))
-    return lookup(probes, targets, [*keys, "_bucket"], "inner").where(in_reach).drop("_bucket")
+    return spread_join(probes, targets, [*keys, "_bucket"]).where(in_reach).drop("_bucket")
 
 
 def _hash_of(keys: Iterable[str]) -> str:

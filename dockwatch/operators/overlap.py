@@ -11,6 +11,9 @@ from dockwatch.operators.joins import lookup
 # A group of up to this many members proposes so few pairs that it is never worth setting aside.
 SMALL_GROUP = 64
 
+# A member with up to this many large groups can afford to list their combinations.
+FEW_GROUPS = 10
+
 BLOCK_MEMBERS = 1000
 
 
@@ -19,6 +22,7 @@ def overlapping_pairs(
     min_shared: int,
     small_group: int = SMALL_GROUP,
     block_members: int = BLOCK_MEMBERS,
+    few_groups: int = FEW_GROUPS,
 ) -> DataFrame:
     """All pairs of members that share at least `min_shared` groups, with exact counts.
 
@@ -26,11 +30,14 @@ def overlapping_pairs(
     result has `member_a` < `member_b`, each one's number of groups, `groups_a` and `groups_b`, and
     `shared`.
 
-    This is a prefix filter (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
-    joins in data cleaning", 2006). Each member sets aside up to `min_shared - 1` of its largest
-    groups. A qualifying pair must still meet in a smaller group that both have kept, so only those
-    propose pairs, and a huge group proposes none unless its members are in yet larger ones. The
-    groups set aside are then checked for the pairs that could still qualify, so nothing is lost.
+    Small groups propose their pairs. Large ones are not paired up, and yet nothing is lost:
+
+    - Members with few large groups are joined on every combination of `min_shared` of them, so
+      each pair that this proposes does qualify.
+    - For a member with many, a prefix filter applies (Chaudhuri, Ganti and Kaushik, "A primitive
+      operator for similarity joins in data cleaning", 2006). Everyone sets aside their
+      `min_shared - 1` largest groups, and a qualifying pair must still meet in one that both have
+      kept. The groups set aside are then checked for the pairs that could still qualify.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     sized = lookup(memberships, sizes.where(F.col("size") > 1), ["group"], "inner")
@@ -39,37 +46,65 @@ def overlapping_pairs(
         memberships.groupBy("member")
         .agg(F.count("*").alias("groups"))
         .where(F.col("groups") >= min_shared)
-        .join(_largest_groups(large, min_shared - 1), "member", "left")
+        .join(_largest_groups(large, min_shared - 1, few_groups), "member", "left")
+        .fillna(False, ["has_many"])
     )
     kept = (
         lookup(sized, members, ["member"], "inner")
         .where(F.isnull("cut") | (F.struct("size", "group") < F.col("cut")))
-        .select("member", "group", "size", F.zeroifnull(F.array_size("set_aside")).alias("spare"))
+        .select(
+            *["member", "group", "size"],
+            F.zeroifnull(F.array_size("largest")).alias("spare"),
+            ((F.col("size") <= small_group) | F.col("has_many")).alias("proposes"),
+        )
+    )
+    combined = _combinations(members.where(~F.col("has_many")), min_shared)
+    pairs = (
+        _meetings(kept, block_members)
+        .withColumn("counts", F.lit(True))
+        .unionByName(_meetings(combined, block_members), allowMissingColumns=True)
+        .groupBy("member_a", "member_b", "spare")
+        .agg(F.count("counts").alias("meetings"))
+        .where(F.col("meetings") + F.col("spare") >= min_shared)
     )
-
-    pairs = _candidates(kept, min_shared, block_members)
     for side in "ab":
         renamed = members.toDF(*[f"{name}_{side}" for name in members.columns])
         pairs = lookup(pairs, renamed, [f"member_{side}"], "inner")
-    return _add_groups_set_aside(pairs, large).where(F.col("shared") >= min_shared)
+    return _add_uncounted_groups(pairs, large).where(F.col("shared") >= min_shared)
 
 
-def _largest_groups(sized: DataFrame, count: int) -> DataFrame:
-    """Each member's `count` largest groups as `set_aside`, and the smallest of them as `cut`."""
+def _largest_groups(large: DataFrame, spare: int, few_groups: int) -> DataFrame:
+    """Per member: `has_many`, its `largest` groups (else all), those `set_aside` and their `cut`."""
     largest_first = Window.partitionBy("member").orderBy(F.desc("size"), F.desc("group"))
+    is_spare = F.col("place") <= spare
     return (
-        sized.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= count)
+        large.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= max(few_groups + 1, spare))
         .groupBy("member")
         .agg(
-            F.collect_list("group").alias("set_aside"),
-            F.min(F.struct("size", "group")).alias("cut"),
+            (F.count("*") > few_groups).alias("has_many"),
+            F.sort_array(F.collect_list("group")).alias("largest"),
+            F.collect_list(F.when(is_spare, F.col("group"))).alias("set_aside"),
+            F.min(F.when(is_spare, F.struct("size", "group"))).alias("cut"),
         )
     )
 
 
-def _candidates(kept: DataFrame, min_shared: int, block_members: int) -> DataFrame:
-    """Count the groups that both members have kept, for the pairs that can reach `min_shared`.
+def _combinations(members: DataFrame, count: int) -> DataFrame:
+    """Memberships in groups that each stand for `count` large groups together."""
+    rows = members.select("member", "largest", F.array_size("largest").alias("spare"))
+    chosen = [f"choice_{number}" for number in range(count)]
+    for earlier, name in zip([None, *chosen], chosen):
+        rows = rows.withColumn(name, F.explode("largest"))
+        rows = rows.where(F.col(name) > F.col(earlier)) if earlier else rows
+    sizes = rows.groupBy(*chosen).agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return lookup(rows, sizes, chosen, "inner").select(
+        "member", F.array(*chosen).alias("group"), "size", "spare", F.lit(True).alias("proposes")
+    )
+
+
+def _meetings(memberships: DataFrame, block_members: int) -> DataFrame:
+    """A row for each group and two of its members, of which at least one `proposes`.
 
     A large group is cut into blocks of members, and each two blocks meet under a join key of
     their own, so no key brings more than about `block_members` squared pairs into one task.
@@ -78,39 +113,43 @@ def _candidates(kept: DataFrame, min_shared: int, block_members: int) -> DataFra
     own_block = F.pmod(F.xxhash64("member"), blocks)
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     first, second = [
-        kept.select(
+        memberships.select(
             "group",
-            F.col("member").alias(f"member_{side}"),
-            F.col("spare").alias(f"spare_{side}"),
+            *[F.col(name).alias(f"{name}_{side}") for name in ("member", "spare", "proposes")],
             own_block.alias(f"block_{side}"),
             every_block.alias(f"block_{other_side}"),
         )
         for side, other_side in ("ab", "ba")
     ]
     return (
-        first.join(second.hint("merge"), ["group", "block_a", "block_b"])
-        .where(F.col("member_a") < F.col("member_b"))
-        .groupBy("member_a", "member_b", F.least("spare_a", "spare_b").alias("spare"))
-        .agg(F.count("*").alias("meetings"))
-        .where(F.col("meetings") + F.col("spare") >= min_shared)
+        first.where("proposes_a")
+        .join(second.hint("merge"), ["group", "block_a", "block_b"])
+        .where((F.col("member_a") < F.col("member_b")) | ~F.col("proposes_b"))
+        .select(
+            F.least("member_a", "member_b").alias("member_a"),
+            F.greatest("member_a", "member_b").alias("member_b"),
+            F.least("spare_a", "spare_b").alias("spare"),
+        )
     )
 
 
-def _add_groups_set_aside(pairs: DataFrame, large: DataFrame) -> DataFrame:
+def _add_uncounted_groups(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """Complete the counts.
 
-    Below the lower of the two members' cuts both have kept every group, so each shared group not
+    Two members with few large groups have met in none of them, and compare their lists. In any
+    other pair both have kept every group below the lower of their cuts, so each shared group not
     yet counted is among those set aside by the member with that lower cut.
     """
+    filtered = F.col("has_many_a") | F.col("has_many_b")
+    listed = F.when(~filtered, F.array_size(F.array_intersect("largest_a", "largest_b")))
     a_is_lower = F.col("cut_a") <= F.col("cut_b")
+    set_aside = F.when(a_is_lower, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))
     identity = ["member_a", "member_b", "groups_a", "groups_b"]
     probes = pairs.select(
         *identity,
-        "meetings",
+        (F.col("meetings") + F.zeroifnull(listed)).alias("meetings"),
         F.when(a_is_lower, F.col("member_b")).otherwise(F.col("member_a")).alias("member"),
-        F.explode_outer(
-            F.when(a_is_lower, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))
-        ).alias("group"),
+        F.explode_outer(F.when(filtered, set_aside)).alias("group"),
     )
     return (
         lookup(probes, large, ["member", "group"])
