@@ -11,12 +11,12 @@ from dockwatch.operators.ordered import running_sum
 from dockwatch.plans.costs import with_damage_cost
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY
 
 
 def late_arrival_report(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per site and day of arrival, the seconds that damage transactions took to reach the log.
 
@@ -25,7 +25,7 @@ def late_arrival_report(
     """
     lag = F.col("lag")
     lags = (
-        Sources(spark, source_dir)["tran_log"]
+        Sources(spark, source)["tran_log"]
         .where((F.col("tran_type") == settings.damage_type) & F.col(EVENT_TIME).isNotNull())
         .select(
             "tran_log_id",
@@ -53,14 +53,14 @@ def late_arrival_report(
 
 
 def redelivery_inflation_audit(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Incidents that lie on the wrong side of the threshold because a log row came more than once.
 
     The alert rule counts every copy. `effect` is 'false_alert' if the copies lift an incident over
     the threshold, and 'hidden_alert' if copies of a reversal push it below.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     incidents = (
         damage_findings(sources, settings)
         .groupBy("tran_log_id", *INCIDENT_KEY, "tran_qty")

@@ -12,7 +12,7 @@ from dockwatch.functions.times import HOUR, ceil_time
 from dockwatch.plans.costs import with_damage_cost
 from dockwatch.plans.events import damage_findings, priced_incidents
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY
 from dockwatch.storage.state import ledger_rows
 
@@ -21,7 +21,7 @@ HALF_A_CENT = 0.005
 
 def ledger_reconciliation(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     live_state: str | None = None,
 ) -> DataFrame:
@@ -30,14 +30,19 @@ def ledger_reconciliation(
     `status` is 'same' or 'changed' if both have the incident, 'missing' if the ledger lacks it,
     and 'ledger_only' if the log no longer supports an alert.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
+    return reconcile(ledger_rows(sources, live_state), sources, settings).drop("notified")
+
+
+def reconcile(ledger: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    """The rows of `ledger_reconciliation`, and whether any of an incident's was `notified`."""
     first_write = F.min(F.struct("inserted_ts", "total_damage_cost", "total_units"))
     recorded = (
-        ledger_rows(sources, live_state)
-        .groupBy(*INCIDENT_KEY)
+        ledger.groupBy(*INCIDENT_KEY)
         .agg(
             first_write["total_units"].alias("ledger_units"),
             first_write["total_damage_cost"].alias("ledger_cost"),
+            F.bool_or("email_notified").alias("notified"),
         )
     )
     current = (
@@ -60,15 +65,13 @@ def ledger_reconciliation(
     return recorded.join(current, [*INCIDENT_KEY], "full").select(
         *INCIDENT_KEY,
         status.alias("status"),
-        "ledger_units",
-        "ledger_cost",
-        "current_units",
-        "current_cost",
+        *["ledger_units", "ledger_cost", "current_units", "current_cost"],
+        F.coalesce("notified", F.lit(False)).alias("notified"),
     )
 
 
 def scheduled_alert_replay(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, every: timedelta = HOUR
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, every: timedelta = HOUR
 ) -> DataFrame:
     """What a job run at every full hour would have recorded, and when, given the arrival times.
 
@@ -76,7 +79,7 @@ def scheduled_alert_replay(
     row of it, so each row is assigned to the first run after its arrival and summed up from there.
     An incident's window holds one row per such run, however many log rows it has.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     so_far = Window.partitionBy(*INCIDENT_KEY).orderBy("recorded_ts")
     seen_by_run = (
         damage_findings(sources, settings)

@@ -15,15 +15,15 @@ from dockwatch.plans.costs import ORDER_TIME, PART, latest_costs, latest_price
 from dockwatch.plans.events import damage_findings, priced_incidents
 from dockwatch.plans.products import master_records, repeated_products
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY
 
 
 def damage_filter_funnel(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count each site's damage transactions by the first test that keeps them from alerting."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     rows = sources["tran_log"].where(F.col("tran_type") == settings.damage_type)
     sites = sources["warehouses"]
     reasons = sources["reasons"].withColumnRenamed("reason_id", "routing_code")
@@ -49,10 +49,10 @@ def damage_filter_funnel(
 
 
 def lookup_key_conflicts(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The lookup keys that match several rows and so multiply damage, for their owners to fix."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     sites = qualifying.watched_sites(sources["warehouses"], settings)
     reasons = qualifying.damage_reasons(sources["reasons"], settings)
     headers = qualifying.ready_orders(sources["po_headers"], None, settings)
@@ -69,13 +69,13 @@ def lookup_key_conflicts(
 
 
 def alert_inflation_audit(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The current alerts that repeated lookup rows or tied costs inflate, beside the plain sums.
 
     A `false_alert` would not have passed the threshold without that inflation.
     """
-    window = alert_window(Sources(spark, source_dir), settings)
+    window = alert_window(Sources(spark, source), settings)
     plain = priced_incidents(window, settings, ALERT_KEY).select(
         *INCIDENT_KEY,
         F.col("start_tran_date").alias("plain_booking_day"),
@@ -98,10 +98,10 @@ def alert_inflation_audit(
 
 
 def unpriced_damage(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Damaged items that can never alert for lack of a purchase cost, valued at list cost."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     damage = (
         damage_findings(sources, settings)
         .groupBy("item_number")

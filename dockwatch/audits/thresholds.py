@@ -14,13 +14,13 @@ from dockwatch.operators.joins import as_of_join
 from dockwatch.plans.costs import ORDER_TIME, PART
 from dockwatch.plans.events import priced_incidents
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY
 
 
 def threshold_sensitivity(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     thresholds: Sequence[int] = (250, 500, 1000, 2500, 5000),
     lookback_hours: Sequence[int] = (1, 24, 168, 720),
@@ -33,7 +33,7 @@ def threshold_sensitivity(
     if min(thresholds) < 0:
         raise ValueError("thresholds must not be negative")
     starts = {hours: settings.clock - timedelta(hours=hours) for hours in sorted(lookback_hours)}
-    window = Sources(spark, source_dir).events_between(min(starts.values()))
+    window = Sources(spark, source).events_between(min(starts.values()))
     cost = F.col("damage_cost")
     shortest = [F.when(F.col(EVENT_TIME) >= instant(start), n) for n, start in starts.items()]
     highest = [F.when(cost > limit, limit) for limit in sorted(thresholds, reverse=True)]
@@ -63,11 +63,11 @@ def threshold_sensitivity(
 
 
 def split_damage_orders(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Orders whose damage at a site passes the threshold in total, but in no single incident."""
     orders = (
-        priced_incidents(Sources(spark, source_dir), settings)
+        priced_incidents(Sources(spark, source), settings)
         .where(F.col("damage_cost").isNotNull())
         .groupBy("wh_id", "po_number")
         .agg(
@@ -85,13 +85,13 @@ def split_damage_orders(
 
 
 def damage_cost_at_event_time(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Price each incident at the cost in force when it happened, beside the latest cost.
 
     `decision_differs` marks the incidents that pass the threshold at only one of the two.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     incidents = priced_incidents(sources, settings).select(
         *INCIDENT_KEY, "total_units", F.col("damage_cost").alias("latest_cost")
     )

@@ -18,17 +18,18 @@ from dockwatch.folders import Folder
 from dockwatch.session import build_session
 from dockwatch.settings import DEFAULTS, Routing, Settings
 from dockwatch.sources.catalog import Sources
+from dockwatch.sources.schemas import ALL_SCHEMAS
 from dockwatch.sources.validation import check_schemas
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions whose first parameters are `spark` and `source_dir`, by name."""
+    """The public functions whose first parameters are `spark` and `source`, by name."""
     found = {}
     for package in (jobs, streaming, sources, plans, audits, reports, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             for name, function in members:
-                reads_sources = _parameters(function)[:2] == ["spark", "source_dir"]
+                reads_sources = _parameters(function)[:2] == ["spark", "source"]
                 if reads_sources and not name.startswith("_"):
                     found[name] = function
     return found
@@ -41,7 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         command = choices.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)
-        command.add_argument("--source", required=True, help="folder of the source tables")
+        place = command.add_mutually_exclusive_group(required=True).add_argument
+        place("--source", help="folder of the source tables")
+        place("--tables", nargs="+", type=named_table, metavar="SOURCE=NAME", help="catalog tables")
         command.add_argument("--output", help="new folder for the result; else show its first rows")
         if "state_dir" in _parameters(function):
             command.add_argument("--state", dest="state_dir", required=True, help="the job's state")
@@ -66,12 +69,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockwatch").setLevel(logging.INFO)
     spark = build_session()
-    if not Folder(spark, options.source).exists():
+    if options.source and not Folder(spark, options.source).exists():
         parser.error(f"the source folder {options.source} does not exist")
     if options.output and Folder(spark, options.output).exists():
         parser.error(f"the output folder {options.output} exists already")
-    check_schemas(Sources(spark, options.source), required=())
-    result = options.function(spark, options.source, **arguments)
+    source = options.source or dict(options.tables)
+    check_schemas(Sources(spark, source), required=())
+    result = options.function(spark, source, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -99,6 +103,13 @@ def amount(text: str) -> Decimal:
         raise ValueError(text) from error
 
 
+def named_table(text: str) -> tuple[str, str]:
+    source, name = text.split("=", 1)
+    if source not in ALL_SCHEMAS:
+        raise ValueError(text)
+    return source, name
+
+
 def _add_settings(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("alert rule").add_argument
     add("--clock", type=datetime.fromisoformat, help="the run's time; now by default")

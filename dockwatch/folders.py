@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._location.suffix(f"/{name}"))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
@@ -46,6 +51,13 @@ class Folder:
         if not moved or (target / self.name).exists():
             raise FileExistsError(f"another run has written {target.path} meanwhile; run again")
 
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A new hidden subfolder to write to and rename. It is removed if it is not wanted."""
+        hidden = self / f"_writing-{uuid.uuid4().hex}"
+        yield hidden
+        self._files.delete(hidden._location, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.

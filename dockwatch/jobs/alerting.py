@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.checkpoints import checkpoint_and_measure
+from dockwatch.folders import state_folder
 from dockwatch.functions.money import currency_text, sum_or_zero
+from dockwatch.jobs.costs import with_stored_costs
 from dockwatch.jobs.notify import DigestSink, notify_pending
-from dockwatch.plans.alerts import current_alerts, is_recent
+from dockwatch.plans.alerts import RULE_SOURCES, current_alerts, is_recent
 from dockwatch.plans.digests import address, digest_pages, with_html_body
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import ALERT_LEDGER
 from dockwatch.storage.history import Run
 from dockwatch.storage.ledger import Ledger
@@ -20,6 +22,11 @@ from dockwatch.storage.state import AlertState
 STAGED_VIEW = "staged_damage_alerts"
 
 
+def priced(sources: Sources, state: AlertState) -> Sources:
+    """From a state's second run on, keep the latest costs in it instead of rereading all lines."""
+    return with_stored_costs(sources, state.folder / "prices") if state.history.exists() else sources
+
+
 def stage_alerts(sources: Sources, settings: Settings, run: Run) -> DataFrame:
     """Compute the current alerts once for the whole run. SQL can read them as `STAGED_VIEW`."""
     staged, totals = checkpoint_and_measure(
@@ -42,15 +49,15 @@ def run_alert_job(
     sources: Sources, state: AlertState, settings: Settings, sink: DigestSink | None = None
 ) -> Run:
     """Detect, record and notify once, and return the figures that went into the run history."""
-    with state.history.recording("damage_alert_job", settings.clock) as run:
-        record_alerts(sources, state.ledger, settings, run)
+    with state.running("damage_alert_job", settings.clock, sources, RULE_SOURCES) as run:
+        record_alerts(priced(sources, state), state.ledger, settings, run)
         notify_pending(state, settings, run, sink)
     return run
 
 
 def damage_alert_job(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -58,29 +65,27 @@ def damage_alert_job(
 
     Returns the ledger after the run. Without `state_dir` the run works on a fresh copy.
     """
-    sources = Sources(spark, source_dir)
-    state = AlertState.open(sources, state_dir)
+    sources, state = Sources(spark, source), AlertState(state_folder(spark, state_dir))
     run_alert_job(sources, state, settings).raise_if_failed()
     return state.ledger.read()
 
 
 def ledger_insert_new(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Record the current alerts without notifying anyone, and return the rows that were added."""
-    sources = Sources(spark, source_dir)
-    state = AlertState.open(sources, state_dir)
-    with state.history.recording("ledger_insert_new", settings.clock) as run:
-        record_alerts(sources, state.ledger, settings, run)
-    return state.ledger.written_as(run.run_id)
+    sources, state = Sources(spark, source), AlertState(state_folder(spark, state_dir))
+    with state.running("ledger_insert_new", settings.clock, sources, RULE_SOURCES) as run:
+        record_alerts(priced(sources, state), state.ledger, settings, run)
+    return state.ledger.just_written(run.run_id)
 
 
 def recent_alert_job(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -90,11 +95,10 @@ def recent_alert_job(
     recent ledger rows with the digest's two headline figures: their number, and the cost of all
     current alerts.
     """
-    sources = Sources(spark, source_dir)
-    state = AlertState.open(sources, state_dir)
+    sources, state = Sources(spark, source), AlertState(state_folder(spark, state_dir))
     just_now = is_recent(settings)
-    with state.history.recording("recent_alert_job", settings.clock) as run:
-        staged = stage_alerts(sources, settings, run)
+    with state.running("recent_alert_job", settings.clock, sources, RULE_SOURCES) as run:
+        staged = stage_alerts(priced(sources, state), settings, run)
         recent = state.ledger.read().where(just_now)
         # A recent staged alert is either added or known already, so this can be decided up front.
         if not (staged.where(just_now).isEmpty() and recent.isEmpty()):
@@ -105,7 +109,7 @@ def recent_alert_job(
                 state.ledger.read().where(just_now), count=F.count("*")
             )
             run.digested_rows = found["count"]
-            state.outbox.post(_recent_messages(recent, settings, run))
+            _post_recent(recent, state, settings, run)
     return recent.withColumns(
         {
             "recent_rows": F.lit(run.digested_rows).cast("long"),
@@ -114,9 +118,11 @@ def recent_alert_job(
     )
 
 
-def _recent_messages(recent: DataFrame, settings: Settings, run: Run) -> DataFrame:
+def _post_recent(recent: DataFrame, state: AlertState, settings: Settings, run: Run) -> None:
+    """The same rows under other headline figures are another digest, not a retry."""
+    figures = f"recent-{run.digested_rows}-{run.staged_cost:.2f}"
     pages = digest_pages(recent, settings.page_rows, cells=ALERT_LEDGER.names)
     documents = with_html_body(
         pages, settings, F.lit(run.digested_rows), currency_text(F.lit(run.staged_cost))
     )
-    return address(documents, settings.routing)
+    state.outbox.post(address(documents, settings.routing, scope=figures), occasion=figures)

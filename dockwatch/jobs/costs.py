@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,15 +12,14 @@ from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.functions.times import instant, month_start
 from dockwatch.plans.costs import ORDER_TIME, PART, latest_costs
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import DECIMAL, SOURCE_SCHEMAS, TEXT, TIME, columns
+from dockwatch.sources.validation import check_schemas
+from dockwatch.storage.intake import FileIntake
 from dockwatch.storage.tables import KeyedTable
 
 COSTS = columns(product_part_number=TEXT, unit_cost=DECIMAL, max_date=TIME, change_type=TEXT)
 
-# A purchase line is merged for certain if a run sees it within this time of its order.
-LATE_LINES = timedelta(days=14)
-
 
 class CostTable:
     """One row per item and cost tied at its latest order time.
@@ -32,6 +31,9 @@ class CostTable:
     def __init__(self, folder: Folder) -> None:
         self._costs = KeyedTable(folder, COSTS, [PART])
 
+    def exists(self) -> bool:
+        return self._costs.exists()
+
     def read(self) -> DataFrame:
         return self._costs.read()
 
@@ -39,10 +41,10 @@ class CostTable:
         """The stored costs as a short price history that prices damage as the whole one does."""
         return self.read().withColumnRenamed("max_date", ORDER_TIME).to(SOURCE_SCHEMAS["po_lines"])
 
-    def create(self, history: DataFrame) -> None:
-        """Load the table from purchase lines, unless it exists."""
-        if not self._costs.batches():
-            self._costs.append(latest_costs(history).withColumn("change_type", F.lit("kept")))
+    def load(self, history: DataFrame) -> None:
+        """Replace the table's content by the latest costs of these purchase lines."""
+        loaded = latest_costs(history).withColumn("change_type", F.lit("kept"))
+        self._costs.rewrite(lambda _: loaded)
 
     def merge(self, po_lines: DataFrame) -> int:
         """Merge in purchase lines of any age, and return the number of rows written.
@@ -66,21 +68,41 @@ class CostTable:
         return self._costs.append(changed.withColumn("change_type", change_type))
 
 
+def with_stored_costs(sources: Sources, folder: Folder) -> Sources:
+    """The same sources, priced from a cost table that only new files of lines are merged into.
+
+    The table is built afresh if older files change, so the prices are always those of the whole
+    history. Lines that are not files in the source folder are left as they are.
+    """
+    if not sources.has_files("po_lines"):
+        return sources
+    costs = CostTable(folder / "costs")
+    FileIntake(folder / "files").take(sources, "po_lines", costs.merge, start_over=costs.load)
+    return sources.replacing(po_lines=costs.as_po_lines())
+
+
 def unit_cost_upsert(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
     new_from: datetime | None = None,
 ) -> DataFrame:
-    """Merge the recent purchase lines into the stored cost table, and return that table.
+    """Merge the purchase lines that no run has seen into the stored cost table, and return it.
 
-    Lines ordered before `new_from` are read only if the table has to be created. By default that
-    is the last first of a month that is at least `LATE_LINES` ago, so successive runs overlap.
+    The first run loads the lines ordered before `new_from`, by default the first of the month, and
+    merges the others. Later runs read only files that are new, whatever the age of their lines.
     """
-    po_lines = Sources(spark, source_dir)["po_lines"]
-    is_new = F.col(ORDER_TIME) >= instant(new_from or month_start(settings.clock - LATE_LINES))
-    costs = CostTable(state_folder(spark, state_dir) / "costs")
-    costs.create(po_lines.where(~is_new))
-    costs.merge(po_lines.where(is_new))
+    sources, folder = Sources(spark, source), state_folder(spark, state_dir)
+    check_schemas(sources, ["po_lines"], optional=())
+    costs = CostTable(folder / "costs")
+    is_new = F.col(ORDER_TIME) >= instant(new_from or month_start(settings.clock))
+
+    def merge(lines: DataFrame) -> None:
+        if not costs.exists():
+            costs.load(lines.where(~is_new))
+            lines = lines.where(is_new)
+        costs.merge(lines)
+
+    FileIntake(folder / "cost_files").take(sources, "po_lines", merge)
     return decimals_as_doubles(costs.read())

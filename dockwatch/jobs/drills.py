@@ -18,15 +18,16 @@ from dockwatch.functions.predicates import is_pending
 from dockwatch.functions.times import instant
 from dockwatch.jobs.alerting import record_alerts, run_alert_job
 from dockwatch.jobs.notify import notify_pending
+from dockwatch.plans.alerts import RULE_SOURCES
 from dockwatch.plans.digests import digest_messages
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.storage.state import AlertState
 
 
 def damage_alert_job_restart(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     downtime: timedelta = timedelta(hours=6),
 ) -> DataFrame:
@@ -35,23 +36,23 @@ def damage_alert_job_restart(
     The first run takes place `downtime` before the clock and sees the log as it stood then.
     Returns the ledger rows that the second run announced.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     earlier = replace(settings, clock=settings.clock - downtime)
     stopped = AlertState.open(sources, None)
-    with stopped.history.recording("damage_alert_job", earlier.clock) as run:
+    with stopped.running("damage_alert_job", earlier.clock, sources, RULE_SOURCES) as run:
         record_alerts(sources.loaded_by(earlier.clock), stopped.ledger, earlier, run)
         run.status = "stopped"
 
     resumed = AlertState.open(sources, stopped.folder.path)
-    run_alert_job(sources, resumed, settings)
+    run_alert_job(sources, resumed, settings).raise_if_failed()
     return resumed.ledger.marked()
 
 
 def run_metrics(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, runs: int = 2
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, runs: int = 2
 ) -> DataFrame:
     """Repeat the job with one clock and return the run history; repeats find nothing to do."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     state = AlertState.open(sources, None)
     for _ in range(runs):
         run_alert_job(sources, state, settings)
@@ -67,18 +68,18 @@ def run_metrics(
 
 
 def delivery_failure_audit(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Notify while the digest sink is down, and return the audit of the alerts left unsent."""
-    state = AlertState.open(Sources(spark, source_dir), None)
+    state = AlertState.open(Sources(spark, source), None)
     with state.history.recording("notify_cycle", settings.clock) as run:
         notify_pending(state, settings, run, sink=_unreachable_sink)
-    return state.unsent.read().drop("run_number")
+    return state.unsent.read().drop("run_id")
 
 
-def digest_outbox(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def digest_outbox(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Post the pending digests twice, as a retry would, and return the outbox: each is in once."""
-    pending = Sources(spark, source_dir)["alert_ledger"].where(is_pending(settings.threshold))
+    pending = Sources(spark, source)["alert_ledger"].where(is_pending(settings.threshold))
     messages = checkpoint(digest_messages(pending, settings))
     outbox = AlertState(state_folder(spark, None)).outbox
     outbox.post(messages)
@@ -88,7 +89,7 @@ def digest_outbox(spark: SparkSession, source_dir: str, settings: Settings = DEF
 
 def ledger_mark_notified(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     delay: timedelta = timedelta(hours=26),
 ) -> DataFrame:
@@ -96,7 +97,7 @@ def ledger_mark_notified(
 
     Returns the whole ledger afterwards.
     """
-    ledger = AlertState.open(Sources(spark, source_dir), None).ledger
+    ledger = AlertState.open(Sources(spark, source), None).ledger
     built_at = instant(settings.clock - delay)
     ledger.mark_notified(ledger.pending(settings.threshold).where(F.col("inserted_ts") <= built_at))
     return ledger.read()

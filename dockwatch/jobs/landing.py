@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from dockwatch.folders import Folder, state_folder
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.functions.predicates import all_present
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import DATE, EVENT_TIME, TEXT, TRAN_LOG, extend
+from dockwatch.sources.validation import check_schemas
+from dockwatch.storage.intake import FileIntake
 from dockwatch.storage.tables import StoredTable
 
 LANDED = "landed"
@@ -28,10 +30,14 @@ class LandingZone:
         rows = raw_log.withColumns(
             {"event_date": F.col(EVENT_TIME).cast("date"), "outcome": _outcome()}
         )
-        usable = F.col("outcome") == LANDED
-        key = ["tran_log_id"]
-        self.log.append_unseen(rows.where(usable).distinct(), key, among=self._on_days_of(rows))
-        self.quarantine.append_unseen(rows.where(~usable).distinct(), key)
+        usable, same_days = F.col("outcome") == LANDED, self._on_days_of(rows)
+
+        def store(table: StoredTable, wanted: Column) -> None:
+            entries = rows.where(wanted).distinct()
+            table.append_unseen(entries, ["tran_log_id"], among=lambda: table.read().where(same_days))
+
+        store(self.log, usable)
+        store(self.quarantine, ~usable)
 
     def summary(self) -> DataFrame:
         """The stored rows and units per event date and outcome."""
@@ -43,20 +49,25 @@ class LandingZone:
             .agg(F.count("*").alias("row_count"), sum_or_zero("tran_qty").alias("total_units"))
         )
 
-    def _on_days_of(self, rows: DataFrame) -> Column | None:
-        """Copies share their event date, so only these partitions can hold one of `rows`."""
-        if not self.log.batches():
-            return None
+    def _on_days_of(self, rows: DataFrame) -> Column:
+        """Copies share their event date, so only these days can hold one of `rows`."""
+        if not self.log.exists():
+            return F.lit(True)
         days = rows.agg(F.collect_set("event_date")).first()[0]
-        return F.col("event_date").isin(days)
+        return F.col("event_date").isin(days) | F.isnull("event_date")
 
 
 def tran_log_landing(
-    spark: SparkSession, source_dir: str, state_dir: str | None = None
+    spark: SparkSession, source: Source, state_dir: str | None = None
 ) -> DataFrame:
-    """Land the raw log without its redelivered copies, and summarise what is now stored."""
-    zone = LandingZone(state_folder(spark, state_dir))
-    zone.load(Sources(spark, source_dir)["tran_log"])
+    """Land the raw log without its redelivered copies, and summarise what is now stored.
+
+    A later run reads only the raw files that are new.
+    """
+    sources, folder = Sources(spark, source), state_folder(spark, state_dir)
+    check_schemas(sources, ["tran_log"], optional=())
+    zone = LandingZone(folder)
+    FileIntake(folder / "landed_files").take(sources, "tran_log", zone.load)
     return zone.summary()
 
 

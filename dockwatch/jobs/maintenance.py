@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from dockwatch.folders import state_folder
 from dockwatch.functions.times import EPOCH
 from dockwatch.operators.ordered import number_rows
-from dockwatch.plans.alerts import AlertRule
+from dockwatch.plans.alerts import RULE_SOURCES, AlertRule
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY, LINE_KEY
+from dockwatch.sources.validation import check_schemas
 from dockwatch.storage.ledger import Ledger
 from dockwatch.storage.state import AlertState
 from dockwatch.storage.tables import StoredTable
@@ -81,28 +82,29 @@ def backfill(
 
 def ledger_backfill(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Set up an empty ledger unless there is one, fill it from the whole log and return it."""
-    state = AlertState(state_folder(spark, state_dir))
+    sources, state = Sources(spark, source), AlertState(state_folder(spark, state_dir))
     with state.history.recording("ledger_backfill", settings.clock) as run:
-        run.inserted_rows = backfill(Sources(spark, source_dir), state.ledger, settings)
+        check_schemas(sources, RULE_SOURCES)
+        run.inserted_rows = backfill(sources, state.ledger, settings)
     return state.ledger.read()
 
 
 def ledger_compaction(
-    spark: SparkSession, source_dir: str, state_dir: str | None = None
+    spark: SparkSession, source: Source, state_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the ledger as one row per incident; `source_rows` counts the rows merged into it."""
-    ledger = AlertState.open(Sources(spark, source_dir), state_dir).ledger
+    ledger = AlertState.open(Sources(spark, source), state_dir).ledger
     ledger.compact()
     return ledger.entries().drop("entry_id")
 
 
 def ledger_export_newest_first(
-    spark: SparkSession, source_dir: str, state_dir: str | None = None
+    spark: SparkSession, source: Source, state_dir: str | None = None
 ) -> DataFrame:
     """Write the whole ledger to `export/` in one total order, with a position for paging.
 
@@ -113,7 +115,7 @@ def ledger_export_newest_first(
     if state.ledger.exists():
         ledger = state.ledger.read()
     else:
-        ledger = Sources(spark, source_dir)["alert_ledger"]
+        ledger = Sources(spark, source)["alert_ledger"]
     rows = ledger.select(*INCIDENT_KEY, "total_units", "total_damage_cost")
     order = [F.desc(EVENT_TIME), *LINE_KEY, "total_damage_cost", "total_units"]
     numbered = number_rows(rows, [], order, "row_position").select("row_position", *rows.columns)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.checkpoints import checkpoint_and_measure
+from dockwatch.folders import state_folder
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.plans.digests import digest_messages
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.storage.history import Run
 from dockwatch.storage.state import AlertState
 
@@ -33,23 +35,22 @@ def notify_pending(
     Flags are written last: a stop in between can repeat a digest but never loses an alert. If the
     sink fails, the alerts stay pending, are noted as unsent, and `run` carries the error.
     """
-    pending, backlog = checkpoint_and_measure(
-        state.ledger.pending(settings.threshold),
-        count=F.count("*"),
-        cost=sum_or_zero("total_damage_cost"),
+    backlog = state.ledger.backlog(settings.threshold)
+    pending, totals = checkpoint_and_measure(
+        backlog.entries, count=F.count("*"), cost=sum_or_zero("total_damage_cost")
     )
-    run.pending_rows, run.pending_cost = backlog["count"], backlog["cost"]
-    if not run.pending_rows:
-        return
-    messages = digest_messages(pending, settings, scope)
-    try:
-        (sink or state.outbox.post)(messages)
-    except Exception as error:
-        logger.exception("%d alerts were not delivered and stay pending", run.pending_rows)
-        run.fail(DELIVERY_FAILED, error)
-        state.unsent.append(pending.withColumn("run_number", F.lit(run.run_number)))
-    else:
-        run.digested_rows = state.ledger.mark_notified(pending)
+    run.pending_rows, run.pending_cost = totals["count"], totals["cost"]
+    if run.pending_rows:
+        messages = digest_messages(pending, settings, scope)
+        deliver = sink or partial(state.outbox.post, occasion=f"after-{backlog.since.entries}")
+        try:
+            deliver(messages)
+        except Exception as error:
+            logger.exception("%d alerts were not delivered and stay pending", run.pending_rows)
+            run.fail(DELIVERY_FAILED, error)
+            state.unsent.append(pending.withColumn("run_id", F.lit(run.run_id)))
+            return
+    run.digested_rows = state.ledger.settle(backlog._replace(entries=pending))
 
 
 def delivery_status(state: AlertState) -> DataFrame:
@@ -78,13 +79,13 @@ def delivery_status(state: AlertState) -> DataFrame:
 
 def notify_cycle(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Drain the ledger's backlog into the outbox, and report each site's delivery status."""
-    state = AlertState.open(Sources(spark, source_dir), state_dir)
-    with state.history.recording("notify_cycle", settings.clock) as run:
+    state = AlertState(state_folder(spark, state_dir))
+    with state.running("notify_cycle", settings.clock, Sources(spark, source)) as run:
         notify_pending(state, settings, run)
     run.raise_if_failed()
     return delivery_status(state)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 
 SEED = 1
 
@@ -70,11 +70,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 def vendor_damage_clusters(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     clusters: int = 4,
     min_rows: int = 20,
 ) -> DataFrame:
     """Split the vendors with at least `min_rows` findings into groups with similar reasons."""
-    profiles = reason_profiles(Sources(spark, source_dir), settings, min_rows)
+    profiles = reason_profiles(Sources(spark, source), settings, min_rows)
     return cluster_profiles(profiles, clusters).drop("profile")

@@ -18,7 +18,7 @@ from dockwatch.plans.alerts import alert_window
 from dockwatch.plans.costs import item_prices
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import INCIDENT_KEY
 
 MEASURES = ("log_weight", "log_volume")
@@ -74,9 +74,9 @@ def estimate_costs(items: DataFrame, folds: int = 4) -> DataFrame:
     return reduce(DataFrame.union, parts).select(*items.columns, cost.alias("estimated_cost"))
 
 
-def missing_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+def missing_cost_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """Every item's latest positive purchase cost, if any, and an estimate made without it."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     items = _with_measures_and_cost(item_attributes(sources["product_master"]), sources)
     return estimate_costs(items).select(
         F.col("item_number").alias("product_part_number"), "known_cost", "estimated_cost"
@@ -84,13 +84,13 @@ def missing_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def estimated_damage_alerts(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Current incidents that have no positive price, but would alert at their estimated cost.
 
     An item that the product master lacks is estimated from its measurements, or from nothing.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     window = alert_window(sources, settings)
     incidents = (
         damage_findings(window, settings)

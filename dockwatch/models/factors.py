@@ -16,7 +16,7 @@ from dockwatch.checkpoints import checkpoint, checkpoint_and_measure
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.events import delivery_lines
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 
 # Up to this many site factors are sent to the tasks as constants; more are joined as a table.
 MAX_CONSTANT_SITES = 2000
@@ -54,10 +54,10 @@ def fit_factors(
 
 
 def site_vendor_damage_factors(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, iterations: int = 10
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, iterations: int = 10
 ) -> DataFrame:
     """One row per site and per vendor, with the factor by which it multiplies the damage rate."""
-    lines = delivery_lines(Sources(spark, source_dir), settings)
+    lines = delivery_lines(Sources(spark, source), settings)
     return fit_factors(lines.where(F.col("vendor_key").isNotNull()), iterations)
 
 

@@ -11,7 +11,7 @@ from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME
 
 WEEKDAYS = range(7)
@@ -69,13 +69,13 @@ def forecast_daily_rows(
 
 def site_damage_forecast(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     start: date | None = None,
     days: int = 14,
     half_weight_days: float = 56.0,
 ) -> DataFrame:
     """Forecast each site's daily findings from `start` (by default the first of this month) on."""
-    findings = damage_findings(Sources(spark, source_dir), settings)
+    findings = damage_findings(Sources(spark, source), settings)
     start = start or settings.today.replace(day=1)
     return forecast_daily_rows(findings, start, days, half_weight_days)

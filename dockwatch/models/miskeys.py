@@ -19,7 +19,7 @@ from dockwatch.plans.costs import order_lines
 from dockwatch.plans.events import priced_findings
 from dockwatch.plans.products import smallest_packs
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import INCIDENT_KEY
 
 # The assumed share of bookings with each kind of slip. The log has no labels to learn it from.
@@ -71,14 +71,14 @@ def score_quantities(findings: DataFrame, packs: DataFrame, ordered: DataFrame)
 
 
 def miskeyed_quantity_scores(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score every damage finding, once per log id, by the chance that its quantity is mistyped.
 
     `false_alert` marks the likely slips of an incident that passes the threshold as it was booked,
     but not once they are corrected.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     findings = (
         priced_findings(sources, settings)
         .select("tran_log_id", *INCIDENT_KEY, "tran_qty", "unit_cost", "damage_cost")

@@ -17,7 +17,7 @@ from dockwatch.models.features import item_attributes
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.events import delivery_lines
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import LINE_KEY
 
 FEATURES = ("wh_id", "vendor_key", "category", "packaging")
@@ -60,7 +60,7 @@ def score_risk(known: DataFrame, incoming: DataFrame, buckets: int = BUCKETS) ->
 
 def receipt_damage_risk(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     score_from: datetime | None = None,
     buckets: int = BUCKETS,
@@ -69,7 +69,7 @@ def receipt_damage_risk(
 
     The model learns from the earlier lines only, by site, vendor, category and packaging.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     attributes = item_attributes(sources["product_master"])
     is_incoming = F.col("first_received_ts") >= instant(score_from or month_start(settings.clock))
     lines = checkpoint(

@@ -25,13 +25,21 @@ from dockwatch.plans.costs import PART, item_prices, latest_costs
 from dockwatch.plans.narrowing import narrowed_to_damage
 from dockwatch.plans.products import repeated_products
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import EVENT_TIME, FISCAL_COLUMNS, INCIDENT_KEY, LINE_KEY
+from dockwatch.sources.catalog import Source, Sources
+from dockwatch.sources.schemas import (
+    EVENT_TIME,
+    FISCAL_COLUMNS,
+    INCIDENT_KEY,
+    LINE_KEY,
+    SOURCE_SCHEMAS,
+)
 from dockwatch.storage.state import ledger_rows
 
 # One incident can be booked on two days and then gives two alerts.
 ALERT_KEY = (*INCIDENT_KEY, "start_tran_date")
 
+RULE_SOURCES = tuple(name for name in SOURCE_SCHEMAS if name not in ("deals", "alert_ledger"))
+
 ALERT_COLUMNS = (
     "wh_id",
     *FISCAL_COLUMNS,
@@ -52,8 +60,7 @@ class AlertRule:
     sites: DataFrame
     reasons: DataFrame
     orders: DataFrame
-    products: DataFrame | None
-    costs: DataFrame
+    items: DataFrame
     calendar: DataFrame
 
     @classmethod
@@ -69,25 +76,16 @@ class AlertRule:
                 F.min("description").alias("description"), once.alias("reason_rows")
             )
             orders = orders.withColumn("header_rows", once)
-            products = None
-            costs = item_prices(sources["po_lines"]).withColumn("cost_rows", once)
-        else:
-            products = repeated_products(sources, settings)
-            costs = (
-                latest_costs(sources["po_lines"])
-                .groupBy(F.col(PART).alias("item_number"))
-                .agg(F.sum("unit_cost").alias("unit_cost"), F.count("*").alias("cost_rows"))
+            items = item_prices(sources["po_lines"]).withColumns(
+                {"cost_rows": once, "product_rows": F.lit(None).cast("map<string, bigint>")}
             )
-        return cls(settings, sites, reasons, orders, products, costs, sources["fiscal_calendar"])
+        else:
+            items = _item_factors(sources, settings)
+        return cls(settings, sites, reasons, orders, items, sources["fiscal_calendar"])
 
     def checkpointed(self) -> AlertRule:
         """Compute the large lookups once, before applying the rule many times."""
-        return replace(
-            self,
-            orders=checkpoint(self.orders),
-            products=None if self.products is None else checkpoint(self.products),
-            costs=checkpoint(self.costs),
-        )
+        return replace(self, orders=checkpoint(self.orders), items=checkpoint(self.items))
 
     def lines(self, log: DataFrame) -> DataFrame:
         """Labelled and priced damage per incident, booking day and reason."""
@@ -115,19 +113,17 @@ class AlertRule:
 
     def _totals(self, log: DataFrame, keys: Sequence[str]) -> DataFrame:
         damage = qualifying.watched_transactions(log, self.settings, self.settings.damage_type)
-        damage = lookup(damage, self.sites, ["wh_id"], "inner")
-        damage = lookup(damage, self.reasons, ["routing_code"], "inner")
         totals = (
-            damage.withColumnRenamed("control_number", "po_number")
+            damage.join(self.sites, "wh_id")
+            .join(self.reasons, "routing_code")
+            .withColumnRenamed("control_number", "po_number")
             .groupBy(*keys)
             .agg(F.sum(F.col("tran_qty") * F.col("site_rows") * F.col("reason_rows")).alias("qty"))
         )
         totals = lookup(totals, self.orders, ["po_number"], "inner")
-        units = F.col("qty") * F.col("header_rows")
-        if self.products is not None:
-            totals = lookup(totals, self.products, ["wh_id", "item_number"])
-            units *= F.coalesce("product_rows", F.lit(1))
-        totals = lookup(totals, self.costs, ["item_number"])
+        totals = lookup(totals, self.items, ["item_number"])
+        product_rows = F.coalesce(F.try_element_at("product_rows", "wh_id"), F.lit(1))
+        units = F.col("qty") * F.col("header_rows") * product_rows
         priced = totals.select(
             *keys,
             (units * F.coalesce("cost_rows", F.lit(1))).alias("total_units"),
@@ -152,29 +148,29 @@ def current_alerts(sources: Sources, settings: Settings) -> DataFrame:
     return AlertRule.of(window, settings).alerts(window["tran_log"])
 
 
-def damage_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def damage_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Labelled and priced receipt damage per site, order, item, instant and reason, of any age."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     return decimals_as_doubles(AlertRule.of(sources, settings).lines(sources["tran_log"]))
 
 
-def damage_alerts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def damage_alerts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Incidents within the lookback that cost more than the threshold, newest first."""
-    alerts = current_alerts(Sources(spark, source_dir), settings)
+    alerts = current_alerts(Sources(spark, source), settings)
     return decimals_as_doubles(alerts).orderBy(F.desc(EVENT_TIME), *LINE_KEY, "start_tran_date")
 
 
 def damage_alerts_deduped(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The alerts when every lookup matches once and the highest of tied costs applies."""
     deduped = replace(settings, dedupe_lookups=True)
-    return decimals_as_doubles(current_alerts(Sources(spark, source_dir), deduped))
+    return decimals_as_doubles(current_alerts(Sources(spark, source), deduped))
 
 
 def recent_alert_summary(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     live_state: str | None = None,
 ) -> DataFrame:
@@ -183,7 +179,7 @@ def recent_alert_summary(
     `recent_rows` counts the recent incidents in the ledger and those that the job would add to it.
     `staged_cost` is the cost of all current alerts, recent or not.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     recent = ledger_rows(sources, live_state).where(is_recent(settings))
     recorded = recent.groupBy(*INCIDENT_KEY).count()
     would_be_added = is_recent(settings) & F.isnull("count")
@@ -197,3 +193,19 @@ def recent_alert_summary(
         )
         .select((F.col("added_rows") + recorded_rows).alias("recent_rows"), "staged_cost")
     )
+
+
+def _item_factors(sources: Sources, settings: Settings) -> DataFrame:
+    """Per item, its tied costs summed and counted, and its `product_rows` by site if not 1.
+
+    Both parts end up partitioned by item, so they are combined without a shuffle.
+    """
+    by_site = F.map_from_entries(F.collect_list(F.struct("wh_id", "product_rows")))
+    products = repeated_products(sources, settings).groupBy("item_number")
+    return (
+        latest_costs(sources["po_lines"])
+        .withColumnRenamed(PART, "item_number")
+        .groupBy("item_number")
+        .agg(F.sum("unit_cost").alias("unit_cost"), F.count("*").alias("cost_rows"))
+        .join(products.agg(by_site.alias("product_rows")), "item_number", "full")
+    )

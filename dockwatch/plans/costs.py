@@ -10,7 +10,7 @@ from dockwatch.functions.predicates import all_present
 from dockwatch.operators.intervals import validity_intervals
 from dockwatch.operators.joins import lookup
 from dockwatch.operators.latest import latest_per_key
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 
 PART = "product_part_number"
 ORDER_TIME = "document_order_dttm"
@@ -46,31 +46,26 @@ def with_damage_cost(rows: DataFrame, po_lines: DataFrame, units: str) -> DataFr
 
 
 def order_lines(po_lines: DataFrame) -> DataFrame:
-    """`ordered_units` and the `lowest_cost` above zero per `po_number` and `item_number`.
-
-    Exact copies of a line count once.
-    """
+    """`ordered_units` and the `lowest_cost` above zero per `po_number` and `item_number`."""
     keys = [F.col("document_number").alias("po_number"), F.col(PART).alias("item_number")]
     price = F.when(F.col("unit_cost") > 0, F.col("unit_cost"))
-    return (
-        po_lines.distinct()
-        .groupBy(*keys)
-        .agg(F.sum("ordered_qty").alias("ordered_units"), F.min(price).alias("lowest_cost"))
+    return po_lines.groupBy(*keys).agg(
+        F.sum("ordered_qty").alias("ordered_units"), F.min(price).alias("lowest_cost")
     )
 
 
-def latest_unit_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_unit_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Each item's latest purchase cost across all vendors, keeping different costs that tie."""
-    return decimals_as_doubles(latest_costs(Sources(spark, source_dir)["po_lines"]))
+    return decimals_as_doubles(latest_costs(Sources(spark, source)["po_lines"]))
 
 
-def unit_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def unit_cost_history(spark: SparkSession, source: Source) -> DataFrame:
     """The periods during which each item's purchase cost stayed the same, without gaps.
 
     Of several costs at one order time, the highest counts.
     """
     prices = (
-        Sources(spark, source_dir)["po_lines"]
+        Sources(spark, source)["po_lines"]
         .where(all_present(PART, ORDER_TIME, "unit_cost"))
         .groupBy(PART, ORDER_TIME)
         .agg(F.max("unit_cost").alias("unit_cost"))

@@ -13,7 +13,7 @@ from dockwatch.functions.predicates import is_pending
 from dockwatch.functions.times import time_text
 from dockwatch.operators.ordered import number_rows
 from dockwatch.settings import DEFAULTS, Routing, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import ALERT_LEDGER, BOOLEAN, DOUBLE, EVENT_TIME, INCIDENT_KEY, TIME
 from dockwatch.storage.state import ledger_rows
 
@@ -102,12 +102,12 @@ def digest_messages(alerts: DataFrame, settings: Settings, scope: str = "") -> D
 
 def pending_summary(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     live_state: str | None = None,
 ) -> DataFrame:
     """One row with the count and cost of the alerts that await notification, whatever their age."""
-    return _pending(Sources(spark, source_dir), settings, live_state).agg(
+    return _pending(Sources(spark, source), settings, live_state).agg(
         F.count("*").alias("pending_rows"),
         sum_or_zero("total_damage_cost").alias("pending_cost"),
         _printed_total().alias("pending_cost_text"),
@@ -116,23 +116,23 @@ def pending_summary(
 
 def digest_rows(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     live_state: str | None = None,
 ) -> DataFrame:
     """Each pending alert as an HTML table row that is safe to mail."""
-    pending = _pending(Sources(spark, source_dir), settings, live_state)
+    pending = _pending(Sources(spark, source), settings, live_state)
     return pending.select(*INCIDENT_KEY, row_html().alias("row_html"))
 
 
 def alert_digest(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     live_state: str | None = None,
 ) -> DataFrame:
     """The pending alerts as HTML digests: per site, numbered pages with their count and total."""
-    pending = _pending(Sources(spark, source_dir), settings, live_state)
+    pending = _pending(Sources(spark, source), settings, live_state)
     pages = digest_pages(pending, settings.page_rows)
     return with_html_body(pages, settings).drop("alerts")
 

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
 from dockwatch.functions.predicates import all_present
-from dockwatch.operators.joins import lookup
 from dockwatch.plans import qualifying
 from dockwatch.plans.costs import with_damage_cost
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY, LINE_KEY
 
 
@@ -51,7 +50,8 @@ def delivery_lines(sources: Sources, settings: Settings) -> DataFrame:
     Both kinds come from one scan and meet in one aggregation, not in a join of the log to itself.
     """
     rows = _usable_rows(sources, settings, settings.receipt_type, settings.damage_type)
-    rows = lookup(rows, qualifying.damage_reasons(sources["reasons"], settings), ["routing_code"])
+    reasons = qualifying.damage_reasons(sources["reasons"], settings)
+    rows = rows.join(reasons, "routing_code", "left")
     is_receipt = F.col("tran_type") == settings.receipt_type
     lines = (
         rows.where(is_receipt | F.col("reason_rows").isNotNull())
@@ -75,9 +75,9 @@ def priced_delivery_lines(sources: Sources, settings: Settings) -> DataFrame:
     return priced.withColumn("damage_cost", F.coalesce("damage_cost", F.lit(0)))
 
 
-def damage_events(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def damage_events(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The priced damage fact: one row per qualifying log row, of any age."""
-    return decimals_as_doubles(priced_findings(Sources(spark, source_dir), settings)).select(
+    return decimals_as_doubles(priced_findings(Sources(spark, source), settings)).select(
         "tran_log_id",
         *LINE_KEY,
         "routing_code",
@@ -91,9 +91,9 @@ def damage_events(spark: SparkSession, source_dir: str, settings: Settings = DEF
     )
 
 
-def receipt_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def receipt_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Good receipts set against damage per site, order and item; the base of all damage rates."""
-    lines = priced_delivery_lines(Sources(spark, source_dir), settings)
+    lines = priced_delivery_lines(Sources(spark, source), settings)
     return decimals_as_doubles(lines).select(
         *LINE_KEY,
         "vendor_key",

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.money import decimals_as_doubles
 from dockwatch.operators.joins import lookup
 from dockwatch.plans.qualifying import at_watched_sites
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import PACKAGING_ATTRIBUTE
 
 PACK_QUANTITIES = {
@@ -55,7 +57,8 @@ def master_records(product_master: DataFrame) -> DataFrame:
 def item_packs(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct pack sizes of each `item_number` that is in the product master."""
     known_items = master_records(sources["product_master"]).select("item_number").distinct()
-    return lookup(_supplied_packs(sources, settings), known_items, ["item_number"], "left_semi")
+    packs = _supplied_packs(sources, settings).distinct()
+    return lookup(packs, known_items, ["item_number"], "left_semi")
 
 
 def smallest_packs(sources: Sources, settings: Settings) -> DataFrame:
@@ -68,42 +71,47 @@ def repeated_products(sources: Sources, settings: Settings) -> DataFrame:
     """The sites and items that have several rows in the product dimension, as `product_rows`.
 
     The dimension is every combination of an item's measurements, master records and pack sizes,
-    so its row count is the product of three counts and the rows themselves are never built.
+    so its row count is the product of three counts and the rows themselves are never built. The
+    three are counted together, which takes no join. The result is partitioned by item.
     """
-    measurements = _site_measurements(sources, settings).groupBy("wh_id", "item_number").count()
-    variants = (
-        _master_variants(sources)
-        .select("item_number", F.lit(False).alias("is_pack"))
-        .union(_supplied_packs(sources, settings).select("item_number", F.lit(True)))
-        .groupBy("item_number")
-        .agg(F.count_if(~F.col("is_pack")).alias("records"), F.count_if("is_pack").alias("packs"))
-    )
-    combinations = F.col("count") * F.col("records") * F.greatest("packs", F.lit(1))
+    kinds = {
+        "measurements": _site_measurements(sources, settings),
+        "records": _master_variants(sources),
+        "packs": _supplied_packs(sources, settings),
+    }
+    tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
+    item = Window.partitionBy("item_number")  # One row per site, and one for the item itself.
+    records, packs = F.sum("records").over(item), F.sum("packs").over(item)
+    combinations = F.col("measurements") * records * F.greatest(packs, F.lit(1))
     return (
-        lookup(measurements, variants, ["item_number"], "inner")
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
+        .distinct()
+        .groupBy("item_number", "wh_id")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
         .select("wh_id", "item_number", combinations.alias("product_rows"))
-        .where(F.col("product_rows") > 1)
+        .where(F.col("item_number").isNotNull() & (F.col("product_rows") > 1))
     )
 
 
-def pack_sizes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pack_sizes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Units per case, layer and pallet, from today's enabled vendor rows at fulfilment sites.
 
     An item has one row for each different set of sizes. No older snapshot stands in for today's.
     """
-    return item_packs(Sources(spark, source_dir), settings).withColumnRenamed("item_number", "item")
+    return item_packs(Sources(spark, source), settings).withColumnRenamed("item_number", "item")
 
 
-def product_dim(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_dim(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Size, weight, maker, category, packaging, list cost and pack sizes per site and item.
 
     Pack sizes attach by item, whichever site reported them. Each input is made distinct before
     the joins, so their result is distinct without a shuffle of the wide rows.
     """
-    sources = Sources(spark, source_dir)
-    packs = _supplied_packs(sources, settings)
-    items = _master_variants(sources).join(packs, "item_number", "left")
-    products = lookup(_site_measurements(sources, settings), items, ["item_number"], "inner")
+    sources = Sources(spark, source)
+    packs = _supplied_packs(sources, settings).distinct()
+    items = _master_variants(sources).distinct().join(packs, "item_number", "left")
+    measurements = _site_measurements(sources, settings).distinct()
+    products = lookup(measurements, items, ["item_number"], "inner")
     return decimals_as_doubles(products.select(*PRODUCT_COLUMNS))
 
 
@@ -123,14 +131,14 @@ def _supplied_packs(sources: Sources, settings: Settings) -> DataFrame:
     )
     stocked = at_watched_sites(snapshot, sources["warehouses"], settings)
     sizes = [F.round(source).cast("long").alias(size) for size, source in PACK_QUANTITIES.items()]
-    return lookup(stocked, supply, keys, "left_semi").select("item_number", *sizes).distinct()
+    return lookup(stocked, supply, keys, "left_semi").select("item_number", *sizes)
 
 
 def _master_variants(sources: Sources) -> DataFrame:
-    """The distinct master records. A separate attributes table supplies the packaging instead."""
+    """The master records. A separate attributes table supplies the packaging instead."""
     records = master_records(sources["product_master"])
     if "product_attributes" not in sources:
-        return records.distinct()
+        return records
     packaging = sources["product_attributes"].select(
         F.col("partnumber").cast("string").alias("item_number"),
         F.col(f"`{PACKAGING_ATTRIBUTE}`").alias("packaging"),
@@ -141,4 +149,4 @@ def _master_variants(sources: Sources) -> DataFrame:
 
 def _site_measurements(sources: Sources, settings: Settings) -> DataFrame:
     measured = at_watched_sites(sources["item_uom"], sources["warehouses"], settings)
-    return measured.drop("uom").distinct()
+    return measured.drop("uom")

@@ -2,6 +2,9 @@
 
 Each lookup is reduced to one row per key, together with the number of source rows behind it.
 The reports only ask whether a key is there; the alert rule also multiplies by that number.
+
+Sites, reasons and the calendar do not grow with the log. One task can count them, and they are
+joined plainly, which Spark does by a broadcast.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ def watched_sites(warehouses: DataFrame, settings: Settings) -> DataFrame:
     """`wh_id` and `site_rows` of the fulfilment sites."""
     return (
         warehouses.where(F.col("type") == settings.site_type)
+        .coalesce(1)
         .groupBy("wh_id")
         .agg(F.count("*").alias("site_rows"))
     )
@@ -43,6 +47,7 @@ def damage_reasons(reasons: DataFrame, settings: Settings, *details: str) -> Dat
     """`routing_code` and `reason_rows` of receipt damage, split further by any `details`."""
     return (
         reasons.where(F.col("type") == settings.reason_type)
+        .coalesce(1)
         .groupBy(F.col("reason_id").alias("routing_code"), *details)
         .agg(F.count("*").alias("reason_rows"))
     )
@@ -65,7 +70,7 @@ def ready_orders(po_headers: DataFrame, vendors: DataFrame | None, settings: Set
 def at_watched_sites(rows: DataFrame, warehouses: DataFrame, settings: Settings) -> DataFrame:
     """The rows whose `wh_id` is a fulfilment site, each once."""
     sites = warehouses.where(F.col("type") == settings.site_type).select("wh_id")
-    return lookup(rows, sites, ["wh_id"], "left_semi")
+    return rows.join(sites, "wh_id", "left_semi").select(*rows.columns)
 
 
 def with_damage_reason(rows: DataFrame, reasons: DataFrame, settings: Settings) -> DataFrame:
@@ -73,7 +78,7 @@ def with_damage_reason(rows: DataFrame, reasons: DataFrame, settings: Settings)
     codes = reasons.where(F.col("type") == settings.reason_type).select(
         F.col("reason_id").alias("routing_code")
     )
-    return lookup(rows, codes, ["routing_code"], "left_semi")
+    return rows.join(codes, "routing_code", "left_semi").select(*rows.columns)
 
 
 def on_ready_orders(rows: DataFrame, po_headers: DataFrame, settings: Settings) -> DataFrame:
@@ -97,4 +102,4 @@ def on_ready_orders(rows: DataFrame, po_headers: DataFrame, settings: Settings)
 def with_fiscal_period(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the fiscal year and period of the event's day, null if the calendar lacks that day."""
     dated = rows.withColumn("common_date_dttm", F.col(EVENT_TIME).cast("date"))
-    return lookup(dated, calendar, ["common_date_dttm"]).drop("common_date_dttm")
+    return dated.join(calendar, "common_date_dttm", "left").drop("common_date_dttm")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.operators.joins import lookup
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 
 SUPPLIER = "supplier_site_number"
 
@@ -29,20 +29,20 @@ def rebate_holders(deals: DataFrame, settings: Settings) -> DataFrame:
 
 
 def active_rebate_vendors(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Vendors that have an accepted rebate deal in force today."""
-    return rebate_holders(Sources(spark, source_dir)["deals"], settings)
+    return rebate_holders(Sources(spark, source)["deals"], settings)
 
 
 def damage_vendor_lookup(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Trace every damage transaction through its order's headers to vendor and rebate status.
 
     A transaction appears once per matching header, or once with `header_found` false.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     holders = rebate_holders(sources["deals"], settings).withColumn("rebate_active", F.lit(True))
     headers = sources["po_headers"].select(
         F.col("document_number").alias("po_number"),

@@ -14,7 +14,7 @@ from dockwatch.operators.overlap import overlapping_pairs
 from dockwatch.plans.costs import with_damage_cost
 from dockwatch.plans.events import damage_findings, priced_incidents
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME
 
 # Items are in a class while those ranked before them hold less than this percentage of the cost.
@@ -23,14 +23,14 @@ CLASS_B_PERCENT = 95
 
 
 def top_damaged_items(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, top: int = 10
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10
 ) -> DataFrame:
     """The `top` priced items with the highest damage cost at each site.
 
     Spark applies the rank filter in each partition first, so a site's items are never all sorted
     in one task.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     items = (
         damage_findings(sources, settings)
         .groupBy("wh_id", "item_number")
@@ -51,12 +51,12 @@ def top_damaged_items(
 
 
 def item_damage_pareto(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank all items with a positive damage cost, and class them A, B or C by cumulative share."""
     cost = F.col("damage_cost")
     items = (
-        priced_incidents(Sources(spark, source_dir), settings, ["item_number"])
+        priced_incidents(Sources(spark, source), settings, ["item_number"])
         .where(cost > 0)
         .select("item_number", cost)
     )
@@ -79,7 +79,7 @@ def item_damage_pareto(
 
 def rolling_item_damage(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     span: timedelta = timedelta(hours=24),
 ) -> DataFrame:
@@ -87,7 +87,7 @@ def rolling_item_damage(
 
     A bad batch that is spread over the network shows here before any one site notices it.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     windows = trailing_sum(
         damage_findings(sources, settings),
         ["item_number"],
@@ -102,14 +102,14 @@ def rolling_item_damage(
 
 
 def co_damaged_item_pairs(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, min_shared: int = 3
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_shared: int = 3
 ) -> DataFrame:
     """Pairs of items damaged together on at least `min_shared` orders: they may travel badly.
 
     `lift` is how much more often that happens than if the two were independent.
     """
     damaged_on = checkpoint(
-        damage_findings(Sources(spark, source_dir), settings)
+        damage_findings(Sources(spark, source), settings)
         .select(F.col("item_number").alias("member"), F.col("po_number").alias("group"))
         .distinct()
     )

@@ -13,20 +13,20 @@ from dockwatch.operators.joins import lookup
 from dockwatch.plans.events import priced_delivery_lines, priced_incidents
 from dockwatch.plans.products import master_records
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 
 SNAPSHOT_ENTRY = ("item", "location", "supplier")
 PACK_LEVELS = ("cs", "la", "pa")
 
 
 def category_packaging_damage(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Damage rates by category and packaging, with totals of each, to find packaging that fails.
 
     An item with conflicting master rows takes the smallest of each value, so a line counts once.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     attributes = (
         master_records(sources["product_master"])
         .groupBy("item_number")
@@ -66,14 +66,14 @@ def category_packaging_damage(
 
 
 def company_group_damage(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roll each manufacturer's damage cost up its chain of owners to the ultimate parent.
 
     Where master rows disagree on an item's maker or a maker's owner, the smallest name applies.
     A manufacturer whose owners run in a circle has no `top_company` and no `group_cost`.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     master = (
         master_records(sources["product_master"])
         .withColumnRenamed("product_manufacturer_name", "manufacturer")
@@ -102,14 +102,14 @@ def company_group_damage(
     return decimals_as_doubles(lookup(firms, groups, ["top_company"]))
 
 
-def pack_size_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def pack_size_changes(spark: SparkSession, source: Source) -> DataFrame:
     """What was added, removed or changed in each daily pack-size snapshot since the day before.
 
     Days are compared only if both have a snapshot. Each row counts as new on its own day and as
     old on the next, so a single aggregation lines the two days up.
     """
     day = F.col("snapshot_dt")
-    rows = Sources(spark, source_dir)["item_location_snapshot"].where(
+    rows = Sources(spark, source)["item_location_snapshot"].where(
         all_present(*SNAPSHOT_ENTRY, "snapshot_dt")
     )
     is_old = F.col("is_old")

@@ -13,7 +13,7 @@ from dockwatch.plans.events import damage_findings, delivery_lines, priced_findi
 from dockwatch.plans.products import smallest_packs
 from dockwatch.plans.qualifying import with_fiscal_period
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import FISCAL_COLUMNS
 
 # A share that equals its limit must not become a spike through floating-point error.
@@ -21,10 +21,10 @@ SPIKE_TOLERANCE = 1e-9
 
 
 def fiscal_period_damage(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Damage per fiscal period and site, with totals per period, per year and overall."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     year, period = FISCAL_COLUMNS
     level = (
         F.when(F.grouping(year) == 1, "all")
@@ -53,10 +53,10 @@ def fiscal_period_damage(
 
 
 def damage_type_mix(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which kinds of damage each site reports, with each kind's share and its rank by cost."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     site = Window.partitionBy("wh_id")  # One row per label.
     mix = (
         AlertRule.of(sources, settings)
@@ -74,13 +74,13 @@ def damage_type_mix(
 
 
 def damaged_pallet_equivalents(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each site's damaged units of an item as cases, pallets and pounds, for disposal and freight.
 
     Where the sources disagree it errs on the large side: the smallest pack and the heaviest unit.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     units = F.col("damaged_units")
     weights = (
         sources["item_uom"]
@@ -106,7 +106,7 @@ def damaged_pallet_equivalents(
 
 def site_damage_spikes(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     baseline_days: int = 28,
     min_baseline_lines: int = 30,
@@ -126,7 +126,7 @@ def site_damage_spikes(
     excess = F.col("damaged_lines") / lines - F.col("upper_limit")
     is_spike = (F.col("baseline_lines") >= min_baseline_lines) & (excess > SPIKE_TOLERANCE)
     return (
-        delivery_lines(Sources(spark, source_dir), settings)
+        delivery_lines(Sources(spark, source), settings)
         .groupBy("wh_id", F.col("first_received_ts").cast("date").alias("receipt_date"))
         .agg(F.count("*").alias("line_count"), F.count_if("damaged").alias("damaged_lines"))
         .withColumns(

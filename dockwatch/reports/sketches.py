@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.plans.events import damage_findings, priced_incidents
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME
 
 # 2**13 HyperLogLog registers give a standard error of about 1.2%.
@@ -24,7 +24,7 @@ MERGE_GROUPS = 256
 
 
 def approx_damage_reach(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, days: int = 7
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days: int = 7
 ) -> DataFrame:
     """Per site and damage day, about how many orders and items had damage in the last `days` days.
 
@@ -36,7 +36,7 @@ def approx_damage_reach(
         for name, column in (("pos", "po_number"), ("items", "item_number"))
     ]
     daily = (
-        damage_findings(Sources(spark, source_dir), settings)
+        damage_findings(Sources(spark, source), settings)
         .groupBy("wh_id", F.col(EVENT_TIME).cast("date").alias("day"))
         .agg(F.count("*").alias("rows"), *sketches)
     )
@@ -55,13 +55,13 @@ def approx_damage_reach(
 
 
 def approx_incident_cost_quantiles(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The spread of each site's incident costs, as a guide for site-specific thresholds."""
     cost = F.col("damage_cost").cast("double")
     quantiles = F.percentile_approx(cost, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        priced_incidents(Sources(spark, source_dir), settings)
+        priced_incidents(Sources(spark, source), settings)
         .where(cost.isNotNull())
         .groupBy("wh_id")
         .agg(
@@ -72,7 +72,7 @@ def approx_incident_cost_quantiles(
 
 
 def approx_frequent_damaged_items(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, share: float = 0.002
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, share: float = 0.002
 ) -> DataFrame:
     """The items that hold at least `share` of the raw damage transactions, with approximate counts.
 
@@ -85,7 +85,7 @@ def approx_frequent_damaged_items(
     cut = 0.75 * share
     sketch = F.col("sketch")
     return (
-        Sources(spark, source_dir)["tran_log"]
+        Sources(spark, source)["tran_log"]
         .where((F.col("tran_type") == settings.damage_type) & F.col("item_number").isNotNull())
         .select("item_number", F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")

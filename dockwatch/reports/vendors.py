@@ -16,16 +16,16 @@ from dockwatch.plans.events import damage_findings, priced_delivery_lines, price
 from dockwatch.plans.products import enabled_supply
 from dockwatch.plans.rebates import SUPPLIER, accepted_deals, supplier_number
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME
 
 
 def vendor_damage_scorecard(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank all vendors by the cost of their damaged deliveries, with their damage rate."""
     vendors = checkpoint(
-        priced_delivery_lines(Sources(spark, source_dir), settings)
+        priced_delivery_lines(Sources(spark, source), settings)
         .where(F.col("vendor_key").isNotNull())
         .groupBy("vendor_key")
         .agg(
@@ -43,7 +43,7 @@ def vendor_damage_scorecard(
 
 
 def vendor_damage_claims(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What to claim back per order and item: the net damaged units at that order's own price.
 
@@ -51,7 +51,7 @@ def vendor_damage_claims(
     copies of log rows and of order lines count once, no more units are claimed than were ordered,
     and the order's lowest positive price applies. Without one the claim is null and needs a person.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     line = ["po_number", "item_number"]
     damage = (
         damage_findings(sources, settings)
@@ -63,7 +63,7 @@ def vendor_damage_claims(
     )
     claimed = F.when(F.col("ordered_units") > 0, F.least("damaged_units", "ordered_units"))
     claims = (
-        damage.join(order_lines(sources["po_lines"]), line, "left")
+        damage.join(order_lines(sources["po_lines"].distinct()), line, "left")
         .select(*damage.columns, "ordered_units", claimed.alias("claimed_units"), "lowest_cost")
         .withColumn("claim_amount", F.col("claimed_units") * F.col("lowest_cost"))
     )
@@ -71,7 +71,7 @@ def vendor_damage_claims(
 
 
 def rebate_covered_damage(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split each vendor's damage by whether an accepted rebate deal was in force on its day.
 
@@ -79,7 +79,7 @@ def rebate_covered_damage(
     most. A day is covered if a deal that has started by then ends after it, so overlapping deals
     are never paired with the damage one by one.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     deal_starts = (
         accepted_deals(sources["deals"], settings)
         .where(all_present(SUPPLIER, "dh_deal_start_date"))
@@ -106,13 +106,13 @@ def rebate_covered_damage(
 
 
 def repeat_damage_streaks(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, min_days: int = 3
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_days: int = 3
 ) -> DataFrame:
     """Streaks of at least `min_days` days in a row on which a site found a vendor's damage."""
     # Within a run, the day and its position rise in step, so their difference names the run.
     position = F.row_number().over(Window.partitionBy("vendor_key", "wh_id").orderBy("day"))
     return (
-        _daily_damage(Sources(spark, source_dir), settings, "wh_id")
+        _daily_damage(Sources(spark, source), settings, "wh_id")
         .withColumn("streak", F.unix_date("day") - position)
         .groupBy("vendor_key", "wh_id", "streak")
         .agg(
@@ -128,10 +128,10 @@ def repeat_damage_streaks(
 
 
 def po_receipt_reconciliation(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Ordered against good and damaged units per order and item, to find shortages to claim."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     keys = ("po_number", "item_number")
     ordered = sources["po_lines"].select("document_number", "product_part_number", "ordered_qty")
     delivered = (
@@ -166,7 +166,7 @@ def po_receipt_reconciliation(
 
 
 def shared_supply_groups(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group today's vendors that shared items connect, to see where orders could move.
 
@@ -174,7 +174,7 @@ def shared_supply_groups(
     vendors as linking all pairs would, with one link per supply row.
     """
     supply = (
-        enabled_supply(Sources(spark, source_dir)["item_location_vendor"], settings)
+        enabled_supply(Sources(spark, source)["item_location_vendor"], settings)
         .select(F.col("vendor_number").alias("node"), F.col("product_part_number").alias("item"))
         .where(all_present("node", "item"))
         .distinct()

@@ -15,37 +15,46 @@ from dockwatch.folders import Folder
 from dockwatch.functions.times import instant
 from dockwatch.sources.schemas import ALL_SCHEMAS, EVENT_TIME
 
+# A folder of Parquet tables, or for each source its qualified name in the catalog or a DataFrame.
+Source = str | Mapping[str, str | DataFrame]
+
 
 @dataclass(frozen=True)
 class Sources:
-    """The tables `<folder>/<name>.parquet`, each one file or a folder of files.
+    """The tables `<location>/<name>.parquet`, each one file or a folder, or else named tables.
 
-    `sources["po_lines"]` reads a table with its declared columns. Use `replacing` for tables
-    that live elsewhere, such as in a catalog or behind JDBC.
+    `sources["po_lines"]` reads a table with its declared columns. Use `replacing` if only some
+    tables live elsewhere, such as behind JDBC.
     """
 
     spark: SparkSession
-    folder: str
+    location: Source
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return _declared_columns(self._with_partition_columns(name), name)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.overrides or Folder(self.spark, self.path(name)).exists()
+        if self.has_files(name):
+            return Folder(self.spark, self.path(name)).exists()
+        return name in self.overrides or name in self.location
+
+    def has_files(self, name: str) -> bool:
+        """Whether the table is looked for in the source folder."""
+        return name not in self.overrides and not isinstance(self.location, Mapping)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.location}/{name}.parquet"
 
     def stored_bytes(self, name: str) -> float:
-        """The size of the table's files; infinite for a replaced table, whose size is unknown."""
-        return math.inf if name in self.overrides else Folder(self.spark, self.path(name)).size()
+        """The size of the table's files; infinite for any other table, whose size is unknown."""
+        return Folder(self.spark, self.path(name)).size() if self.has_files(name) else math.inf
 
     def stored_schema(self, name: str) -> StructType:
         """The schema that the table really has, as opposed to the declared one."""
-        if name in self.overrides:
-            return self.overrides[name].schema
-        return self.spark.read.parquet(self.path(name)).schema
+        if self.has_files(name):
+            return self.spark.read.parquet(self.path(name)).schema
+        return self._with_partition_columns(name).schema
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources, with the named tables taken from the given frames."""
@@ -75,22 +84,27 @@ class Sources:
         return self.replacing(tran_log=log.where(F.col("loaded_ts") <= instant(moment)))
 
     def stream(self, name: str, files_per_arrival: int | None = None) -> DataFrame:
-        """The table as a stream of the files that appear under its path."""
-        if name in self.overrides:
-            return self[name]
-        reader = self.spark.readStream.schema(ALL_SCHEMAS[name])
+        """The table as a stream of the files that appear in it, however old they are."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_arrival:
             reader = reader.option("maxFilesPerTrigger", files_per_arrival)
+        if not self.has_files(name):
+            table = self._named(name)
+            return _declared_columns(reader.table(table) if isinstance(table, str) else table, name)
         path = self.path(name)
         if Folder(self.spark, path).is_file():
             # A file stream accepts a single file only in the form of a pattern.
-            path = f"{self.folder}/{{{name}.parquet}}"
-        return _declared_columns(reader.parquet(path), name)
+            path = f"{self.location}/{{{name}.parquet}}"
+        return _declared_columns(reader.schema(ALL_SCHEMAS[name]).parquet(path), name)
+
+    def _named(self, name: str) -> str | DataFrame:
+        return self.overrides[name] if name in self.overrides else self.location[name]
 
     def _with_partition_columns(self, name: str) -> DataFrame:
-        if name in self.overrides:
-            return self.overrides[name]
-        return self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
+        if self.has_files(name):
+            return self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
+        table = self._named(name)
+        return self.spark.table(table) if isinstance(table, str) else table
 
 
 def _declared_columns(table: DataFrame, name: str) -> DataFrame:

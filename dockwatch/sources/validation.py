@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import ALL_SCHEMAS, SOURCE_SCHEMAS, TEXT
 
 
@@ -31,17 +33,29 @@ def schema_problems(name: str, stored: StructType) -> list[str]:
     return problems
 
 
-def check_schemas(sources: Sources, required: Collection[str] = tuple(SOURCE_SCHEMAS)) -> None:
+def check_schemas(
+    sources: Sources,
+    required: Collection[str] = tuple(SOURCE_SCHEMAS),
+    optional: Collection[str] = tuple(ALL_SCHEMAS),
+) -> None:
     """Raise one error that names every missing column, wrong type and missing `required` table.
 
     This matters because reading Parquet with a declared schema fills a missing column with nulls.
+    The `optional` tables are checked if they are there.
     """
-    problems = []
-    for name in ALL_SCHEMAS:
-        if name in sources:
-            problems += schema_problems(name, sources.stored_schema(name))
-        elif name in required:
-            problems.append(f"{name} is missing")
+
+    def problems_of(name: str) -> list[str]:
+        if name not in sources:
+            return [f"{name} is missing"] if name in required else []
+        try:
+            return schema_problems(name, sources.stored_schema(name))
+        except AnalysisException as error:
+            has_no_file_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            return [] if has_no_file_yet else [f"{name} cannot be read: {error.getMessage()}"]
+
+    names = [name for name in ALL_SCHEMAS if name in required or name in optional]
+    with ThreadPoolExecutor() as pool:  # Each table's footer is a small Spark job.
+        problems = [problem for found in pool.map(problems_of, names) for problem in found]
     if problems:
         raise SchemaError("; ".join(problems))
 
@@ -64,9 +78,9 @@ def column_completeness(name: str, table: DataFrame) -> DataFrame:
     return table.selectExpr(f"array({', '.join(reports)}) AS reports").select(F.inline("reports"))
 
 
-def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Fail if a source has the wrong schema; otherwise report the completeness of every column."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     check_schemas(sources)
     reports = [column_completeness(name, sources[name]) for name in SOURCE_SCHEMAS]
     return reduce(DataFrame.union, reports)

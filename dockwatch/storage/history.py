@@ -6,7 +6,7 @@ import logging
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -41,9 +41,9 @@ RUNS = columns(
 class Run:
     """The figures of one run, filled in as it goes. `run_id` labels its write to the ledger."""
 
-    run_number: int
     job: str
     clock: datetime
+    run_number: int | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     status: str = "succeeded"
     staged_rows: int = 0
@@ -66,19 +66,22 @@ class Run:
 
 
 class RunHistory:
-    """The runs that have used one state folder, numbered from 1."""
+    """The runs that have used one state folder, numbered from 1 in the order in which they ended."""
 
     def __init__(self, folder: Folder) -> None:
         self._runs = StoredTable(folder, RUNS)
 
+    def exists(self) -> bool:
+        return self._runs.exists()
+
     def read(self) -> DataFrame:
         return self._runs.read()
 
     @contextmanager
     def recording(self, job: str, clock: datetime) -> Iterator[Run]:
         """Time the block and store its figures. An error is stored too, and raised again."""
-        run = Run(self._runs.next_number(), job, clock)
-        logger.info("%s: run %d started with clock %s", job, run.run_number, clock)
+        run = Run(job, clock)
+        logger.info("%s: run %s started with clock %s", job, run.run_id, clock)
         started = time.monotonic()
         try:
             yield run
@@ -91,8 +94,15 @@ class RunHistory:
             self._store(run)
 
     def _store(self, run: Run) -> None:
-        values = [
-            (instant(value) if isinstance(value, datetime) else F.lit(value)).alias(name)
-            for name, value in asdict(run).items()
-        ]
-        self._runs.append(self._runs.folder.spark.range(1, numPartitions=1).select(*values))
+        """If another run takes the number meanwhile, this one takes the next."""
+        while (number := self._runs.newest_number() + 1) != run.run_number:
+            run.run_number = number
+            values = [
+                (instant(value) if isinstance(value, datetime) else F.lit(value)).alias(name)
+                for name, value in asdict(run).items()
+            ]
+            with suppress(FileExistsError):
+                row = self._runs.folder.spark.range(1, numPartitions=1).select(*values)
+                self._runs.append(row, number=number)
+                return
+        raise OSError(f"run {number} could not be added to {self._runs.folder.path}")

@@ -3,12 +3,16 @@
 Parquet rows cannot be updated, and rewriting the ledger on every run would cost more with each
 year of history. So the ledger is two tables that only grow: the entries, and the ids of the
 entries that were notified. Each change is one atomic append, sized by what changed.
+
+The append that flags a whole backlog says in its label how far the ledger is now settled, so the
+next notification opens only what was written since.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +30,11 @@ from dockwatch.sources.schemas import (
     columns,
     extend,
 )
-from dockwatch.storage.tables import StoredTable
+from dockwatch.storage.tables import SNAPSHOT, StoredTable
 
 ENTRY_ID = "entry_id"
 INITIAL = "initial"
+SETTLED = "settled"
 
 # The incident key is not unique, so each entry has an id. Compaction fills in `source_rows`.
 ENTRIES = extend(ALERT_LEDGER, source_rows=LONG, entry_id=TEXT)
@@ -44,6 +49,29 @@ WRITE_ORDER = (
 )
 
 
+class Settlement(NamedTuple):
+    """Nothing of at least `threshold` is pending in the batches of entries up to `entries`.
+
+    Any flags for later entries are in the batches of ids after `notified`.
+    """
+
+    entries: int
+    notified: int
+    threshold: Decimal
+
+    @property
+    def label(self) -> str:
+        return f"{SETTLED}_{self.entries}_{self.notified}_{Decimal(self.threshold):f}"
+
+
+class Backlog(NamedTuple):
+    """The pending `entries`, the settlement that they follow, and the one that flagging them is."""
+
+    entries: DataFrame
+    since: Settlement
+    until: Settlement
+
+
 class Ledger:
     """A ledger stored under `folder`. One job may insert while another marks."""
 
@@ -52,7 +80,7 @@ class Ledger:
         self._notified = StoredTable(folder / "notified", columns(entry_id=TEXT))
 
     def exists(self) -> bool:
-        return bool(self._entries.batches())
+        return self._entries.exists()
 
     def create(self, initial_rows: DataFrame | None = None) -> None:
         """Create the ledger, empty or with `initial_rows`. An existing one is left alone."""
@@ -71,10 +99,28 @@ class Ledger:
         """The ledger as its users see it."""
         return self.entries().select(*ALERT_LEDGER.names)
 
+    def publish_as(self, name: str) -> None:
+        """Create or replace a view in the catalog that always shows the ledger as it stands."""
+        flag = "if(notified.entry_id IS NULL, email_notified, true) AS email_notified"
+        shown = [flag if column == "email_notified" else column for column in ALERT_LEDGER.names]
+        self._entries.folder.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(shown)} "
+            f"FROM ({self._entries.as_sql()}) entries "
+            f"LEFT JOIN ({self._notified.as_sql()}) notified ON entries.entry_id = notified.entry_id"
+        )
+
     def pending(self, threshold: Decimal) -> DataFrame:
         """The entries that await notification."""
-        unsent = self._entries.read().where(is_pending(threshold))
-        return unsent.join(self._notified.read(), ENTRY_ID, "left_anti")
+        return self.backlog(threshold).entries
+
+    def backlog(self, threshold: Decimal) -> Backlog:
+        """All that is pending, whatever its age. After the threshold is lowered, all is read once."""
+        since = self._settlement(threshold)
+        notified = self._notified.newest_number()
+        until = Settlement(self._entries.newest_number(), notified, threshold)
+        entries = self._entries.rows_of(self._entries.live_batches(since.entries, until.entries))
+        unsent = entries.where(is_pending(threshold))
+        return Backlog(unsent.join(self._flagged_since(since), ENTRY_ID, "left_anti"), since, until)
 
     def marked(self) -> DataFrame:
         """The rows that were flagged since the ledger was created or last compacted."""
@@ -85,9 +131,13 @@ class Ledger:
         """The rows that were inserted under `label` or `<label>-…`, as they were written."""
         return self._entries.read_labelled(label).select(*ALERT_LEDGER.names)
 
+    def just_written(self, label: str) -> DataFrame:
+        """The rows of a recent insert, found without listing the older ones."""
+        return self._entries.read_recent(label).select(*ALERT_LEDGER.names)
+
     def has_write(self, label: str) -> bool:
-        """Whether an insert or import with this label was completed."""
-        return self._entries.has(label)
+        """Whether an import, or an insert that added rows, was completed under this label."""
+        return bool(self._entries.labelled(label))
 
     def insert_new(
         self,
@@ -104,13 +154,23 @@ class Ledger:
         entries = alerts.withColumns(
             {"email_notified": F.lit(False), "inserted_ts": instant(clock), "source_rows": F.lit(1)}
         )
-        recent = None if since is None else F.col(EVENT_TIME) >= instant(since)
-        return self._entries.append_unseen(entries, INCIDENT_KEY, label, among=recent)
+        recent = F.lit(True) if since is None else F.col(EVENT_TIME) >= instant(since)
+        return self._entries.append_unseen(
+            entries, INCIDENT_KEY, label, among=lambda: self._entries.read().where(recent)
+        )
 
     def mark_notified(self, entries: DataFrame) -> int:
         """Flag exactly these entries, not rows that arrived since; return how many changed."""
         return self._notified.append_unseen(entries.select(ENTRY_ID).distinct(), [ENTRY_ID])
 
+    def settle(self, backlog: Backlog) -> int:
+        """Flag a whole backlog, so that no later one reads its batches; return how many changed."""
+        if backlog.until.entries == backlog.since.entries:
+            return 0
+        number = self._notified.newest_number() + 1
+        ids = backlog.entries.join(self._flagged_since(backlog.until), ENTRY_ID, "left_anti")
+        return self._notified.append(ids, backlog.until.label, number)
+
     def compact(self) -> int:
         """Rewrite the ledger as one entry per incident, and return the number of entries.
 
@@ -119,10 +179,23 @@ class Ledger:
         meanwhile.
         """
         remaining = self._entries.rewrite(lambda old: _first_writes(self._with_current_flags(old)))
-        if self._notified.batches():
+        if self._notified.exists():
             self._notified.rewrite(lambda folded_in: folded_in.limit(0))
         return remaining
 
+    def _settlement(self, threshold: Decimal) -> Settlement:
+        """The latest one since the last compaction that holds for this threshold."""
+        for batch in self._notified.recent_batches():
+            kind, *values = batch.label.split("_")
+            if kind == SETTLED and Decimal(values[2]) <= threshold:
+                return Settlement(int(values[0]), int(values[1]), threshold)
+            if kind == SNAPSHOT:
+                break
+        return Settlement(0, 0, threshold)
+
+    def _flagged_since(self, settlement: Settlement) -> DataFrame:
+        return self._notified.rows_of(self._notified.live_batches(settlement.notified))
+
     def _with_current_flags(self, entries: DataFrame) -> DataFrame:
         notified = self._notified.read().withColumn("_notified", F.lit(True))
         return (

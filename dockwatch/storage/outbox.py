@@ -29,9 +29,14 @@ class Outbox:
     def __init__(self, folder: Folder) -> None:
         self._messages = StoredTable(folder, MESSAGES)
 
-    def post(self, messages: DataFrame) -> int:
-        """Add the messages that are not there yet, all or none, and return their number."""
-        return self._messages.append_unseen(messages, ["digest_id"])
+    def post(self, messages: DataFrame, occasion: str = "digests") -> int:
+        """Add the messages, all or none, and return how many were new.
+
+        A retry names the same `occasion`, so only the recent posts for that one are consulted.
+        """
+        return self._messages.append_unseen(
+            messages, ["digest_id"], occasion, among=lambda: self._messages.read_recent(occasion)
+        )
 
     def read(self) -> DataFrame:
         """One row per message."""

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from dockwatch.folders import Folder, state_folder
 from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import DOUBLE, INT, LONG, TEXT, columns
-from dockwatch.storage.history import RunHistory
+from dockwatch.sources.schemas import DOUBLE, LONG, OPTIONAL_SCHEMAS, TEXT, columns
+from dockwatch.sources.validation import check_schemas
+from dockwatch.storage.history import Run, RunHistory
 from dockwatch.storage.ledger import Ledger
 from dockwatch.storage.outbox import Outbox
 from dockwatch.storage.tables import StoredTable
 
 # The alerts that a run could not deliver. Its error is in the run history.
 UNSENT = columns(
-    run_number=INT,
+    run_id=TEXT,
     wh_id=TEXT,
     po_number=TEXT,
     item_number=TEXT,
@@ -35,15 +40,30 @@ class AlertState:
 
     @classmethod
     def open(cls, sources: Sources, state_dir: str | None) -> AlertState:
-        """Open the state. If it has no ledger yet, copy the source table `alert_ledger` into it.
+        """Open the state and give it a ledger, outside any recorded run."""
+        state = cls(state_folder(sources.spark, state_dir))
+        state._adopt_ledger(sources)
+        return state
+
+    @contextmanager
+    def running(
+        self, job: str, clock: datetime, sources: Sources, reads: Collection[str] = ()
+    ) -> Iterator[Run]:
+        """A recorded run. It fails before writing anything if a table that it `reads` is wrong."""
+        with self.history.recording(job, clock) as run:
+            check_schemas(sources, reads, optional=OPTIONAL_SCHEMAS if reads else ())
+            self._adopt_ledger(sources)
+            yield run
+
+    def _adopt_ledger(self, sources: Sources) -> None:
+        """If the state has no ledger yet, copy the source table `alert_ledger` into it.
 
         Without such a table, the first insert creates the ledger. A run that fails earlier, say on
         a mistyped source folder, therefore leaves no empty ledger in the way of the real one.
         """
-        state = cls(state_folder(sources.spark, state_dir))
-        if "alert_ledger" in sources:
-            state.ledger.create(sources["alert_ledger"])
-        return state
+        if "alert_ledger" in sources and not self.ledger.exists():
+            check_schemas(sources, ["alert_ledger"], optional=())
+            self.ledger.create(sources["alert_ledger"])
 
 
 def ledger_rows(sources: Sources, live_state: str | None) -> DataFrame:

@@ -4,12 +4,18 @@ Spark's own append mode shows files one by one, and its overwrite mode deletes t
 first. Here each write goes to a hidden folder, which is then renamed to the table's next
 partition, `batch=<number>/label=<label>`. That takes an atomic rename, as Structured Streaming's
 checkpoints do. Of two overlapping writes only one gets the number; the other fails.
+
+The cost of a write does not grow with a table's age. Batches are numbered without gaps, so the
+newest is found by bisection, and runs of small batches are also kept as one copy under `_folds`,
+which readers open in their place.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import count, islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,13 +29,24 @@ from dockwatch.sources.schemas import LONG, TEXT, extend
 
 SNAPSHOT = "snapshot"
 
-# A state table is folded into one snapshot once reading it means opening this many batches.
+# A state table is rewritten as one snapshot once reading it means opening this many batches.
 MAX_LIVE_BATCHES = 64
 
+# Other tables fold each run of this many batches, and of as many folds, unless they are large.
+FOLD_BATCHES = 16
+MAX_FOLD_BYTES = 16 * 2**30
+FOLD_FILE_BYTES = 64 * 2**20
+
+# A write that is retried is looked for among this many of the newest.
+RECENT_BATCHES = 32
+
 
 class Batch(NamedTuple):
+    """A published write, or a fold of the `span` writes up to and including that number."""
+
     number: int
     label: str
+    span: int = 1
 
 
 class StoredTable:
@@ -50,113 +67,196 @@ class StoredTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.id_column = id_column
-
-    def batches(self) -> list[Batch]:
-        """The published batches, oldest first."""
-        folders = [path.split("/")[-2:] for path in self.folder.glob("batch=*/label=*")]
+        self._newest = 0
+        self._found: dict[tuple[int, int], Batch] = {}
+
+    def newest_number(self) -> int:
+        """0 if nothing has been published."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.holds(f"batch={number}")
+
+        if not self._newest and is_free(1):
+            # The table is new, or its superseded batches were cleared away.
+            numbers = [int(path.rpartition("=")[2]) for path in self.folder.glob("batch=*")]
+            self._newest = max(numbers, default=0)
+        known = self._newest
+        beyond = next(known + 2**power for power in count() if is_free(known + 2**power))
+        self._newest = bisect_left(range(beyond), True, lo=known + 1, key=is_free) - 1
+        return self._newest
+
+    def exists(self) -> bool:
+        return self.newest_number() > 0
+
+    def recent_batches(self) -> Iterator[Batch]:
+        """The last few writes, newest first."""
+        numbers = islice(range(self.newest_number(), 0, -1), RECENT_BATCHES)
+        return takewhile(bool, map(self._find, numbers))
+
+    def live_batches(self, after: int = 0, through: int | None = None) -> list[Batch]:
+        """The fewest batches and folds that hold these writes' rows, from any snapshot on."""
+        batches, number = [], self.newest_number() if through is None else through
+        while number > after and not (batches and batches[-1].label == SNAPSHOT):
+            spans = [span for span in self._fold_spans(number) if span <= number - after]
+            found = (self._find(number, span) for span in reversed([1, *spans]))
+            if not (batch := next(filter(None, found), None)):
+                raise FileNotFoundError(f"{self.folder.path} has lost batch {number}")
+            batches.append(batch)
+            number -= batch.span
+        return batches[::-1]
+
+    def labelled(self, label: str) -> list[Batch]:
+        """All writes under `label` or `<label>-…`. Unlike the rest, this lists the whole table."""
+        folders = [path.split("/")[-2:] for path in self.folder.glob(f"batch=*/label={label}*")]
         values = [[name.partition("=")[2] for name in names] for names in folders]
-        return sorted(Batch(int(number), label) for number, label in values)
-
-    def live_batches(self) -> list[Batch]:
-        """The batches that no snapshot has superseded."""
-        batches = self.batches()
-        first = max((batch.number for batch in batches if batch.label == SNAPSHOT), default=0)
-        return [batch for batch in batches if batch.number >= first]
-
-    def next_number(self) -> int:
-        """Writes take this before they look at the table, and so fail if it changes meanwhile."""
-        return max((batch.number for batch in self.batches()), default=0) + 1
-
-    def has(self, label: str) -> bool:
-        return any(batch.label == label for batch in self.batches())
+        batches = [Batch(int(number), found) for number, found in values]
+        return [batch for batch in batches if f"{batch.label}-".startswith(f"{label}-")]
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not show in the returned frame."""
-        return self._rows(self.live_batches())
+        return self.rows_of(self.live_batches())
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows written under `label` or `<label>-…`, even if a snapshot has superseded them."""
-        return self._rows([b for b in self.batches() if f"{b.label}-".startswith(f"{label}-")])
+        return self.rows_of(self.labelled(label))
+
+    def read_recent(self, label: str) -> DataFrame:
+        """The rows of the recent writes under exactly this label."""
+        return self.rows_of(self._recent(label))
 
-    def read_without(self, label: str) -> DataFrame:
-        """The rows as they were before the batch `label` was added, if it was."""
-        return self._rows([batch for batch in self.live_batches() if batch.label != label])
+    def read_before(self, label: str) -> DataFrame:
+        """The rows as they were before the recent batch `label` was added, if it was."""
+        own = self._recent(label)
+        return self.rows_of(self.live_batches(through=own[-1].number - 1 if own else None))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
+    def rows_of(self, batches: Sequence[Batch], *extra: str) -> DataFrame:
+        spark, schema = self.folder.spark, extend(self.schema, batch=LONG, label=TEXT)
+        names = [*self.schema.names, *extra]
+        if not batches:
+            blanks = [f"CAST(NULL AS {schema[n].dataType.simpleString()}) AS {n}" for n in names]
+            return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
+        parts = []
+        for span in sorted({batch.span for batch in batches}):
+            base = self._home(span).path
+            paths = [f"{base}/batch={b.number}/label={b.label}" for b in batches if b.span == span]
+            parts.append(spark.read.schema(schema).option("basePath", base).parquet(*paths))
+        return reduce(DataFrame.union, [part.selectExpr(*names) for part in parts])
+
+    def as_sql(self) -> str:
+        """A query for the table's rows that stays current. It lists all batches whenever it runs."""
+        if not self.exists():
+            self.append(self.read())
+        files = f"parquet.`{self.folder.path}`"
+        start = f"SELECT coalesce(max(batch), 0) FROM {files} WHERE label = '{SNAPSHOT}'"
+        return f"SELECT {', '.join(self.schema.names)} FROM {files} WHERE batch >= ({start})"
+
+    def append(self, rows: DataFrame, label: str | None = None, number: int | None = None) -> int:
         """Add `rows`, matching columns by name, and return how many were added.
 
-        A label is written at most once, so a labelled append can be retried blindly.
+        A recent label is not written again, so a labelled append can be retried blindly. With a
+        `number`, the write fails if another has taken that number.
         """
-        number = self.next_number()
-        return 0 if label and self.has(label) else self._publish(rows, number, label)
+        number = number or self.newest_number() + 1
+        if label and self._recent(label):
+            return 0
+        return self._publish(rows, number, label, even_if_empty=bool(label))
 
     def append_unseen(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         label: str | None = None,
-        among: Column | None = None,
+        among: Callable[[], DataFrame] | None = None,
     ) -> int:
         """Append only the rows whose key the table lacks, which makes a retry add nothing.
 
-        `among` narrows the stored rows that could hold such a key, so that scans skip the rest.
+        `among` reads the stored rows that could hold such a key, if not all can. The number is
+        taken before that, so the write fails if the table changes meanwhile.
         """
-        number = self.next_number()
-        known = self.read() if among is None else self.read().where(among)
-        unseen = lookup(rows, known.select(*keys).distinct(), keys, "left_anti")
-        return self._publish(unseen, number, label)
+        number = self.newest_number() + 1
+        known = (among or self.read)().select(*keys).distinct()
+        return self._publish(lookup(rows, known, keys, "left_anti"), number, label)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace all rows by `change` of them. The old ones stay readable until that is done."""
-        number = self.next_number()
-        return self._publish(change(self.read()), number, SNAPSHOT)
+        number = self.newest_number() + 1
+        return self._publish(change(self.read()), number, SNAPSHOT, even_if_empty=True)
 
-    def _rows(self, batches: Sequence[Batch], *extra: str) -> DataFrame:
-        spark, schema = self.folder.spark, extend(self.schema, batch=LONG, label=TEXT)
-        names = [*self.schema.names, *extra]
-        if not batches:
-            blanks = [f"CAST(NULL AS {schema[n].dataType.simpleString()}) AS {n}" for n in names]
-            return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
-        paths = [f"{self.folder.path}/batch={number}/label={label}" for number, label in batches]
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).selectExpr(*names)
+    def _home(self, span: int) -> Folder:
+        return self.folder if span == 1 else self.folder / f"_folds/{span}"
+
+    def _find(self, number: int, span: int = 1) -> Batch | None:
+        """What is published never changes, so it is looked up only once."""
+        if (number, span) not in self._found:
+            for path in self._home(span).glob(f"batch={number}/label=*"):
+                self._found[number, span] = Batch(number, path.rpartition("=")[2], span)
+        return self._found.get((number, span))
+
+    def _recent(self, label: str) -> list[Batch]:
+        return [batch for batch in self.recent_batches() if batch.label == label]
 
-    def _publish(self, rows: DataFrame, number: int, label: str | None) -> int:
-        hidden = self.folder / f"_writing-{uuid.uuid4().hex}"
+    def _fold_spans(self, number: int) -> Iterator[int]:
+        """The sizes of the folds that can end with this batch, smallest first."""
+        return takewhile(lambda span: number % span == 0, (FOLD_BATCHES**n for n in count(1)))
+
+    def _publish(
+        self, rows: DataFrame, number: int, label: str | None, even_if_empty: bool = False
+    ) -> int:
         if self.id_column:
             rows = rows.withColumn(self.id_column, F.uuid())
+        written = self._write(rows, Batch(number, label or "rows"), even_if_empty or number == 1)
+        if written or even_if_empty:
+            for span in self._fold_spans(number):
+                self._fold(number, span)
+        return written
+
+    def _fold(self, number: int, span: int) -> None:
+        parts = self.live_batches(number - span, number)
+        sizes = [(self._home(part.span) / f"batch={part.number}").size() for part in parts]
+        if len(parts) > 1 and sum(sizes) <= MAX_FOLD_BYTES:
+            label = SNAPSHOT if parts[0].label == SNAPSHOT else "rows"
+            rows = self.rows_of(parts).coalesce(sum(sizes) // FOLD_FILE_BYTES + 1)
+            self._write(rows, Batch(number, label, span), even_if_empty=True)
+
+    def _write(self, rows: DataFrame, batch: Batch, even_if_empty: bool) -> int:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
+        written, home = Observation(), self._home(batch.span)
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.partitionBy(*self.partition_by).parquet(f"{hidden.path}/label={label or 'rows'}")
-        hidden.rename(self.folder / f"batch={number}")
+        with home.staging() as hidden:
+            writer.partitionBy(*self.partition_by).parquet(f"{hidden.path}/label={batch.label}")
+            if written.get["rows"] or even_if_empty:
+                hidden.rename(home / f"batch={batch.number}")
         return written.get["rows"]
 
 
 class StateTable(StoredTable):
     """A table that a stream reads on every arrival, and that therefore keeps itself to few batches.
 
-    Rows that do not meet `retain` expire whenever the batches are folded.
+    Rows that do not meet `retain` expire whenever it is rewritten.
     """
 
     def __init__(self, folder: Folder, schema: StructType, retain: Column | None = None) -> None:
         super().__init__(folder, schema)
         self.retain = retain
 
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
+    def append(self, rows: DataFrame, label: str | None = None, number: int | None = None) -> int:
         # Never on a replay: the newest batch must stay apart for `read_touched_by`.
-        if len(self.live_batches()) >= MAX_LIVE_BATCHES and not (label and self.has(label)):
+        if len(self.live_batches()) >= MAX_LIVE_BATCHES and not (label and self._recent(label)):
             self.rewrite(lambda old: old if self.retain is None else old.where(self.retain))
-        return super().append(rows, label)
+        return super().append(rows, label, number)
 
     def read_touched_by(self, label: str, keys: Sequence[str]) -> DataFrame:
         """The rows of the newest batch, `label`, and the older rows that share a key with them."""
-        own = self.read_labelled(label)
+        own = self.read_recent(label)
         touched = own.select(*keys).distinct()
-        return own.union(lookup(self.read_without(label), touched, keys, "left_semi"))
+        return own.union(lookup(self.read_before(label), touched, keys, "left_semi"))
+
+    def _fold_spans(self, number: int) -> Iterator[int]:
+        """Its snapshots make folds unnecessary."""
+        return iter(())
 
 
 class KeyedTable(StateTable):
@@ -172,7 +272,7 @@ class KeyedTable(StateTable):
     def read(self, keys_in: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those of the keys that occur in `keys_in`."""
         batches = self.live_batches()
-        rows = self._rows(batches, "batch")
+        rows = self.rows_of(batches, "batch")
         if keys_in is not None:
             rows = lookup(rows, keys_in.select(*self.keys).distinct(), self.keys, "left_semi")
         if len(batches) > 1:
@@ -182,7 +282,7 @@ class KeyedTable(StateTable):
 
     def with_stored_rows(self, changes: DataFrame) -> DataFrame:
         """`changes` and the current rows of their keys: the input from which to merge an update."""
-        if not self.batches():
+        if not self.exists():
             return changes
         changes = checkpoint(changes)
         return changes.unionByName(self.read(keys_in=changes))

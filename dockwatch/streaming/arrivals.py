@@ -14,6 +14,7 @@ from dockwatch.plans.narrowing import narrowed_to_damage
 from dockwatch.plans.qualifying import watched_transactions
 from dockwatch.settings import Settings
 from dockwatch.sources.catalog import Sources
+from dockwatch.sources.validation import check_schemas
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class Arrival:
 
 
 def source_stream(sources: Sources, name: str, settings: Settings) -> DataFrame:
+    check_schemas(sources, [name], optional=())
     return sources.stream(name, settings.files_per_arrival)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from dockwatch.checkpoints import checkpoint
 from dockwatch.folders import Folder, state_folder
 from dockwatch.functions.times import instant
+from dockwatch.jobs.alerting import priced, record_alerts
 from dockwatch.jobs.costs import CostTable
 from dockwatch.jobs.notify import notify_pending
-from dockwatch.operators.joins import lookup
-from dockwatch.plans.alerts import current_alerts
+from dockwatch.plans.alerts import RULE_SOURCES, current_alerts
 from dockwatch.plans.costs import ORDER_TIME, PART
 from dockwatch.plans.digests import row_html
 from dockwatch.plans.events import damage_findings
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, INCIDENT_KEY, TEXT, TIME, TRAN_LOG, columns
+from dockwatch.sources.validation import check_schemas
 from dockwatch.storage.ledger import INITIAL
 from dockwatch.storage.state import AlertState
 from dockwatch.storage.tables import StateTable, StoredTable
@@ -32,7 +33,7 @@ INCIDENTS = columns(wh_id=TEXT, po_number=TEXT, item_number=TEXT, start_tran_dat
 
 def stream_detect(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -41,29 +42,41 @@ def stream_detect(
     The window's rows are kept, because one incident can be spread over several arrivals. Each
     arrival tests the incidents that it adds to, on all their rows so far.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
+    check_schemas(sources, RULE_SOURCES)
     state = AlertState.open(sources, state_dir)
-    detect = partial(_record_arrival, sources, state)
+
+    def detect(arrival: Arrival) -> None:
+        window_rows = _window_rows(state.folder / DETECT, arrival.settings)
+        window_rows.append(arrival.rows, arrival.label)
+        log = window_rows.read_touched_by(arrival.label, LOG_INCIDENT_KEY)
+        _record(sources.replacing(tran_log=log), state, arrival)
+
     for_each_arrival(_window_stream(sources, settings), detect, state.folder / DETECT, settings)
     return state.ledger.written_as(DETECT)
 
 
 def stream_alert_job(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The whole alert job, run on every arrival instead of on a schedule. Returns the ledger.
 
-    It detects as `stream_detect` does, and can take over that stream's state.
+    Each arrival has the whole window judged again, so an incident is still recorded if its order
+    becomes ready or its item gets a price later. It can take over the state of `stream_detect`.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     state = AlertState.open(sources, state_dir)
 
     def alert(arrival: Arrival) -> None:
-        with state.history.recording("stream_alert_job", arrival.settings.clock) as run:
-            run.inserted_rows = _record_arrival(sources, state, arrival)
+        now = arrival.settings
+        with state.running("stream_alert_job", now.clock, sources, RULE_SOURCES) as run:
+            window_rows = _window_rows(state.folder / DETECT, now)
+            window_rows.append(arrival.rows, arrival.label)
+            window = priced(sources, state).replacing(tran_log=window_rows.read())
+            record_alerts(window, state.ledger, now, run)
             notify_pending(state, settings, run)
         run.raise_if_failed()
 
@@ -73,17 +86,18 @@ def stream_alert_job(
 
 def stream_detect_live_prices(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Detect with both the log and the purchase lines as streams; return the rows this has added.
 
-    Each arrival tests the window's incidents of every item for which it brings damage or a
-    purchase line, so a new price can lift an earlier incident over the threshold. With a poll
-    interval it runs continuously, and the window moves on with the wall clock.
+    Each arrival takes in all waiting purchase lines and has the whole window judged again, so a
+    new price, or an order that has become ready, can turn an earlier incident into an alert. With
+    a poll interval it runs continuously, and the window moves on with the wall clock.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
+    check_schemas(sources, RULE_SOURCES)
     state = AlertState.open(sources, state_dir)
     folder = state.folder / "live_prices"
     costs = CostTable(folder / "costs")
@@ -94,11 +108,12 @@ def stream_detect_live_prices(
         window_rows = _window_rows(folder, arrival.settings)
         window_rows.append(rows.where(is_log_row), arrival.label)
         costs.merge(rows.where(~is_log_row))
-        items = rows.select(F.coalesce("item_number", PART).alias("item_number")).distinct()
-        log = lookup(window_rows.read(), items, ["item_number"], "left_semi")
-        _record(sources.replacing(tran_log=log, po_lines=costs.as_po_lines()), state, arrival)
+        current = sources.replacing(tran_log=window_rows.read(), po_lines=costs.as_po_lines())
+        _record(current, state, arrival)
 
-    purchases = source_stream(sources, "po_lines", settings).select(PART, ORDER_TIME, "unit_cost")
+    # An alert is never taken back, so damage must not be judged while newer prices are waiting.
+    all_waiting = replace(settings, files_per_arrival=None)
+    purchases = source_stream(sources, "po_lines", all_waiting).select(PART, ORDER_TIME, "unit_cost")
     both = _window_stream(sources, settings).unionByName(purchases, allowMissingColumns=True)
     for_each_arrival(both, detect, folder, settings)
     return state.ledger.written_as(folder.name)
@@ -106,7 +121,7 @@ def stream_detect_live_prices(
 
 def stream_notify(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -126,7 +141,7 @@ def stream_notify(
             notify_pending(state, settings, run, scope=arrival.label)
         run.raise_if_failed()
 
-    ledger_rows = source_stream(Sources(spark, source_dir), "alert_ledger", settings)
+    ledger_rows = source_stream(Sources(spark, source), "alert_ledger", settings)
     for_each_arrival(ledger_rows, announce, state.folder / "notify", settings)
     listed = state.outbox.listed_alerts()
     return listed.select("digest_id", *INCIDENT_KEY, row_html().alias("row_html"))
@@ -134,7 +149,7 @@ def stream_notify(
 
 def stream_dedup(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -143,7 +158,7 @@ def stream_dedup(
     The announced table is the only state, and only its part inside the window is consulted. The
     window follows the clock, not the rows, so a future-dated row cannot push others out of it.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     folder = state_folder(spark, state_dir) / "dedup"
     announced = StoredTable(folder / "announced", INCIDENTS)
 
@@ -157,13 +172,6 @@ def stream_dedup(
     return announced.read()
 
 
-def _record_arrival(sources: Sources, state: AlertState, arrival: Arrival) -> int:
-    window_rows = _window_rows(state.folder / DETECT, arrival.settings)
-    window_rows.append(arrival.rows, arrival.label)
-    log = window_rows.read_touched_by(arrival.label, LOG_INCIDENT_KEY)
-    return _record(sources.replacing(tran_log=log), state, arrival)
-
-
 def _record(sources: Sources, state: AlertState, arrival: Arrival) -> int:
     settings = arrival.settings
     alerts = current_alerts(sources, settings)

@@ -10,7 +10,7 @@ from dockwatch.functions.money import sum_or_zero
 from dockwatch.jobs.costs import CostTable
 from dockwatch.plans.costs import ORDER_TIME, PART
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import EVENT_TIME, TEXT, TRAN_LOG, extend
 from dockwatch.storage.tables import StoredTable
 from dockwatch.streaming.arrivals import Arrival, for_each_arrival, source_stream
@@ -21,7 +21,7 @@ TIMED_LOG = extend(TRAN_LOG, arrival=TEXT)
 
 def stream_late_data(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_late_data(
         .otherwise(ON_TIME)
     )
     damage = (
-        source_stream(Sources(spark, source_dir), "tran_log", settings)
+        source_stream(Sources(spark, source), "tran_log", settings)
         .where(F.col("tran_type") == settings.damage_type)
         .withColumn("arrival", timeliness)
     )
@@ -60,7 +60,7 @@ def stream_late_data(
 
 def stream_latest_costs(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -70,7 +70,7 @@ def stream_latest_costs(
     """
     folder = state_folder(spark, state_dir) / "latest_costs"
     costs = CostTable(folder / "costs")
-    purchases = source_stream(Sources(spark, source_dir), "po_lines", settings)
+    purchases = source_stream(Sources(spark, source), "po_lines", settings)
     for_each_arrival(
         purchases.select(PART, ORDER_TIME, "unit_cost"),
         lambda arrival: costs.merge(arrival.rows),

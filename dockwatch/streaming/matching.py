@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint, checkpoint_and_measure
 from dockwatch.folders import state_folder
 from dockwatch.functions.predicates import all_present
-from dockwatch.functions.times import instant
-from dockwatch.operators.joins import band_join
+from dockwatch.functions.times import time_bucket
+from dockwatch.operators.joins import band_join, lookup
+from dockwatch.plans.narrowing import MAX_BROADCAST_KEYS
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
-from dockwatch.sources.schemas import EVENT_TIME, INT, LINE_KEY, LONG, TEXT, TIME, columns
+from dockwatch.sources.catalog import Source, Sources
+from dockwatch.sources.schemas import DATE, EVENT_TIME, INT, LINE_KEY, LONG, TEXT, TIME, columns
 from dockwatch.storage.tables import StoredTable
 from dockwatch.streaming.arrivals import Arrival, for_each_arrival, source_stream
 
@@ -25,6 +27,7 @@ ENTRIES = columns(
     tran_type=TEXT,
     start_tran_date_time=TIME,
     tran_qty=INT,
+    event_date=DATE,
 )
 PAIRS = columns(
     damage_id=LONG,
@@ -40,7 +43,7 @@ PAIRS = columns(
 
 def stream_receipt_damage_match(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
     reach: timedelta = timedelta(hours=2),
@@ -51,7 +54,7 @@ def stream_receipt_damage_match(
     written by the arrival that brings the second of its two entries.
     """
     folder = state_folder(spark, state_dir) / "receipt_matches"
-    entries = StoredTable(folder / "entries", ENTRIES)
+    entries = StoredTable(folder / "entries", ENTRIES, partition_by=["event_date"])
     pairs = StoredTable(folder / "pairs", PAIRS)
 
     def pair_up(damage_side: DataFrame, receipt_side: DataFrame) -> DataFrame:
@@ -67,26 +70,45 @@ def stream_receipt_damage_match(
         return band_join(damage, receipts, LINE_KEY, "damage_ts", "receipt_ts", reach)
 
     def match(arrival: Arrival) -> None:
-        near = _within_reach(arrival.rows, reach) if entries.batches() else F.lit(False)
-        entries.append_unseen(arrival.rows.distinct(), ["tran_log_id"], arrival.label, among=near)
-        new = entries.read_labelled(arrival.label)
-        old = entries.read_without(arrival.label).where(near)
-        pairs.append(pair_up(new, new.union(old)).union(pair_up(old, new)), arrival.label)
+        new = checkpoint(arrival.rows.distinct())
+        if entries.exists():
+            old = checkpoint(within_reach(entries.read_before(arrival.label), new, reach))
+            new = checkpoint(new.join(old, "tran_log_id", "left_anti"))
+            found = pair_up(new, new.union(old)).union(pair_up(old, new))
+        else:
+            found = pair_up(new, new)
+        entries.append(new, arrival.label)
+        pairs.append(found, arrival.label)
 
     both_sides = (
-        source_stream(Sources(spark, source_dir), "tran_log", settings)
+        source_stream(Sources(spark, source), "tran_log", settings)
         .withColumnRenamed("control_number", "po_number")
         .where(F.col("tran_type").isin(settings.damage_type, settings.receipt_type))
         .where(all_present(*LINE_KEY, EVENT_TIME))
+        .withColumn("event_date", F.col(EVENT_TIME).cast("date"))
         .select(*ENTRIES.names)
     )
     for_each_arrival(both_sides, match, folder, settings)
     return pairs.read()
 
 
-def _within_reach(rows: DataFrame, reach: timedelta) -> Column:
-    """An entry is near the event times of `rows`. Literal bounds let scans skip all others."""
-    first, last = rows.agg(F.min(EVENT_TIME), F.max(EVENT_TIME)).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(EVENT_TIME).between(instant(first) - F.lit(reach), instant(last) + F.lit(reach))
+def within_reach(stored: DataFrame, arrived: DataFrame, reach: timedelta) -> DataFrame:
+    """The stored entries on the lines of `arrived` and near their times, copies included.
+
+    Only the days around those times are opened, and other lines are dropped as they are scanned,
+    unless the arrival has too many lines to broadcast.
+    """
+    time, bucket = F.col(EVENT_TIME), time_bucket(F.col(EVENT_TIME), reach)
+    days = F.sequence((time - F.lit(reach)).cast("date"), (time + F.lit(reach)).cast("date"))
+    slots = F.array(*[F.xxhash64(*LINE_KEY, bucket + step) for step in (-1, 0, 1)])
+    wanted, found = checkpoint_and_measure(
+        arrived.select(F.explode(slots).alias("slot"), days.alias("days")).distinct(),
+        slots=F.count("*"),
+        days=F.array_distinct(F.flatten(F.collect_set("days"))),
+    )
+    wanted = wanted.select("slot")
+    if found["slots"] <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    near = stored.where(F.col("event_date").isin(found["days"]))
+    slotted = near.withColumn("slot", F.xxhash64(*LINE_KEY, bucket))
+    return lookup(slotted, wanted, ["slot"], "left_semi").drop("slot")

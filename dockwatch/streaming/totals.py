@@ -14,7 +14,7 @@ from dockwatch.operators.intervals import merge_sessions
 from dockwatch.operators.ordered import running_sum
 from dockwatch.plans.events import priced_findings
 from dockwatch.settings import DEFAULTS, Settings
-from dockwatch.sources.catalog import Sources
+from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import DECIMAL_SUM, EVENT_TIME, LONG, TEXT, TIME, columns
 from dockwatch.storage.tables import KeyedTable, StateTable
 from dockwatch.streaming.arrivals import Arrival, damage_stream, for_each_arrival
@@ -37,7 +37,7 @@ CROSSINGS = columns(
 
 def stream_sliding_site_damage(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
     window_hours: int = 24,
@@ -46,7 +46,7 @@ def stream_sliding_site_damage(
 
     An arrival is summed per hour first, so only the hourly sums are repeated for each window.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     folder = state_folder(spark, state_dir) / "sliding_windows"
     windows = KeyedTable(folder / "windows", WINDOWS, ["wh_id", "window_start"])
     sums = [F.sum(name).alias(name) for name in MEASURES]
@@ -70,7 +70,7 @@ def stream_sliding_site_damage(
 
 def stream_damage_sessions(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
     gap: timedelta = timedelta(minutes=30),
@@ -80,7 +80,7 @@ def stream_damage_sessions(
     A pause longer than `gap` starts a new session, and a late row can join two into one. The
     sessions themselves are the only state.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     folder = state_folder(spark, state_dir) / "sessions"
     sessions = KeyedTable(folder / "sessions", SESSIONS, ORDER_KEY)
 
@@ -97,7 +97,7 @@ def stream_damage_sessions(
 
 def stream_first_crossing(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     state_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -106,7 +106,7 @@ def stream_first_crossing(
     `loaded_ts` orders the rows, not the order of reading. A row that is read late can move or
     even undo a crossing, so the orders that an arrival touches are tested on all their steps again.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     folder = state_folder(spark, state_dir) / "first_crossing"
     steps = StateTable(folder / "steps", COST_STEPS)
     crossings = KeyedTable(folder / "crossings", CROSSINGS, ORDER_KEY)

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from dockwatch import build_session
-from tests.samples import messy_tables, write_sources
-from tests.support import configured
+from tests.samples import messy_tables, one_incident, write_sources
+from tests.support import configured, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,8 @@ def like_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -64,3 +66,13 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def state_dir(tmp_path) -> str:
     return str(tmp_path / "state")
+
+
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Some columns of a query's result on the base rows, except for the tables given."""
+
+    def run(query, columns, **tables):
+        return rows_of(query(spark, one_incident(tmp_path, **tables)).select(columns.split()))
+
+    return run

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -89,6 +90,25 @@ def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]
             spark.conf.set(name, value)
 
 
+@contextmanager
+def unreadable(*paths: Path) -> Iterator[None]:
+    """Corrupt the Parquet files there on purpose, keeping sizes and times: reading them fails."""
+
+    def overwrite(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    files = [f for path in paths for f in (path, *path.rglob("*.parquet")) if f.is_file()]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        overwrite(file, bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        overwrite(file, content)
+
+
 @contextmanager
 def stopping_after(writes: int) -> Iterator[None]:
     """Let `writes` writes be published; later ones leave their files behind unpublished."""

@@ -9,7 +9,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from dockwatch import DEFAULTS, Routing, Sources
 from dockwatch.definitions import sql_definition
@@ -24,10 +23,20 @@ from dockwatch.jobs.alerting import (
 )
 from dockwatch.jobs.costs import unit_cost_upsert
 from dockwatch.jobs.notify import notify_cycle
+from dockwatch.jobs.repair import RepairedLog, log_key_repair
+from dockwatch.plans.costs import latest_unit_costs
 from dockwatch.plans.digests import alert_digest
+from dockwatch.sources.validation import SchemaError
 from dockwatch.storage.state import AlertState
 from tests.samples import BASE_ROWS, CLOCK, TODAY, deliver, log_row, one_incident, row
-from tests.support import Stopped, assert_matches_sql, rows_of, sql_result, stopping_after
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    rows_of,
+    sql_result,
+    stopping_after,
+    unreadable,
+)
 
 
 @pytest.fixture
@@ -93,10 +102,11 @@ def test_a_failed_delivery_keeps_the_alerts_for_the_next_run(spark, tmp_path, st
     state = AlertState.open(sources, state_dir)
     with pytest.raises(RuntimeError, match="no route"):
         run_alert_job(sources, state, DEFAULTS, sink=refuse).raise_if_failed()
-    assert rows_of(state.unsent.read()) == [(1, "W1", "RS1", "A", 11, 1100.0)]
+    [failed] = state.history.read().collect()
+    assert rows_of(state.unsent.read()) == [(failed.run_id, "W1", "RS1", "A", 11, 1100.0)]
     assert rows_of(state.ledger.read().select("email_notified")) == [(False,)]
 
-    status = notify_cycle(spark, sources.folder, state_dir)
+    status = notify_cycle(spark, sources.location, state_dir)
     assert rows_of(status) == [("W1", 1, 1, 1100.0, 1, 0, 0)]
     assert rows_of(state.history.read().select("run_number", "status", "error")) == [
         (1, "delivery_failed", "OSError: no route to the mailer"),
@@ -105,7 +115,7 @@ def test_a_failed_delivery_keeps_the_alerts_for_the_next_run(spark, tmp_path, st
 
 
 def test_a_failed_run_is_recorded_and_raised(spark, tmp_path, state):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(SchemaError):
         damage_alert_job(spark, str(tmp_path / "nowhere"), state.folder.path)
     [run] = state.history.read().collect()
     assert run.status == "failed"
@@ -113,6 +123,57 @@ def test_a_failed_run_is_recorded_and_raised(spark, tmp_path, state):
     assert not state.ledger.exists()
 
 
+def test_a_renamed_column_is_a_recorded_failure(spark, tmp_path, state):
+    folder = one_incident(tmp_path)
+    [file] = Path(folder, "po_lines.parquet").iterdir()
+    pq.write_table(pq.read_table(file).rename_columns({"unit_cost": "price"}), file)
+    with pytest.raises(SchemaError):
+        damage_alert_job(spark, folder, state.folder.path)
+    assert rows_of(state.history.read()["status", "error"]) == [
+        ("failed", "SchemaError: po_lines.unit_cost is missing")
+    ]
+    assert not state.ledger.exists()
+
+
+def test_overlapping_runs_get_numbers_of_their_own(state):
+    with state.history.recording("slow", CLOCK), state.history.recording("quick", CLOCK):
+        pass
+    assert rows_of(state.history.read()["run_number", "job"]) == [(1, "quick"), (2, "slow")]
+
+
+def test_a_notification_opens_no_settled_batch_until_the_threshold_falls(spark, tmp_path, state):
+    cheap = row("alert_ledger", total_damage_cost=600.0)
+    folder = one_incident(tmp_path, alert_ledger=[row("alert_ledger"), cheap])
+    notify_cycle(spark, folder, state.folder.path)
+    settled = [Path(state.folder.path, table) for table in ("ledger/entries", "outbox")]
+    with unreadable(*settled):
+        state.ledger.import_rows(Sources(spark, folder)["alert_ledger"], "more")
+        notify_cycle(spark, folder, state.folder.path)
+    notify_cycle(spark, folder, state.folder.path, replace(DEFAULTS, threshold=Decimal(500)))
+    assert rows_of(state.history.read()["run_number", "digested_rows"]) == [(1, 1), (2, 1), (3, 2)]
+    assert state.outbox.listed_alerts().count() == state.ledger.marked().count() == 4
+
+
+def test_a_repeated_job_reads_only_new_purchase_lines_but_notices_a_rewrite(spark, tmp_path, state):
+    # The first file is empty; it is the one from which the schema is checked.
+    folder = one_incident(tmp_path, po_lines=[])
+    deliver(folder, "po_lines", [row("po_lines")])
+    lines = Path(folder, "po_lines.parquet")
+
+    def reprice(cost):
+        deliver(folder, "po_lines", [row("po_lines", document_order_dttm=CLOCK, unit_cost=cost)])
+        ledger_insert_new(spark, folder, state.folder.path)
+
+    notify_cycle(spark, folder, state.folder.path)
+    ledger_insert_new(spark, folder, state.folder.path)
+    with unreadable(max(lines.iterdir())):
+        reprice(Decimal(200))
+    max(lines.iterdir()).unlink()
+    reprice(Decimal(300))
+    staged = rows_of(state.history.read()["run_number", "staged_cost"])
+    assert [cost for _, cost in staged] == [0, 1100, 2200, 3300]
+
+
 def test_marking_twice_changes_nothing_and_spares_later_rows(spark, tmp_path, state_dir):
     sources = Sources(spark, one_incident(tmp_path, alert_ledger=[row("alert_ledger")] * 2))
     ledger = AlertState.open(sources, state_dir).ledger
@@ -151,6 +212,15 @@ def test_the_five_minute_job_writes_nothing_without_a_recent_incident(spark, tmp
         assert text in message.html_body
 
 
+def test_the_five_minute_job_stores_a_digest_whose_figures_changed(spark, tmp_path, state):
+    folder = one_incident(tmp_path, tran_log=[log_row(CLOCK)])
+    recent_alert_job(spark, folder, state.folder.path)
+    deliver(folder, "tran_log", [log_row(tran_log_id=2, tran_qty=20)])
+    recent_alert_job(spark, folder, state.folder.path)
+    first, second = sorted(message.html_body for message in state.outbox.read().collect())
+    assert "$1,100.00" in first and "$3,100.00" in second
+
+
 @pytest.mark.parametrize("rows_per_span_after_restart", [300, 500])
 def test_a_stopped_backfill_resumes(spark, messy_dir, state, rows_per_span_after_restart):
     sources = Sources(spark, messy_dir)
@@ -213,3 +283,33 @@ def test_lines_from_the_end_of_a_month_are_merged_early_in_the_next(spark, tmp_p
     deliver(folder, "po_lines", [row("po_lines", **last_minute)])
     april = replace(DEFAULTS, clock=datetime(2024, 4, 1, 6))
     assert rows_of(unit_cost_upsert(spark, folder, state_dir, april).select("unit_cost")) == [(7,)]
+
+
+def test_lines_are_merged_after_a_long_pause_however_late_they_are(spark, tmp_path, state_dir):
+    folder = one_incident(tmp_path)
+    unit_cost_upsert(spark, folder, state_dir)
+    days = {"A": datetime(2024, 3, 25), "B": datetime(2024, 3, 28), "C": datetime(2019, 1, 1)}
+    lines = [
+        row("po_lines", product_part_number=item, document_order_dttm=day, unit_cost=Decimal(7))
+        for item, day in days.items()
+    ]
+    deliver(folder, "po_lines", lines)
+    merged = unit_cost_upsert(spark, folder, state_dir, replace(DEFAULTS, clock=datetime(2025, 1, 9)))
+    assert rows_of(merged.drop("change_type")) == rows_of(latest_unit_costs(spark, folder))
+    assert [cost[-1] for cost in rows_of(merged)] == ["updated", "inserted", "inserted"]
+
+
+def test_only_keys_with_one_candidate_are_repaired(spark, tmp_path, state_dir):
+    log = [log_row(wh_id=" w1 ", control_number="rs1", item_number="a ")] * 2
+    log += [log_row(tran_log_id=2, wh_id=None, control_number="RS1\t", item_number="a")]
+    master = [row("product_master", product_part_number="a")]
+    folder = one_incident(tmp_path, tran_log=log, product_master=master)
+    for _ in range(2):
+        assert rows_of(log_key_repair(spark, folder, state_dir)) == [
+            (1, "control_number", "rs1", 1, "repaired", "RS1"),
+            (1, "item_number", "a ", 2, "ambiguous", None),
+            (1, "wh_id", " w1 ", 1, "repaired", "W1"),
+            (2, "control_number", "RS1\t", 0, "unknown", None),
+        ]
+    repaired = [entry[:4] for entry in rows_of(RepairedLog(Folder(spark, state_dir)).log.read())]
+    assert repaired == [(1, "W1", "RS1", "a "), (1, "W1", "RS1", "a "), (2, None, "RS1\t", "a")]

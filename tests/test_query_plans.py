@@ -26,6 +26,13 @@ def test_alerts_scan_the_log_once_with_their_filters_pushed_down(spark, sample_d
     assert "loaded_ts" not in scan and "tran_log_id" not in scan
 
 
+def test_alerts_take_few_shuffles_even_if_no_growing_lookup_is_broadcast(spark, data_root):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = plan_of(damage_alerts(spark, str(data_root / "sf0.1")))
+    assert len(re.findall(r"\(\d+\) BroadcastExchange", plan)) == 5
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) <= 15
+
+
 def test_receipts_and_damage_come_from_one_scan(spark, sample_dir):
     assert len(log_scans(receipt_lines(spark, sample_dir))) == 1
 

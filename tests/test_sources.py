@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dockwatch import DEFAULTS, Sources
+from dockwatch import DEFAULTS, Sources, cli
 from dockwatch.jobs.landing import tran_log_landing
+from dockwatch.jobs.maintenance import ledger_compaction
+from dockwatch.jobs.named import alert_and_reconcile
 from dockwatch.sources.jdbc import Database, read_query
 from dockwatch.sources.schemas import SOURCE_SCHEMAS
 from dockwatch.sources.validation import SchemaError, check_schemas, source_validation
-from tests.samples import deliver, messy_tables, write_sources
+from tests.samples import TODAY, deliver, log_row, messy_tables, one_incident, write_sources
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -21,6 +23,7 @@ from tests.support import (
     frame_of,
     rows_of,
     stopping_after,
+    unreadable,
 )
 
 # Made-up rows whose split columns are dense at one end, as a growing ledger's times are.
@@ -65,6 +68,34 @@ def test_landing_stores_each_entry_once_despite_overlaps_and_stops(spark, tmp_pa
         assert_matches_sql(tran_log_landing(spark, folder, state_dir), folder, "tran_log_landing")
 
 
+def test_a_second_landing_reads_only_new_files(spark, tmp_path, state_dir):
+    folder = one_incident(tmp_path, tran_log=[])
+    deliver(folder, "tran_log", [log_row()])
+    tran_log_landing(spark, folder, state_dir)
+    with unreadable(max(Path(folder, "tran_log.parquet").iterdir())):
+        deliver(folder, "tran_log", [log_row(), log_row(tran_log_id=2)])
+        assert rows_of(tran_log_landing(spark, folder, state_dir)) == [(TODAY, "landed", 2, 22)]
+
+
+def test_a_job_and_reports_run_on_catalog_tables(spark, tmp_path, state_dir, capsys):
+    files, namespace = Sources(spark, one_incident(tmp_path)), f"erp_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {namespace}")
+    names = {source: f"{namespace}.raw_{source}" for source in SOURCE_SCHEMAS}
+    for source, name in names.items():
+        spark.catalog.createTable(name, files.path(source), "parquet")
+    view = f"{namespace}.ledger"
+    for _ in range(2):
+        reconciled = alert_and_reconcile(spark, names, view, state_dir)
+        assert rows_of(reconciled["status", "ledger_cost", "notified"]) == [("same", 1100.0, True)]
+
+    with pytest.raises(SchemaError, match="po_lines cannot be read"):
+        alert_and_reconcile(spark, names | {"po_lines": f"{namespace}.gone"}, view, state_dir)
+    ledger_compaction(spark, names, state_dir)
+    assert rows_of(spark.table(view)["total_units", "email_notified"]) == [(11, True)]
+    cli.main(["top_damaged_items", "--tables", *map("=".join, names.items())])
+    assert "1100.0" in capsys.readouterr().out
+
+
 def test_the_landed_log_is_a_source_whose_old_days_are_never_opened(spark, messy_dir, state_dir):
     tran_log_landing(spark, messy_dir, state_dir)
     landed = Sources(spark, state_dir)

@@ -76,6 +76,46 @@ def test_of_two_overlapping_writes_the_slower_fails_instead_of_repeating_a_key(t
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_a_write_that_adds_nothing_leaves_no_folder(table, pairs):
+    table.append(pairs(("a", 1)))
+    assert table.append(pairs()) == table.append_unseen(pairs(("a", 2)), ["key"], "again") == 0
+    assert [path.name for path in Path(table.folder.path).iterdir()] == ["batch=1"]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("key",)])
+def test_folds_bound_what_is_opened_and_change_no_row(spark, state_dir, pairs, partition_by):
+    table = StoredTable(Folder(spark, state_dir), SCHEMA, partition_by)
+    expected = [("a", value) for value in range(1, 8)]
+    with mock.patch.object(tables, "FOLD_BATCHES", 2):
+        for pair in expected:
+            table.append(pairs(pair), f"arrival-{pair[1]}")
+        assert [batch.span for batch in table.live_batches()] == [4, 2, 1]
+        assert rows_of(table.read()) == rows_of(table.read_labelled("arrival")) == expected
+        assert rows_of(table.read_before("arrival-6")) == expected[:5]
+        assert rows_of(table.rows_of(table.live_batches(after=3))) == expected[3:]
+        assert spark.read.parquet(state_dir).count() == 7
+
+        table.rewrite(lambda rows: rows.where("value = 7"))
+        table.rewrite(lambda rows: rows)
+        table.append(pairs(("a", 8)))
+        assert len(table.live_batches()) == 1
+        assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == [("a", 7), ("a", 8)]
+
+
+def test_a_write_looks_at_few_of_many_batches(table, pairs):
+    for number in range(1, 3001):
+        Path(table.folder.path, f"batch={number}", f"label=arrival-{number}").mkdir(parents=True)
+    with (
+        mock.patch.object(Folder, "glob", autospec=True, side_effect=Folder.glob) as listings,
+        mock.patch.object(Folder, "holds", autospec=True, side_effect=Folder.holds) as probes,
+    ):
+        assert table.append(pairs(("a", 1)), "arrival-3000") == 0
+        assert table.append(pairs(("a", 1)), "arrival-3001") == 1
+    assert table.newest_number() == 3001
+    assert listings.call_count + probes.call_count < 100
+    assert not any("batch=*" in call.args[1] for call in listings.call_args_list)
+
+
 def test_a_keyed_table_replaces_whole_keys_and_folds_its_batches(spark, state_dir, pairs):
     keyed = KeyedTable(Folder(spark, state_dir), SCHEMA, ["key"])
     with mock.patch.object(tables, "MAX_LIVE_BATCHES", 3):

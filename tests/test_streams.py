@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dockwatch import DEFAULTS, Sources
 from dockwatch.folders import Folder
 from dockwatch.storage.state import AlertState
+from dockwatch.storage.tables import StoredTable
 from dockwatch.streaming import detection, intake, matching, totals
 from tests.samples import (
     AN_HOUR_AGO,
@@ -29,7 +30,14 @@ from tests.samples import (
     row,
     write_sources,
 )
-from tests.support import assert_matches_sql, rows_of, stopping_after, stopping_before_commit
+from tests.support import (
+    assert_matches_sql,
+    plan_of,
+    rows_of,
+    stopping_after,
+    stopping_before_commit,
+    unreadable,
+)
 
 MINUTE = timedelta(minutes=1)
 
@@ -137,6 +145,45 @@ def test_a_new_price_lifts_only_incidents_that_are_still_in_the_window(spark, tm
     assert rows_of(recorded["total_damage_cost", "inserted_ts"]) == [(1200.0, CLOCK + MINUTE)]
 
 
+@pytest.mark.parametrize("missing", ["po_headers", "po_lines"])
+@pytest.mark.parametrize(
+    "stream", [detection.stream_alert_job, detection.stream_detect_live_prices], ids=name_of
+)
+def test_damage_before_its_order_or_price_alerts_later(spark, tmp_path, state_dir, stream, missing):
+    folder = one_incident(tmp_path, **{missing: []})
+    assert amounts(stream(spark, folder, state_dir)) == []
+    deliver(folder, missing, [row(missing)])
+    deliver(folder, "tran_log", [log_row(tran_log_id=2, control_number="RS2", item_number="B")])
+    assert amounts(stream(spark, folder, state_dir)) == [(11, 1100.0)]
+    if stream is detection.stream_alert_job:
+        runs = AlertState(Folder(spark, state_dir)).history.read()
+        assert rows_of(runs["staged_rows", "staged_cost"]) == [(0, 0.0), (1, 1100.0)]
+
+
+def test_damage_is_not_judged_while_newer_prices_are_waiting(spark, tmp_path, state_dir):
+    folder = one_incident(tmp_path)
+    deliver(folder, "po_lines", [row("po_lines", document_order_dttm=CLOCK, unit_cost=Decimal(1))])
+    file_by_file = replace(DEFAULTS, files_per_arrival=1)
+    assert amounts(detection.stream_detect_live_prices(spark, folder, state_dir, file_by_file)) == []
+
+
+def test_a_very_late_row_meets_only_its_own_line_and_days(spark, tmp_path, state_dir):
+    long_ago, between = CLOCK.replace(year=2021), CLOCK.replace(year=2023)
+    places = [(long_ago, "A"), (long_ago, "B"), (between, "A"), (CLOCK, "A"), (CLOCK, "B")]
+    log = [
+        log_row(at, tran_log_id=number, item_number=item, tran_type="151")
+        for number, (at, item) in enumerate([*places, (long_ago - 600 * MINUTE, "A")])
+    ]
+    matching.stream_receipt_damage_match(spark, one_incident(tmp_path, tran_log=log), state_dir)
+    folder = Folder(spark, state_dir) / "receipt_matches/entries"
+    stored = StoredTable(folder, matching.ENTRIES).read()
+    arrived = spark.createDataFrame(stored.where("tran_log_id IN (0, 4)").collect(), stored.schema)
+    with unreadable(*Path(folder.path).rglob("event_date=2023-*")):
+        near = matching.within_reach(stored, arrived, 120 * MINUTE)
+        assert rows_of(near.select("tran_log_id")) == [(0,), (4,)]
+    assert "hashpartitioning" not in plan_of(near)
+
+
 def test_equal_rows_in_different_arrivals_get_digests_of_their_own(spark, tmp_path):
     folder = one_incident(tmp_path, alert_ledger=[row("alert_ledger")] * 21)
     deliver(folder, "alert_ledger", [row("alert_ledger")] * 21)
