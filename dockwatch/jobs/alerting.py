@@ -24,7 +24,9 @@ STAGED_VIEW = "staged_damage_alerts"
 
 def priced(sources: Sources, state: AlertState) -> Sources:
     """From a state's second run on, keep the latest costs in it instead of rereading all lines."""
-    return with_stored_costs(sources, state.folder / "prices") if state.history.exists() else sources
+    if not state.history.exists():
+        return sources
+    return with_stored_costs(sources, state.folder / "prices")
 
 
 def stage_alerts(sources: Sources, settings: Settings, run: Run) -> DataFrame:

@@ -33,8 +33,8 @@ class LandingZone:
         usable, same_days = F.col("outcome") == LANDED, self._on_days_of(rows)
 
         def store(table: StoredTable, wanted: Column) -> None:
-            entries = rows.where(wanted).distinct()
-            table.append_unseen(entries, ["tran_log_id"], among=lambda: table.read().where(same_days))
+            entries, key = rows.where(wanted).distinct(), ["tran_log_id"]
+            table.append_unseen(entries, key, among=lambda: table.read().where(same_days))
 
         store(self.log, usable)
         store(self.quarantine, ~usable)

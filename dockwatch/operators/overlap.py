@@ -74,7 +74,10 @@ def overlapping_pairs(
 
 
 def _largest_groups(large: DataFrame, spare: int, few_groups: int) -> DataFrame:
-    """Per member: `has_many`, its `largest` groups (else all), those `set_aside` and their `cut`."""
+    """Each member's `largest` groups, which are all of them unless it `has_many`.
+
+    The `spare` largest are also listed as `set_aside`, and the smallest of those is the `cut`.
+    """
     largest_first = Window.partitionBy("member").orderBy(F.desc("size"), F.desc("group"))
     is_spare = F.col("place") <= spare
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.operators.joins import lookup
+from dockwatch.operators.joins import lookup, spread_join
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Source, Sources
 
@@ -56,8 +56,8 @@ def damage_vendor_lookup(
         .select("tran_log_id", F.col("control_number").alias("po_number"))
     )
     vendors = lookup(headers, holders, [SUPPLIER]).drop(SUPPLIER)
-    # Not a left join, in which Spark could not split an order with a mass of repeated headers.
-    found = lookup(damage, vendors, ["po_number"], "inner")
+    # Not a left join, in which an order with a mass of repeated headers could not be split.
+    found = spread_join(damage, vendors, ["po_number"])
     missing = lookup(damage, headers.select("po_number").distinct(), ["po_number"], "left_anti")
     traced = found.unionByName(missing, allowMissingColumns=True)
     return traced.fillna(False, ["header_found", "rebate_active"])

@@ -66,7 +66,7 @@ class Run:
 
 
 class RunHistory:
-    """The runs that have used one state folder, numbered from 1 in the order in which they ended."""
+    """The runs that have used one state folder, numbered from 1 as they end."""
 
     def __init__(self, folder: Folder) -> None:
         self._runs = StoredTable(folder, RUNS)

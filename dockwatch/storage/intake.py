@@ -15,6 +15,7 @@ from dockwatch.sources.schemas import ALL_SCHEMAS, LONG, TEXT, columns
 from dockwatch.storage.tables import StoredTable
 
 FILES = columns(path=TEXT, length=LONG, modified=LONG)
+GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 class FileIntake:
@@ -67,5 +68,5 @@ def _listing(sources: Sources, name: str) -> DataFrame:
 
 def _rows_in(files: DataFrame, name: str) -> DataFrame:
     """Only the names of the new files are gathered, as for any scan that Spark plans."""
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files.select("path").collect()]
+    paths = [GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in files.select("path").collect()]
     return files.sparkSession.read.schema(ALL_SCHEMAS[name]).parquet(*paths)

@@ -106,7 +106,7 @@ class Ledger:
         self._entries.folder.spark.sql(
             f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(shown)} "
             f"FROM ({self._entries.as_sql()}) entries "
-            f"LEFT JOIN ({self._notified.as_sql()}) notified ON entries.entry_id = notified.entry_id"
+            f"LEFT JOIN ({self._notified.as_sql()}) notified USING (entry_id)"
         )
 
     def pending(self, threshold: Decimal) -> DataFrame:
@@ -114,7 +114,7 @@ class Ledger:
         return self.backlog(threshold).entries
 
     def backlog(self, threshold: Decimal) -> Backlog:
-        """All that is pending, whatever its age. After the threshold is lowered, all is read once."""
+        """All that is pending, whatever its age. A lowered threshold has all read once."""
         since = self._settlement(threshold)
         notified = self._notified.newest_number()
         until = Settlement(self._entries.newest_number(), notified, threshold)

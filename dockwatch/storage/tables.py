@@ -143,7 +143,7 @@ class StoredTable:
         return reduce(DataFrame.union, [part.selectExpr(*names) for part in parts])
 
     def as_sql(self) -> str:
-        """A query for the table's rows that stays current. It lists all batches whenever it runs."""
+        """A query for the table's rows that stays current. It lists all batches each time."""
         if not self.exists():
             self.append(self.read())
         files = f"parquet.`{self.folder.path}`"

@@ -112,8 +112,8 @@ def stream_detect_live_prices(
         _record(current, state, arrival)
 
     # An alert is never taken back, so damage must not be judged while newer prices are waiting.
-    all_waiting = replace(settings, files_per_arrival=None)
-    purchases = source_stream(sources, "po_lines", all_waiting).select(PART, ORDER_TIME, "unit_cost")
+    uncapped = replace(settings, files_per_arrival=None)
+    purchases = source_stream(sources, "po_lines", uncapped).select(PART, ORDER_TIME, "unit_cost")
     both = _window_stream(sources, settings).unionByName(purchases, allowMissingColumns=True)
     for_each_arrival(both, detect, folder, settings)
     return state.ledger.written_as(folder.name)

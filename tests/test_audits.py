@@ -71,7 +71,11 @@ def test_copies_conflict_in_tables_but_not_among_latest_costs(result_of):
         reasons=[row("reasons")] * 3,
         po_lines=[price("A", NEW_YEAR, 1)] * 2 + [price("B", NEW_YEAR, cost) for cost in (1, None)],
         item_uom=[row("item_uom"), row("item_uom", uom="CS"), row("item_uom", length=9.0)],
-    ) == [("latest_unit_costs", "B", "", 2), ("product_dim", "A", "W1", 2), ("reasons", "21", "", 3)]
+    ) == [
+        ("latest_unit_costs", "B", "", 2),
+        ("product_dim", "A", "W1", 2),
+        ("reasons", "21", "", 3),
+    ]
 
 
 def test_unpriced_damage_has_three_causes_and_zero_is_a_price(result_of):
@@ -136,10 +140,11 @@ def test_a_redelivered_row_can_make_an_alert(result_of):
 
 
 def test_other_thresholds_are_strict_and_other_lookbacks_inclusive(result_of):
+    log = [log_row(tran_qty=5), log_row(CLOCK - DAY, tran_qty=15), log_row(CLOCK, tran_qty=-9)]
     grid = result_of(
         thresholds.threshold_sensitivity,
         "threshold lookback_hours alerts alert_cost cost_share",
-        tran_log=[log_row(tran_qty=5), log_row(CLOCK - DAY, tran_qty=15), log_row(CLOCK, tran_qty=-9)],
+        tran_log=log,
     )
     assert len(grid) == 20
     assert {(250, 1, 1, 500, 1), (500, 1, 0, 0, 0), (1000, 24, 1, 1500, 0.75)} <= set(grid)
@@ -171,10 +176,12 @@ def test_a_price_is_in_force_from_its_own_instant(result_of):
 def test_a_blind_spot_names_what_came_last(result_of):
     log = [log_row(CLOCK, tran_qty=10), log_row(CLOCK, tran_qty=1, loaded_ts=CLOCK + HOUR)]
     log += [log_row(CLOCK, control_number="RS2"), log_row(CLOCK, item_number="B")]
+    much_later = CLOCK + 2 * DAY
+    prices = [price("A", NEW_YEAR, 100), price("B", NEW_YEAR, None), price("B", much_later, 99)]
     assert result_of(
         blind_spots.alert_blind_spots,
         "waited_for alertable_ts missed_window",
         tran_log=[*log, log_row(tran_qty=10)],
         po_headers=[header("RS1", CLOCK + HOUR), header("RS2", CLOCK + DAY)],
-        po_lines=[price("A", NEW_YEAR, 100), price("B", NEW_YEAR, None), price("B", CLOCK + 2 * DAY, 99)],
-    ) == [("log", CLOCK + HOUR, False), ("order", CLOCK + DAY, False), ("price", CLOCK + 2 * DAY, True)]
+        po_lines=prices,
+    ) == [("log", CLOCK + HOUR, False), ("order", CLOCK + DAY, False), ("price", much_later, True)]

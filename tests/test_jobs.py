@@ -294,7 +294,8 @@ def test_lines_are_merged_after_a_long_pause_however_late_they_are(spark, tmp_pa
         for item, day in days.items()
     ]
     deliver(folder, "po_lines", lines)
-    merged = unit_cost_upsert(spark, folder, state_dir, replace(DEFAULTS, clock=datetime(2025, 1, 9)))
+    next_year = replace(DEFAULTS, clock=datetime(2025, 1, 9))
+    merged = unit_cost_upsert(spark, folder, state_dir, next_year)
     assert rows_of(merged.drop("change_type")) == rows_of(latest_unit_costs(spark, folder))
     assert [cost[-1] for cost in rows_of(merged)] == ["updated", "inserted", "inserted"]
 

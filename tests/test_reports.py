@@ -83,9 +83,8 @@ def test_a_spike_needs_thirty_lines_in_the_four_weeks_before(result_of):
 def test_the_tenth_place_goes_to_the_smaller_item_number(result_of):
     names = "ABCDEFGHIJK"
     log = [log_row(item_number=item) for item in [*names, "K", "unpriced"]]
-    top = result_of(
-        items.top_damaged_items, "item_rank item_number incidents", tran_log=log, po_lines=priced(names)
-    )
+    columns = "item_rank item_number incidents"
+    top = result_of(items.top_damaged_items, columns, tran_log=log, po_lines=priced(names))
     assert top == [(rank, item, 1) for rank, item in enumerate("KABCDEFGHI", start=1)]
 
 
@@ -110,10 +109,11 @@ def test_the_rolling_day_includes_both_ends(result_of):
 
 def test_items_pair_up_from_three_shared_orders(result_of):
     damaged = {"RS1": "AABC", "RS2": "ABC", "RS3": "AB", "RS4": "A", "RS5": "C"}
+    log = [log_row(control_number=po, item_number=item) for po in damaged for item in damaged[po]]
     assert result_of(
         items.co_damaged_item_pairs,
         "item_a item_b shared_pos pos_a pos_b lift",
-        tran_log=[log_row(control_number=po, item_number=it) for po in damaged for it in damaged[po]],
+        tran_log=log,
         po_headers=orders(**dict.fromkeys(damaged, 42)),
     ) == [("A", "B", 3, 4, 3, 1.25)]
 

@@ -164,7 +164,7 @@ def test_damage_is_not_judged_while_newer_prices_are_waiting(spark, tmp_path, st
     folder = one_incident(tmp_path)
     deliver(folder, "po_lines", [row("po_lines", document_order_dttm=CLOCK, unit_cost=Decimal(1))])
     file_by_file = replace(DEFAULTS, files_per_arrival=1)
-    assert amounts(detection.stream_detect_live_prices(spark, folder, state_dir, file_by_file)) == []
+    assert detection.stream_detect_live_prices(spark, folder, state_dir, file_by_file).isEmpty()
 
 
 def test_a_very_late_row_meets_only_its_own_line_and_days(spark, tmp_path, state_dir):
