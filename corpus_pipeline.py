@@ -6,8 +6,6 @@ All but the last return the columns they were given, whatever those are. No docu
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,8 +84,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         result = folder / name
         if not result.exists():
-            hidden = folder / f"_writing-{uuid.uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(hidden.path)
-            hidden.rename(result)
+            with folder.staging() as hidden:
+                stage(spark, docs, sf_dir).write.parquet(hidden.path)
+                hidden.rename(result)
         docs = spark.read.parquet(result.path)
     return docs
