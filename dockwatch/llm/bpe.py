@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.bpe_codec import ByteBpe
-from dockwatch.llm.expressions import or_empty
-from dockwatch.llm.workers import add_columns, share
+from dockwatch.llm.workers import add_columns, share, unicode
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -45,7 +44,7 @@ def encode(
         return ids if packed else np.frombuffer(ids, "<i4"), len(ids) // 4
 
     columns = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return add_columns(docs, or_empty("text"), tokens_of, columns, keep)
+    return add_columns(docs, unicode("text"), tokens_of, columns, keep)
 
 
 def decode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:

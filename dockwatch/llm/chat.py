@@ -51,6 +51,7 @@ def format_conversations(
     lead = F.when(position > 0, "\n").otherwise(template.header(F.col("role")))
     tail = F.when(position < F.col("n_parts") - 1, "").otherwise(template.turn_end)
     from_body_on = F.octet_length(body) + F.octet_length("tail")
+    written_so_far = F.sum(F.octet_length("lead") + from_body_on).over(so_far)
     pieces = (
         flat.withColumn("number", F.count_if(attached).over(so_far))
         .select(
@@ -61,7 +62,7 @@ def format_conversations(
             visitor.visit(part, F.col("number"), template).alias("visited"),
             tail.alias("tail"),
         )
-        .withColumn("start", F.sum(F.octet_length("lead") + from_body_on).over(so_far) - from_body_on)
+        .withColumn("start", written_so_far - from_body_on)
     )
 
     written = _in_order(F.lit(True), F.concat("lead", body, "tail").alias("text"))

@@ -32,7 +32,7 @@ FILTER_BITS = 1 << 27
 WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 FOLD_TO_WORDS = bytes(byte if byte in WORD_BYTES else ord(" ") for byte in range(0x100)).lower()
 
-FINGERPRINT = "span int, fingerprint long, position int, before string, gram string, after string"
+FINGERPRINT = "span int, fingerprint long, position int, before binary, gram binary, after binary"
 
 
 def find_contamination(
@@ -60,7 +60,7 @@ def find_contamination(
 
     sizes = training.where(F.col("span").isNull()).select("doc_id", "text_key", "n_words")
     hits = _extended_hits(training.where(F.col("span").isNotNull()), tests, gram_words)
-    words_of_hits = F.transform(F.collect_set("hit"), lambda hit: F.sequence(hit.start, hit.end - 1))
+    covered = F.transform(F.collect_set("hit"), lambda hit: F.sequence(hit.start, hit.end - 1))
     hit, past_hit = F.col("hit_words"), F.transform("hit_words", lambda position: position + 1)
     starts, ends = F.array_except(hit, past_hit), F.array_except(past_hit, hit)
     return (
@@ -68,7 +68,7 @@ def find_contamination(
         .groupBy("doc_id", "text_key")
         .agg(
             F.max("n_words").alias("n_words"),
-            F.sort_array(F.array_distinct(F.flatten(words_of_hits))).alias("hit_words"),
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         .select(

@@ -14,10 +14,9 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.llm.expressions import or_empty
 from dockwatch.llm.frames import broadcast_if_small
 from dockwatch.llm.license_catalog import known_licenses
-from dockwatch.llm.workers import add_columns
+from dockwatch.llm.workers import add_columns, unicode
 from dockwatch.operators.joins import lookup
 
 # Spellings that licence texts use interchangeably, and the one that stands for each.
@@ -99,12 +98,12 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
     known = add_columns(
         catalog,
-        or_empty("text"),
+        unicode("text"),
         lambda text: (canonical_digest(canonical_lines(text)),),
         "digest string",
         keep=["license", "category"],
     )
-    digested = add_columns(docs, or_empty("text"), _digests, "digests array<string>", ["doc_id"])
+    digested = add_columns(docs, unicode("text"), _digests, "digests array<string>", ["doc_id"])
     units = digested.select(
         "doc_id", F.col("digests")[WHOLE_TEXT].alias("canonical_sha256"), "digests"
     ).select("doc_id", "canonical_sha256", F.posexplode_outer("digests").alias("line", "digest"))

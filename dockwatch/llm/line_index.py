@@ -82,11 +82,11 @@ class LineIndex:
         self._write(run, merged.repartition(self.buckets, *LINE_HASH))
 
     def _write(self, run: Run, hashes: DataFrame) -> None:
-        hidden = self.folder / f"_writing-{uuid.uuid4().hex}"
         writer = hashes.write.bucketBy(self.buckets, *LINE_HASH).sortBy(*LINE_HASH)
-        with self._table_name() as name:
-            writer.saveAsTable(name, format="parquet", path=hidden.path)
-        hidden.rename(self._folder_of(run))
+        with self.folder.staging() as hidden:
+            with self._table_name() as name:
+                writer.saveAsTable(name, format="parquet", path=hidden.path)
+            hidden.rename(self._folder_of(run))
 
     def _read(self, run: Run) -> DataFrame:
         spark, keys = self.folder.spark, ", ".join(LINE_HASH)

@@ -98,9 +98,9 @@ def _least_matches(compared: int, agreement: float, doubt: float) -> int:
     """
     trials, tail = compared + 1, 0.0
     for matches in range(trials):
-        ways = math.lgamma(trials + 1) - math.lgamma(matches + 1) - math.lgamma(trials - matches + 1)
-        odds = matches * math.log(agreement) + (trials - matches) * math.log1p(-agreement)
-        tail += math.exp(ways + odds)
+        misses = trials - matches
+        ways = math.lgamma(trials + 1) - math.lgamma(matches + 1) - math.lgamma(misses + 1)
+        tail += math.exp(ways + matches * math.log(agreement) + misses * math.log1p(-agreement))
         if tail > doubt:
             return matches
     return compared

@@ -115,7 +115,7 @@ def _neighbourhoods(sketches: DataFrame, scheme: MinHashScheme) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    wanted = broadcast_if_small(members.select("doc_id").distinct())
+    wanted = _ids_of(members)
     texts = docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id")
     signatures = sketches.join(wanted, "doc_id", "left_semi").select("doc_id", "signature")
     return texts.agg(F.min_by(utf8("text"), text_key()).alias("text")).join(signatures, "doc_id")
@@ -130,7 +130,7 @@ def _labelled(members: DataFrame, spokes: DataFrame) -> DataFrame:
         .agg(_most_central("node").alias("label"))
     )
     others = members.where(~_is_pivot()).join(labels, "doc_id", "left")
-    return others.select("pivot", "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label"))
+    return others.withColumn("label", F.coalesce("label", "doc_id")).drop("reach")
 
 
 def _remaining_links(members: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -149,7 +149,7 @@ def _remaining_links(members: DataFrame, texts: DataFrame, scheme: MinHashScheme
     members, found = checkpoint_and_measure(
         lookup(members, mixed, ["pivot"], "inner"), shingles=F.sum("n_shingles")
     )
-    texts = texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = texts.join(_ids_of(members), "doc_id", "left_semi")
     private = private_shingles(texts, scheme, found["shingles"] or 0)
 
     # At best a partner has all the shingles that anyone else has, and as few others as it can.
@@ -164,6 +164,10 @@ def _remaining_links(members: DataFrame, texts: DataFrame, scheme: MinHashScheme
     return verified_links(hopeful, texts, scheme)
 
 
+def _ids_of(members: DataFrame) -> DataFrame:
+    return broadcast_if_small(members.select("doc_id").distinct())
+
+
 def _is_pivot() -> Column:
     return F.col("doc_id") == F.col("pivot")
 

@@ -129,8 +129,7 @@ def isotonic_curve(points: Sequence[tuple[float, float, float]]) -> tuple[list,
     for _, weight, total in sorted(points):
         members = 1
         while pools and pools[-1][2] * weight >= total * pools[-1][1]:
-            more_members, more_weight, more_total = pools.pop()
-            members, weight, total = members + more_members, weight + more_weight, total + more_total
+            members, weight, total = map(sum, zip(pools.pop(), (members, weight, total)))
         pools.append((members, weight, total))
     fitted = [total / weight for members, weight, total in pools for _ in range(members)]
     return sorted(x for x, _, _ in points), fitted

@@ -89,9 +89,8 @@ def private_shingles(texts: DataFrame, scheme: MinHashScheme, total_shingles: in
         found = pc.list_flatten(part["holders"]).take(first[counts == 1]).drop_null().value_counts()
         return pa.table(found.flatten(), ["doc_id", "n_private"])
 
-    tallies = map_batches(
-        texts.select("doc_id", "text"), tally, "part long, shingles array<long>, holders array<long>"
-    )
+    columns = "part long, shingles array<long>, holders array<long>"
+    tallies = map_batches(texts.select("doc_id", "text"), tally, columns)
     counted = tallies.groupBy("part").applyInArrow(count, "doc_id long, n_private long")
     return counted.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
 

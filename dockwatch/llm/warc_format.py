@@ -67,7 +67,8 @@ def records_in(archive: bytes, max_bytes: int) -> Iterator[tuple[dict[str, str],
 
 def http_head(chunked: bool, length: int) -> bytes:
     framing = "Transfer-Encoding: chunked" if chunked else f"Content-Length: {length}"
-    return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{framing}\r\n\r\n".encode()
+    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", framing]
+    return "\r\n".join(lines).encode() + CRLF + CRLF
 
 
 def chunk(payload: bytes, size: int) -> bytes:

@@ -112,9 +112,10 @@ def index_captures(records: DataFrame) -> DataFrame:
     that response's `page_id` as `refers_to`. All three are null if the response is missing.
     """
     facts = ["page_id", "payload_bytes", "payload_digest"]
+    details = ["url", "n_segments", "status"]
     captures = checkpoint(
         records.where(F.col("record_type").isin("response", "revisit"))
-        .select("record_id", "refers_to_record", "record_type", "url", "status", "n_segments", *facts)
+        .select("record_id", "refers_to_record", "record_type", *facts, *details)
         .distinct()
     )
     responses = (
@@ -129,7 +130,7 @@ def index_captures(records: DataFrame) -> DataFrame:
         *[F.coalesce(name, f"original.{name}").alias(name) for name in facts[1:]],
         "record_type",
         F.col("original.page_id").alias("refers_to"),
-        *["url", "n_segments", "status"],
+        *details,
     )
 
 

@@ -23,6 +23,11 @@ def utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
+def unicode(text: Column | str) -> Column:
+    """The text as Python can decode it: broken UTF-8 becomes U+FFFD, and null becomes empty."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a model of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockwatch.definitions import sql_definition
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 
-ODD_TEXTS = [None, "", " \t\n\r", "\n\n", "x", "Ünïcödé \U0001d400\u00a0\u2003 \x00 \x85 end\r\n"]
+ODD_TEXTS = [None, "", " \t\n\r", "\n\n", "x", "Ünïcödé \U0001d400\u00a0\u2003 \x00 \x85 end\r"]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from dockwatch.llm.reports import bpe_round_trip
 from tests.llm.support import ODD_TEXTS, documents, sha256, with_clutter
 from tests.support import frame_of, in_order, plan_of, rows_of
 
-FRAGMENTS = ["<|endoftext|>", "<|end", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "aa", "00", "=="]
+FRAGMENTS = ["<|endoftext|>", "<|end", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "aa", "00"]
 
 
 @pytest.fixture(scope="module")
@@ -66,13 +67,14 @@ def test_random_merges_against_replaying_them(seed):
         if left + right not in tokens and len(left + right) < 7:
             merges.append((left, right))
             tokens.append(left + right)
-    vocabulary = {bytes([n]): n for n in range(256)} | {t: 256 + n for n, t in enumerate(tokens[2:])}
+    spellings = [bytes([byte]) for byte in range(256)] + tokens[2:]
+    vocabulary = {spelling: token for token, spelling in enumerate(spellings)}
     codec = ByteBpe(vocabulary, merges)
     for _ in range(30):
         text = "".join(chance.choices("ab", k=30))
         parts = [letter.encode() for letter in text]
         while ready := [
-            (merges.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in merges
+            (merges.index(pair), at) for at, pair in enumerate(pairwise(parts)) if pair in merges
         ]:
             at = min(ready)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]

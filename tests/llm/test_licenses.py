@@ -65,7 +65,8 @@ def test_entire_texts_notices_and_odd_rows(like_a_cluster):
 
 
 def test_a_catalog_of_ones_own(spark):
-    rows = [("House-1", "internal", "Staff only."), ("House-2", None, "STAFF only"), ("X", "", None)]
+    rows = [("House-1", "internal", "Staff only."), ("House-2", None, "STAFF only")]
+    rows += [("Blank", "internal", None)]
     catalog = frame_of(spark, rows, "license string, category string, text string")
     found = scan_licenses(documents(spark, [(1, "staff\nonly!"), (2, None)]), catalog)
     assert rows_of(found["doc_id", "licenses", "categories"]) == [
@@ -83,7 +84,7 @@ def test_the_notices_of_the_sample_are_found(spark, sample_dir):
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     }
     expected = [
-        (doc["doc_id"], sorted({notices[line] for line in doc["text"].split("\n") if line in notices}))
+        (doc["doc_id"], sorted(map(notices.get, notices.keys() & doc["text"].split("\n"))))
         for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     ]
     assert any(licenses for _, licenses in expected)

@@ -43,7 +43,7 @@ def test_the_report_matches_its_sql(spark, sample_dir):
 
 def test_odd_rows_and_a_very_long_text(like_a_cluster):
     chance = random.Random(1)
-    lines = ["nine char", "ten chars!", " \tTEN Chars!\r", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "\U0001d400" * 9]
+    lines = ["nine char", "ten chars!", " \tTEN Chars!\r", "É" * 10, "é" * 10, "\U0001d400" * 9]
     lines += ["", "\u00a0ten chars!", *[f"line number {n}" for n in range(20)]]
     texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 9))) for _ in range(60)]
     long = "\n".join(f"a long text, line {n}" for n in range(60_000))
@@ -62,7 +62,8 @@ def test_no_documents(spark):
 
 
 def test_batches_are_compacted_and_can_be_repeated(spark, state_dir):
-    batches = [[(9 - n, f"in every batch\nline number {n}\nline number {n // 2}")] for n in range(4)]
+    texts = [f"in every batch\nline number {n}\nline number {n // 2}" for n in range(4)]
+    batches = [[(9 - n, text)] for n, text in enumerate(texts)]
     index, found = LineIndex(Folder(spark, state_dir), buckets=2), []
     for number, rows in enumerate(batches):
         if number == 2:

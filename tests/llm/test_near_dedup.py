@@ -57,7 +57,8 @@ def test_crowds_chains_and_boilerplate_in_small_tiles(like_a_cluster, percent):
     texts += [f"{passage} {prose(chance, chance.randint(3, 25))}" for _ in range(80)]
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 400, 7)]
     long = prose(chance, 30_000)
-    texts += [*ODD_TEXTS * 2, "Two  words", "two\nWORDS", "É", "é", long, edited(chance, long, 300)]
+    texts += [*ODD_TEXTS * 2, "Two  words", "two\nWORDS", "É", "é"]
+    texts += [long, edited(chance, long, 300)]
     rows = list(zip(chance.sample(range(-1000, 1000), len(texts) + 20), texts + texts[:20]))
     with mock.patch.object(tiles, "BLOCK_DOCS", 16):
         found = near_duplicate_classes(documents(like_a_cluster, rows), percent / 100)

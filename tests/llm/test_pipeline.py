@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dockwatch.llm.frames import read_table
 from tests.llm.support import documents, with_clutter
-from tests.support import Stopped, stopping_after
+from tests.support import Stopped, rows_of, stopping_after
 
 
 def test_every_stage_removes_what_it_should_and_a_stopped_run_resumes(spark, sample_dir, tmp_path):
     docs, items, labels = (
-        spark.read.parquet(f"{sample_dir}/{name}.parquet")
-        for name in ("documents", "benchmark", "labels")
+        read_table(spark, sample_dir, name) for name in ("documents", "benchmark", "labels")
     )
     good = docs.join(labels.where("quality = 1"), "doc_id").where("lang = 'en'").collect()
     words, chance = " ".join(sorted(doc.text for doc in good)).split(), random.Random(4)
@@ -50,6 +50,19 @@ def test_every_stage_removes_what_it_should_and_a_stopped_run_resumes(spark, sam
         assert corpus_pipeline.run(spark, str(tmp_path), output).count() == tokenized.count()
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_on_odd_rows(spark, sample_dir, name):
+    docs, labels = (read_table(spark, sample_dir, table) for table in ("documents", "labels"))
+    good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 1000").first().text
+    rows = [(1, good), (1, good), (None, good), (2, None), (3, ""), (None, None)]
+    # The last text is not valid UTF-8, on purpose.
+    broken = spark.sql("SELECT 4L, repeat(CAST(X'FF232320' AS STRING), 50000)")
+    docs = with_clutter(documents(spark, rows).union(broken), "row", "text_key", "n_tokens")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    expected = [1, 1, None] if name == "quality_classifier" else [1, 1, 2, 3, 4, None, None]
+    assert [doc_id for (doc_id,) in rows_of(result.select("doc_id"))] == expected
+
+
 def test_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "benchmark.parquet", "labels.parquet"):
         spark.read.parquet(f"{sample_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))

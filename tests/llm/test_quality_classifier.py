@@ -37,8 +37,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tm
 
 def test_the_partition_sums_give_the_ridge_solution_and_odd_rows_get_scores(like_a_cluster):
     chance = random.Random(2)
-    # Every other text is corrupted on purpose.
-    texts = [prose(chance, chance.randint(30, 300)).replace(" ", " #" * (n % 2) + " ") for n in range(60)]
+    texts = [prose(chance, chance.randint(30, 300)) for _ in range(60)]
+    texts[1::2] = [text.replace(" ", " # ") for text in texts[1::2]]  # Corrupted on purpose.
     docs = documents(like_a_cluster, [*enumerate(texts), (60, None), (61, "x"), (None, "y")])
     known = [(n, 1 - n % 2) for n in range(61)]
     labels = labels_of(like_a_cluster, [*known, known[0], (61, None), (None, 1), (99, 0)])
@@ -52,8 +52,9 @@ def test_the_partition_sums_give_the_ridge_solution_and_odd_rows_get_scores(like
     scored = model.score(with_clutter(documents(like_a_cluster, odd), "score")).collect()
     assert [row.score for row in scored[:4]] == [0] * 4
     assert all(0 <= row.score <= 1 for row in scored)
-    repeated = with_clutter(documents(like_a_cluster, list(enumerate(texts[:2])) * 2), "score", "row")
-    assert rows_of(model.accepted(repeated)) == [(0, texts[0], "mine", "mine", "mine")] * 2
+    repeated = documents(like_a_cluster, list(enumerate(texts[:2])) * 2)
+    accepted = model.accepted(with_clutter(repeated, "score", "row"))
+    assert rows_of(accepted) == [(0, texts[0], "mine", "mine", "mine")] * 2
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1), ([(1, 0), (2, 0)], 0)])

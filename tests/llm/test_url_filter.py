@@ -47,7 +47,8 @@ def test_templates_generalise_to_unseen_urls(like_a_cluster):
     rows += [(f"http://a.org/tag/{slug(n)}/{n}", True) for n in range(30)]
     rows += [(f"http://a.org/fr/{n}", True) for n in range(20)]
     # No user has enough pages to judge, but together they show that the cart pages are bad.
-    rows += [(f"http://b.org/{slug(n)}/{end}", end == "cart") for n in range(40) for end in ("cart", "bio")]
+    rows += [(f"http://b.org/{slug(n)}/cart", True) for n in range(40)]
+    rows += [(f"http://b.org/{slug(n)}/bio", False) for n in range(40)]
     rows += [("http://c.org/once", True), ("http://c.org/x", None), (None, True)]
     tree = fit_template_tree(labelled(like_a_cluster, rows), TreeOptions(max_depth=3))
     expected = [

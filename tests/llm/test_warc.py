@@ -19,7 +19,8 @@ from tests.support import frame_of, in_order, rows_of
 
 PAGES = "page_id long, url string, html string"
 INDEX = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;x=y\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
+CHUNKS = b"3;x=y\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
+MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n" + CHUNKS
 
 
 def brute_force(rows, min_revisit_bytes=0):
@@ -70,16 +71,18 @@ def test_each_record_is_a_gzip_member_whatever_its_size(spark, tmp_path):
     [file] = tmp_path.glob("out/*.warc.gz")
     member = zlib.decompressobj(wbits=31)
     first = member.decompress(file.read_bytes())
-    assert first.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and first.count(b"WARC/1.1") == 1
+    assert first.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert first.count(b"WARC/1.1") == 1
     assert gzip.decompress(member.unused_data).endswith(b"x\r\n\r\n")
 
 
 def test_segments_across_files_and_every_kind_of_damage(spark, tmp_path):
     start, middle, end, size = MESSAGE[:50], MESSAGE[50:60], MESSAGE[60:], len(MESSAGE)
-    first = [segment("whole", 3, end, size), segment("whole", 2, middle), segment("whole", 2, middle)]
+    first = [segment("whole", 3, end, size), *[segment("whole", 2, middle)] * 2]
     first += [segment(name, 1, start) for name in ("gap", "open", "short", "clash", "huge")]
     second = [segment("whole", 1, start), segment("gap", 3, end, size), segment("headless", 2, end)]
-    second += [segment("short", 2, end, size), segment("clash", 2, middle), segment("clash", 2, end)]
+    second += [segment("short", 2, end, size)]
+    second += [segment("clash", 2, middle), segment("clash", 2, end)]
     second += [segment("huge", 2, b"x" * 99, 149), segment("single", None, b"x" * 101)]
     second += [segment("chunks", None, MESSAGE[:-5]), segment("http", None, b"?")]
     (tmp_path / "a.warc").write_bytes(b"".join(first))
@@ -105,7 +108,9 @@ def test_no_pages(spark, tmp_path):
     assert rows_of(index_captures(read_warc(spark, str(tmp_path / "out")))) == []
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nab", b"2\r\nabc\r\n0\r\n", b"-1\r\n", b"f" * 30 + b"\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nab", b"2\r\nabc\r\n0\r\n", b"-1\r\n", b"f" * 30 + b"\n"]
+)
 def test_broken_framing_is_noticed(body):
     with pytest.raises(Damaged):
         dechunk(body)
