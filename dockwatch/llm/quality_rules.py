@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def with_base_counts(docs: DataFrame) -> DataFrame:
         ).cast("array<long>"),
     )
     n_words, n_repeat_words = F.col("n_words"), F.col("n_repeat_words")
-    repeated_lines = let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    dup_lines = let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     return (
         docs.withColumn("n_words", counts)
         .withColumns(
@@ -57,7 +57,7 @@ def with_base_counts(docs: DataFrame) -> DataFrame:
                 "n_words": n_words[0],
                 "word_chars": n_words[1],
                 "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
-                "n_dup_lines": repeated_lines.cast("long"),
+                "n_dup_lines": dup_lines.cast("long"),
                 "n_repeat_words": n_words[2],
             }
         )
@@ -69,19 +69,28 @@ def with_base_counts(docs: DataFrame) -> DataFrame:
 
 
 def fit_log_ratios(
-    corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, smoothing: float = 5.0
+    docs: DataFrame, trusted: Column, buckets: int = 1 << 14, smoothing: float = 5.0
 ) -> list[int]:
-    """Per hash bucket, log(trusted share / corpus share) in millionths, from all texts of both.
+    """Per hash bucket, log(trusted share / corpus share) in millionths, from one pass over `docs`.
+
+    `trusted` marks the rows of the target; null counts as false. To trust texts from elsewhere,
+    add them to `docs`.
 
     `smoothing` is added to a bucket's trusted count and to the count that the corpus would lead
     one to expect there. That draws thinly seen buckets to 0; without trusted text all are 0.
     """
-    raw, target = _bucket_counts(corpus, buckets), _bucket_counts(trusted, buckets)
-    scale = sum(target) / max(sum(raw), 1)
-    return [
-        round(SCALE * math.log((seen + smoothing) / (scale * overall + smoothing)))
-        for seen, overall in zip(target, raw)
-    ]
+    counts = (
+        docs.select(trusted.alias("trusted"), F.explode(_ngram_hashes()).alias("ngram"))
+        .groupBy(_bucket(F.col("ngram"), buckets))
+        .agg(F.count_if("trusted").alias("target"), F.count("*").alias("raw"))
+        .collect()
+    )
+    scale = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
+    log_ratios = [0] * buckets
+    for bucket, target, raw in counts:
+        ratio = (target + smoothing) / (scale * raw + smoothing)
+        log_ratios[bucket] = round(SCALE * math.log(ratio))
+    return log_ratios
 
 
 def apply_quality_rules(
@@ -116,35 +125,46 @@ def _ngram_hashes() -> Column:
         return F.concat(unigrams, F.zip_with(first, second, _combine))
 
     tokens = F.regexp_extract_all(or_empty("text"), F.lit(TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
+    return let(F.transform(tokens, lambda token: F.crc32(token)), with_bigrams)
 
 
 def _combine(first: Column, second: Column) -> Column:
-    return F.shiftright(first, 32).bitwiseXOR(second)
+    return F.shiftright(first, 13) + second
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
     return F.pmod(ngram, F.lit(buckets))
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    ngrams = docs.select(F.explode(_ngram_hashes()).alias("ngram"))
-    counts = dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+def _count_repeat_words(words: Column) -> Column:
+    """Runs of three words are first sorted as one integer each: a checksum above the position.
+
+    Only the few whose checksum repeats are then sorted by their text, which is much slower.
+    """
+
+    def run_at(start: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, 3), " ")
+
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(run_at(start).alias("text"), start.alias("start"))
 
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    runs = F.transform(firsts, lambda _, start: F.shiftleft(F.crc32(run_at(start)), 32) + start)
+    suspects = _sharing_a_key(runs, lambda packed: F.shiftright(packed, 32))
+    repeats = _sharing_a_key(F.transform(suspects, spelled_out), lambda run: run["text"])
+    places = F.transform(repeats["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-def _count_repeat_words(words: Column) -> Column:
-    """Sorting the runs of three words puts equal ones side by side."""
 
-    def covered(runs: Column) -> Column:
-        def repeats(run: Column, at: Column) -> Column:
-            return (run.key == F.get(runs, at - 1).key) | (run.key == F.get(runs, at + 1).key)
+def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Sorting them must put equal keys side by side."""
 
-        places = F.transform(F.filter(runs, repeats), lambda run: F.sequence(run.at, run.at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def beside_an_equal(ordered: Column) -> Column:
+        def repeats(entry: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
 
-    def keyed(word: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[at + 1], words[at + 2]).alias("key"), at.alias("at"))
+        return F.filter(ordered, repeats)
 
-    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(starts, keyed)), covered)
+    return let(F.sort_array(entries), beside_an_equal)

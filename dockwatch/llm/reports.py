@@ -149,8 +149,9 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's counts and verdict under the rules, trusting documents labelled as good."""
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
-    good = broadcast_if_small(labels.where(F.col("quality") == 1).select("doc_id"))
-    log_ratios = fit_log_ratios(docs, docs.join(good, "doc_id", "left_semi"))
+    good = labels.where(F.col("quality") == 1).select("doc_id", "quality").distinct()
+    labelled = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
+    log_ratios = fit_log_ratios(labelled, trusted=F.col("quality") == 1)
     return apply_quality_rules(docs, log_ratios).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         *["base_failed", "kept", "log_ratio"],

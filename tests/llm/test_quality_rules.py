@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockwatch.llm.frames import read_table
 from dockwatch.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from dockwatch.llm.reports import quality_verdicts
 from tests.llm.support import (
@@ -34,7 +36,7 @@ def brute_force(text):
 
 
 def test_the_sample_keeps_good_documents_and_rejects_junk(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     report = quality_verdicts(spark, sample_dir)
     assert_runs_no_python(report)
     assert "Exchange" not in plan_of(report)
@@ -48,10 +50,11 @@ def test_the_sample_keeps_good_documents_and_rejects_junk(spark, sample_dir):
 def test_odd_rows_and_boundaries_without_trusted_text(spark):
     fresh = [f"w{n}" for n in range(50)]
     texts = [*ODD_TEXTS, "a a", "a a a", "a a a a", "a\n \n \na\na \n<#>\n<#>", "A b c a b c"]
-    texts += [" ".join(words) for words in (fresh, fresh[1:], fresh + ["x"] * 50, fresh + ["x"] * 51)]
+    texts += map(" ".join, (fresh, fresh[1:], fresh + ["x"] * 50, fresh + ["x"] * 51))
     texts += [prose(random.Random(1), 60_000), None]
     docs = with_clutter(documents(spark, [(None, text) for text in texts]), "n_words", "kept")
-    rows = apply_quality_rules(docs, fit_log_ratios(docs, docs.limit(0), buckets=64)).collect()
+    log_ratios = fit_log_ratios(docs, trusted=F.col("doc_id") > 0, buckets=64)
+    rows = apply_quality_rules(docs, log_ratios).collect()
     assert [[row[name] for name in BASE] for row in rows] == list(map(brute_force, texts))
     assert all(row.log_ratio == 0 and row.kept != row.base_failed for row in rows)
 
@@ -67,10 +70,10 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
         for each in ngrams
     ]
     docs = documents(spark, enumerate(texts))
-    scored = apply_quality_rules(docs, fit_log_ratios(docs, docs.where("doc_id = 0"), smoothing=1))
+    scored = apply_quality_rules(docs, fit_log_ratios(docs, docs.doc_id == 0, smoothing=1))
     assert [row.log_ratio for row in scored.collect()] == pytest.approx(expected, abs=1e-6)
 
 
 def test_no_documents(spark):
     docs = documents(spark, [])
-    assert rows_of(apply_quality_rules(docs, fit_log_ratios(docs, docs, buckets=4))) == []
+    assert rows_of(apply_quality_rules(docs, fit_log_ratios(docs, F.lit(True), buckets=4))) == []
