@@ -5,6 +5,9 @@ the Gaussian kernel (Rahimi and Recht, 2007), so that the normal equations have
 each partition can add its share to them. Isotonic regression then turns ridge scores into
 probabilities. It is fitted on leave-one-out scores, which ridge regression has in closed form, so
 every labelled row serves both steps without making the probabilities overconfident.
+
+There is no intercept. A text unlike every example therefore scores like a bad one, not like the
+average one, so that kinds of junk which nobody has labelled are still rejected.
 """
 
 from __future__ import annotations
@@ -106,20 +109,20 @@ def fit_quality_model(
     """
     examples = checkpoint(_examples(docs, labels))
     columns = [F.col("statistics")[at] for at in range(N_STATISTICS)]
-    mean, centre, spread = examples.agg(
-        F.avg("quality"), F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))
+    count, centre, spread = examples.agg(
+        F.count("*"), F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))
     ).first()
-    if mean is None:
+    if not count:
         blank = FourierFeatures.draw(np.zeros(N_STATISTICS), np.ones(N_STATISTICS), 1, bandwidth)
         return QualityModel(blank, np.zeros(1), [0.0], [0.5])
 
     spread = np.maximum(spread, MIN_SPREAD)
     features = FourierFeatures.draw(np.array(centre), spread, n_features, bandwidth)
-    gram, moments = _normal_equations(examples, features, mean)
+    gram, moments = _normal_equations(examples, features)
     # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked to start Spark.
     inverse = np.linalg.pinv(gram + ridge * np.eye(n_features), hermitian=True)
     weights = inverse @ moments
-    steps = _leave_one_out_steps(examples, features, mean, weights, inverse)
+    steps = _leave_one_out_steps(examples, features, weights, inverse)
     return QualityModel(features, weights, *isotonic_curve(steps))
 
 
@@ -155,16 +158,16 @@ def _design(batch: pa.RecordBatch, features: FourierFeatures) -> tuple[np.ndarra
 
 
 def _normal_equations(
-    examples: DataFrame, features: FourierFeatures, mean: float
+    examples: DataFrame, features: FourierFeatures
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Z'Z and Z'(y - mean). Each partition sends one row per equation, and Spark adds them up."""
+    """Z'Z and Z'y. Each partition sends one row per equation, and Spark adds them up."""
     size = len(features.phases)
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, size + 1))
         for batch in batches:
             design, quality = _design(batch, features)
-            sums += design.T @ np.column_stack([design, quality - mean])
+            sums += design.T @ np.column_stack([design, quality])
         yield pa.record_batch([np.arange(size), list(sums)], ["equation", "terms"])
 
     def total(shares: pa.Table) -> pa.Table:
@@ -179,11 +182,7 @@ def _normal_equations(
 
 
 def _leave_one_out_steps(
-    examples: DataFrame,
-    features: FourierFeatures,
-    mean: float,
-    weights: np.ndarray,
-    inverse: np.ndarray,
+    examples: DataFrame, features: FourierFeatures, weights: np.ndarray, inverse: np.ndarray
 ) -> list[tuple[float, float, float]]:
     """For a fixed grid of ridge scores: the score, its number of examples and their good ones."""
 
@@ -191,8 +190,8 @@ def _leave_one_out_steps(
         for batch in batches:
             design, quality = _design(batch, features)
             leverage = ((design @ inverse) * design).sum(axis=1)
-            scores = (design @ weights - leverage * (quality - mean)) / (1 - leverage)
-            steps = np.rint(np.clip(scores, -1, 1) * CALIBRATION_STEPS).astype(np.int64)
+            scores = (design @ weights - leverage * quality) / (1 - leverage)
+            steps = np.rint(np.clip(scores, -1, 2) * CALIBRATION_STEPS).astype(np.int64)
             yield pa.record_batch([steps, quality], ["step", "quality"])
 
     scored = map_batches(examples, leave_one_out, "step long, quality double")

@@ -54,13 +54,15 @@ def test_every_stage_removes_what_it_should_and_a_stopped_run_resumes(spark, sam
 def test_each_stage_on_odd_rows(spark, sample_dir, name):
     docs, labels = (read_table(spark, sample_dir, table) for table in ("documents", "labels"))
     good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 1000").first().text
-    rows = [(1, good), (1, good), (None, good), (2, None), (3, ""), (None, None)]
-    # The last text is not valid UTF-8, on purpose.
-    broken = spark.sql("SELECT 4L, repeat(CAST(X'FF232320' AS STRING), 50000)")
-    docs = with_clutter(documents(spark, rows).union(broken), "row", "text_key", "n_tokens")
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
-    expected = [1, 1, None] if name == "quality_classifier" else [1, 1, 2, 3, 4, None, None]
-    assert [doc_id for (doc_id,) in rows_of(result.select("doc_id"))] == expected
+    rows = [(-4, good), (-4, good), (None, good), (-3, None), (-2, ""), (None, None)]
+    # The last text is not valid UTF-8, on purpose, and is junk of a kind that no label shows.
+    broken = spark.sql("SELECT -1L, repeat(CAST(X'FF232320' AS STRING), 50000)")
+    corpus = documents(spark, rows).union(broken).union(docs.select("doc_id", "text"))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, with_clutter(corpus, "row", "text_key", "n_tokens"), sample_dir)
+    odd_ids = [doc_id for (doc_id,) in rows_of(result[["doc_id"]]) if doc_id is None or doc_id < 0]
+    everything = [-4, -4, -3, -2, -1, None, None]
+    assert odd_ids == ([-4, -4, None] if name == "quality_classifier" else everything)
 
 
 def test_empty_tables(spark, sample_dir, tmp_path):

@@ -45,7 +45,7 @@ def test_the_partition_sums_give_the_ridge_solution_and_odd_rows_get_scores(like
     model = fit_quality_model(with_clutter(docs, "quality").repartition(5), labels, n_features=32)
 
     design = model.features(np.array([statistics_of(text.encode()) for text in texts]))
-    residuals = np.array([0.5, -0.5] * 30) - design @ model.weights
+    residuals = np.array([1, 0] * 30) - design @ model.weights
     assert design.T @ residuals == pytest.approx(0.1 * model.weights, abs=1e-9)
 
     odd = [(None, text) for text in [*ODD_TEXTS, prose(chance, 50_000)]]
