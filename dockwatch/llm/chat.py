@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.llm.chat_template import ChatTemplate, PartVisitor, text_parts
 from dockwatch.llm.expressions import let, or_empty
+from dockwatch.llm.frames import broadcast_if_small
 from dockwatch.operators.ordered import number_rows
 
 
@@ -15,15 +16,15 @@ def format_conversations(
     parts: Column | None = None,
     template: ChatTemplate = ChatTemplate(),
     visitor: PartVisitor = PartVisitor(),
-    turns_per_sample: int | None = 1024,
+    turns_per_sample: int = 1024,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and content into one row per sample.
 
     The content is `parts`, an array of `chat_template.PART`, or else the column `text`. Other
     columns are ignored. A conversation with more than `turns_per_sample` turns continues in
-    further samples, so that no task has to hold all of it; None keeps each in one piece.
+    further samples, so that no task has to hold all of it.
 
-    Returns `conv_id`, `sample` (from 0) and:
+    Returns `conv_id`, `sample` (from 0), whether the conversation `is_split`, and:
 
     - `formatted`: the turns as the template writes them.
     - `loss_spans`: `start` (from 0) and `length`, in UTF-8 bytes, of the trained role's texts.
@@ -34,9 +35,41 @@ def format_conversations(
     is a turn, also a repeated one. Turns are ordered by `turn`, nulls last, and ties by role and
     content. Rows without a `conv_id` form one conversation. No rows give no samples.
     """
+    if turns_per_sample < 1:
+        raise ValueError("a sample needs at least one turn")
     content = text_parts("text") if parts is None else parts
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), content.alias("parts"))
-    flat = _numbered(rows, turns_per_sample).select(
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = broadcast_if_small(sizes.where(F.col("count") > turns_per_sample))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    # A window may number the short conversations. The long ones are numbered in slices.
+    order = [F.asc_nulls_last("turn"), "role", "parts"]
+    ordinal = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    short = rows.join(long_ones, is_long, "left_anti").withColumn("ordinal", ordinal)
+    long = number_rows(rows.join(long_ones, is_long, "left_semi"), ["conv_id"], order, "ordinal")
+
+    def samples(numbered: DataFrame, is_split: bool) -> DataFrame:
+        dealt = numbered.withColumn("sample", F.floor((F.col("ordinal") - 1) / turns_per_sample))
+        return _written(dealt, template, visitor).withColumn("is_split", F.lit(is_split))
+
+    return samples(short, False).union(samples(long, True))
+
+
+def texts_under(formatted: Column, spans: Column) -> Column:
+    """The pieces of `formatted` that `spans` cover, still escaped."""
+
+    def cut(data: Column) -> Column:
+        return F.transform(
+            spans, lambda span: F.substring(data, span["start"] + 1, span["length"]).cast("string")
+        )
+
+    return let(formatted.cast("binary"), cut)
+
+
+def _written(turns: DataFrame, template: ChatTemplate, visitor: PartVisitor) -> DataFrame:
+    """Flatten numbered turns into one row per part, visit each, and join them up per sample."""
+    flat = turns.select(
         *["conv_id", "sample", "ordinal", "role"],
         F.array_size("parts").alias("n_parts"),
         F.posexplode_outer("parts").alias("position", "part"),
@@ -75,28 +108,6 @@ def format_conversations(
     )
 
 
-def texts_under(formatted: Column, spans: Column) -> Column:
-    """The pieces of `formatted` that `spans` cover, still escaped."""
-
-    def cut(data: Column) -> Column:
-        return F.transform(
-            spans, lambda span: F.substring(data, span["start"] + 1, span["length"]).cast("string")
-        )
-
-    return let(formatted.cast("binary"), cut)
-
-
-def _numbered(rows: DataFrame, turns_per_sample: int | None) -> DataFrame:
-    order = [F.asc_nulls_last("turn"), "role", "parts"]
-    if turns_per_sample is None:
-        ordinal = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-        return rows.withColumns({"ordinal": ordinal, "sample": F.lit(0).cast("long")})
-    if turns_per_sample < 1:
-        raise ValueError("a sample needs at least one turn")
-    numbered = number_rows(rows, ["conv_id"], order, "ordinal")
-    return numbered.withColumn("sample", F.floor((F.col("ordinal") - 1) / turns_per_sample))
-
-
 def _in_order(wanted: Column, *fields: Column | str) -> Column:
     """The wanted pieces of a sample as structs of `start` and `fields`, in the text's order."""
     return F.sort_array(F.collect_list(F.when(wanted, F.struct("start", *fields))))

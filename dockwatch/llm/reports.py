@@ -95,24 +95,38 @@ def near_duplicates(spark: SparkSession, corpus_dir: str, threshold: float = 0.8
 def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and digest the turns and the trained text as read back from that.
 
-    SHA-256 cannot be computed in pieces, so each conversation is formatted as a single sample.
+    Each sample is read back by itself. SHA-256 cannot be computed in pieces, so the samples of a
+    conversation that had to be split do meet in one row at the very end.
     """
-    formatted = F.col("formatted")
-    read_back = format_conversations(turns, template=template, turns_per_sample=None).select(
-        "conv_id",
-        template.parse(formatted).alias("turns"),
-        _joined(texts_under(formatted, F.col("loss_spans")), template.unescape).alias("trained"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-        "n_tokens",
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    listed = _joined(F.col("turns"), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    samples = (
+        format_conversations(turns, template=template)
+        .withColumn("turns", template.parse(formatted))
+        .select(
+            *["conv_id", "sample", "is_split"],
+            F.size("turns").cast("long").alias("n_turns"),
+            F.length(formatted).cast("long").alias("formatted_chars"),
+            listed.alias("listing"),
+            _joined(texts_under(formatted, spans), template.unescape).alias("trained"),
+        )
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("sample", "listing", "trained")))
+    rejoined = (
+        samples.where("is_split")
+        .groupBy("conv_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
+            *[F.array_join(pieces[name], "").alias(name) for name in ("listing", "trained")],
+        )
     )
-    listing = _joined(F.col("turns"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        sha256_hex(listing).alias("turns_sha256"),
+    whole = samples.where(~F.col("is_split")).select(*rejoined.columns)
+    return whole.union(rejoined).select(
+        *["conv_id", "n_turns"],
+        sha256_hex("listing").alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         sha256_hex("trained").alias("loss_sha256"),
-        *["formatted_chars", "n_tokens"],
+        "formatted_chars",
     )
 
 

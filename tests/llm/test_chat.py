@@ -32,7 +32,7 @@ def brute_force(rows):
 
 
 def read_back(turns, *template):
-    return rows_of(chat_round_trip(turns, *template).drop("formatted_chars", "n_tokens"))
+    return rows_of(chat_round_trip(turns, *template).drop("formatted_chars"))
 
 
 def test_the_sample_conversations_read_back(spark, sample_dir):
