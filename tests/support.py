@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from dockwatch.definitions import sql_definition
 from dockwatch.folders import Folder
-from dockwatch.sources.schemas import SOURCE_SCHEMAS
 
 
 class Stopped(Exception):
@@ -27,12 +26,11 @@ class Stopped(Exception):
 
 
 def sql_result(source_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run a DuckDB statement over the source tables."""
+    """Run a DuckDB statement over the folder's tables."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        path = Path(source_dir, f"{name}.parquet")
+    for path in Path(source_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(statement)
 
 
