@@ -3,18 +3,24 @@ WITH texts AS (
     UNION ALL
     SELECT NULL, item_id, true, text FROM benchmark
 ), worded AS (
-    SELECT doc_id, item_id, is_item, regexp_extract_all(
+    SELECT doc_id, item_id, is_item, row_number() OVER () AS text_number, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
-), windows AS (
-    SELECT doc_id, item_id, is_item, width,
-           unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS passage
+), placed AS (
+    SELECT doc_id, item_id, is_item, width, text_number, len(words) AS n_words,
+           unnest(words) AS word, unnest(range(len(words))) AS start
     FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 10)
+), windows AS (
+    SELECT doc_id, item_id, is_item, width, start,
+           string_agg(word, ' ') OVER (
+               PARTITION BY text_number, width ORDER BY start
+               ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+           ) AS passage
+    FROM placed
+    QUALIFY start + width <= n_words
 ), hits AS (
     SELECT d.doc_id, i.item_id::VARCHAR AS item, unnest(range(d.start, d.start + d.width)) AS word
     FROM windows d JOIN windows i ON d.passage = i.passage AND i.is_item AND NOT d.is_item

@@ -8,12 +8,10 @@ import re
 import string
 from collections.abc import Iterable
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.definitions import sql_definition
-from tests.support import assert_same_rows, frame_of, plan_of, rows_of
+from tests.support import frame_of, plan_of
 
 ODD_TEXTS = [None, "", " \t\n\r", "\n\n", "x", "Ünïcödé \U0001d400\u00a0\u2003 \x00 \x85 end\r"]
 
@@ -50,14 +48,5 @@ def sha256(data: str | bytes) -> str:
     return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
-def assert_matches_corpus_sql(frame: DataFrame, corpus_dir: str, definition: str) -> None:
-    connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
-    expected = connection.sql(sql_definition(definition))
-    assert frame.columns == expected.columns
-    assert_same_rows(rows_of(frame), expected.fetchall())
-
-
 def assert_runs_no_python(frame: DataFrame) -> None:
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plan_of(frame))

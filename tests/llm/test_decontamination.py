@@ -8,15 +8,8 @@ import pytest
 
 from dockwatch.llm.decontamination import drop_contaminated, find_contamination, winnow
 from dockwatch.llm.reports import benchmark_contamination
-from tests.llm.support import (
-    ODD_TEXTS,
-    ascii_lower,
-    assert_matches_corpus_sql,
-    documents,
-    prose,
-    with_clutter,
-)
-from tests.support import frame_of, in_order, rows_of
+from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, with_clutter
+from tests.support import assert_matches_sql, frame_of, in_order, rows_of
 
 # A made-up benchmark question.
 QUESTION = "Which of the seven lamps in the old tower burns for exactly nine nights?"
@@ -49,7 +42,7 @@ def brute_force(docs, items):
 
 def test_the_report_matches_its_sql(spark, sample_dir):
     report = benchmark_contamination(spark, sample_dir)
-    assert_matches_corpus_sql(report, sample_dir, "benchmark_contamination")
+    assert_matches_sql(report, sample_dir, "benchmark_contamination")
     assert report.where("contaminated").count() > 0
 
 

@@ -14,12 +14,11 @@ from dockwatch.llm.reports import line_dedup
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
-    assert_matches_corpus_sql,
     assert_runs_no_python,
     documents,
     with_clutter,
 )
-from tests.support import Stopped, in_order, plan_of, rows_of, stopping_after
+from tests.support import Stopped, assert_matches_sql, in_order, plan_of, rows_of, stopping_after
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
 
@@ -38,7 +37,7 @@ def brute_force(rows):
 
 
 def test_the_report_matches_its_sql(spark, sample_dir):
-    assert_matches_corpus_sql(line_dedup(spark, sample_dir), sample_dir, "line_dedup")
+    assert_matches_sql(line_dedup(spark, sample_dir), sample_dir, "line_dedup")
 
 
 def test_odd_rows_and_a_very_long_text(like_a_cluster):

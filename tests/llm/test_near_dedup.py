@@ -14,13 +14,12 @@ from dockwatch.llm.reports import near_duplicates
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
-    assert_matches_corpus_sql,
     documents,
     prose,
     with_clutter,
     words_of,
 )
-from tests.support import in_order, rows_of
+from tests.support import assert_matches_sql, in_order, rows_of
 
 
 def brute_force(rows, percent):
@@ -46,7 +45,7 @@ def edited(chance, text, edits):
 
 
 def test_the_report_matches_its_sql(spark, sample_dir):
-    assert_matches_corpus_sql(near_duplicates(spark, sample_dir), sample_dir, "near_duplicates")
+    assert_matches_sql(near_duplicates(spark, sample_dir), sample_dir, "near_duplicates")
 
 
 @pytest.mark.parametrize("percent", [80, 85])
