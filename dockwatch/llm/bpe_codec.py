@@ -23,6 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 # How byte-level tokenizers cut a text into pieces, given the letters, numbers and spaces.
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+# Most pieces are words below U+10000. Tried first, they spare `re` a long list of further ranges.
+COMMON_PIECE = " ?[{L}]+(?![{L}\U00010000-\U0010ffff])"
 
 NO_TOKEN = -1
 MAX_REMEMBERED = 1 << 19
@@ -199,16 +201,17 @@ def _piece_pattern() -> re.Pattern:
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def members(category: str, example: str) -> str:
-        points = np.array([
+        points = [
             ord(found)
             for found in regex.findall(category, everything)
             if unicodedata.category(found) != "Cn" or len(split(example + found)) == 1
-        ])
+        ]
         ranges = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
         return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in ranges)
 
     letters, numbers, spaces = members(r"\p{L}", "a"), members(r"\p{N}", "1"), members(r"\s", " ")
-    return re.compile(PIECES.format(L=letters, N=numbers, S=spaces))
+    common = COMMON_PIECE.format(L=members(r"(?=[\x00-\uffff])\p{L}", "a"))
+    return re.compile(f"{common}|{PIECES.format(L=letters, N=numbers, S=spaces)}")
 
 
 def _check_supported(config: dict) -> None:
