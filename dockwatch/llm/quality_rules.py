@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwatch.llm.expressions import let, or_empty
+from dockwatch.llm.frames import columns_except, text_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -80,8 +81,8 @@ def fit_log_ratios(
     one to expect there. That draws thinly seen buckets to 0; without trusted text all are 0.
     """
     counts = (
-        docs.select(trusted.alias("trusted"), F.explode(_ngram_hashes()).alias("ngram"))
-        .groupBy(_bucket(F.col("ngram"), buckets))
+        _ngram_buckets(docs.select(trusted.alias("trusted"), "text"), buckets)
+        .groupBy("bucket")
         .agg(F.count_if("trusted").alias("target"), F.count("*").alias("raw"))
         .collect()
     )
@@ -96,75 +97,80 @@ def fit_log_ratios(
 def apply_quality_rules(
     docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = -0.3
 ) -> DataFrame:
-    """Add the base counts, `log_ratio` (the mean per n-gram) and `kept`, without a shuffle.
+    """Add the base counts, `log_ratio` (the mean per n-gram) and `kept`.
 
     A document is kept if it passes the base rules and `log_ratio` is at least `min_log_ratio`.
     Text like the corpus as a whole scores about 0, and so does one without tokens. The default
     rejects a text whose n-grams are on average a quarter rarer in trusted text. Every row and all
     other columns are kept, and equal texts get equal results.
+
+    The n-grams are summed where they are read. The texts are shuffled only if you select them.
     """
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<bigint>")
+    ratios = (
+        _ngram_buckets(docs.select("doc_id", text_key(), "text"), len(log_ratios))
+        .groupBy(F.col("doc_id").alias("scored_id"), "text_key")
+        .agg((F.sum(table[F.col("bucket")]) / F.count("*") / SCALE).alias("mean"))
+    )
+    # The key waits in a column that is replaced anyway, so that it can clash with no other.
+    counted = with_base_counts(docs).withColumn("log_ratio", text_key())
+    same_row = [
+        counted["doc_id"].eqNullSafe(ratios["scored_id"]),
+        counted["log_ratio"] == ratios["text_key"],
+    ]
+    log_ratio = F.coalesce(ratios["mean"], F.lit(0.0))
+    return counted.join(ratios, same_row, "left").select(
+        *columns_except(counted, "log_ratio", "kept"),
+        log_ratio.alias("log_ratio"),
+        (~counted["base_failed"] & (log_ratio >= min_log_ratio)).alias("kept"),
+    )
 
-    def mean_ratio(hashes: Column) -> Column:
-        def add(total: Column, ngram: Column) -> Column:
-            return total + table[_bucket(ngram, len(log_ratios))]
-
-        total = F.aggregate(hashes, F.lit(0).cast("long"), add)
-        return total / F.greatest(F.size(hashes), F.lit(1)) / SCALE
-
-    scored = with_base_counts(docs).withColumn("log_ratio", let(_ngram_hashes(), mean_ratio))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio))
-
-
-def _ngram_hashes() -> Column:
-    """The hashes of the tokens of `text`, followed by those of neighbouring pairs."""
 
-    def with_bigrams(unigrams: Column) -> Column:
-        pairs = F.greatest(F.size(unigrams) - 1, F.lit(0))
-        first, second = F.slice(unigrams, 1, pairs), F.slice(unigrams, 2, pairs)
-        return F.concat(unigrams, F.zip_with(first, second, _combine))
+def _ngram_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """In place of `text`, a row with the `bucket` of each token and of each two neighbours.
 
+    Rows are cheaper than lambdas over arrays here, because Spark compiles the work on them.
+    """
+    others = rows.drop("text").columns
     tokens = F.regexp_extract_all(or_empty("text"), F.lit(TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.crc32(token)), with_bigrams)
-
-
-def _combine(first: Column, second: Column) -> Column:
-    return F.shiftright(first, 13) + second
-
-
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets))
+    following = F.slice("token", 2, F.size("token")).alias("following")
+    bigram = F.when(F.col("following").isNotNull(), F.hash("token", "following"))
+    return (
+        rows.select(*others, tokens.alias("token"))
+        .select(*others, F.inline(F.arrays_zip("token", following)))
+        .select(*others, F.explode(F.array(F.hash("token"), bigram)).alias("ngram"))
+        .where(F.col("ngram").isNotNull())
+        .select(*others, F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+    )
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Runs of three words are first sorted as one integer each: a checksum above the position.
+    """Runs of three words are first sorted as one integer each: a hash above the position.
 
-    Only the few whose checksum repeats are then sorted by their text, which is much slower.
+    Only the few whose hash repeats are then sorted by their words, which is much slower.
     """
 
-    def run_at(start: Column) -> Column:
-        return F.array_join(F.slice(words, start + 1, 3), " ")
-
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND((1 << 32) - 1).cast("int")
-        return F.struct(run_at(start).alias("text"), start.alias("start"))
+        text = F.array_join(F.slice(words, start + 1, 3), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    runs = F.transform(firsts, lambda _, start: F.shiftleft(F.crc32(run_at(start)), 32) + start)
-    suspects = _sharing_a_key(runs, lambda packed: F.shiftright(packed, 32))
-    repeats = _sharing_a_key(F.transform(suspects, spelled_out), lambda run: run["text"])
-    places = F.transform(repeats["start"], lambda start: F.array(start, start + 1, start + 2))
-    return F.size(F.array_distinct(F.flatten(places)))
+    def covered(pair: Column) -> Column:
+        return F.array(*[pair[side]["start"] + offset for side in "ab" for offset in range(3)])
 
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    runs = F.arrays_zip(*[F.slice(words, first, count) for first in (1, 2, 3)])
+    packed = F.transform(runs, lambda run, start: F.shiftleft(F.xxhash64(run), 32) + start)
+    alike = _sorted_neighbours(packed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    suspects = let(alike, lambda pairs: F.array_union(pairs["a"], pairs["b"]))
+    equal = _sorted_neighbours(F.transform(suspects, spelled_out), lambda a, b: a.text == b.text)
+    return F.size(F.array_distinct(F.flatten(F.transform(equal, covered))))
 
-def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries whose key another has too. Sorting them must put equal keys side by side."""
 
-    def beside_an_equal(ordered: Column) -> Column:
-        def repeats(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (key(entry) == key(before)) | (key(entry) == key(after))
+def _sorted_neighbours(entries: Column, match: Callable[[Column, Column], Column]) -> Column:
+    """The pairs (`a`, `b`) that follow each other in sorted order and `match`."""
 
-        return F.filter(ordered, repeats)
+    def pairs(ordered: Column) -> Column:
+        return F.arrays_zip(ordered.alias("a"), F.slice(ordered, 2, F.size(ordered)).alias("b"))
 
-    return let(F.sort_array(entries), beside_an_equal)
+    return F.filter(let(F.sort_array(entries), pairs), lambda pair: match(pair["a"], pair["b"]))

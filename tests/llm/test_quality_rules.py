@@ -39,7 +39,8 @@ def test_the_sample_keeps_good_documents_and_rejects_junk(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     report = quality_verdicts(spark, sample_dir)
     assert_runs_no_python(report)
-    assert "Exchange" not in plan_of(report)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(report))
+    assert shuffled and not any(re.search(r"\b(text|bucket)#", columns) for columns in shuffled)
     rows = report.join(docs, "doc_id").join(labels, "doc_id", "left").collect()
     assert all([row[name] for name in BASE] == brute_force(row.text) for row in rows)
     assert not any(row.kept for row in rows if row.base_failed)
@@ -52,10 +53,11 @@ def test_odd_rows_and_boundaries_without_trusted_text(spark):
     texts = [*ODD_TEXTS, "a a", "a a a", "a a a a", "a\n \n \na\na \n<#>\n<#>", "A b c a b c"]
     texts += map(" ".join, (fresh, fresh[1:], fresh + ["x"] * 50, fresh + ["x"] * 51))
     texts += [prose(random.Random(1), 60_000), None]
-    docs = with_clutter(documents(spark, [(None, text) for text in texts]), "n_words", "kept")
+    docs = with_clutter(documents(spark, [(None, text) for text in texts]), "n_words", "mean")
     log_ratios = fit_log_ratios(docs, trusted=F.col("doc_id") > 0, buckets=64)
     rows = apply_quality_rules(docs, log_ratios).collect()
-    assert [[row[name] for name in BASE] for row in rows] == list(map(brute_force, texts))
+    assert Counter(row.text for row in rows) == Counter(texts)
+    assert all([row[name] for name in BASE] == brute_force(row.text) for row in rows)
     assert all(row.log_ratio == 0 and row.kept != row.base_failed for row in rows)
 
 
@@ -71,7 +73,7 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     ]
     docs = documents(spark, enumerate(texts))
     scored = apply_quality_rules(docs, fit_log_ratios(docs, docs.doc_id == 0, smoothing=1))
-    assert [row.log_ratio for row in scored.collect()] == pytest.approx(expected, abs=1e-6)
+    assert [row.log_ratio for row in sorted(scored.collect())] == pytest.approx(expected, abs=1e-6)
 
 
 def test_no_documents(spark):
