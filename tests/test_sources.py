@@ -12,10 +12,10 @@ from dockwatch import DEFAULTS, Sources, cli
 from dockwatch.jobs.landing import tran_log_landing
 from dockwatch.jobs.maintenance import ledger_compaction
 from dockwatch.jobs.named import alert_and_reconcile
-from dockwatch.sources.jdbc import Database, read_query
+from dockwatch.sources.jdbc import Database, read_pending_alerts, read_query
 from dockwatch.sources.schemas import SOURCE_SCHEMAS
 from dockwatch.sources.validation import SchemaError, check_schemas, source_validation
-from tests.samples import TODAY, deliver, log_row, messy_tables, one_incident, write_sources
+from tests.samples import TODAY, deliver, log_row, messy_tables, one_incident, row, write_sources
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -135,3 +135,12 @@ def test_a_further_filter_applies_to_every_slice(spark, database):
 def test_a_result_that_cannot_be_split_is_read_in_one_piece(spark, database, condition, count):
     query = f"SELECT * FROM remote WHERE {condition}"
     assert len(read_query(spark, database, query, "seen").collect()) == count
+
+
+def test_only_the_pending_rows_of_a_remote_ledger_are_fetched(spark, tmp_path, database):
+    states = [(1000.0, False), (999.99, False), (2000.0, True), (2000.0, None)]
+    rows = [row("alert_ledger", total_damage_cost=c, email_notified=sent) for c, sent in states]
+    ledger = Sources(spark, one_incident(tmp_path, alert_ledger=rows))["alert_ledger"]
+    ledger.toDF(*map(str.upper, ledger.columns)).write.jdbc(database.url, "ledger")
+    pending = read_pending_alerts(spark, database, "ledger", DEFAULTS)
+    assert rows_of(pending) == [tuple(rows[0].values())]
