@@ -166,7 +166,7 @@ def stream_dedup(
         findings = damage_findings(arrival.as_log_of(sources), settings)
         in_window = _in_window(arrival.settings)
         seen = findings.where(in_window).select(*INCIDENT_KEY).distinct()
-        announced.append_unseen(seen, INCIDENT_KEY, among=in_window)
+        announced.append_unseen(seen, INCIDENT_KEY, among=lambda: announced.read().where(in_window))
 
     for_each_arrival(_window_stream(sources, settings), announce, folder, settings)
     return announced.read()
