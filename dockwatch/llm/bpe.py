@@ -1,6 +1,6 @@
 """Tokenize a corpus and turn token ids back into text. Neither step shuffles.
 
-Both operators keep every row, repeated or not, and every column, replacing one that has the name
+The operators keep every row, repeated or not, and every column, replacing one that has the name
 of their result. A null text or null ids count as empty, and the work is linear in a text's length.
 """
 
@@ -58,3 +58,15 @@ def decode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
     ids = F.col("token_ids") if packed else F.array_compact("token_ids")
     return add_columns(rows, ids, text_of, "decoded string")
+
+
+def round_trip(docs: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] | None = None) -> DataFrame:
+    """`decode` after a packed `encode`, in one Python process per task instead of two."""
+    shared = share(docs.sparkSession, tokenizer)
+
+    def there_and_back(text: str) -> tuple:
+        ids = shared.value.encode(text)
+        return ids, len(ids) // 4, shared.value.offset_table.decode(np.frombuffer(ids, "<u4"))
+
+    columns = "token_ids binary, n_tokens long, decoded string"
+    return add_columns(docs, unicode("text"), there_and_back, columns, keep)

@@ -55,8 +55,7 @@ def bpe_round_trip(
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = bpe.load_tokenizer(tokenizer_path)
     docs = read_table(spark, corpus_dir, "documents")
-    encoded = bpe.encode(docs, tokenizer, packed=True, keep=["doc_id"])
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(docs, tokenizer, keep=["doc_id"]).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

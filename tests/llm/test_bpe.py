@@ -97,12 +97,14 @@ def test_the_report_matches_the_library(spark, sample_dir, library):
     assert "Exchange" not in plan_of(report)
 
 
-def test_odd_rows_as_arrays(spark, tokenizer, library):
+def test_odd_rows_as_arrays_and_packed(spark, tokenizer, library):
     rows = [(None, text) for text in ODD_TEXTS] + [(1, "twice<|endoftext|>")] * 2
     docs = with_clutter(documents(spark, rows), "n_tokens", "decoded", "_0")
     decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
     expected = [(text or "", ids_of(library, text), "mine") for _, text in rows]
     assert rows_of(decoded.select("decoded", "token_ids", "_0")) == in_order(expected)
+    in_two_steps = bpe.decode(bpe.encode(docs, tokenizer, packed=True), tokenizer)
+    assert rows_of(in_two_steps) == rows_of(bpe.round_trip(docs, tokenizer))
     assert rows_of(bpe.encode(docs.limit(0), tokenizer)) == []
 
 

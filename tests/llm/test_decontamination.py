@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from dockwatch.llm.decontamination import drop_contaminated, find_contamination, winnow
 from dockwatch.llm.reports import benchmark_contamination
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, with_clutter
-from tests.support import assert_matches_sql, frame_of, in_order, rows_of
+from tests.support import assert_matches_sql, frame_of, in_order, plan_of, rows_of
 
 # A made-up benchmark question.
 QUESTION = "Which of the seven lamps in the old tower burns for exactly nine nights?"
@@ -83,3 +84,11 @@ def test_empty_tables(spark):
 def test_winnowing_keeps_the_leftmost_minimum_of_every_window():
     assert winnow(np.array([5, 3, 3, 9, 8, 7, 1]), 3).tolist() == [1, 2, 5, 6]
     assert winnow(np.array([5, 3]), 3).tolist() == []
+
+
+def test_a_list_of_ids_beyond_the_limit_is_not_broadcast(like_a_cluster):
+    docs = documents(like_a_cluster, [(1, QUESTION), (2, "clean")])
+    with mock.patch("dockwatch.llm.frames.MAX_BROADCAST_BYTES", 10):
+        kept = drop_contaminated(docs, benchmark(like_a_cluster, [(5, QUESTION)]))
+    assert rows_of(kept) == [(2, "clean")]
+    assert "Broadcast" not in plan_of(kept)
