@@ -59,8 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The ids are packed as little-endian unsigned 32-bit integers. A null text has none.
     """
-    tokenizer = bpe.load_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer, packed=True), tokenizer)
+    decoded = bpe.round_trip(docs, bpe.load_tokenizer())
     return decoded.withColumn("round_trips", F.col("decoded") == or_empty("text")).drop("decoded")
 
 
