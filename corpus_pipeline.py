@@ -30,7 +30,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` is brought up to date. Rows with a null id or text pass as they are.
     """
-    deduped = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit(""))
+    deduped = dedup_lines(docs.select("doc_id", "text", other_columns.alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
