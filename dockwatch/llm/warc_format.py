@@ -13,6 +13,7 @@ from urllib.parse import quote
 
 CRLF = b"\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+SKIP_BYTES = 1 << 20
 
 CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
 END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -38,14 +39,14 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), CRLF, CRLF, block, CRLF, CRLF])
 
 
-def records_in(archive: bytes, max_bytes: int) -> Iterator[tuple[dict[str, str], bytes | None]]:
+def records_in(
+    archive: io.BufferedReader, max_bytes: int
+) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """The headers, with lower-case names, and the block of each record, gzipped or not.
 
     A block above `max_bytes` is skipped and given as None.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    stream = gzip.GzipFile(fileobj=archive) if archive.peek().startswith(GZIP_MAGIC) else archive
     try:
         for line in stream:
             if line.isspace():
@@ -54,8 +55,10 @@ def records_in(archive: bytes, max_bytes: int) -> Iterator[tuple[dict[str, str],
                 raise ValueError("no record starts here")
             headers = _headers(stream)
             length = int(headers["content-length"])
+            if length < 0:
+                raise ValueError("a block cannot have a negative length")
             if length > max_bytes:
-                stream.seek(length, io.SEEK_CUR)
+                _skip(stream, length)
                 yield headers, None
             elif len(block := stream.read(length)) == length:
                 yield headers, block
@@ -108,3 +111,10 @@ def _headers(stream: io.IOBase) -> dict[str, str]:
             name = name.lower()
             headers[name] = value.strip()
     return headers
+
+
+def _skip(stream: io.IOBase, length: int) -> None:
+    while length:
+        if not (skipped := stream.read(min(length, SKIP_BYTES))):
+            raise EOFError
+        length -= len(skipped)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -11,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.checkpoints import checkpoint
+from dockwatch.llm.file_streams import map_files
 from dockwatch.llm.warc_format import Damaged, http_payload, payload_digest, records_in
 from dockwatch.llm.workers import map_rows
 from dockwatch.operators.joins import lookup
 
 OK = "ok"
+SUFFIXES = (".warc", ".warc.gz")
 
 HEAD = (
     "record_id string, record_type string, url string, date string, page_id long, "
@@ -50,7 +54,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
 
     A row has the record's main headers, its `archive`, `n_segments`, `status`, the `payload` and
     its `payload_bytes` and base32 SHA-1 `payload_digest`. The payload of an HTTP message is its
-    body without chunked framing; a revisit has none. A task holds its files in memory as stored.
+    body without chunked framing; a revisit has none. Files are streamed and may have any size.
 
     Damage never fails the job. The payload is null, and `status` is not `ok` but one of:
 
@@ -63,33 +67,27 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
     storing all payloads in between. Copies of a segment count once; copies of a whole record are
     returned as often as they occur.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    archives = reader.load(path).select("path", "content")
-
-    def whole_records(files: Iterator[tuple]) -> Iterator[tuple]:
-        for name, content in files:
-            try:
-                for part in _segments_in(name, content, max_record_bytes):
-                    if part.origin is None:
-                        yield _record([part], max_record_bytes)
-            except Damaged as damage:
-                yield name, *Head(), 0, str(damage), None, None
-
-    def segments(files: Iterator[tuple]) -> Iterator[tuple]:
-        for name, content in files:
-            try:
-                for part in _segments_in(name, content, max_record_bytes):
-                    if part.origin is not None:
-                        yield *part[:-1], *part.head
-            except Damaged:
-                continue  # The other pass reports it.
+
+    def whole_records(name: str, archive: io.BufferedReader) -> Iterator[tuple]:
+        try:
+            for part in _segments_in(name, archive, max_record_bytes):
+                if part.origin is None:
+                    yield _record([part], max_record_bytes)
+        except Damaged as damage:
+            yield name, *Head(), 0, str(damage), None, None
+
+    def segments(name: str, archive: io.BufferedReader) -> Iterator[tuple]:
+        with suppress(Damaged):  # The other pass reports it.
+            for part in _segments_in(name, archive, max_record_bytes):
+                if part.origin is not None:
+                    yield *part[:-1], *part.head
 
     def reassembled(rows: Iterator[tuple]) -> Iterator[tuple]:
         ordered = (Segment(*row[:5], Head(*row[5:])) for row in rows)
         for _, parts in groupby(ordered, lambda part: part.origin):
             yield _record(parts, max_record_bytes)
 
-    parts = map_rows(archives, segments, SEGMENT)
+    parts = map_files(spark, path, SUFFIXES, segments, SEGMENT)
     by_origin = (
         parts.groupBy(*parts.drop("archive").columns)
         .agg(F.min("archive").alias("archive"))
@@ -97,7 +95,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
         .repartition("origin")
         .sortWithinPartitions("origin", "number", "archive")
     )
-    records = map_rows(archives, whole_records, RECORD).union(
+    records = map_files(spark, path, SUFFIXES, whole_records, RECORD).union(
         map_rows(by_origin, reassembled, RECORD)
     )
     return records.withColumn(
@@ -134,9 +132,9 @@ def index_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def _segments_in(name: str, content: bytes, max_bytes: int) -> Iterator[Segment]:
+def _segments_in(name: str, archive: io.BufferedReader, max_bytes: int) -> Iterator[Segment]:
     """Every physical record as a segment. One that stands alone has no origin."""
-    for headers, block in records_in(content, max_bytes):
+    for headers, block in records_in(archive, max_bytes):
         head = Head(
             *map(headers.get, ["warc-record-id", "warc-type", "warc-target-uri", "warc-date"]),
             _number(headers.get("warc-page-id")),

@@ -103,6 +103,14 @@ def test_segments_across_files_and_every_kind_of_damage(spark, tmp_path):
     assert [(r.payload, r.n_segments) for r in records if r.payload is not None] == [(b"abcde", 3)]
 
 
+def test_a_length_that_is_negative_or_beyond_the_end_is_damage(spark, tmp_path):
+    for length in (-1, 10**12):
+        broken = b"WARC/1.1\r\nContent-Length: %d\r\n\r\nabc" % length
+        (tmp_path / f"{length}.warc").write_bytes(segment("fine", None, MESSAGE) + broken)
+    found = read_warc(spark, str(tmp_path))["status", "payload"]
+    assert rows_of(found) == [("damaged_archive", None)] * 2 + [("ok", b"abcde")] * 2
+
+
 def test_no_pages(spark, tmp_path):
     write_warc(frame_of(spark, [], PAGES), str(tmp_path / "out"))
     assert rows_of(index_captures(read_warc(spark, str(tmp_path / "out")))) == []
