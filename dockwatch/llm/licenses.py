@@ -84,7 +84,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """The licences that each document consists of or that it names on a line of their own.
 
     `catalog` has `license`, `category` and `text`, with a row for every known wording or notice.
-    By default it is `known_licenses`.
+    An optional column `digest` may stand in for a text. By default it is `known_licenses`.
 
     Returns `doc_id`, `canonical_sha256`, `scope`, the sorted `licenses` and their `categories`,
     and the `notice_lines`, counted from 1. `scope` is `text` if the entire text is a known one,
@@ -95,14 +95,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     a null id. A wording that the catalog lists for two licences gives both. Other columns are
     ignored.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    known = add_columns(
-        catalog,
-        unicode("text"),
-        lambda text: (canonical_digest(canonical_lines(text)),),
-        "digest string",
-        keep=["license", "category"],
-    )
+    known = _known_digests(known_licenses(docs.sparkSession) if catalog is None else catalog)
     digested = add_columns(docs, unicode("text"), _digests, "digests array<string>", ["doc_id"])
     units = digested.select(
         "doc_id", F.col("digests")[WHOLE_TEXT].alias("canonical_sha256"), "digests"
@@ -118,7 +111,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         return F.sort_array(F.array_distinct(F.array_compact(F.col("matches")[field])))
 
     return (
-        lookup(units, broadcast_if_small(known.distinct()), ["digest"])
+        lookup(units, broadcast_if_small(known), ["digest"])
         .where(matched | whole)
         .groupBy("doc_id", "canonical_sha256")
         .agg(scope.alias("scope"), matches.alias("matches"))
@@ -131,6 +124,18 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
+def _known_digests(catalog: DataFrame) -> DataFrame:
+    stated = F.col("digest") if "digest" in catalog.columns else F.lit(None).cast("string")
+    digested = add_columns(
+        catalog,
+        unicode("text"),
+        lambda text: (canonical_digest(canonical_lines(text)),),
+        "digest string",
+        keep=["license", "category", stated.alias("stated")],
+    )
+    return digested.withColumn("digest", F.coalesce("digest", "stated")).drop("stated").distinct()
+
+
 def _digests(text: str) -> tuple[list[str | None]]:
     """The digest of the whole text, followed by those of its lines."""
     lines = canonical_lines(text)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from dockwatch.llm.license_catalog import FULL_TEXT_DIGESTS
 from dockwatch.llm.licenses import canonical_digest, canonical_lines, scan_licenses
 from dockwatch.llm.reports import license_scan
 from tests.llm.support import ODD_TEXTS, documents, with_clutter
@@ -18,6 +20,7 @@ MIT, BSD = (
     for name in ("MIT", "BSD-3-Clause")
 )
 RESERVED = "LicenseRef-All-Rights-Reserved"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def digest(text):
@@ -75,6 +78,26 @@ def test_a_catalog_of_ones_own(spark):
     ]
 
 
+def test_a_digest_stands_in_for_a_text(spark):
+    columns = "license string, category string, text string, digest string"
+    catalog = frame_of(spark, [("House-1", None, None, digest("Staff only."))], columns)
+    found = scan_licenses(documents(spark, [(1, "STAFF ONLY"), (2, None)]), catalog)
+    assert rows_of(found["doc_id", "licenses"]) == [(1, ["House-1"]), (2, [])]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
+def test_the_long_licences_with_and_without_their_appendix(spark):
+    cases = []
+    for name in dict(FULL_TEXT_DIGESTS):
+        file = name.removesuffix(".0") if "GPL" in name else name
+        text = (SYSTEM_LICENSES / file).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(name, text), (name, textwrap.indent(f"© 2020 Acme\n{terms}".upper(), "# "))]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    expected = [(n, "text", [name]) for n, (name, _) in enumerate(cases)]
+    assert rows_of(found["doc_id", "scope", "licenses"]) == expected
+
+
 def test_the_notices_of_the_sample_are_found(spark, sample_dir):
     notices = {
         "All rights reserved.": RESERVED,
