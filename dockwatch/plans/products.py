@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.money import decimals_as_doubles
-from dockwatch.operators.joins import lookup
+from dockwatch.operators.joins import lookup, spread_join
 from dockwatch.plans.qualifying import at_watched_sites
 from dockwatch.settings import DEFAULTS, Settings
 from dockwatch.sources.catalog import Source, Sources
@@ -105,13 +106,16 @@ def product_dim(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     """Size, weight, maker, category, packaging, list cost and pack sizes per site and item.
 
     Pack sizes attach by item, whichever site reported them. Each input is made distinct before
-    the joins, so their result is distinct without a shuffle of the wide rows.
+    the joins, so their result is distinct without a shuffle of the wide rows. An item with a mass
+    of combinations is spread over many tasks.
     """
-    sources = Sources(spark, source)
-    packs = _supplied_packs(sources, settings).distinct()
-    items = _master_variants(sources).distinct().join(packs, "item_number", "left")
-    measurements = _site_measurements(sources, settings).distinct()
-    products = lookup(measurements, items, ["item_number"], "inner")
+    sources, item = Sources(spark, source), ["item_number"]
+    records = checkpoint(_master_variants(sources).distinct())
+    packs = checkpoint(_supplied_packs(sources, settings).distinct())
+    measurements = checkpoint(_site_measurements(sources, settings).distinct())
+    unpacked = lookup(records, packs.select(item).distinct(), item, "left_anti")
+    items = spread_join(records, packs, item).unionByName(unpacked, allowMissingColumns=True)
+    products = spread_join(measurements, checkpoint(items), item)
     return decimals_as_doubles(products.select(*PRODUCT_COLUMNS))
 
 

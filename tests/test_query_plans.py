@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockwatch.operators import joins
 from dockwatch.plans.alerts import damage_alerts, damage_lines
 from dockwatch.plans.costs import latest_unit_costs
 from dockwatch.plans.events import damage_events, receipt_lines
+from dockwatch.plans.products import product_dim
 from dockwatch.reports.items import top_damaged_items
-from tests.support import configured, plan_of
+from tests.samples import one_incident, row
+from tests.support import configured, plan_of, rows_of
 
 
 def log_scans(frame):
@@ -47,3 +53,16 @@ def test_rank_filters_apply_before_the_shuffle(spark, sample_dir, query):
 def test_no_lookup_is_broadcast_unless_spark_finds_it_small(spark, sample_dir, query):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(query(spark, sample_dir))
+
+
+def test_an_item_with_many_combinations_is_built_by_several_tasks(spark, tmp_path):
+    folder = one_incident(
+        tmp_path,
+        product_master=[row("product_master", product_key=n) for n in range(60)],
+        item_uom=[row("item_uom", length=float(n)) for n in range(60)],
+    )
+    with mock.patch.object(joins, "BLOCK_ROWS", 10):
+        products = product_dim(spark, folder)
+    built = rows_of(products.select("product_key", "length", F.spark_partition_id()))
+    assert [each[:2] for each in built] == [(a, b) for a in range(60) for b in range(60)]
+    assert max(Counter(each[2] for each in built).values()) < len(built) / 2
