@@ -47,38 +47,105 @@ class OffsetTable:
         return self.data[shifts + np.arange(len(shifts))].tobytes().decode(errors="replace")
 
 
-class ByteBpe:
-    """A vocabulary with its merges in order of priority, and strings that are tokens as a whole."""
+class MergeHistory:
+    """Which merge forms each token, and from which halves."""
 
     def __init__(
-        self,
-        vocabulary: Mapping[bytes, int],
-        merges: Sequence[tuple[bytes, bytes]],
-        special: Mapping[str, int] | None = None,
+        self, vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]
     ) -> None:
-        self.special = dict(special or {})
-        spellings = {token: spelling for spelling, token in vocabulary.items()}
-        spellings |= {token: text.encode() for text, token in self.special.items()}
-        table = [spellings.get(token, b"") for token in range(max(spellings) + 1)]
-        self.lengths = [len(spelling) for spelling in table]
-        self.offset_table = OffsetTable(table)
-
         # A token's rank is that of the merge that forms it; single bytes come before all merges.
         self.ranks = {vocabulary[bytes([byte])]: -1 for byte in range(256)}
         self.halves: dict[int, tuple[int, int]] = {}
         self.merge_ranks: dict[tuple[int, int], int] = {}
         for rank, (left, right) in enumerate(merges):
-            self._add_merge(rank, vocabulary[left], vocabulary[right], vocabulary[left + right])
+            self._add(rank, vocabulary[left], vocabulary[right], vocabulary[left + right])
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge would cross the border between two tokens.
+
+        The merges that formed them are undone, latest first. The two parts that touch at each
+        step must not have a merge that comes before the one just undone.
+        """
+        ranks, halves, merge_ranks = self.ranks, self.halves, self.merge_ranks
+        undone = sys.maxsize
+        while merge_ranks.get((left, right), undone) >= undone:
+            if ranks[left] > ranks[right]:
+                undone, left = ranks[left], halves[left][1]
+            elif right in halves:
+                # Of equal merges the leftmost goes first, and that is the one across the border.
+                undone, right = ranks[right] + 1, halves[right][0]
+            else:
+                return True
+        return False
 
-        usable = {table[token].decode("latin-1"): token for token in self.ranks}
+    def _add(self, rank: int, left: int, right: int, merged: int) -> None:
+        """A merge can only ever happen if earlier ones leave its halves side by side."""
+        if left in self.ranks and right in self.ranks and self.stay_apart(left, right):
+            self.ranks[merged], self.halves[merged] = rank, (left, right)
+            self.merge_ranks[left, right] = rank
+
+
+class Backtracker:
+    """Encodes one piece of a text from its longest matches and a table of compatible pairs."""
+
+    def __init__(self, spellings: Sequence[bytes], history: MergeHistory) -> None:
+        self.history = history
+        self.lengths = [len(spelling) for spelling in spellings]
+        usable = {spellings[token].decode("latin-1"): token for token in history.ranks}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self.next_shorter = [NO_TOKEN] * len(table)
+        self.next_shorter = [NO_TOKEN] * len(spellings)
         for spelling, token in usable.items():
             self.automaton.add_word(spelling, token)
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self.next_shorter[token] = next((usable[p] for p in prefixes if p in usable), NO_TOKEN)
         self.automaton.make_automaton()
 
+    def encode(self, piece: str) -> bytes:
+        """A prefix has only one encoding, so no position is reached twice: the work is linear."""
+        data = piece.encode().decode("latin-1")
+        lengths, next_shorter, compatible = self.lengths, self.next_shorter, self._compatible
+        size, width = len(data), len(lengths)
+        longest = [NO_TOKEN] * (size + 1)
+        for end, token in self.automaton.iter(data):
+            longest[end + 1 - lengths[token]] = token
+
+        tokens, position, token = [], 0, longest[0]
+        while position < size:
+            if token == NO_TOKEN:
+                token = tokens.pop()
+                position -= lengths[token]
+                token = next_shorter[token]
+            elif not tokens or compatible[tokens[-1] * width + token]:
+                tokens.append(token)
+                position += lengths[token]
+                token = longest[position]
+            else:
+                token = next_shorter[token]
+        return _pack(tokens)
+
+    @cached_property
+    def _compatible(self) -> _Table:
+        """Whether two tokens may be neighbours, by `left * number of ids + right`."""
+        history, width = self.history, len(self.lengths)
+        return _Table(lambda pair: history.stay_apart(*divmod(pair, width)))
+
+
+class ByteBpe:
+    """A vocabulary with its merges in order of priority, and strings that are tokens as a whole."""
+
+    def __init__(
+        self,
+        vocabulary: Mapping[bytes, int],
+        merges: Sequence[tuple[bytes, bytes]],
+        special: Mapping[str, int] | None = None,
+    ) -> None:
+        self.special = dict(special or {})
+        spellings = {token: spelling for spelling, token in vocabulary.items()}
+        spellings |= {token: text.encode() for text, token in self.special.items()}
+        table = [spellings.get(token, b"") for token in range(max(spellings) + 1)]
+        self.offset_table = OffsetTable(table)
+        self.backtracker = Backtracker(table, MergeHistory(vocabulary, merges))
+
         self.pieces = _piece_pattern()
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_strings = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -110,63 +177,15 @@ class ByteBpe:
 
     @cached_property
     def _encoded_pieces(self) -> _Table:
-        return _Table(self._encode_piece, lambda piece: len(piece) <= MAX_REMEMBERED_PIECE)
-
-    @cached_property
-    def _compatible(self) -> _Table:
-        """Whether two tokens may be neighbours, by `left * number of ids + right`."""
-        return _Table(lambda pair: self._stay_apart(*divmod(pair, len(self.lengths))))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """A prefix has only one encoding, so no position is reached twice: the work is linear."""
-        data = piece.encode().decode("latin-1")
-        lengths, next_shorter, compatible = self.lengths, self.next_shorter, self._compatible
-        size, width = len(data), len(lengths)
-        longest = [NO_TOKEN] * (size + 1)
-        for end, token in self.automaton.iter(data):
-            longest[end + 1 - lengths[token]] = token
-
-        tokens, position, token = [], 0, longest[0]
-        while position < size:
-            if token == NO_TOKEN:
-                token = tokens.pop()
-                position -= lengths[token]
-                token = next_shorter[token]
-            elif not tokens or compatible[tokens[-1] * width + token]:
-                tokens.append(token)
-                position += lengths[token]
-                token = longest[position]
-            else:
-                token = next_shorter[token]
-        return _pack(tokens)
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether no merge would cross the border between two tokens.
-
-        The merges that formed them are undone, latest first. The two parts that touch at each
-        step must not have a merge that comes before the one just undone.
-        """
-        ranks, halves, merge_ranks = self.ranks, self.halves, self.merge_ranks
-        undone = sys.maxsize
-        while merge_ranks.get((left, right), undone) >= undone:
-            if ranks[left] > ranks[right]:
-                undone, left = ranks[left], halves[left][1]
-            elif right in halves:
-                # Of equal merges the leftmost goes first, and that is the one across the border.
-                undone, right = ranks[right] + 1, halves[right][0]
-            else:
-                return True
-        return False
-
-    def _add_merge(self, rank: int, left: int, right: int, merged: int) -> None:
-        """A merge can only ever happen if earlier ones leave its halves side by side."""
-        if left in self.ranks and right in self.ranks and self._stay_apart(left, right):
-            self.ranks[merged], self.halves[merged] = rank, (left, right)
-            self.merge_ranks[left, right] = rank
+        return _Table(self.backtracker.encode, lambda piece: len(piece) <= MAX_REMEMBERED_PIECE)
 
 
 class _Table(dict):
-    """Values that are computed when first asked for. A full table starts afresh."""
+    """Values that are computed when first asked for. A full table starts afresh.
+
+    `compute` must not refer to the table's owner. Python workers outlive jobs and seldom collect
+    cycles, so they would keep the tables of every earlier job.
+    """
 
     def __init__(self, compute: Callable, worth_keeping: Callable | None = None) -> None:
         self.compute, self.worth_keeping = compute, worth_keeping

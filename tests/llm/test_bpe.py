@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import weakref
 from itertools import pairwise
 from pathlib import Path
 
@@ -81,6 +82,14 @@ def test_random_merges_against_replaying_them(seed):
         assert codec.encode(text) == packed([vocabulary[part] for part in parts])
 
 
+def test_a_used_tokenizer_is_freed_without_waiting_for_the_cycle_collector():
+    codec = ByteBpe({bytes([byte]): byte for byte in range(256)}, [])
+    codec.encode("fills both tables")
+    parts = list(map(weakref.ref, [codec, codec.backtracker, codec.backtracker.history]))
+    del codec
+    assert [part() for part in parts] == [None] * 3
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
