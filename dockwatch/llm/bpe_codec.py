@@ -13,6 +13,7 @@ import re
 import struct
 import sys
 import unicodedata
+from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
@@ -27,7 +28,10 @@ PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{
 COMMON_PIECE = " ?[{L}]+(?![{L}\U00010000-\U0010ffff])"
 
 NO_TOKEN = -1
-MAX_REMEMBERED = 1 << 19
+# The ranks of single bytes, which come before all merges, and of tokens that no merge can form.
+SINGLE_BYTE, NEVER = -1, (1 << 31) - 1
+
+MAX_REMEMBERED = 1 << 18
 MAX_REMEMBERED_PIECE = 64
 
 
@@ -48,41 +52,47 @@ class OffsetTable:
 
 
 class MergeHistory:
-    """Which merge forms each token, and from which halves."""
+    """The rank of the merge that forms each token, and its halves, in flat arrays by id."""
 
     def __init__(
         self, vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]
     ) -> None:
-        # A token's rank is that of the merge that forms it; single bytes come before all merges.
-        self.ranks = {vocabulary[bytes([byte])]: -1 for byte in range(256)}
-        self.halves: dict[int, tuple[int, int]] = {}
-        self.merge_ranks: dict[tuple[int, int], int] = {}
+        self.width = max(vocabulary.values()) + 1
+        self.ranks = array("i", [NEVER]) * self.width
+        self.left_halves = array("i", [NO_TOKEN]) * self.width
+        self.right_halves = array("i", [NO_TOKEN]) * self.width
+        self.merge_ranks: dict[int, int] = {}  # By `left * width + right`.
+        for byte in range(256):
+            self.ranks[vocabulary[bytes([byte])]] = SINGLE_BYTE
         for rank, (left, right) in enumerate(merges):
             self._add(rank, vocabulary[left], vocabulary[right], vocabulary[left + right])
 
+    def usable_tokens(self) -> list[int]:
+        return [token for token, rank in enumerate(self.ranks) if rank != NEVER]
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge would cross the border between two tokens.
 
         The merges that formed them are undone, latest first. The two parts that touch at each
         step must not have a merge that comes before the one just undone.
         """
-        ranks, halves, merge_ranks = self.ranks, self.halves, self.merge_ranks
-        undone = sys.maxsize
-        while merge_ranks.get((left, right), undone) >= undone:
+        ranks, width, merge_ranks = self.ranks, self.width, self.merge_ranks
+        undone = NEVER
+        while merge_ranks.get(left * width + right, undone) >= undone:
             if ranks[left] > ranks[right]:
-                undone, left = ranks[left], halves[left][1]
-            elif right in halves:
+                undone, left = ranks[left], self.right_halves[left]
+            elif ranks[right] != SINGLE_BYTE:
                 # Of equal merges the leftmost goes first, and that is the one across the border.
-                undone, right = ranks[right] + 1, halves[right][0]
+                undone, right = ranks[right] + 1, self.left_halves[right]
             else:
                 return True
         return False
 
     def _add(self, rank: int, left: int, right: int, merged: int) -> None:
         """A merge can only ever happen if earlier ones leave its halves side by side."""
-        if left in self.ranks and right in self.ranks and self.stay_apart(left, right):
-            self.ranks[merged], self.halves[merged] = rank, (left, right)
-            self.merge_ranks[left, right] = rank
+        if NEVER not in (self.ranks[left], self.ranks[right]) and self.stay_apart(left, right):
+            self.ranks[merged] = self.merge_ranks[left * self.width + right] = rank
+            self.left_halves[merged], self.right_halves[merged] = left, right
 
 
 class Backtracker:
@@ -91,9 +101,9 @@ class Backtracker:
     def __init__(self, spellings: Sequence[bytes], history: MergeHistory) -> None:
         self.history = history
         self.lengths = [len(spelling) for spelling in spellings]
-        usable = {spellings[token].decode("latin-1"): token for token in history.ranks}
+        usable = {spellings[token].decode("latin-1"): token for token in history.usable_tokens()}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self.next_shorter = [NO_TOKEN] * len(spellings)
+        self.next_shorter = array("i", [NO_TOKEN]) * len(spellings)
         for spelling, token in usable.items():
             self.automaton.add_word(spelling, token)
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
@@ -181,7 +191,9 @@ class ByteBpe:
 
 
 class _Table(dict):
-    """Values that are computed when first asked for. A full table starts afresh.
+    """Values that are computed when first asked for.
+
+    A full table forgets its newer half, because frequent keys tend to be asked for early.
 
     `compute` must not refer to the table's owner. Python workers outlive jobs and seldom collect
     cycles, so they would keep the tables of every earlier job.
@@ -193,7 +205,8 @@ class _Table(dict):
     def __missing__(self, key: object) -> object:
         value = self.compute(key)
         if len(self) >= MAX_REMEMBERED:
-            self.clear()
+            for _ in range(MAX_REMEMBERED // 2):
+                self.popitem()
         if not self.worth_keeping or self.worth_keeping(key):
             self[key] = value
         return value

@@ -6,6 +6,7 @@ import struct
 import weakref
 from itertools import pairwise
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,10 +15,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from dockwatch.llm import bpe
+from dockwatch.llm import bpe, bpe_codec
 from dockwatch.llm.bpe_codec import ByteBpe
 from dockwatch.llm.reports import bpe_round_trip
-from tests.llm.support import ODD_TEXTS, documents, sha256, with_clutter
+from tests.llm.support import ODD_TEXTS, documents, prose, sha256, with_clutter
 from tests.support import frame_of, in_order, plan_of, rows_of
 
 FRAGMENTS = ["<|endoftext|>", "<|end", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "aa", "00"]
@@ -90,6 +91,14 @@ def test_a_used_tokenizer_is_freed_without_waiting_for_the_cycle_collector():
     assert [part() for part in parts] == [None] * 3
 
 
+def test_full_tables_stay_bounded_keep_early_pieces_and_change_no_ids(library):
+    codec, text = bpe.load_tokenizer(), "First " + prose(random.Random(1), 3000)
+    with mock.patch.object(bpe_codec, "MAX_REMEMBERED", 16):
+        assert codec.encode(text) == packed(ids_of(library, text))
+    assert max(len(codec._encoded_pieces), len(codec.backtracker._compatible)) <= 16
+    assert "First" in codec._encoded_pieces
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
