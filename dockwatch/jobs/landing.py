@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockwatch.folders import Folder, state_folder
 from dockwatch.functions.money import sum_or_zero
 from dockwatch.functions.predicates import all_present
+from dockwatch.operators.copies import drop_copies
 from dockwatch.sources.catalog import Source, Sources
 from dockwatch.sources.schemas import DATE, EVENT_TIME, TEXT, TRAN_LOG, extend
 from dockwatch.sources.validation import check_schemas
@@ -27,13 +28,12 @@ class LandingZone:
 
     def load(self, raw_log: DataFrame) -> None:
         """Store each entry once, unchanged. Entries that an earlier load stored are skipped."""
-        rows = raw_log.withColumns(
-            {"event_date": F.col(EVENT_TIME).cast("date"), "outcome": _outcome()}
-        )
-        usable, same_days = F.col("outcome") == LANDED, self._on_days_of(rows)
+        added = {"event_date": F.col(EVENT_TIME).cast("date"), "outcome": _outcome()}
+        rows = drop_copies(raw_log, "tran_log_id").withColumns(added)
+        usable, same_days = F.col("outcome") == LANDED, self._on_days_of(raw_log.withColumns(added))
 
         def store(table: StoredTable, wanted: Column) -> None:
-            entries, key = rows.where(wanted).distinct(), ["tran_log_id"]
+            entries, key = rows.where(wanted), ["tran_log_id"]
             table.append_unseen(entries, key, among=lambda: table.read().where(same_days))
 
         store(self.log, usable)

@@ -9,13 +9,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from dockwatch.jobs.landing import tran_log_landing
 from dockwatch.operators import joins
 from dockwatch.plans.alerts import damage_alerts, damage_lines
 from dockwatch.plans.costs import latest_unit_costs
 from dockwatch.plans.events import damage_events, receipt_lines
 from dockwatch.plans.products import product_dim
 from dockwatch.reports.items import top_damaged_items
-from tests.samples import one_incident, row
+from dockwatch.storage.tables import StoredTable
+from tests.samples import log_row, one_incident, row
 from tests.support import configured, plan_of, rows_of
 
 
@@ -55,6 +57,18 @@ def test_no_lookup_is_broadcast_unless_spark_finds_it_small(spark, sample_dir, q
         assert "Broadcast" not in plan_of(query(spark, sample_dir))
 
 
+def test_landing_gathers_no_rows_in_the_tasks_that_scan_the_log(spark, tmp_path, state_dir):
+    folder = one_incident(tmp_path, tran_log=[log_row(), log_row(tran_log_id=2, wh_id=None)] * 2)
+    with mock.patch.object(StoredTable, "append_unseen") as append:
+        tran_log_landing(spark, folder, state_dir)
+    landed, rejected = (call.args[0] for call in append.call_args_list)
+    for entries in (landed, rejected):
+        steps = re.findall(r"^\(\d+\) (\w+)", plan_of(entries), re.MULTILINE)
+        assert steps.count("Scan") == steps.count("Exchange") == 1
+        assert set(steps[: steps.index("Exchange")]) <= {"Scan", "Filter", "Project"}
+        assert entries.count() == 1
+
+
 def test_an_item_with_many_combinations_is_built_by_several_tasks(spark, tmp_path):
     folder = one_incident(
         tmp_path,
