@@ -12,12 +12,13 @@ TRACKED_IDS = 1000
 
 
 def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """`rows.distinct()`, written so that a task keeps only about `TASK_ROWS` rows in memory.
+    """`rows.distinct()`, written so that a task compares only about `TASK_ROWS` rows.
 
     `distinct` first gathers each input split in a hash table, which takes many times the split's
     size on disk and saves nothing if copies are rare. Here the rows are shuffled first, to as many
     tasks as their number calls for. Only an id with enough copies to fill a task is collapsed
-    before the shuffle.
+    before the shuffle. The shuffle itself may still buffer one input split, whose size
+    `spark.sql.files.maxPartitionBytes` sets, and spills it if memory is short.
 
     `id_column` is read at once, to count the rows and estimate which ids those are. That only
     divides the work: rows are compared in full, so an id may be null or shared by different rows.
