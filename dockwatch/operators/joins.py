Shuffle each join side once in stream_receipt_damage_match

Symptom: stream_receipt_damage_match shuffled 503 MB to match a log of 0.07 GB.
Evidence: spread_join spent 189 MB on finding busy keys: 73 MB to count them at full width, and 116 MB to shuffle both sides towards a list that turned out empty.
Fix: Find the busy keys first, by a hash of the key, and broadcast the list if it has at most 100,000 entries; a longer one is joined by a shuffle as before. product_dim and damage_vendor_lookup share the join, so the latter now needs spark.checkpoint.dir on a cluster too.
Effect: at 1 GB of input CPU 947 -> 720 s, shuffle 5.62 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3784 -> 3050 s, shuffle 36.08 -> 23.86 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 5.23 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 796 -> 695 s, shuffle 5.61 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint_and_measure
 from dockwatch.functions.predicates import all_present
 from dockwatch.functions.times import time_bucket
 from dockwatch.operators.ordered import running_max
 
 BLOCK_ROWS = 1000
 
+# A busy key is broadcast as a hash and two counts, so their number bounds their size.
+MAX_BROADCAST_BUSY_KEYS = 100_000
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`facts.join(table, keys, how)`, written so that Spark can split a hot key over many tasks.
@@ -40,25 +44,23 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     Adaptive execution goes by the size of the input, and misses a key whose output is far larger.
     Here such a key's rows are dealt into blocks, and every two blocks meet under a key of their
-    own. Both sides are read twice. Their other columns must have different names, and should tell
-    the rows apart, because equal rows share a block.
+    own. Both sides are read twice, first at once to find those keys. Their other columns must have
+    different names, and should tell the rows apart, because equal rows share a block.
     """
     sides = {"_left": left, "_right": right}
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = [rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()]
-    counts = {side: F.count_if(F.col("_side") == side) for side in sides}
-    busy = (
-        DataFrame.union(*tagged)
-        .groupBy(*keys)
-        .agg(*[F.ceil(count / BLOCK_ROWS).alias(side) for side, count in counts.items()])
-        .where(F.col("_left") * F.col("_right") > 1)
-    )
+    hashed = {
+        side: rows.where(all_present(*keys)).withColumn("_key_hash", F.expr(_hash_of(keys)))
+        for side, rows in sides.items()
+    }
+    busy = _busy_keys(hashed)
 
     def dealt(own: str, other: str) -> DataFrame:
         rows = sides[own]
         own_blocks, other_blocks = (F.coalesce(side, F.lit(1)) for side in (own, other))
         return (
-            lookup(rows, busy, keys)
+            lookup(hashed[own], busy, ["_key_hash"])
+            .drop("_key_hash")
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_blocks))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             # With a stated number of partitions, Spark does not merge the small blocks again.
@@ -111,6 +113,24 @@ def band_join(
     return spread_join(probes, targets, [*keys, "_bucket"]).where(in_reach).drop("_bucket")
 
 
+def _busy_keys(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of blocks on either side, for each `_key_hash` that needs more than one.
+
+    Keys that share a hash are only cut into more blocks than they need. The list is counted here
+    because Spark would learn that it is short only after shuffling both sides to meet it.
+    """
+    tagged = [rows.select("_key_hash", F.lit(side).alias("_side")) for side, rows in sides.items()]
+    counts = {side: F.count_if(F.col("_side") == side) for side in sides}
+    busy, found = checkpoint_and_measure(
+        DataFrame.union(*tagged)
+        .groupBy("_key_hash")
+        .agg(*[F.ceil(count / BLOCK_ROWS).alias(side) for side, count in counts.items()])
+        .where(F.col("_left") * F.col("_right") > 1),
+        keys=F.count("*"),
+    )
+    return F.broadcast(busy) if found["keys"] <= MAX_BROADCAST_BUSY_KEYS else busy
+
+
 def _hash_of(keys: Iterable[str]) -> str:
     """SQL for a hash that is the same for equal keys even if one side stores them more widely."""
     return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"

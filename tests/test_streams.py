@@ -184,6 +184,26 @@ def test_a_very_late_row_meets_only_its_own_line_and_days(spark, tmp_path, state
     assert "hashpartitioning" not in plan_of(near)
 
 
+def test_copies_and_null_keys_add_no_match_but_empty_keys_do_match(spark, tmp_path, state_dir):
+    def delivery(damage_id, **changes):
+        receipt = log_row(tran_log_id=damage_id + 1, tran_type="151", **changes)
+        return [log_row(tran_log_id=damage_id, **changes), receipt]
+
+    log = [
+        *delivery(10),
+        *delivery(20, item_number="", tran_qty=None),
+        *delivery(30, item_number=None),
+        *delivery(40, start_tran_date_time=None),
+        log_row(tran_log_id=11, tran_type="151", tran_qty=5),
+    ]
+    folder = one_incident(tmp_path, tran_log=log)
+    for _ in range(2):
+        deliver(folder, "tran_log", log)
+        pairs = matching.stream_receipt_damage_match(spark, folder, state_dir)
+        found = rows_of(pairs["damage_id", "receipt_id", "received_units"])
+        assert found == [(10, 11, 5), (10, 11, 11), (20, 21, None)]
+
+
 def test_equal_rows_in_different_arrivals_get_digests_of_their_own(spark, tmp_path):
     folder = one_incident(tmp_path, alert_ledger=[row("alert_ledger")] * 21)
     deliver(folder, "alert_ledger", [row("alert_ledger")] * 21)
