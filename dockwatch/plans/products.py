Find items without packs by their numbers alone in product_dim

Symptom: product_dim shuffled 86 MB for 0.015 GB of tables, and still 64 MB once spread_join moved each side only once.
Evidence: Whole master records, 6 MB, were shuffled a fourth time only to find the items that have no pack sizes.
Fix: Run that anti join on item numbers, and give each such item one row of null sizes, which the existing join attaches to its records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 375 -> 375 s, shuffle 0.94 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 849 -> 839 s, shuffle 5.73 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 394 -> 378 s, shuffle 0.94 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -113,8 +113,10 @@ def product_dim(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     records = checkpoint(_master_variants(sources).distinct())
     packs = checkpoint(_supplied_packs(sources, settings).distinct())
     measurements = checkpoint(_site_measurements(sources, settings).distinct())
-    unpacked = lookup(records, packs.select(item).distinct(), item, "left_anti")
-    items = spread_join(records, packs, item).unionByName(unpacked, allowMissingColumns=True)
+    # An item without packs gets one row of null sizes; finding it moves only item numbers.
+    known, packed = (rows.select(item).distinct() for rows in (records, packs))
+    unpacked = checkpoint(lookup(known, packed, item, "left_anti"))
+    items = spread_join(records, packs.unionByName(unpacked, allowMissingColumns=True), item)
     products = spread_join(measurements, checkpoint(items), item)
     return decimals_as_doubles(products.select(*PRODUCT_COLUMNS))
 

@@ -131,6 +131,28 @@ def test_an_attributes_table_supplies_packaging_by_number_as_text(spark, tmp_pat
     assert amounts(damage_alerts(spark, folder)) == [(22, 2200)]
 
 
+def test_each_record_of_an_item_without_packs_appears_once_with_null_sizes(result_of):
+    items = ("A", "B", "", None)
+    master = [
+        row("product_master", product_part_number=item, product_key=key)
+        for item in items
+        for key in (1, 1, None)
+    ]
+    assert result_of(
+        product_dim,
+        "item_number product_key eaches_per_case",
+        product_master=master,
+        item_uom=[row("item_uom", item_number=item) for item in (*items, "unlisted")] * 2,
+    ) == [
+        ("", 1, None),
+        ("", None, None),
+        ("A", 1, 6),
+        ("A", None, 6),
+        ("B", 1, None),
+        ("B", None, None),
+    ]
+
+
 def test_legacy_labels_end_the_day_before_the_codes_were_reassigned(spark, tmp_path):
     folder = one_incident(
         tmp_path,

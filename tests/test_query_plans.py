@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from dockwatch.checkpoints import checkpoint
 from dockwatch.jobs.landing import tran_log_landing
 from dockwatch.operators import joins
 from dockwatch.plans.alerts import damage_alerts, damage_lines
@@ -26,6 +27,11 @@ def log_scans(frame):
     return re.findall(scan, plan_of(frame), re.DOTALL)
 
 
+def shuffles_with(column, *frames):
+    exchange = rf"\(\d+\) Exchange\nInput [^\n]*\b{column}#"
+    return sum(len(re.findall(exchange, plan_of(frame))) for frame in frames)
+
+
 def test_alerts_scan_the_log_once_with_their_filters_pushed_down(spark, sample_dir):
     [scan] = log_scans(damage_alerts(spark, sample_dir))
     assert "GreaterThanOrEqual(start_tran_date_time,2024-03-19T14:00)" in scan
@@ -80,3 +86,10 @@ def test_an_item_with_many_combinations_is_built_by_several_tasks(spark, tmp_pat
     built = rows_of(products.select("product_key", "length", F.spark_partition_id()))
     assert [each[:2] for each in built] == [(a, b) for a in range(60) for b in range(60)]
     assert max(Counter(each[2] for each in built).values()) < len(built) / 2
+
+
+def test_master_records_are_shuffled_only_to_drop_copies_and_to_join(like_a_cluster, tmp_path):
+    with mock.patch("dockwatch.plans.products.checkpoint", wraps=checkpoint) as kept:
+        products = product_dim(like_a_cluster, one_incident(tmp_path))
+    steps = [call.args[0].alias("unexecuted") for call in kept.call_args_list]
+    assert shuffles_with("product_name", *steps, products) == 3
