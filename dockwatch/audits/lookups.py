@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.money import decimals_as_doubles, sum_or_zero
@@ -57,12 +57,12 @@ def lookup_key_conflicts(
     reasons = qualifying.damage_reasons(sources["reasons"], settings)
     headers = qualifying.ready_orders(sources["po_headers"], None, settings)
     costs = latest_costs(sources["po_lines"])
-    products = repeated_products(sources, settings)
+    products = repeated_products(sources, settings, whole_tables=True)
     conflicts = [
         _conflicts("warehouses", sites, "wh_id", "site_rows"),
         _conflicts("reasons", reasons, "routing_code", "reason_rows"),
         _conflicts("po_headers", headers, "po_number", "header_rows"),
-        _conflicts("latest_unit_costs", costs.groupBy(PART).count(), PART),
+        _conflicts("latest_unit_costs", _count_ties(costs), PART),
         _conflicts("product_dim", products, "item_number", "product_rows", F.col("wh_id")),
     ]
     return reduce(DataFrame.union, conflicts)
@@ -149,6 +149,13 @@ def _with_verdict(
     return lookup(rows, table.groupBy(key).agg((F.count_if(test) > 0).alias(name)), [key])
 
 
+def _count_ties(costs: DataFrame) -> DataFrame:
+    """Each item's `count` of latest costs. They come sorted, so a window saves a hash table."""
+    item = Window.partitionBy(PART).orderBy(PART)
+    places = {"count": F.count("*").over(item), "place": F.row_number().over(item)}
+    return costs.withColumns(places).where(F.col("place") == 1).select(PART, "count")
+
+
 def _conflicts(
     name: str, counts: DataFrame, key: str, matches: str = "count", site: Column | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.checkpoints import checkpoint
 from dockwatch.functions.money import decimals_as_doubles
+from dockwatch.operators.counts import count_distinct
 from dockwatch.operators.joins import lookup, spread_join
 from dockwatch.plans.qualifying import at_watched_sites
 from dockwatch.settings import DEFAULTS, Settings
@@ -68,30 +69,39 @@ def smallest_packs(sources: Sources, settings: Settings) -> DataFrame:
     return item_packs(sources, settings).groupBy("item_number").agg(*smallest)
 
 
-def repeated_products(sources: Sources, settings: Settings) -> DataFrame:
+def repeated_products(
+    sources: Sources, settings: Settings, whole_tables: bool = False
+) -> DataFrame:
     """The sites and items that have several rows in the product dimension, as `product_rows`.
 
     The dimension is every combination of an item's measurements, master records and pack sizes,
     so its row count is the product of three counts and the rows themselves are never built. The
     three are counted together, which takes no join. The result is partitioned by item.
+
+    `whole_tables` gives the same rows with two shuffles fewer, for a pass over the item numbers
+    that runs at once. It is meant for sources that were not narrowed to a few items.
     """
+    supplied = _supplied_packs(sources, settings)
     kinds = {
         "measurements": _site_measurements(sources, settings),
         "records": _master_variants(sources),
-        "packs": _supplied_packs(sources, settings),
+        "packs": checkpoint(supplied) if whole_tables else supplied,
     }
     tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
-    item = Window.partitionBy("item_number")  # One row per site, and one for the item itself.
+    variants = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
+    variants = variants.where(F.col("item_number").isNotNull())
+    if whole_tables:
+        counts = count_distinct(variants, ["item_number", "wh_id", "kind"]).withColumns(
+            {kind: F.when(F.col("kind") == kind, F.col("count")) for kind in kinds}
+        )
+    else:
+        by_site = variants.distinct().groupBy("item_number", "wh_id")
+        counts = by_site.agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+    item = Window.partitionBy("item_number")  # One row per site, and up to two for the item itself.
     records, packs = F.sum("records").over(item), F.sum("packs").over(item)
     combinations = F.col("measurements") * records * F.greatest(packs, F.lit(1))
-    return (
-        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
-        .distinct()
-        .groupBy("item_number", "wh_id")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
-        .select("wh_id", "item_number", combinations.alias("product_rows"))
-        .where(F.col("item_number").isNotNull() & (F.col("product_rows") > 1))
-    )
+    products = counts.select("wh_id", "item_number", combinations.alias("product_rows"))
+    return products.where(F.col("product_rows") > 1)
 
 
 def pack_sizes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

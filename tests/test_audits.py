@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from unittest import mock
+
+import pytest
 
 from dockwatch.audits import arrivals, blind_spots, ledger, lookups, thresholds
 from tests.samples import AN_HOUR_AGO, CLOCK, TODAY, log_row, row
@@ -78,6 +81,32 @@ def test_copies_conflict_in_tables_but_not_among_latest_costs(result_of):
     ]
 
 
+@pytest.mark.parametrize("busy_rows", [8, 1000])
+def test_null_values_conflict_but_null_keys_and_unlisted_items_do_not(result_of, busy_rows):
+    lengths = [("A", 0.0), ("A", -0.0), ("A", None), ("", 1.0), ("", 1.0)]
+    lengths += [(item, length) for item in (None, "unlisted") for length in (1.0, 2.0)]
+    keys = [(item, key) for item in ("A", "", None) for key in (1, 1, None)]
+    with mock.patch("dockwatch.operators.counts.BUSY_ROWS", busy_rows):
+        assert result_of(
+            lookups.lookup_key_conflicts,
+            "lookup_name key_value key_site match_count",
+            po_lines=[price(item, NEW_YEAR, cost) for item, cost in keys],
+            item_uom=[row("item_uom", item_number=i, length=length) for i, length in lengths],
+            product_master=[
+                row("product_master", product_part_number=i, product_key=key) for i, key in keys
+            ],
+            item_location_snapshot=[
+                row("item_location_snapshot", quantity_per_cs=size)
+                for size in (Decimal(6), Decimal("5.5"), None)
+            ],
+        ) == [
+            ("latest_unit_costs", "", "", 2),
+            ("latest_unit_costs", "A", "", 2),
+            ("product_dim", "", "W1", 2),
+            ("product_dim", "A", "W1", 8),
+        ]
+
+
 def test_unpriced_damage_has_three_causes_and_zero_is_a_price(result_of):
     lines = [price("B", None, 5), price("C", NEW_YEAR, 5), price("C", CLOCK, None)]
     assert result_of(

@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from dockwatch.audits.lookups import lookup_key_conflicts
 from dockwatch.checkpoints import checkpoint
 from dockwatch.jobs.landing import tran_log_landing
 from dockwatch.operators import joins
@@ -93,3 +94,7 @@ def test_master_records_are_shuffled_only_to_drop_copies_and_to_join(like_a_clus
         products = product_dim(like_a_cluster, one_incident(tmp_path))
     steps = [call.args[0].alias("unexecuted") for call in kept.call_args_list]
     assert shuffles_with("product_name", *steps, products) == 3
+
+
+def test_product_conflicts_are_counted_in_one_shuffle(spark, sample_dir):
+    assert shuffles_with("item_number", lookup_key_conflicts(spark, sample_dir)) == 1
